@@ -11,7 +11,7 @@ from panelcast.functions.expressions import ColumnOrName, column
 def pad_code(c: ColumnOrName, width: int = 2) -> Column:
     """Restore leading zeros. A longer code is never shortened, which ``lpad`` alone would do."""
     text = column(c).cast("string")
-    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
+    return F.when(F.length(text) < width, F.lpad(text, width, "0")).otherwise(text)
 
 
 def parent_code(c: ColumnOrName, width: int = 5, prefix: int = 2) -> Column:

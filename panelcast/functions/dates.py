@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import ColumnOrName, column
-from panelcast.functions.numbers import or_fail
+from panelcast.functions.numbers import first_match, or_fail
 
 ISO_DATE = "yyyy-MM-dd"
 DATE_FORMATS = (ISO_DATE, "MM/dd/yyyy")
@@ -19,7 +19,7 @@ def parse_date(c: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column
     """The day that a text names in exactly one of ``formats``, or null if it is no real day.
 
     A format is made of ``yyyy``, ``MM``, ``dd`` and separators. Unlike ``try_to_date``, the result
-    doesn't depend on the session's parser policy, and a bad date costs no Java exception.
+    doesn't depend on the session's parser policy or time zone.
     """
     text = column(c)
     return F.coalesce(*[_as_iso(text, layout) for layout in formats]).try_cast("date")
@@ -43,7 +43,7 @@ def date_to_year(
     """The year of a date text. With ``prefix_fallback``, a bad date gives its four leading digits."""
     year = F.year(parse_date(c, formats)).cast("bigint")
     if prefix_fallback:
-        return F.coalesce(year, F.regexp_extract(column(c), r"\A[0-9]{4}", 0).try_cast("bigint"))
+        return F.coalesce(year, first_match(c, r"\A[0-9]{4}").cast("bigint"))
     return year
 
 
@@ -52,5 +52,5 @@ def extract_year(c: ColumnOrName, strict: bool = True) -> Column:
 
     A text without them is an error, or null if ``strict`` is off.
     """
-    year = F.regexp_extract(column(c), "[0-9]{4}", 0).try_cast("bigint")
+    year = first_match(c, "[0-9]{4}").cast("bigint")
     return or_fail(year, c, "No year in") if strict else year

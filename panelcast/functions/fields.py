@@ -17,9 +17,10 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 def split_fields(c: ColumnOrName) -> Column:
     """The line's fields, still in their quotes; null if the line is wrongly quoted."""
-    line = F.concat(F.lit(","), column(c))
-    well_quoted = line.rlike(rf"\A(?:,(?:{_FIELD}))++\z")
-    return F.when(well_quoted, F.regexp_extract_all(line, F.lit(f",({_FIELD})"), 1))
+    line = column(c)
+    marked = F.concat(F.lit(","), line)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(marked.rlike(rf"\A(?:,(?:{_FIELD}))++\z"), F.regexp_extract_all(marked, F.lit(f",({_FIELD})"), 1))
 
 
 def unquote(field: Column) -> Column:

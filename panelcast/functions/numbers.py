@@ -32,6 +32,11 @@ def nullify_tokens(c: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS) -> C
     return F.when(~text.isin(*tokens), text)
 
 
+def first_match(c: ColumnOrName, pattern: str) -> Column:
+    """The first part of the text that matches; null, not an empty text that no cast accepts, if none does."""
+    return F.regexp_substr(column(c), F.lit(pattern))
+
+
 def parse_number(c: ColumnOrName, signed: bool = False) -> Column:
     """The first number in a text, with a comma or a point as its decimal mark.
 
@@ -39,7 +44,7 @@ def parse_number(c: ColumnOrName, signed: bool = False) -> Column:
     if ``signed`` is set. Text without digits gives null.
     """
     pattern = ("-?" if signed else "") + r"[0-9]+\.?[0-9]*"
-    return F.regexp_extract(F.replace(column(c), F.lit(","), F.lit(".")), pattern, 0).try_cast("double")
+    return first_match(F.replace(column(c), F.lit(","), F.lit(".")), pattern).cast("double")
 
 
 def parse_decimal(c: ColumnOrName) -> Column:

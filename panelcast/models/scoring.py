@@ -12,12 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from panelcast.functions.expressions import ColumnOrName
+from panelcast.functions.expressions import ColumnOrName, per_column
 from panelcast.models import recurrent
 from panelcast.models.basis import TERMS, row_products
 from panelcast.models.forecaster import Forecaster, Models, input_features
@@ -31,6 +31,9 @@ from panelcast.tasks import rows_by_key, to_lists, to_tensor
 # Factors by which a scenario multiplies raw features; the others stay as they are.
 Factors = Mapping[str, float]
 
+_WEIGHT_FIELDS = """window_row int, step int, constant double, fill array<double>,
+                    predicted_weights array<double>, change_weights array<double>"""
+
 
 def predict_arrays(kind: str, params: Arrays, x: np.ndarray) -> np.ndarray:
     """Standardised forecasts for an array of standardised windows."""
@@ -44,7 +47,7 @@ class _Scorer:
     """A model bound to a layout of windows.
 
     Its inputs are ``coalesce(row[places], fill) * gain + shift``, and its forecasts are multiplied
-    by ``unit`` and moved by ``origin``.
+    by ``unit`` and moved by ``origin``. A scenario multiplies ``gain`` by ``factors``.
     """
 
     model: Forecaster
@@ -52,43 +55,48 @@ class _Scorer:
     fill: np.ndarray
     gain: np.ndarray
     shift: np.ndarray
+    factors: np.ndarray
     unit: float = 1.0
     origin: float = 0.0
 
     @classmethod
     def for_samples(cls, model: Forecaster) -> _Scorer:
         n = len(model.inputs)
-        return cls(model, np.arange(n), np.full(n, np.nan), np.ones(n), np.zeros(n))
+        return cls(model, np.arange(n), fill=np.full(n, np.nan), gain=np.ones(n), shift=np.zeros(n), factors=np.ones(n))
 
     @classmethod
     def for_raw(cls, model: Forecaster, features: list[str], factors: Factors, impute: bool, units: str) -> _Scorer:
         if units not in ("original", "scaled"):
             raise ValueError(f"units must be 'original' or 'scaled', not {units!r}")
-        scales = np.array([s.scale for s in model.inputs]) + SCORING_EPSILON
+        gain = 1 / (np.array([s.scale for s in model.inputs]) + SCORING_EPSILON)
         return cls(
             model,
-            np.array([features.index(s.feature) for s in model.inputs], int),
-            np.array([s.median if impute else None for s in model.inputs], float),
-            np.array([factors.get(s.feature, 1.0) for s in model.inputs]) / scales,
-            -np.array([s.mean for s in model.inputs]) / scales,
-            *((model.output.scale, model.output.mean) if units == "original" else ()),
+            places=np.array([features.index(s.feature) for s in model.inputs], int),
+            fill=np.array([s.median if impute else None for s in model.inputs], float),
+            gain=gain,
+            shift=-np.array([s.mean for s in model.inputs]) * gain,
+            factors=np.array([factors.get(s.feature, 1.0) for s in model.inputs]),
+            unit=model.output.scale if units == "original" else 1.0,
+            origin=model.output.mean if units == "original" else 0.0,
         )
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
+    def predict(self, x: np.ndarray, factors: np.ndarray | float = 1.0) -> np.ndarray:
         picked = x[:, :, self.places]
-        inputs = np.where(np.isnan(picked), self.fill, picked) * self.gain + self.shift
+        inputs = np.where(np.isnan(picked), self.fill, picked) * (self.gain * factors) + self.shift
         return predict_arrays(self.model.kind, self.model.params, inputs) * self.unit + self.origin
 
     def weight_rows(self, width: int) -> Iterator[tuple]:
-        """A linear model as rows of ``window_row, step, constant, fill, weights`` on raw window rows."""
+        """A linear model as rows of ``_WEIGHT_FIELDS``, to be applied to raw window rows."""
         model = self.model
         weights = model.params["weights"][:-1].reshape(model.lookback, len(model.inputs), model.horizon)
         constants = (model.params["weights"][-1] + (self.shift @ weights).sum(axis=0)) * self.unit + self.origin
-        fill, spread = np.zeros(width), np.zeros((model.lookback, width, model.horizon))
-        fill[self.places], spread[:, self.places] = self.fill, weights * self.gain[:, None] * self.unit
+        fill, rises, raw = np.zeros(width), np.zeros(width), np.zeros((model.lookback, width, model.horizon))
+        fill[self.places], rises[self.places] = self.fill, self.factors - 1
+        raw[:, self.places] = weights * self.gain[:, None] * self.unit
         fills, constants = _nullable(fill), _nullable(constants)
         for row, step in np.ndindex(model.lookback, model.horizon):
-            yield row, step + 1, 0.0 if row else constants[step], fills, spread[row, :, step].tolist()
+            per_input = raw[row, :, step]
+            yield row, step + 1, 0.0 if row else constants[step], fills, per_input, per_input * rises
 
 
 def _nullable(values: np.ndarray) -> list[float | None]:
@@ -110,59 +118,75 @@ def _with_blanks(models: Mapping[object, Forecaster | None]) -> dict[object, For
     return {key: model or blank for key, model in models.items()}
 
 
-def _score(windows: DataFrame, keep: Sequence[ColumnOrName], scorers: dict[tuple, _Scorer], labels: str) -> DataFrame:
+def _score(
+    windows: DataFrame,
+    keep: Sequence[ColumnOrName],
+    scorers: dict[tuple, _Scorer],
+    labels: str,
+    outputs: Sequence[str] = ("predicted",),
+) -> DataFrame:
     """Apply every scorer, but where a label is also a column of ``windows``, only to the rows that match."""
-    schema = StructType.fromDDL(labels)
     linear = all(scorer.model.kind == "linear" for scorer in scorers.values())
-    return (_score_by_join if linear else _score_in_batches)(windows, keep, scorers, schema)
+    method = _score_by_join if linear else _score_in_batches
+    return method(windows, keep, scorers, StructType.fromDDL(labels), outputs)
 
 
 def _score_by_join(
-    windows: DataFrame, keep: Sequence[ColumnOrName], scorers: dict[tuple, _Scorer], labels: StructType
+    windows: DataFrame, keep: Sequence, scorers: dict[tuple, _Scorer], labels: StructType, outputs: Sequence[str]
 ) -> DataFrame:
     width = max((place + 1 for scorer in scorers.values() for place in scorer.places), default=0)
-    fields = StructType.fromDDL("window_row int, step int, constant double, fill array<double>, weights array<double>")
     weights = parameter_table(
         windows.sparkSession,
         [(*label, *row) for label, scorer in scorers.items() for row in scorer.weight_rows(width)],
-        StructType([*labels, *fields]),
+        StructType([*labels, *StructType.fromDDL(_WEIGHT_FIELDS)]),
     )
+
+    def share(output: str) -> Column:
+        products = (f"coalesce(get(inputs, {i}), get(fill, {i})) * get({output}_weights, {i})" for i in range(width))
+        return F.expr(" + ".join(["constant" if output == "predicted" else "0 * constant", *products]))
+
     rows = windows.select("*", F.posexplode("x").alias("window_row", "inputs"))
-    matched = [name for name in labels.names if name in windows.columns]
-    products = (f"coalesce(get(inputs, {i}), get(fill, {i})) * get(weights, {i})" for i in range(width))
     return (
-        rows.join(F.broadcast(weights), ["window_row", *matched])
-        .withColumn("share", F.expr(" + ".join(["constant", *products])))
+        rows.join(F.broadcast(weights), ["window_row", *(name for name in labels.names if name in windows.columns)])
+        .withColumns({output: share(output) for output in outputs})
         .groupBy(*keep, *labels.names, "step")
-        .agg(F.expr("if(count(share) = count(*), sum(share), null) AS predicted"))
+        .agg(*per_column("if(count({value}) = count(*), sum({value}), null)", outputs))
     )
 
 
 def _score_in_batches(
-    windows: DataFrame, keep: Sequence[ColumnOrName], scorers: dict[tuple, _Scorer], labels: StructType
+    windows: DataFrame, keep: Sequence, scorers: dict[tuple, _Scorer], labels: StructType, outputs: Sequence[str]
 ) -> DataFrame:
     names = labels.names
     matched = [name for name in names if name in windows.columns]
     added = StructType([field for field in labels if field.name not in matched])
     added_fields = list(to_arrow_schema(added))
 
+    def score_group(group: pa.RecordBatch, key: tuple) -> Iterator[pa.RecordBatch]:
+        x, baselines = to_tensor(group.column("x")), {}
+        for values, scorer in scorers.items():
+            label = dict(zip(names, values))
+            if key != tuple(label[name] for name in matched):
+                continue
+            if scorer.model not in baselines:
+                baselines[scorer.model] = scorer.predict(x)
+            scored, baseline = group.drop_columns("x"), baselines[scorer.model]
+            for field in added_fields:
+                scored = scored.append_column(field, pa.repeat(pa.scalar(label[field.name], field.type), len(x)))
+            scored = scored.append_column("predicted", to_lists(baseline))
+            if "change" in outputs:
+                scored = scored.append_column("change", to_lists(scorer.predict(x, scorer.factors) - baseline))
+            yield scored
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, rows in rows_by_key(batch, matched):
-                group = batch.take(rows)
-                x = to_tensor(group.column("x"))
-                for values, scorer in scorers.items():
-                    label = dict(zip(names, values))
-                    if key == tuple(label[name] for name in matched):
-                        scored = group.drop_columns("x")
-                        for field in added_fields:
-                            constant = pa.repeat(pa.scalar(label[field.name], field.type), len(x))
-                            scored = scored.append_column(field, constant)
-                        yield scored.append_column("forecasts", to_lists(scorer.predict(x)))
-
-    schema = StructType([*windows.drop("x").schema, *added, StructField("forecasts", ArrayType(DoubleType()))])
-    steps = windows.mapInArrow(score, schema).select("*", F.posexplode("forecasts").alias("position", "predicted"))
-    return steps.withColumn("step", F.expr("position + 1")).select(*keep, *names, "step", "predicted")
+                yield from score_group(batch.take(rows), key)
+
+    per_step = [StructField(output, ArrayType(DoubleType())) for output in outputs]
+    scored = windows.mapInArrow(score, StructType([*windows.drop("x").schema, *added, *per_step]))
+    steps = scored.withColumn("step", F.expr("explode(sequence(1, size(predicted)))"))
+    return steps.select(*keep, *names, "step", *per_column("{value}[step - 1]", outputs))
 
 
 def predict_samples(samples: DataFrame, keep: Sequence[str], models: Models) -> DataFrame:
@@ -207,18 +231,21 @@ def predict_scenarios(
     windows: DataFrame,
     keep: Sequence[ColumnOrName],
     models: Models,
-    scenarios: Mapping[str | None, Factors],
+    scenarios: Mapping[str, Factors],
     impute: bool = True,
     units: str = "original",
 ) -> DataFrame:
-    """:func:`predict_windows` once per ``scenario``, whose factors apply after imputing and before scaling."""
-    layout = input_features(models)
+    """:func:`predict_windows` once per ``scenario``, with the ``change`` that it makes to ``predicted``.
+
+    A scenario's factors apply to all rows of a window, after imputing and before scaling.
+    """
+    layout, complete = input_features(models), _with_blanks(models)
     scorers = {
         (name, target): _Scorer.for_raw(model, layout, factors, impute, units)
         for name, factors in scenarios.items()
-        for target, model in _with_blanks(models).items()
+        for target, model in complete.items()
     }
-    return _score(windows, keep, scorers, "scenario string, target string")
+    return _score(windows, keep, scorers, "scenario string, target string", outputs=("predicted", "change"))
 
 
 def model_windows(panel: DataFrame, spec: PanelSpec, models: Models) -> DataFrame:

@@ -17,6 +17,10 @@ from panelcast.functions.labels import classify_by_substring
 from panelcast.functions.numbers import is_finite, nullify_nonfinite
 from panelcast.operators.columns import check_columns, select_numeric
 from panelcast.operators.filters import drop_missing
+from panelcast.operators.ordering import distinct_values
+from panelcast.session import collect_bounded
+
+MAX_GRID_COLUMNS = 10_000
 
 
 def mean_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[str], *extra: Column) -> DataFrame:
@@ -45,10 +49,9 @@ def mean_rate(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> Dat
 def partial_totals(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, ``n_rows`` and each column's sum and count: means in a form that can be added up.
 
-    Totals stand in for the raw rows in lookups, and can be stored and topped up later. Null keys
-    are kept, for the lookup or join that follows to drop.
+    Totals stand in for the raw rows in lookups, and can be stored and topped up later.
     """
-    return df.groupBy(*keys).agg(
+    return drop_missing(df, keys).groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
         *per_column("sum({finite})", columns, "{}_sum"),
         *per_column("count({finite})", columns, "{}_count"),
@@ -86,11 +89,11 @@ def derive_lookup(df: DataFrame, name: str, code: str) -> DataFrame:
 def pivot_mean(df: DataFrame, index: str, across: str, value: str) -> DataFrame:
     """A grid of means with a row per ``index`` and a column per ``across`` value, in ascending order.
 
-    Rows and columns without a finite value are left out. Spark refuses more columns than
-    ``spark.sql.pivotMaxValues``.
+    Rows and columns without a finite value are left out.
     """
     cells = drop_missing(df, [index, across]).where(is_finite(value))
-    return cells.groupBy(index).pivot(across).agg(F.avg(value)).orderBy(index)
+    labels = [label for (label,) in collect_bounded(distinct_values(cells, across), MAX_GRID_COLUMNS, "grid columns")]
+    return cells.groupBy(index).pivot(across, labels).agg(F.avg(value)).orderBy(index)
 
 
 def family_effects(scenarios: DataFrame, rules: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:

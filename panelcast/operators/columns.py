@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -82,6 +82,16 @@ def select_matching(df: DataFrame, substrings: Sequence[str], ignore_case: bool
     return select_present(df, [name for name in df.columns if any(fold(s) in fold(name) for s in substrings)])
 
 
+def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns, such as parsed text, so that each is evaluated once per row.
+
+    After ``withColumns``, Spark copies the whole expression into every filter on the new column,
+    including the null checks that it infers from joins. A one-row generator stops that, while
+    filters on other columns still reach the scan.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def stack_columns(df: DataFrame, keep: Sequence[str], columns: Mapping[str, str], label: str) -> DataFrame:
     """One row per input row and entry of ``columns``: its key under ``label``, its column as ``value``."""
     entries = [F.struct(F.lit(key).alias(label), column(name).alias("value")) for key, name in columns.items()]

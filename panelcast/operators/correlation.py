@@ -60,10 +60,8 @@ def correlation_matrix(
     partials = inputs.mapInArrow(lambda batches: _partial_moments(batches, keys), ", ".join(fields))
 
     pair = Window.partitionBy(*by, "i", "j")
-    offsets = {
-        f"d{side}": F.col(f"mean_{side}") - F.try_divide(F.expr(f"sum(n * mean_{side})").over(pair), F.sum("n").over(pair))
-        for side in "xy"
-    }
+    pooled = {side: F.try_divide(F.expr(f"sum(n * mean_{side})").over(pair), F.sum("n").over(pair)) for side in "xy"}
+    offsets = {f"d{side}": F.col(f"mean_{side}") - mean for side, mean in pooled.items()}
     r = _pearson(
         "min(min_x) < max(max_x) AND min(min_y) < max(max_y)",
         *(f"sum(s{a}{b} + n * d{a} * d{b})" for a, b in ("xx", "yy", "xy")),

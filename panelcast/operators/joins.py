@@ -12,15 +12,10 @@ from panelcast.functions.expressions import column
 MAX_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if a count shows that it is small; else leave the join to Spark."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def attach_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, max_broadcast: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Give each row the columns of its group, where ``groups`` has one row per key, null included.
+    """Give each row the columns of its group, and drop rows without one. Null is a key like any other.
 
     ``groups`` should be materialised, and its column ``size`` counts each group's rows. If there
     are few groups, they are broadcast. Otherwise only the hot ones are: fewer than

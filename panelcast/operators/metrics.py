@@ -42,4 +42,4 @@ def evaluate_forecast(scored: DataFrame, by: Sequence[str] = ("split",)) -> Data
 def metrics_report(metrics: DataFrame) -> DataFrame:
     """One model's :func:`evaluate_forecast` for reading: a labelled row per split, in their natural order."""
     ordered = metrics.orderBy(F.array_position(F.lit(list(SPLITS)), F.col("split")))
-    return ordered.selectExpr("initcap(split) AS Split", "n_samples AS Samples", "mae AS MAE", "rmse AS RMSE", "r2 AS R2")
+    return ordered.selectExpr("initcap(split) AS Split", "mae AS MAE", "rmse AS RMSE", "r2 AS R2")

@@ -87,7 +87,8 @@ def number_by_block(df: DataFrame, block: Column, order: Sequence[ColumnOrName],
     schema = StructType([blocked.schema[key] for key in keys]).add("rows_before", "long").add("row_count", "long")
     offsets = parameter_table(df.sparkSession, [(*g, number, start, totals[g]) for g, number, start in starts], schema)
     position = F.col("rows_before") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return blocked.join(F.broadcast(offsets), keys).select(*map(column, df.columns), position.alias("row_pos"), "row_count")
+    shifted = blocked.join(F.broadcast(offsets), keys)
+    return shifted.select(*map(column, df.columns), position.alias("row_pos"), "row_count")
 
 
 def number_rows(df: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:

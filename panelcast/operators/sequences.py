@@ -49,12 +49,13 @@ def sliding_windows(
     period of the run.
     """
     series = spec.series
+    earlier_rows = [F.lag("input_row", back).over(series) for back in range(lookback - 1, 0, -1)]
     windows = df.withColumn("input_row", _input_row(df, features)).select(
         *spec.entity,
         *spec.attrs,
         F.col(spec.period).alias("anchor"),
         F.lead(spec.period, horizon).over(series).alias("end"),
-        F.array(*[F.lag("input_row", back).over(series) for back in range(lookback - 1, 0, -1)], "input_row").alias("x"),
+        F.array(*earlier_rows, "input_row").alias("x"),
         *extra,
     )
     return windows.where("x[0] IS NOT NULL AND `end` IS NOT NULL")

@@ -72,7 +72,7 @@ def profile_subsets(
     With ``count_infinite``, infinities count towards the median as the least or greatest values,
     and a median that falls on one is None.
     """
-    cells = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
+    cells = F.expr(f"cast(array({', '.join(map(quoted, columns))}) AS array<double>)")
     values = df.select(subset.alias("subset"), F.posexplode(cells).alias("position", "raw"))
     values = values.withColumn("value", F.expr(finite_sql("raw")))
     summaries = ["count(*)", "count(value)", "count_if(raw = double('-inf'))", "count_if(raw = double('inf'))"]

@@ -15,7 +15,7 @@ from panelcast.plans.cleaning import aqi_measures
 from panelcast.plans.state_panel import with_state_codes
 from panelcast.session import job_folder, materialize, run_together
 from panelcast.sources.csv import write_csv
-from panelcast.sources.deliveries import Delivery, check_files, fail_on_missing_columns, parse_delivery, read_lines
+from panelcast.sources.deliveries import Delivery, check_files, fail_on_missing_columns, parse_delivery, read_csv_files
 from panelcast.sources.tables import Tables, quarantine, write_table
 
 log = logging.getLogger(__name__)
@@ -36,11 +36,19 @@ COLUMNS_BY_HEADER = {
 }
 
 
-def parse_aqi_lines(lines: DataFrame, strict: bool = False) -> Delivery:
+def _typed(delivery: Delivery) -> Delivery:
+    numbers = {"year": parse_whole("year"), **{name: parse_decimal(name) for name in AQI_PANEL_NAMES}}
+    return replace(delivery, rows=delivery.rows.withColumns(numbers))
+
+
+def parse_aqi_lines(lines: DataFrame) -> Delivery:
     """Check and align the county files in ``lines``. Numbers that aren't plain decimals become null."""
-    delivery = parse_delivery(lines, FILE_PATTERN, REQUIRED_HEADERS, COLUMNS_BY_HEADER, strict)
-    typed = {"year": parse_whole("year"), **{name: parse_decimal(name) for name in AQI_PANEL_NAMES}}
-    return replace(delivery, rows=delivery.rows.withColumns(typed))
+    return _typed(parse_delivery(lines, FILE_PATTERN, REQUIRED_HEADERS, COLUMNS_BY_HEADER))
+
+
+def read_aqi_folder(spark: SparkSession, folder: str) -> Delivery:
+    """:func:`parse_aqi_lines` for the files in a folder."""
+    return _typed(read_csv_files(spark, f"{folder}/{FILE_PATTERN}", REQUIRED_HEADERS, COLUMNS_BY_HEADER))
 
 
 def report_refused_files(files: DataFrame, path: str) -> None:
@@ -58,7 +66,7 @@ def summarize_aqi_folder(spark: SparkSession, folder: str, states: DataFrame, ou
     unknown ones get ``NA`` and ``00``.
     """
     keys = ["file_name", "state", "year"]
-    delivery = parse_aqi_lines(read_lines(spark, folder))
+    delivery = read_aqi_folder(spark, folder)
     means = mean_available(aqi_measures(delivery.rows), keys, AQI_REQUIRED, AQI_OPTIONAL)
     coded = with_state_codes(means, states, unknown_abbr="NA")
     summary, _ = run_together(

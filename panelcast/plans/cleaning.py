@@ -10,8 +10,9 @@ from panelcast.functions.codes import pad_code, parent_code
 from panelcast.functions.dates import date_to_year, extract_year, parse_date
 from panelcast.functions.expressions import per_column
 from panelcast.functions.numbers import parse_number
+from panelcast.operators.columns import compute_once
 from panelcast.operators.filters import drop_missing
-from panelcast.operators.joins import broadcast_if_small, resolve_key
+from panelcast.operators.joins import resolve_key
 
 
 def with_lowered_names(df: DataFrame) -> DataFrame:
@@ -25,11 +26,11 @@ def aqi_measures(county_rows: DataFrame) -> DataFrame:
 
 
 def with_reading_date(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("reading_date", parse_date("date"))
+    return compute_once(readings, {"reading_date": parse_date("date")})
 
 
 def with_reading_year(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("year", date_to_year("date"))
+    return compute_once(readings, {"year": date_to_year("date")})
 
 
 def site_readings(readings: DataFrame) -> DataFrame:
@@ -42,9 +43,9 @@ def finite_measures(readings: DataFrame, *keep: str) -> DataFrame:
     return readings.select(*keep, *per_column("{finite}", READING_MEASURES))
 
 
-def known_state_readings(readings: DataFrame, states: DataFrame) -> DataFrame:
-    """The readings whose state is in the code list, with its ``state_fips``."""
-    return resolve_key(readings, broadcast_if_small(states.select("state_name", "state_fips")), "state")
+def in_known_states(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """The rows whose ``state`` is in the code list, with its ``state_fips``."""
+    return resolve_key(rows, states.select("state_name", "state_fips"), "state")
 
 
 def cardio_values(cardio_deaths: DataFrame) -> DataFrame:
@@ -52,13 +53,9 @@ def cardio_values(cardio_deaths: DataFrame) -> DataFrame:
 
     A range of years counts towards its first year, and a rate loses its sign.
     """
-    return cardio_deaths.withColumnRenamed("year", "year_text").withColumns(
-        {
-            "state_fips": parent_code("locationid"),
-            "year": extract_year("year_text", strict=False),
-            "rate": parse_number("data_value"),
-        }
-    )
+    parsed = {"year": extract_year("year_text", strict=False), "rate": parse_number("data_value")}
+    values = compute_once(cardio_deaths.withColumnRenamed("year", "year_text"), parsed)
+    return values.withColumn("state_fips", parent_code("locationid"))
 
 
 def resp_values(resp_deaths: DataFrame) -> DataFrame:

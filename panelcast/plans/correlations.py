@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import COUNTY_YEARS, GAS_MEANS, READING_MEASURES, TARGETS
-from panelcast.operators.columns import select_matching, select_numeric, stack_columns
+from panelcast.operators.columns import select_matching, select_numeric
 from panelcast.operators.correlation import correlate_pairs, correlation_matrix, cross_correlation
-from panelcast.plans.cleaning import known_state_readings
+from panelcast.plans.cleaning import in_known_states
 from panelcast.plans.county_panel import build_county_observed, build_county_panel
 from panelcast.plans.state_panel import build_state_panel
 from panelcast.session import job_folder, materialize, parameter_table
@@ -46,17 +46,26 @@ def pollutant_outcome_correlation(spark: SparkSession, data_dir: str, out_dir: s
     return report_correlations(build_state_panel(Tables(spark, data_dir)), path)
 
 
+def _correlate_numeric(panel: DataFrame) -> DataFrame:
+    columns = select_numeric(panel).columns
+    found = correlation_matrix(panel, columns)
+    return _for_every_pair(found, product(columns, repeat=2), "left_column string, right_column string")
+
+
+def state_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every ordered pair of the state panel's numeric columns, the year included."""
+    return _correlate_numeric(build_state_panel(Tables(spark, data_dir)))
+
+
 def county_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every ordered pair of the county panel's numeric columns, the year included."""
-    numeric = select_numeric(build_county_panel(Tables(spark, data_dir)))
-    found = correlation_matrix(numeric, numeric.columns)
-    return _for_every_pair(found, product(numeric.columns, repeat=2), "left_column string, right_column string")
+    return _correlate_numeric(build_county_panel(Tables(spark, data_dir)))
 
 
 def reading_correlation_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the daily measures with each other within each state, to find redundant model inputs."""
     tables = Tables(spark, data_dir)
-    readings = known_state_readings(tables["pollution_readings"], tables["states"])
+    readings = in_known_states(tables["pollution_readings"], tables["states"])
     return correlation_matrix(readings, READING_MEASURES, by=["state_fips"], upper_only=True)
 
 
@@ -72,10 +81,8 @@ def lagged_exposure_correlation(spark: SparkSession, data_dir: str, max_lag: int
         .select("year", *TARGETS, F.inline("earlier"))
         .withColumn("lag_years", F.expr("int(year - exposure_year)"))
     )
-    by_pollutant = stack_columns(exposures, ["lag_years", *TARGETS], {name: name for name in GAS_MEANS}, "pollutant")
-    pairs = stack_columns(
-        by_pollutant.withColumnRenamed("value", "x"), ["pollutant", "lag_years", "x"], {t: t for t in TARGETS}, "outcome"
-    )
-    found = correlate_pairs(pairs.withColumnRenamed("value", "y"), ["pollutant", "outcome", "lag_years"])
+    by_pollutant = exposures.unpivot(["lag_years", *TARGETS], list(GAS_MEANS), "pollutant", "x")
+    pairs = by_pollutant.unpivot(["pollutant", "lag_years", "x"], list(TARGETS), "outcome", "y")
+    found = correlate_pairs(pairs, ["pollutant", "outcome", "lag_years"])
     wanted = product(GAS_MEANS, TARGETS, range(max_lag + 1))
     return _for_every_pair(found, wanted, "pollutant string, outcome string, lag_years int")

@@ -1,75 +1,79 @@
 """The county-by-year panel: the same merge as for states, at a grain that grows with the data.
 
-The county list grows too, so nothing here asks for a broadcast. Raw rows are reduced to totals per
-typed name and year before they meet the list, which also flattens a hot county.
+The county list grows too, so it is never marked for broadcast. Raw rows are averaged per typed name
+and year before they meet it, which also flattens a hot county.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import AQI_MEASURES, COUNTY_YEARS, PANEL_MEASURES, READING_MEASURES
 from panelcast.functions.codes import pad_code
-from panelcast.operators.aggregates import check_unique, mean_rate, merge_totals, partial_totals, totals_to_means
+from panelcast.operators.aggregates import check_unique, mean_columns, mean_rate
 from panelcast.operators.filters import drop_missing, filter_periods
 from panelcast.operators.gaps import fill_gaps
 from panelcast.operators.joins import enrich_with_default, join_panel
 from panelcast.operators.ordering import number_rows
-from panelcast.plans.cleaning import aqi_measures, cardio_values, resp_values, with_lowered_names, with_reading_year
+from panelcast.plans.cleaning import (
+    aqi_measures,
+    cardio_values,
+    in_known_states,
+    resp_values,
+    with_lowered_names,
+    with_reading_year,
+)
+from panelcast.plans.state_panel import PANEL_SOURCES
 from panelcast.session import job_folder, materialize
 from panelcast.sources.csv import read_written_csv, write_csv
 from panelcast.sources.tables import Tables, write_table
 
 COUNTY_COLUMNS = ("county_fips", "state_fips", "year")
+COUNTY_NAME_YEAR = ["state_fips", "county", "year"]
 COUNTY_CODE_WIDTH = 5
 
 
-def county_codes(tables: Tables) -> DataFrame:
-    """One row per lower-cased ``state`` and ``county``. Among namesakes, the greatest code wins."""
-    listed = tables["counties"].join(tables["states"], "state_fips")
-    names = F.col("state_name").alias("state"), F.lower("county").alias("county")
-    return listed.groupBy(*names).agg(F.max("county_fips").alias("county_fips"), F.count("*").alias("n_matches"))
-
+def county_codes(counties: DataFrame) -> DataFrame:
+    """One row per ``state_fips`` and lower-cased ``county``. Among namesakes, the greatest code wins."""
+    names = counties.groupBy("state_fips", F.lower("county").alias("county"))
+    return names.agg(F.max("county_fips").alias("county_fips"), F.count("*").alias("n_matches"))
 
-def county_totals(rows: DataFrame, codes: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Totals per county and year of rows that carry typed names and a ``year``."""
-    by_spelling = drop_missing(partial_totals(rows, ["state", "county", "year"], measures), ["year"])
-    coded = with_lowered_names(by_spelling).join(codes.drop("n_matches"), ["state", "county"])
-    return merge_totals(coded.drop("state", "county"), COUNTY_YEARS.keys)
 
+def by_county_name(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Rows with typed names, keyed as :func:`county_codes` is. Those of unknown states are dropped."""
+    return in_known_states(rows, states).withColumn("county", F.lower("county"))
 
-def county_pollution_totals(readings: DataFrame, codes: DataFrame) -> DataFrame:
-    return county_totals(with_reading_year(readings), codes, READING_MEASURES)
 
+def _county_spine(tables: Tables) -> DataFrame:
+    rows = by_county_name(aqi_measures(tables["county_aqi"]), tables["states"])
+    return mean_columns(rows, COUNTY_NAME_YEAR, AQI_MEASURES)
 
-def county_base(tables: Tables, codes: DataFrame) -> DataFrame:
-    """Air quality and both death rates per county and year: all of the panel that no reading affects."""
 
+def _with_codes_and_mortality(named: DataFrame, tables: Tables) -> DataFrame:
     def rates(values: DataFrame, code: str, alias: str) -> DataFrame:
         coded = values.withColumn("county_fips", pad_code(code, COUNTY_CODE_WIDTH))
         return mean_rate(coded, COUNTY_YEARS.keys, "rate", alias).drop("n_values")
 
-    spine = totals_to_means(county_totals(aqi_measures(tables["county_aqi"]), codes, AQI_MEASURES), AQI_MEASURES)
     mortality = [
         rates(cardio_values(tables["cardio_deaths"]), "locationid", "cardio_rate"),
         rates(resp_values(tables["resp_deaths"]), "fips", "resp_rate"),
     ]
-    return join_panel(spine.drop("n_rows"), mortality, COUNTY_YEARS.keys)
+    coded = named.join(county_codes(tables["counties"]).drop("n_matches"), ["state_fips", "county"])
+    return join_panel(coded, mortality, COUNTY_YEARS.keys)
 
 
-def with_pollution(base: DataFrame, totals: DataFrame, counties: DataFrame) -> DataFrame:
-    """Complete :func:`county_base` with the means of :func:`county_pollution_totals` and the state."""
-    merged = join_panel(base, [totals_to_means(totals, READING_MEASURES)], COUNTY_YEARS.keys)
-    return merged.join(counties, "county_fips").select(*COUNTY_COLUMNS, *PANEL_MEASURES)
+def county_base(tables: Tables) -> DataFrame:
+    """Names, codes, air quality and both death rates: all of the panel that no reading affects."""
+    return _with_codes_and_mortality(_county_spine(tables), tables)
 
 
 def build_county_observed(tables: Tables) -> DataFrame:
-    codes = county_codes(tables)
-    totals = county_pollution_totals(tables["pollution_readings"], codes)
-    return with_pollution(county_base(tables, codes), totals, tables["counties"])
+    readings, *_ = tables.open(*PANEL_SOURCES, "counties")
+    named_readings = with_reading_year(by_county_name(readings, tables["states"]))
+    pollution = mean_columns(named_readings, COUNTY_NAME_YEAR, READING_MEASURES)
+    named = join_panel(_county_spine(tables), [pollution], COUNTY_NAME_YEAR)
+    return _with_codes_and_mortality(named, tables).selectExpr(*COUNTY_COLUMNS, *PANEL_MEASURES)
 
 
 def build_county_panel(tables: Tables) -> DataFrame:
@@ -78,17 +82,20 @@ def build_county_panel(tables: Tables) -> DataFrame:
 
 def county_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each typed pair of state and county names to a code, showing failures and namesakes."""
-    tables = Tables(spark, data_dir)
-    typed = tables["county_aqi"].selectExpr("state", "county", "true AS in_aqi")
-    typed = typed.unionByName(tables["pollution_readings"].selectExpr("state", "county", "false AS in_aqi"))
+    aqi, readings, states, counties = Tables(spark, data_dir).open(
+        "county_aqi", "pollution_readings", "states", "counties"
+    )
+    typed = aqi.selectExpr("state", "county", "true AS in_aqi").union(readings.selectExpr("state", "county", "false"))
     pairs = (
         with_lowered_names(drop_missing(typed, ["state", "county"]))
         .groupBy("state", "county")
         .agg(F.expr("count_if(in_aqi) AS aqi_rows"), F.expr("count_if(NOT in_aqi) AS reading_rows"))
-        .join(county_codes(tables), ["state", "county"], "left")
     )
-    return enrich_with_default(pairs, tables["states"], "state", {"state_fips": None}).selectExpr(
-        "state", "county", "state_fips", "county_fips", "coalesce(n_matches, 0) AS n_matches", "aqi_rows", "reading_rows"
+    return (
+        enrich_with_default(pairs, states, "state", {"state_fips": None})
+        .join(county_codes(counties), ["state_fips", "county"], "left")
+        .fillna({"n_matches": 0})
+        .select("state", "county", "state_fips", "county_fips", "n_matches", "aqi_rows", "reading_rows")
     )
 
 

@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import COUNTY_YEARS, PANEL_MEASURES, TARGETS
 from panelcast.models.samples import TargetStats, fit_target_stats, training_samples
-from panelcast.operators.columns import check_columns
-from panelcast.operators.filters import filter_category
+from panelcast.operators.columns import check_columns, select_numeric
+from panelcast.operators.filters import drop_missing, filter_category
 from panelcast.operators.gaps import fill_gaps
-from panelcast.operators.scaling import apply_scaling, fit_feature_stats, scaled_array
+from panelcast.operators.scaling import (
+    apply_scaling,
+    drop_constant,
+    fit_feature_stats,
+    impute_median,
+    scaled_array,
+    standardize,
+    standardize_target,
+)
 from panelcast.operators.sequences import count_nulls
 from panelcast.operators.splits import split_samples
 from panelcast.plans.county_panel import build_county_observed, build_county_panel
 from panelcast.plans.state_panel import build_state_panel
 from panelcast.session import job_folder, materialize, parameter_table
-from panelcast.sources.feature_stats import save_feature_stats, stats_from_table
+from panelcast.sources.feature_stats import load_feature_stats, save_feature_stats
 from panelcast.sources.tables import Tables, write_table
 from panelcast.spec import HORIZON
 
@@ -50,6 +59,25 @@ def training_feature_stats(spark: SparkSession, data_dir: str, out_dir: str | No
     return save_target_stats(spark, fit_target_stats(panel, PANEL_MEASURES, TARGETS), path)
 
 
+def state_model_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str = "cardio_rate"
+) -> DataFrame:
+    """Store the state panel as a model sees it, to inspect it or to train with other tools.
+
+    Rows without the target are dropped, nulls take the median, constant measures are dropped and the
+    rest standardised. ``y_scaled`` is the standardised target, whose statistics are saved apart.
+    """
+    out = job_folder(spark, "state_model_table", out_dir)
+    panel = materialize(drop_missing(build_state_panel(Tables(spark, data_dir)), [target]))
+    imputed, medians = impute_median(panel, PANEL_MEASURES)
+    labelled, target_stats = standardize_target(imputed, target, "y_scaled")
+    varying = drop_constant(labelled, PANEL_MEASURES)
+    scaled, stats = standardize(varying, select_numeric(varying, exclude=["year", "y_scaled"]).columns)
+    save_feature_stats(spark, [replace(s, median=medians[s.feature]) for s in stats], f"{out}/feature_stats")
+    save_feature_stats(spark, [target_stats], f"{out}/target_stats")
+    return write_table(scaled, f"{out}/model_table")
+
+
 def county_training_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store standardised county samples for both targets, with the statistics that scaled them."""
     out = job_folder(spark, "county_training_samples", out_dir)
@@ -67,7 +95,7 @@ def sample_split_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_saved_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the county panel with the stored model's statistics, in its feature order."""
     tables = Tables(spark, data_dir)
-    stats, panel = stats_from_table(tables["model_features"]), build_county_panel(tables)
+    stats, panel = load_feature_stats(spark, tables.path("model_features")), build_county_panel(tables)
     check_columns(panel.columns, [s.feature for s in stats], "The county panel")
     return panel.select(*COUNTY_YEARS.keys, scaled_array(stats).alias("x")).withColumn("n_missing", count_nulls("x"))
 

@@ -74,7 +74,10 @@ def archive_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     forecasts = finite_forecasts(drop_missing(tables["forecast_archive"], ["base_year"]), "run_id", "base_year")
-    pairs = forecasts.join(observed, ["state_fips", "year", "target"]).selectExpr(
+    # Many runs share few keys, so the truth is narrowed to those keys and brought to the forecasts.
+    keys = ["state_fips", "year", "target"]
+    truth = materialize(forecasts.groupBy(*keys).count().join(observed, keys))
+    pairs = attach_groups(forecasts, truth, keys, size="count").selectExpr(
         "run_id", "target", "year - base_year AS step", "actual", "value AS predicted"
     )
     return evaluate_forecast(pairs, ["run_id", "target"]).drop("n_samples")

@@ -9,18 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.domain import AQI_PANEL_NAMES, PANEL_MEASURES, STATE_YEARS
+from panelcast.domain import AQI_PANEL_NAMES, READING_MEASURES
 from panelcast.functions.expressions import per_column
-from panelcast.operators.aggregates import latest_per_key, merge_totals
+from panelcast.operators.aggregates import latest_per_key, merge_totals, partial_totals, totals_to_means
 from panelcast.operators.filters import drop_missing
-from panelcast.operators.joins import join_panel
 from panelcast.plans.aqi_files import parse_aqi_lines
 from panelcast.plans.cleaning import finite_measures, site_readings, with_lowered_names, with_reading_date
 from panelcast.plans.forecast_reports import finite_forecasts
 from panelcast.plans.state_panel import (
-    STATE_COLUMNS,
+    STATE_NAME_YEAR,
     complete_state_panel,
-    pollution_totals,
+    readings_by_state_year,
     spine_with_mortality,
     state_spine,
 )
@@ -107,29 +106,29 @@ class StoredStatePanel:
 
     def build(self, tables: Tables, readings: DataFrame) -> None:
         """Start afresh from ``readings`` and all rows of the other sources, as batch 0."""
-        spine = state_spine(tables)
-        base, totals = spine_with_mortality(tables, spine), pollution_totals(readings, spine)
         run_together(
             tables.spark,
-            lambda: self.base.replace(base),
-            lambda: self.totals.replace(totals.withColumn("new_readings", F.lit(0).cast("bigint")), batch=0),
+            lambda: self.totals.replace(self._totals_of(readings).withColumn("new_readings", F.expr("0L")), batch=0),
+            lambda: self.base.replace(spine_with_mortality(tables, state_spine(tables))),
         )
         self._publish()
 
     def refresh(self, readings: DataFrame, batch: int) -> None:
         """Add the readings of the next ``batch``. One that has been added already is not counted again."""
-        new = pollution_totals(readings, self.base.read()).withColumn("new_readings", F.col("n_rows"))
 
-        def add(stored: DataFrame, more: DataFrame) -> DataFrame:
-            return merge_totals(stored.withColumn("new_readings", F.lit(0)).unionByName(more), STATE_YEARS.keys)
+        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return merge_totals(stored.withColumn("new_readings", F.expr("0L")).unionByName(new), STATE_NAME_YEAR)
 
-        self.totals.merge(new, add, batch)
+        self.totals.merge(self._totals_of(readings).withColumn("new_readings", F.col("n_rows")), add, batch)
         self._publish()
 
+    @staticmethod
+    def _totals_of(readings: DataFrame) -> DataFrame:
+        return partial_totals(readings_by_state_year(readings), STATE_NAME_YEAR, READING_MEASURES)
+
     def _publish(self) -> None:
-        totals, keys = self.totals.read(), STATE_YEARS.keys
-        panel = join_panel(complete_state_panel(self.base.read(), totals), [totals.select(*keys, "new_readings")], keys)
-        self.panel.replace(panel.select(*STATE_COLUMNS, *PANEL_MEASURES, "new_readings").fillna({"new_readings": 0}))
+        means = totals_to_means(self.totals.read(), READING_MEASURES)
+        self.panel.replace(complete_state_panel(self.base.read(), means, "new_readings").fillna({"new_readings": 0}))
 
 
 def county_aqi_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import parse_number
-from panelcast.plans.aqi_files import FILE_PATTERN, parse_aqi_lines, report_bad_lines, report_refused_files
-from panelcast.plans.cleaning import cardio_values, finite_measures, with_reading_date
+from panelcast.functions.numbers import nullify_nonfinite, parse_number
+from panelcast.plans.aqi_files import read_aqi_folder, report_bad_lines, report_refused_files
+from panelcast.plans.cleaning import cardio_values, finite_measures, resp_values, with_reading_date
 from panelcast.session import run_together
 from panelcast.sources.csv import read_csv, read_locale_csv
-from panelcast.sources.deliveries import read_lines
 from panelcast.sources.tables import SCHEMAS, Tables, conform, required_columns, write_table
 from panelcast.sources.us_states import us_states
 
@@ -28,10 +27,11 @@ def read_cardio_csv(spark: SparkSession, path: str, multiline: bool = False) ->
     return conform(read_locale_csv(spark, path, **options), table)
 
 
-def read_resp_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_resp_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The comma-separated export in the shape of ``resp_deaths``. A year or rate that is no number is an error."""
     table = "resp_deaths"
-    return conform(read_csv(spark, path, SCHEMAS[table], required=required_columns(table), strict=True), table)
+    options = {"required": required_columns(table), "strict": True, "multiline": multiline}
+    return conform(read_csv(spark, path, SCHEMAS[table], **options), table)
 
 
 def load_pollution_csv(spark: SparkSession, path: str, out_dir: str, multiline: bool = False) -> DataFrame:
@@ -60,6 +60,13 @@ def load_cardio_csv(spark: SparkSession, path: str, out_dir: str, multiline: boo
     return write_table(typed, f"{out_dir}/cardio_rates")
 
 
+def load_resp_csv(spark: SparkSession, path: str, out_dir: str, multiline: bool = False) -> DataFrame:
+    """Load the respiratory export, and store each row's padded code, year and finite rate."""
+    values = resp_values(read_resp_csv(spark, path, multiline))
+    typed = values.select("fips", "code", "estimate_id", "sex", "year", nullify_nonfinite("rate").alias("rate"))
+    return write_table(typed, f"{out_dir}/resp_rates")
+
+
 def ingest_raw_files(
     spark: SparkSession, data_dir: str, aqi_dir: str, pollution_csv: str, cardio_csv: str, resp_csv: str
 ) -> None:
@@ -68,7 +75,7 @@ def ingest_raw_files(
     The state list is that of the United States.
     """
     tables = Tables(spark, data_dir)
-    delivery = parse_aqi_lines(read_lines(spark, f"{aqi_dir}/{FILE_PATTERN}"))
+    delivery = read_aqi_folder(spark, aqi_dir)
     inputs = {
         "states": us_states(spark).coalesce(1),
         "county_aqi": conform(delivery.rows.withColumnRenamed("file_name", "source_file"), "county_aqi"),

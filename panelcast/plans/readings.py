@@ -11,7 +11,7 @@ from panelcast.operators import scaling
 from panelcast.operators.filters import drop_missing
 from panelcast.operators.gaps import fill_long_series, impute_entity_mean
 from panelcast.operators.statistics import approx_quantiles, column_stats
-from panelcast.plans.cleaning import finite_measures, known_state_readings, site_readings
+from panelcast.plans.cleaning import finite_measures, in_known_states, site_readings
 from panelcast.session import job_folder
 from panelcast.sources.feature_stats import save_feature_stats, save_medians
 from panelcast.sources.tables import Tables
@@ -57,7 +57,8 @@ def impute_state_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn every measure into z-scores, and save the means and scales for later scoring."""
-    scaled, stats = scaling.standardize(_readings(spark, data_dir).select("row_no", *READING_MEASURES), READING_MEASURES)
+    readings = _readings(spark, data_dir).select("row_no", *READING_MEASURES)
+    scaled, stats = scaling.standardize(readings, READING_MEASURES)
     save_feature_stats(spark, stats, f"{job_folder(spark, 'standardize_readings', out_dir)}/feature_stats")
     return scaled
 
@@ -70,14 +71,14 @@ def minmax_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each measure's quartiles per state in one pass, to within 0.001 in rank."""
     tables = Tables(spark, data_dir)
-    readings = known_state_readings(tables["pollution_readings"], tables["states"])
+    readings = in_known_states(tables["pollution_readings"], tables["states"])
     return approx_quantiles(readings, READING_MEASURES, {"q25": 0.25, "median": 0.5, "q75": 0.75}, by=["state_fips"])
 
 
 def approx_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct sites and site-days stand behind each state's yearly means."""
     tables = Tables(spark, data_dir)
-    readings = known_state_readings(site_readings(tables["pollution_readings"]), tables["states"])
+    readings = in_known_states(site_readings(tables["pollution_readings"]), tables["states"])
     distinct = {"n_sites": F.col("site_id"), "n_site_days": F.xxhash64("site_id", "reading_date")}
     return readings.groupBy("state_fips", F.year("reading_date").cast("bigint").alias("year")).agg(
         F.count("*").alias("n_readings"),

@@ -39,7 +39,8 @@ def build_site_panel(tables: Tables) -> DataFrame:
 
 def build_site_samples(tables: Tables) -> DataFrame:
     """``site_id, anchor, x, y``: eight months of the four gas means, and the next five of ozone."""
-    return sequence_windows(build_site_panel(tables), SITE_MONTHS, GAS_MEANS, OZONE).select("site_id", "anchor", "x", "y")
+    windows = sequence_windows(build_site_panel(tables), SITE_MONTHS, GAS_MEANS, OZONE)
+    return windows.select("site_id", "anchor", "x", "y")
 
 
 def site_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:

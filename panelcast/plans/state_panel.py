@@ -15,6 +15,7 @@ from panelcast.domain import AQI_OPTIONAL, AQI_REQUIRED, PANEL_MEASURES, READING
 from panelcast.functions.dates import extract_year
 from panelcast.operators.aggregates import (
     derive_lookup,
+    mean_all_numeric,
     mean_available,
     mean_rate,
     merge_totals,
@@ -22,10 +23,10 @@ from panelcast.operators.aggregates import (
     totals_to_means,
 )
 from panelcast.operators.columns import select_present
-from panelcast.operators.filters import drop_missing, filter_audit, is_known_entity, keep_known_entities
+from panelcast.operators.filters import filter_audit, is_known_entity, keep_known_entities
 from panelcast.operators.gaps import fill_gaps
 from panelcast.operators.joins import enrich_with_default, join_panel, resolve_key
-from panelcast.operators.ordering import preview
+from panelcast.operators.ordering import preview, sort_panel
 from panelcast.plans.cleaning import aqi_measures, cardio_values, resp_values, with_reading_year
 from panelcast.session import job_folder, materialize, run_together
 from panelcast.sources.csv import write_csv
@@ -34,6 +35,8 @@ from panelcast.sources.tables import Tables, quarantine
 log = logging.getLogger(__name__)
 
 STATE_COLUMNS = ("state_fips", "state_abbr", "state", "year")
+STATE_NAME_YEAR = ["state", "year"]
+PANEL_SOURCES = ("pollution_readings", "county_aqi", "cardio_deaths", "resp_deaths", "states")
 
 
 def with_state_codes(df: DataFrame, states: DataFrame, unknown_abbr: str | None = None) -> DataFrame:
@@ -45,13 +48,18 @@ def with_state_codes(df: DataFrame, states: DataFrame, unknown_abbr: str | None
 def state_spine(tables: Tables) -> DataFrame:
     """County air quality averaged per lower-cased state name and year, with the state's codes."""
     rows = aqi_measures(tables["county_aqi"]).withColumn("state", F.lower("state"))
-    return with_state_codes(mean_available(rows, ["state", "year"], AQI_REQUIRED, AQI_OPTIONAL), tables["states"])
+    return with_state_codes(mean_available(rows, STATE_NAME_YEAR, AQI_REQUIRED, AQI_OPTIONAL), tables["states"])
+
+
+def readings_by_state_year(readings: DataFrame) -> DataFrame:
+    """The readings with their ``year`` and a lower-cased ``state``."""
+    return with_reading_year(readings).withColumn("state", F.lower("state"))
 
 
 def pollution_totals(readings: DataFrame, spine: DataFrame) -> DataFrame:
-    """Totals of the pollutant measures per state and year, for the state names that the spine has."""
-    by_spelling = partial_totals(with_reading_year(readings), ["state", "year"], READING_MEASURES)
-    coded = resolve_key(drop_missing(by_spelling, ["year"]), derive_lookup(spine, "state", "state_fips"), "state")
+    """Totals of the pollutant measures per state code and year, for the state names that the spine has."""
+    by_spelling = partial_totals(with_reading_year(readings), STATE_NAME_YEAR, READING_MEASURES)
+    coded = resolve_key(by_spelling, derive_lookup(spine, "state", "state_fips"), "state")
     return merge_totals(coded.drop("state"), STATE_YEARS.keys)
 
 
@@ -74,17 +82,18 @@ def spine_with_mortality(tables: Tables, spine: DataFrame) -> DataFrame:
     return join_panel(keep_known_entities(spine, "state_fips", "state_abbr", UNKNOWN_STATE), rates, STATE_YEARS.keys)
 
 
-def complete_state_panel(base: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the means of :func:`pollution_totals` to :func:`spine_with_mortality` and fill the gaps."""
-    observed = join_panel(base, [totals_to_means(totals, READING_MEASURES)], STATE_YEARS.keys)
-    return fill_gaps(select_present(observed, [*STATE_COLUMNS, *PANEL_MEASURES]), STATE_YEARS, PANEL_MEASURES)
+def complete_state_panel(base: DataFrame, pollution: DataFrame, *extra: str) -> DataFrame:
+    """Add pollution means, keyed by ``STATE_NAME_YEAR``, to :func:`spine_with_mortality` and fill the gaps."""
+    observed = select_present(join_panel(base, [pollution], STATE_NAME_YEAR), [*STATE_COLUMNS, *PANEL_MEASURES, *extra])
+    return fill_gaps(observed, STATE_YEARS, PANEL_MEASURES)
 
 
 def build_state_panel(tables: Tables, spine: DataFrame | None = None) -> DataFrame:
     """The gap-filled panel as one lazy plan, on a given spine or on that of the tables."""
-    spine = state_spine(tables) if spine is None else spine
-    totals = pollution_totals(tables["pollution_readings"], spine)
-    return complete_state_panel(spine_with_mortality(tables, spine), totals)
+    readings, *_ = tables.open(*PANEL_SOURCES)
+    pollution = mean_all_numeric(readings_by_state_year(readings), STATE_NAME_YEAR, exclude=["row_no", "site_id"])
+    base = spine_with_mortality(tables, state_spine(tables) if spine is None else spine)
+    return complete_state_panel(base, pollution)
 
 
 def _report_cardio_without_year(tables: Tables, out: str) -> None:
@@ -141,15 +150,14 @@ def state_year_panel(spark: SparkSession, data_dir: str, out_dir: str | None = N
     state's nearest earlier one or, failing that, its nearest later one.
     """
     tables, out = Tables(spark, data_dir), job_folder(spark, "state_year_panel", out_dir)
-    spine = state_spine(tables)
-    plan = build_state_panel(tables, spine)
+    plan = build_state_panel(tables)
     panel, *_ = run_together(
         spark,
         lambda: materialize(plan),
         lambda: _report_cardio_without_year(tables, out),
         lambda: _report_resp_without_year(tables, out),
-        lambda: _report_unknown_states(spine),
+        lambda: _report_unknown_states(state_spine(tables)),
     )
-    write_csv(panel, f"{out}/state_panel", order_by=STATE_YEARS.keys)
+    write_csv(sort_panel(panel, STATE_YEARS), f"{out}/state_panel")
     preview(panel, STATE_YEARS.keys).show()
     return panel

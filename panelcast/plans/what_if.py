@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import COUNTY_YEARS, GAS_MEASURES, READING_MEASURES, STATE_YEARS
-from panelcast.models.scenarios import RISE, change_summary, scenario_changes, scenario_effects
+from panelcast.models.scenarios import RISE, change_summary, scenario_effects
 from panelcast.models.scoring import model_windows, predict_scenarios
 from panelcast.plans.county_panel import build_county_panel
 from panelcast.plans.forecasts import stored_models
@@ -38,29 +38,28 @@ def county_what_if(spark: SparkSession, data_dir: str, factor: float = RISE) ->
     windows = model_windows(build_county_panel(tables), COUNTY_YEARS, models)
     scenarios = {gas: dict.fromkeys(measures, factor) for gas, measures in GAS_MEASURES.items()}
     return (
-        scenario_changes(windows, ["county_fips"], models, scenarios)
+        predict_scenarios(windows, ["county_fips"], models, scenarios)
         .groupBy("county_fips", F.col("scenario").alias("gas"), "target")
-        .agg(F.avg("baseline").alias("baseline"), *change_summary())
+        .agg(F.avg("predicted").alias("baseline"), *change_summary())
         .withColumn("change_pct", F.expr("try_divide(100 * avg_delta, baseline)"))
     )
 
 
 def what_if_sweep(spark: SparkSession, data_dir: str, shifts: Sequence[int] = (-20, -10, 0, 10, 20)) -> DataFrame:
-    """Give each state's range of county forecasts under percent cuts and rises of each gas, and of all."""
+    """Give each state's range of county forecasts under percent cuts and rises of each gas, and of all.
+
+    The stored model is linear, so one scenario per gas, a doubling, yields all of its shifts.
+    """
     tables = Tables(spark, data_dir)
     models = stored_models(tables)
     windows = model_windows(build_county_panel(tables), COUNTY_YEARS, models)
-    scenarios = {
-        f"{gas} {shift}": dict.fromkeys(measures, 1 + shift / 100)
-        for gas, measures in (GAS_MEASURES | {"all": READING_MEASURES}).items()
-        for shift in shifts
-    }
-    grid = F.expr("split_part(scenario, ' ', 1) AS gas"), F.expr("int(split_part(scenario, ' ', 2)) AS shift_pct")
-    spread = ["count(*) AS n_counties", "avg(predicted) AS mean_forecast"]
-    spread += ["min(predicted) AS min_forecast", "max(predicted) AS max_forecast"]
-    swept = (
-        predict_scenarios(windows, ["county_fips", "state_fips"], models, scenarios)
-        .groupBy("state_fips", "scenario", "target", "step")
+    doublings = {gas: dict.fromkeys(names, 2.0) for gas, names in (GAS_MEASURES | {"all": READING_MEASURES}).items()}
+    spread = ["count(*) AS n_counties", "avg(forecast) AS mean_forecast"]
+    spread += ["min(forecast) AS min_forecast", "max(forecast) AS max_forecast"]
+    return (
+        predict_scenarios(windows, ["county_fips", "state_fips"], models, doublings)
+        .withColumn("shift_pct", F.explode(F.lit(list(shifts))))
+        .withColumn("forecast", F.expr("predicted + change * shift_pct / 100"))
+        .groupBy("state_fips", F.col("scenario").alias("gas"), "shift_pct", "target", "step")
         .agg(*map(F.expr, spread))
     )
-    return swept.select("state_fips", *grid, *swept.columns[2:])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -16,6 +16,21 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these. The jobs share wide plans, so it pays to keep their generated code.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``DEFAULT_SETTINGS``, which ``settings`` may override. Jobs run on any other too."""
+    return SparkSession.builder.appName("panelcast").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder on storage that every executor can reach.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.operators.columns import normalize_headers, select_present
 from panelcast.operators.scaling import FeatureStats, stats_table
 from panelcast.session import collect_bounded, parameter_table
 from panelcast.sources import files
@@ -19,14 +21,14 @@ def save_feature_stats(spark: SparkSession, stats: Sequence[FeatureStats], path:
 
 
 def load_feature_stats(spark: SparkSession, path: str) -> list[FeatureStats]:
-    return stats_from_table(spark.read.parquet(files.require(spark, path, "feature statistics")))
+    return stats_from_table(normalize_headers(spark.read.parquet(files.require(spark, path, "feature statistics"))))
 
 
 def stats_from_table(table: DataFrame) -> list[FeatureStats]:
     """The rows of a table with ``feature, ordinal, median, mean, scale``, by ascending ordinal."""
-    records = [row.asDict() for row in collect_bounded(table, MAX_FEATURES, "feature statistics")]
-    records.sort(key=lambda record: (record["ordinal"], record["feature"]))
-    return [FeatureStats(**{name: value for name, value in r.items() if name != "ordinal"}) for r in records]
+    known = select_present(table, ["ordinal", *(field.name for field in fields(FeatureStats))])
+    rows = sorted(collect_bounded(known, MAX_FEATURES, "feature statistics"), key=lambda row: row[:2])
+    return [FeatureStats(**dict(zip(known.columns[1:], row[1:]))) for row in rows]
 
 
 def save_medians(spark: SparkSession, medians: Mapping[str, float | None], path: str) -> None:

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or in all files of a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """``path`` if it exists; otherwise an error that says which input is missing."""
     if not exists(spark, path):

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import READING_MEASURES
 from panelcast.functions.expressions import quoted
-from panelcast.operators.columns import check_columns, normalized_names
+from panelcast.operators.columns import normalize_headers, require_columns
+from panelcast.session import run_together
 from panelcast.sources import files
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_BYTES = 1 << 20
+
 
 def _typed(data_type: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, data_type)
@@ -89,15 +93,21 @@ def schema_ddl(table: str) -> str:
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """``df`` in the declared shape of ``table``, whatever the case and padding of its column names."""
-    found = dict(zip(normalized_names(df.columns, underscores=True), map(quoted, df.columns), strict=True))
-    check_columns(found, required_columns(table), table)
-    return df.selectExpr(
-        *[f"cast({found.get(name, 'null')} AS {kind}) AS {quoted(name)}" for name, kind in SCHEMAS[table].items()]
+    if df.dtypes == list(SCHEMAS[table].items()):
+        return df
+    found = require_columns({table: normalize_headers(df, underscores=True)}, required_columns(table))
+    sources = {name: quoted(name) for name in found.columns}
+    return found.selectExpr(
+        *[f"cast({sources.get(name, 'null')} AS {kind}) AS {quoted(name)}" for name, kind in SCHEMAS[table].items()]
     )
 
 
 class Tables:
-    """The input tables in one folder: ``tables["states"]`` is ``<folder>/states.parquet``."""
+    """The input tables in one folder: ``tables["states"]`` is ``<folder>/states.parquet``.
+
+    The state list is marked for broadcast once its size has been checked, so raw rows can be joined
+    with it where they lie.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -107,10 +117,16 @@ class Tables:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def open(self, *tables: str) -> list[DataFrame]:
+        """Several tables at once. Opening one takes a small Spark job, and these run side by side."""
+        return run_together(self.spark, *[partial(self.__getitem__, table) for table in tables])
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             path = files.require(self.spark, self.path(table), f"input table {table}")
-            self._opened[table] = conform(self.spark.read.parquet(path), table)
+            df = conform(self.spark.read.parquet(path), table)
+            is_small_lookup = table == "states" and files.size(self.spark, path) <= MAX_BROADCAST_BYTES
+            self._opened[table] = F.broadcast(df) if is_small_lookup else df
         return self._opened[table]
 
 

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.domain import COUNTY_YEARS, PANEL_MEASURES
+from panelcast.domain import COUNTY_YEARS, PANEL_MEASURES, READING_MEASURES
 from panelcast.functions.codes import hash_bucket
 from panelcast.models.scoring import forecast_panel
-from panelcast.operators.aggregates import merge_totals
+from panelcast.operators.aggregates import merge_totals, partial_totals, totals_to_means
 from panelcast.operators.gaps import fill_gaps
-from panelcast.plans.county_panel import county_base, county_codes, county_pollution_totals, with_pollution
+from panelcast.operators.joins import join_panel
+from panelcast.plans.cleaning import with_reading_year
+from panelcast.plans.county_panel import COUNTY_NAME_YEAR, by_county_name, county_base
 from panelcast.plans.forecasts import stored_models
-from panelcast.session import materialize, parameter_table
-from panelcast.sources.tables import Tables, schema_ddl
+from panelcast.session import materialize
+from panelcast.sources.tables import Tables
 from panelcast.sources.versioned import VersionedTable
 from panelcast.streaming.feeds import Feed, LiveTable
 
+_COUNTY_NAME = ["state_fips", "county"]
+
 
 def follow_county_forecasts(spark: SparkSession, feed: Feed, out_dir: str, data_dir: str, parts: int = 4) -> LiveTable:
     """Keep the stored model's county forecasts equal to what a batch run on the readings so far would give.
@@ -24,28 +28,27 @@ def follow_county_forecasts(spark: SparkSession, feed: Feed, out_dir: str, data_
     county and year, exactly once, and the counties that it touched are filled and scored again over
     their whole series, since an old reading can reach the window through gap filling.
     """
-    tables, part = Tables(spark, data_dir), hash_bucket("county_fips", buckets=parts)
-    models, codes = stored_models(tables), materialize(county_codes(tables))
-    base, totals, published = (
-        VersionedTable(spark, f"{out_dir}/{name}", part)
-        for name in ("other_sources", "reading_totals", "county_forecasts")
-    )
-
-    def forecast(base_rows: DataFrame, total_rows: DataFrame) -> DataFrame:
-        observed = with_pollution(base_rows, total_rows, tables["counties"])
+    tables = Tables(spark, data_dir)
+    models = stored_models(tables)
+    readings = with_reading_year(by_county_name(feed.readings(spark), tables["states"]))
+    base = VersionedTable(spark, f"{out_dir}/other_sources")
+    totals = VersionedTable(spark, f"{out_dir}/reading_totals", hash_bucket(*_COUNTY_NAME, buckets=parts))
+    published = VersionedTable(spark, f"{out_dir}/county_forecasts", hash_bucket("county_fips", buckets=parts))
+
+    def forecast(base_rows: DataFrame) -> DataFrame:
+        observed = join_panel(base_rows, [totals_to_means(totals.read(), READING_MEASURES)], COUNTY_NAME_YEAR)
         return forecast_panel(fill_gaps(observed, COUNTY_YEARS, PANEL_MEASURES), COUNTY_YEARS, models)
 
     if not published.exists():
-        base.replace(county_base(tables, codes))
-        no_readings = parameter_table(spark, [], schema_ddl("pollution_readings"))
-        totals.ensure(county_pollution_totals(no_readings, codes).schema)
-        published.replace(forecast(base.read(), totals.read()))
-
-    def refresh(readings: DataFrame, batch: int) -> None:
-        new = materialize(county_pollution_totals(readings, codes))
-        totals.fold(new, lambda both: merge_totals(both, COUNTY_YEARS.keys), batch)
-        touched = [table.read().join(new, "county_fips", "left_semi") for table in (base, totals)]
-        published.upsert(materialize(forecast(*touched)), COUNTY_YEARS.keys)
-
-    writer = feed.readings(spark).writeStream.foreachBatch(refresh)
+        base.replace(county_base(tables))
+        totals.ensure(partial_totals(readings, COUNTY_NAME_YEAR, READING_MEASURES).schema)
+        published.replace(forecast(base.read()))
+
+    def refresh(arrived: DataFrame, batch: int) -> None:
+        new = materialize(partial_totals(arrived, COUNTY_NAME_YEAR, READING_MEASURES))
+        totals.fold(new, lambda both: merge_totals(both, COUNTY_NAME_YEAR), batch)
+        touched = base.read().join(new, _COUNTY_NAME, "left_semi")
+        published.upsert(materialize(forecast(touched)), COUNTY_YEARS.keys)
+
+    writer = readings.selectExpr(*COUNTY_NAME_YEAR, *READING_MEASURES).writeStream.foreachBatch(refresh)
     return LiveTable([feed.start(writer, f"{out_dir}/checkpoints/county_forecasts")], published.read)

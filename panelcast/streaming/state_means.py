@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.domain import AQI_MEASURES, READING_MEASURES, STATE_YEARS
 from panelcast.operators.aggregates import mean_columns, merge_totals, partial_totals, totals_to_means
-from panelcast.operators.filters import drop_missing
-from panelcast.operators.joins import broadcast_if_small, enrich_with_default
+from panelcast.operators.joins import enrich_with_default
 from panelcast.plans.aqi_files import parse_aqi_lines, report_bad_lines, report_refused_files
 from panelcast.plans.cleaning import aqi_measures, with_reading_year
 from panelcast.plans.state_panel import with_state_codes
@@ -26,7 +25,7 @@ def follow_pollution_means(spark: SparkSession, feed: Feed, out_dir: str, data_d
     Readings with an unknown state or no valid date go to ``quarantine``.
     """
     readings, keys = feed.readings(spark), STATE_YEARS.keys
-    states = broadcast_if_small(Tables(spark, data_dir)["states"])
+    states = Tables(spark, data_dir)["states"]
     coded = enrich_with_default(with_reading_year(readings), states, "state", {"state_fips": None})
     arrivals = F.count("*").alias("n_readings"), F.max("received_at").alias("last_received_at")
     means = mean_columns(coded, keys, READING_MEASURES, *arrivals)
@@ -59,7 +58,7 @@ def follow_aqi_files(spark: SparkSession, feed: Feed, out_dir: str, data_dir: st
     def add_files(lines: DataFrame, batch: int) -> None:
         delivery = parse_aqi_lines(number_lines(lines))
         rows = aqi_measures(delivery.rows).withColumn("state", F.lower("state"))
-        per_file = partial_totals(drop_missing(rows, keys), [*keys, "file_name"], AQI_MEASURES)
+        per_file = partial_totals(rows, [*keys, "file_name"], AQI_MEASURES)
         totals = per_file.withColumn("n_files", F.lit(1)).drop("file_name")
         run_together(
             spark,

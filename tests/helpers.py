@@ -36,7 +36,8 @@ def _flatten(value) -> list:
 def _sort_key(row: Sequence) -> tuple:
     """Exact fields first, so that rounding differences cannot change the order of distinct rows."""
     leaves = _flatten(row)
-    return [repr(v) for v in leaves if not isinstance(v, float)], [f"{v + 0:.5e}" for v in leaves if isinstance(v, float)]
+    exact = [repr(leaf) for leaf in leaves if not isinstance(leaf, float)]
+    return exact, [f"{round(leaf, 7) + 0:.5e}" if isinstance(leaf, float) else "" for leaf in leaves]
 
 
 def _close(left, right, tolerance: float) -> bool:
