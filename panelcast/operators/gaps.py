@@ -58,14 +58,16 @@ def fill_long_series(
     block, in at most three rows per cut, and broadcast. Keys must not be null, and rows that tie on
     them must be copies.
     """
-    key = [entity, *order]
-    cuts = range_cuts(df, key, blocks)
-    is_cut = F.array_contains(cuts.getField(entity), F.col(entity))
-    blocked = df.withColumn("block", F.when(is_cut, range_block(key, cuts)).otherwise(0))
+    cuts = range_cuts(df, [entity, *order], blocks)
+    cut_entities = df.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.array_distinct(cuts[entity])).alias(entity), F.lit(True).alias("is_cut")
+    )
+    marked = df.join(F.broadcast(cut_entities), entity, "left")
+    blocked = marked.withColumn("block", F.when(F.col("is_cut"), range_block(cuts)).otherwise(0))
 
     place = f"if({{value}} IS NULL, null, struct({', '.join(map(quoted, order))}))"
     edges = (
-        blocked.where(is_cut)
+        blocked.where("is_cut")
         .groupBy(entity, "block")
         .agg(
             *per_column(f"min_by({{value}}, {place})", columns, "{}_first"),

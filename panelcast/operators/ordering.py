@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from panelcast.functions.expressions import ColumnOrName, column
+from panelcast.functions.expressions import ColumnOrName, column, per_column
 from panelcast.session import collect_bounded, parameter_table
 from panelcast.spec import SEED, PanelSpec
 
@@ -38,36 +39,41 @@ def block_count(spark: SparkSession) -> int:
     return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
 
 
-def range_cuts(df: DataFrame, order: Sequence[str], blocks: int | None = None) -> Column:
-    """A constant, sorted array of fewer than ``blocks`` keys that cut ``df`` into even ranges.
+def range_cuts(df: DataFrame, order: Sequence[str], blocks: int | None = None) -> dict[str, Column]:
+    """Fewer than ``blocks`` sorted keys that cut ``df`` into even ranges, as a constant array per column.
 
     The keys come from a random draw. They only balance the work: any cuts give the same results,
     and as constants they stay the same when a task is run again.
     """
-    blocks = blocks or block_count(df.sparkSession)
-    draws = blocks * _DRAWS_PER_BLOCK
-    keys = df.select(F.struct(*order).alias("key"))
-    drawn = keys.sample(min(1.0, draws / max(keys.count(), 1)), SEED).limit(2 * draws)
-    texts = [text for (text,) in drawn.orderBy("key").select(F.to_json("key")).collect()]
-    cuts = dict.fromkeys(texts[len(texts) * i // blocks] for i in range(1, blocks)) if texts else ()
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType))
+    blocks = min(blocks or block_count(df.sparkSession), MAX_BLOCKS)
+    draws, keys = blocks * _DRAWS_PER_BLOCK, df.select(*map(column, order))
+    drawn = keys.dropna().sample(min(1.0, draws / max(keys.count(), 1)), SEED)
+    as_text = preview(drawn, order, 2 * draws).select(*per_column("string({value})", order)).collect()
+    cuts = dict.fromkeys(as_text[len(as_text) * i // blocks] for i in range(1, blocks)) if as_text else {}
 
+    # One text that Spark folds into an array plans much faster than thousands of literals.
+    separator = f"<{uuid.uuid4().hex}>"
+    texts = [F.split(F.lit(separator.join(values)), separator) for values in zip(*cuts)] or [F.array()] * len(order)
+    return {field.name: text.cast(ArrayType(field.dataType)) for field, text in zip(keys.schema, texts)}
 
-def range_block(order: Sequence[str], cuts: Column) -> Column:
-    """A row's block, which never decreases along ``order``, by binary search in ``cuts``.
+
+def range_block(cuts: Mapping[str, Column]) -> Column:
+    """A row's block, which never decreases along the order of ``cuts``, found by binary search.
 
     Even blocks lie between two cuts. An odd block holds the rows that equal one cut, so a key that
     is repeated very often gets a block to itself.
     """
-    key = F.struct(*order)
-    strides = F.filter(
-        F.lit([1 << bit for bit in reversed(range(MAX_BLOCKS.bit_length()))]), lambda s: s <= F.size(cuts)
-    )
+    key, n_cuts = F.struct(*map(column, cuts)), F.size(next(iter(cuts.values())))
+
+    def cut(number: Column) -> Column:
+        parts = [F.get(values, number - 1).alias(name) for name, values in cuts.items()]
+        return F.when(number.between(1, n_cuts), F.struct(*parts))
+
     return F.aggregate(
-        strides,
+        F.lit([1 << bit for bit in reversed(range((MAX_BLOCKS - 1).bit_length()))]),
         F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed),
-        lambda passed: 2 * passed - F.get(cuts, passed - 1).eqNullSafe(key).cast("int"),
+        lambda passed, stride: F.when(cut(passed + stride) <= key, passed + stride).otherwise(passed),
+        lambda passed: 2 * passed - cut(passed).eqNullSafe(key).cast("int"),
     )
 
 
@@ -93,4 +99,4 @@ def number_by_block(df: DataFrame, block: Column, order: Sequence[ColumnOrName],
 
 def number_rows(df: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
     """Add ``row_pos``, the row's place in the whole table, without sorting it in one task."""
-    return number_by_block(df, range_block(order, range_cuts(df, order, blocks)), order).drop("row_count")
+    return number_by_block(df, range_block(range_cuts(df, order, blocks)), order).drop("row_count")

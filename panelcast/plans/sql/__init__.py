@@ -15,5 +15,9 @@ def expand(statement: str) -> str:
     return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{load_sql(found[1])})", statement)
 
 
+def statement_names() -> set[str]:
+    return {entry.name.removesuffix(".sql") for entry in files(__package__).iterdir() if entry.name.endswith(".sql")}
+
+
 def load_sql(name: str) -> str:
     return expand(files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))

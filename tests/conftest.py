@@ -1,9 +1,12 @@
+import inspect
 import os
 import sys
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from panelcast.jobs import BATCH_JOBS
 from panelcast.session import build_session, parameter_table
 from tests.odd_rows import write_empty_tables, write_messy_tables
 
@@ -52,3 +55,31 @@ def messy_dir(data_root, tmp_path_factory) -> str:
 def empty_dir(data_root, tmp_path_factory) -> str:
     """Code lists and the stored model, but no data."""
     return write_empty_tables(data_root / "sf0.001", tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def run_job(spark, messy_dir, tmp_path_factory):
+    """Runs a job once per session and input folder, and gives its result and its output folder."""
+
+    @cache
+    def run(name: str, data_dir: str = messy_dir):
+        job, out = BATCH_JOBS[name], tmp_path_factory.mktemp(name)
+        options = {"out_dir": str(out)} if "out_dir" in inspect.signature(job).parameters else {}
+        return job(spark, data_dir, **options), out
+
+    return run
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes Spark settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -75,3 +76,19 @@ def csv_folder(folder: str | Path) -> pd.DataFrame:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+class Interrupted(Exception):
+    """Stands for a job being killed."""
+
+
+def interrupt_on_call(monkeypatch, owner: object, name: str, call: int = 1) -> None:
+    """Make the given call of a function fail, and let all others through."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) == call:
+            raise Interrupted(name)
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, interrupted)

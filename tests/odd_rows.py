@@ -163,3 +163,13 @@ def write_empty_tables(source: Path, folder: Path) -> str:
         given = pq.read_table(source / f"{name}.parquet")
         pq.write_table(given if name in FIXED_TABLES else given.slice(0, 0), folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_aqi_files(data_dir: str, folder: Path) -> str:
+    """The delivered files whose lines the table ``aqi_file_lines`` holds."""
+    lines = pq.read_table(f"{data_dir}/aqi_file_lines.parquet").to_pandas()
+    for name, rows in lines.groupby("file_name"):
+        numbered = dict(zip(rows.line_no, rows.line))
+        text = "".join(f"{numbered.get(number, '')}\n" for number in range(1, max(numbered) + 1))
+        (folder / name).write_text(text, encoding="utf-8")
+    return str(folder)
