@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from panelcast.sources.feature_stats import stats_from_table
 from panelcast.spec import HORIZON, LOOKBACK
 
 MAX_STORED_WEIGHTS = 1_000_000
-_MODEL_FILE = "model.json"
+_MODEL_FILE = "model.npz"
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,21 +46,17 @@ def input_features(models: Models) -> list[str]:
 
 def save_forecaster(spark: SparkSession, model: Forecaster | None, folder: str) -> None:
     """Save weights and statistics as one file, which appears whole or not at all."""
-    record = model and asdict(model) | {"params": {name: value.tolist() for name, value in model.params.items()}}
-    files.write_json(spark, f"{folder}/{_MODEL_FILE}", record)
+    description = model and asdict(replace(model, params={}))
+    files.write_arrays(spark, f"{folder}/{_MODEL_FILE}", description, model.params if model else {})
 
 
 def load_forecaster(spark: SparkSession, folder: str) -> Forecaster | None:
     """The saved model. A folder whose save was never finished is refused."""
-    record = files.read_json(spark, files.require(spark, f"{folder}/{_MODEL_FILE}", "finished model"))
-    if record is None:
+    description, params = files.read_arrays(spark, files.require(spark, f"{folder}/{_MODEL_FILE}", "finished model"))
+    if description is None:
         return None
-    parts = {
-        "inputs": tuple(FeatureStats(**stats) for stats in record["inputs"]),
-        "output": FeatureStats(**record["output"]),
-        "params": {name: np.array(value) for name, value in record["params"].items()},
-    }
-    return Forecaster(**record | parts)
+    inputs, output = tuple(FeatureStats(**s) for s in description["inputs"]), FeatureStats(**description["output"])
+    return Forecaster(**description | {"inputs": inputs, "output": output, "params": params})
 
 
 def save_models(spark: SparkSession, models: Models, folder: str) -> None:

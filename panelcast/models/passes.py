@@ -11,8 +11,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.session import materialize
-from panelcast.spec import SEED
 from panelcast.tasks import rows_by_key, to_tensor
 
 Arrays = dict[str, np.ndarray]
@@ -27,12 +25,6 @@ def add_arrays(total: Arrays | None, more: Arrays) -> Arrays:
     return more if total is None else {name: total[name] + value for name, value in more.items()}
 
 
-def shuffle_samples(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Checkpoint the samples in a fixed pseudo-random order, so that every task sees an even mix."""
-    order = F.xxhash64(F.lit(SEED + 1), *keys)
-    return materialize(samples.repartition(order).sortWithinPartitions(order))
-
-
 def sum_over_samples(
     samples: DataFrame,
     keys: Sequence[str],

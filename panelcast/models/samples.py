@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,7 +16,11 @@ from panelcast.operators.columns import stack_columns, union_by_name
 from panelcast.operators.scaling import FeatureStats, scaled_array
 from panelcast.operators.sequences import sequence_windows
 from panelcast.operators.statistics import ColumnProfile, profile_subsets
-from panelcast.spec import HORIZON, LOOKBACK, PanelSpec
+from panelcast.session import materialize
+from panelcast.spec import HORIZON, LOOKBACK, SEED, PanelSpec
+
+# A training task's share of the samples grows with the data, from about the first number to the second.
+_FEW_SAMPLES, _MANY_SAMPLES = 2_000, 100_000
 
 
 @dataclass(frozen=True)
@@ -73,3 +78,16 @@ def training_samples(panel: DataFrame, spec: PanelSpec, stats: Mapping[str, Targ
     )
     series = replace(spec, entity=("target", *spec.entity), attrs=())
     return sequence_windows(rows, series, F.col("inputs"), "scaled_target", lookback, horizon)
+
+
+def shuffle_samples(samples: DataFrame, keys: Sequence[str], stats: Mapping[str, TargetStats]) -> DataFrame:
+    """Checkpoint the samples for many passes, as tasks that each hold an even mix of one target's samples.
+
+    The number of tasks and the order within them depend only on the data, so a model comes out the
+    same on any cluster.
+    """
+    n_rows = max(fitted.n_rows for fitted in stats.values())
+    tasks = 1 + max(math.isqrt(n_rows // _FEW_SAMPLES), n_rows // _MANY_SAMPLES)
+    order = F.xxhash64(F.lit(SEED + 1), *keys)
+    task = F.pmod(order, F.lit(tasks)) * len(stats) + F.array_position(F.lit(list(stats)), F.col("target")) - 1
+    return materialize(samples.repartitionById(tasks * len(stats), task.cast("int")).sortWithinPartitions(order))

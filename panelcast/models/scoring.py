@@ -1,8 +1,10 @@
 """Scoring windows with fitted models.
 
-Results are long: the kept columns, the model's labels, ``step`` and ``predicted``. Linear models
-are scored inside the JVM, as a join of window rows with their weights and a sum. The other kinds
-are matrix products on Arrow batches.
+Results are long: the windows' other columns, the model's labels, ``step`` and ``predicted``.
+
+Linear forecasts, of which there is one per entity, are a join of inputs with weights and a sum, and
+stay inside the JVM. Other kinds of model, and the far more numerous windows of samples and
+backtests, are matrix products on Arrow batches, which take about a third of the time per window.
 """
 
 from __future__ import annotations
@@ -12,12 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from panelcast.functions.expressions import ColumnOrName, per_column
+from panelcast.functions.expressions import quoted
 from panelcast.models import recurrent
 from panelcast.models.basis import TERMS, row_products
 from panelcast.models.forecaster import Forecaster, Models, input_features
@@ -31,9 +33,6 @@ from panelcast.tasks import rows_by_key, to_lists, to_tensor
 # Factors by which a scenario multiplies raw features; the others stay as they are.
 Factors = Mapping[str, float]
 
-_WEIGHT_FIELDS = """window_row int, step int, constant double, fill array<double>,
-                    predicted_weights array<double>, change_weights array<double>"""
-
 
 def predict_arrays(kind: str, params: Arrays, x: np.ndarray) -> np.ndarray:
     """Standardised forecasts for an array of standardised windows."""
@@ -85,18 +84,19 @@ class _Scorer:
         inputs = np.where(np.isnan(picked), self.fill, picked) * (self.gain * factors) + self.shift
         return predict_arrays(self.model.kind, self.model.params, inputs) * self.unit + self.origin
 
-    def weight_rows(self, width: int) -> Iterator[tuple]:
-        """A linear model as rows of ``_WEIGHT_FIELDS``, to be applied to raw window rows."""
+    def terms(self, width: int) -> Iterator[tuple]:
+        """A linear model on raw windows of ``width`` features, as rows of ``slot, fill, rise, weights``.
+
+        ``slot`` is a place in the flattened window, and ``weights`` has one entry per step. Slot 0 is
+        the constant term, whose input is 1.
+        """
         model = self.model
         weights = model.params["weights"][:-1].reshape(model.lookback, len(model.inputs), model.horizon)
-        constants = (model.params["weights"][-1] + (self.shift @ weights).sum(axis=0)) * self.unit + self.origin
-        fill, rises, raw = np.zeros(width), np.zeros(width), np.zeros((model.lookback, width, model.horizon))
-        fill[self.places], rises[self.places] = self.fill, self.factors - 1
-        raw[:, self.places] = weights * self.gain[:, None] * self.unit
-        fills, constants = _nullable(fill), _nullable(constants)
-        for row, step in np.ndindex(model.lookback, model.horizon):
-            per_input = raw[row, :, step]
-            yield row, step + 1, 0.0 if row else constants[step], fills, per_input, per_input * rises
+        constant = (model.params["weights"][-1] + (self.shift @ weights).sum(axis=0)) * self.unit + self.origin
+        yield 0, None, 0.0, _nullable(constant)
+        fills, raw = _nullable(self.fill), weights * self.gain[:, None] * self.unit
+        for row, i in np.ndindex(raw.shape[:2]):
+            yield 1 + row * width + self.places[i], fills[i], self.factors[i] - 1, raw[row, i]
 
 
 def _nullable(values: np.ndarray) -> list[float | None]:
@@ -118,45 +118,36 @@ def _with_blanks(models: Mapping[object, Forecaster | None]) -> dict[object, For
     return {key: model or blank for key, model in models.items()}
 
 
-def _score(
-    windows: DataFrame,
-    keep: Sequence[ColumnOrName],
-    scorers: dict[tuple, _Scorer],
-    labels: str,
-    outputs: Sequence[str] = ("predicted",),
-) -> DataFrame:
-    """Apply every scorer, but where a label is also a column of ``windows``, only to the rows that match."""
-    linear = all(scorer.model.kind == "linear" for scorer in scorers.values())
-    method = _score_by_join if linear else _score_in_batches
-    return method(windows, keep, scorers, StructType.fromDDL(labels), outputs)
-
-
 def _score_by_join(
-    windows: DataFrame, keep: Sequence, scorers: dict[tuple, _Scorer], labels: StructType, outputs: Sequence[str]
+    windows: DataFrame, scorers: dict[tuple, _Scorer], labels: StructType, outputs: Sequence[str], width: int
 ) -> DataFrame:
-    width = max((place + 1 for scorer in scorers.values() for place in scorer.places), default=0)
-    weights = parameter_table(
+    terms = parameter_table(
         windows.sparkSession,
-        [(*label, *row) for label, scorer in scorers.items() for row in scorer.weight_rows(width)],
-        StructType([*labels, *StructType.fromDDL(_WEIGHT_FIELDS)]),
+        [(*label, *term) for label, scorer in scorers.items() for term in scorer.terms(width)],
+        StructType([*labels, *StructType.fromDDL("slot int, fill double, rise double, weights array<double>")]),
     )
+    keys = [*map(quoted, windows.drop("x").columns), *labels.names]
+    shares = {"predicted": "input", "change": "input * rise"}
 
-    def share(output: str) -> Column:
-        products = (f"coalesce(get(inputs, {i}), get(fill, {i})) * get({output}_weights, {i})" for i in range(width))
-        return F.expr(" + ".join(["constant" if output == "predicted" else "0 * constant", *products]))
+    def one_step(step: int) -> str:
+        sums = (f"if(count(input) = count(*), sum({shares[o]} * weights[{step}]), null) AS {o}" for o in outputs)
+        return f"struct({step + 1} AS step, {', '.join(sums)})"
 
-    rows = windows.select("*", F.posexplode("x").alias("window_row", "inputs"))
+    steps = ", ".join(map(one_step, range(next(iter(scorers.values())).model.horizon)))
     return (
-        rows.join(F.broadcast(weights), ["window_row", *(name for name in labels.names if name in windows.columns)])
-        .withColumns({output: share(output) for output in outputs})
-        .groupBy(*keep, *labels.names, "step")
-        .agg(*per_column("if(count({value}) = count(*), sum({value}), null)", outputs))
+        windows.selectExpr("*", "posexplode(concat(array(1D), flatten(x))) AS (slot, input)")
+        .join(F.broadcast(terms), "slot")
+        .withColumn("input", F.coalesce("input", "fill"))
+        .groupBy(*keys)
+        .agg(F.expr(f"array({steps}) AS steps"))
+        .selectExpr(*keys, "inline(steps)")
     )
 
 
 def _score_in_batches(
-    windows: DataFrame, keep: Sequence, scorers: dict[tuple, _Scorer], labels: StructType, outputs: Sequence[str]
+    windows: DataFrame, scorers: dict[tuple, _Scorer], labels: StructType, outputs: Sequence[str]
 ) -> DataFrame:
+    """Apply every scorer, but where a label is also a column of ``windows``, only to the rows that match."""
     names = labels.names
     matched = [name for name in names if name in windows.columns]
     added = StructType([field for field in labels if field.name not in matched])
@@ -186,54 +177,51 @@ def _score_in_batches(
     per_step = [StructField(output, ArrayType(DoubleType())) for output in outputs]
     scored = windows.mapInArrow(score, StructType([*windows.drop("x").schema, *added, *per_step]))
     steps = scored.withColumn("step", F.expr("explode(sequence(1, size(predicted)))"))
-    return steps.select(*keep, *names, "step", *per_column("{value}[step - 1]", outputs))
+    return steps.withColumns({output: F.expr(f"{output}[step - 1]") for output in outputs})
 
 
-def predict_samples(samples: DataFrame, keep: Sequence[str], models: Models) -> DataFrame:
-    """Score standardised samples with their target's model, next to the ``actual`` values.
+def _all_linear(models: Models) -> bool:
+    return all(model.kind == "linear" for model in models.values() if model)
 
-    Together with ``target``, the columns ``keep`` must identify a sample.
-    """
-    return predict_candidates(samples, keep, {(target,): model for target, model in models.items()}, "target string")
 
+def predict_samples(samples: DataFrame, models: Models) -> DataFrame:
+    """Score standardised samples with their target's model, next to the ``actual`` values."""
+    return predict_candidates(samples, {(target,): model for target, model in models.items()}, "target string")
 
-def predict_candidates(
-    samples: DataFrame, keep: Sequence[str], candidates: Mapping[tuple, Forecaster | None], labels: str
-) -> DataFrame:
+
+def predict_candidates(samples: DataFrame, candidates: Mapping[tuple, Forecaster | None], labels: str) -> DataFrame:
     """:func:`predict_samples` for several models per target, keyed by the columns that ``labels`` declares.
 
     A label that is also a column of the samples limits each model to the samples that share it.
     """
     scorers = {label: _Scorer.for_samples(model) for label, model in _with_blanks(candidates).items()}
-    return _score(samples, [*keep, F.expr("y[step - 1] AS actual")], scorers, labels)
+    scored = _score_in_batches(samples, scorers, StructType.fromDDL(labels), ["predicted"])
+    return scored.withColumn("actual", F.expr("y[step - 1]")).drop("y")
 
 
 def predict_windows(
     windows: DataFrame,
-    keep: Sequence[ColumnOrName],
     models: Models,
     impute: bool = True,
     units: str = "original",
     features: Sequence[str] | None = None,
+    bulk: bool = False,
 ) -> DataFrame:
     """Score raw windows with every target's model, each under its own saved statistics.
 
-    The rows of ``x`` hold ``features``, by default :func:`input_features`. ``keep`` must identify a
-    window and may refer to ``target`` and ``step``. A null input takes the saved median; without
-    ``impute`` it gives a null forecast, and the row stays.
+    The rows of ``x`` hold ``features``, by default :func:`input_features`, and the other columns
+    identify the window. A null input takes the saved median; without ``impute`` it gives a null
+    forecast, and the row stays. Set ``bulk`` when there are many windows per entity.
     """
-    layout = list(features or input_features(models))
+    layout, labels = list(features or input_features(models)), StructType.fromDDL("target string")
     scorers = {(t,): _Scorer.for_raw(model, layout, {}, impute, units) for t, model in _with_blanks(models).items()}
-    return _score(windows, keep, scorers, "target string")
+    if _all_linear(models) and not bulk:
+        return _score_by_join(windows, scorers, labels, ["predicted"], len(layout))
+    return _score_in_batches(windows, scorers, labels, ["predicted"])
 
 
 def predict_scenarios(
-    windows: DataFrame,
-    keep: Sequence[ColumnOrName],
-    models: Models,
-    scenarios: Mapping[str, Factors],
-    impute: bool = True,
-    units: str = "original",
+    windows: DataFrame, models: Models, scenarios: Mapping[str, Factors], impute: bool = True, units: str = "original"
 ) -> DataFrame:
     """:func:`predict_windows` once per ``scenario``, with the ``change`` that it makes to ``predicted``.
 
@@ -245,7 +233,10 @@ def predict_scenarios(
         for name, factors in scenarios.items()
         for target, model in complete.items()
     }
-    return _score(windows, keep, scorers, "scenario string, target string", outputs=("predicted", "change"))
+    labels, outputs = StructType.fromDDL("scenario string, target string"), ["predicted", "change"]
+    if _all_linear(models):
+        return _score_by_join(windows, scorers, labels, outputs, len(layout))
+    return _score_in_batches(windows, scorers, labels, outputs)
 
 
 def model_windows(panel: DataFrame, spec: PanelSpec, models: Models) -> DataFrame:
@@ -266,5 +257,4 @@ def forecast_panel(
 ) -> DataFrame:
     """Forecast every entity that has a full window. ``n_imputed`` counts the window's null inputs."""
     windows = model_windows(panel, spec, models).withColumn("n_imputed", count_nulls(F.flatten("x")))
-    scored = predict_windows(windows, [*spec.entity, *spec.attrs, "anchor", "n_imputed"], models, impute, units)
-    return expand_horizon(scored, spec, list(models), keep=["n_imputed"])
+    return expand_horizon(predict_windows(windows, models, impute, units), spec, list(models), keep=["n_imputed"])

@@ -53,21 +53,20 @@ def fill_long_series(
 ) -> DataFrame:
     """:func:`fill_gaps` for raw rows, where one entity may hold a large share of the table.
 
-    The rows are cut into even blocks along ``entity, *order`` and each block is filled alone. Only
-    the entities that a cut runs through need values from other blocks. Those are summarised per
-    block, in at most three rows per cut, and broadcast. Keys must not be null, and rows that tie on
-    them must be copies.
+    An entity that is larger than an even share of the rows is cut into blocks along ``order``, and
+    each block is filled alone. What a block needs from the others is summarised in at most three
+    rows per cut, and broadcast. Keys must not be null, and rows that tie on them must be copies.
     """
     cuts = range_cuts(df, [entity, *order], blocks)
-    cut_entities = df.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.array_distinct(cuts[entity])).alias(entity), F.lit(True).alias("is_cut")
-    )
-    marked = df.join(F.broadcast(cut_entities), entity, "left")
-    blocked = marked.withColumn("block", F.when(F.col("is_cut"), range_block(cuts)).otherwise(0))
+    cut_entities = df.sparkSession.range(1, numPartitions=1).select(F.explode(cuts[entity]).alias(entity))
+    hot = F.broadcast(cut_entities.groupBy(entity).agg(F.expr("count(*) > 1 AS is_hot")).where("is_hot"))
+    block = range_block(cuts)
+    blocked = df.join(hot, entity, "left").withColumn("block", F.when(F.col("is_hot"), block).otherwise(0))
 
-    place = f"if({{value}} IS NULL, null, struct({', '.join(map(quoted, order))}))"
+    place = "if({value} IS NULL, null, place)"
     edges = (
-        blocked.where("is_cut")
+        df.join(hot, entity, "left_semi")
+        .withColumns({"block": block, "place": F.struct(*order)})
         .groupBy(entity, "block")
         .agg(
             *per_column(f"min_by({{value}}, {place})", columns, "{}_first"),

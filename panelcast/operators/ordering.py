@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from panelcast.spec import SEED, PanelSpec
 MAX_BLOCKS = 32_768
 MAX_GROUPS = 16
 _DRAWS_PER_BLOCK = 20
+_PRIVATE_USE = 0xE000
 
 
 def sort_panel(df: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -49,10 +50,11 @@ def range_cuts(df: DataFrame, order: Sequence[str], blocks: int | None = None) -
     draws, keys = blocks * _DRAWS_PER_BLOCK, df.select(*map(column, order))
     drawn = keys.dropna().sample(min(1.0, draws / max(keys.count(), 1)), SEED)
     as_text = preview(drawn, order, 2 * draws).select(*per_column("string({value})", order)).collect()
-    cuts = dict.fromkeys(as_text[len(as_text) * i // blocks] for i in range(1, blocks)) if as_text else {}
+    cuts = [as_text[len(as_text) * i // blocks] for i in range(1, blocks)] if as_text else []
 
     # One text that Spark folds into an array plans much faster than thousands of literals.
-    separator = f"<{uuid.uuid4().hex}>"
+    used = {character for cut in cuts for value in cut for character in value}
+    separator = next(chr(code) for code in count(_PRIVATE_USE) if chr(code) not in used)
     texts = [F.split(F.lit(separator.join(values)), separator) for values in zip(*cuts)] or [F.array()] * len(order)
     return {field.name: text.cast(ArrayType(field.dataType)) for field, text in zip(keys.schema, texts)}
 

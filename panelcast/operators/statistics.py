@@ -55,13 +55,17 @@ class ColumnProfile:
 
 @dataclass(frozen=True)
 class _Bracket:
-    """The ``size`` values from ``low`` to ``high``, and the ranks among them of the two middle ones."""
+    """The ``size`` values from ``low`` to ``high``, and the ranks among them of the two middle ones.
+
+    The slices cover ``focus``, where the middle is expected; values outside it form a slice per side.
+    """
 
     low: float
     high: float
     size: int
     lower_rank: int
     upper_rank: int
+    focus: tuple[float, float]
 
 
 def profile_subsets(
@@ -119,14 +123,15 @@ def _exact_medians(
         total = below + profile.n_finite + above
         lower, upper = (total + 1) // 2 - below, total // 2 + 1 - below
         if lower >= 1 and upper <= profile.n_finite:
-            brackets[series] = _Bracket(profile.low, profile.high, profile.n_finite, lower, upper)
+            brackets[series] = _Bracket(profile.low, profile.high, profile.n_finite, lower, upper, _focus(profile))
 
     medians: dict[_Series, float] = {}
     while brackets:
         bounds = parameter_table(
             values.sparkSession,
-            [(*series, b.low, b.high, b.lower_rank, b.upper_rank) for series, b in brackets.items()],
-            "subset string, position int, low double, high double, lower_rank bigint, upper_rank bigint",
+            [(*series, b.low, b.high, b.lower_rank, b.upper_rank, *b.focus) for series, b in brackets.items()],
+            """subset string, position int, low double, high double, lower_rank bigint, upper_rank bigint,
+               start double, stop double""",
         )
         inside = values.join(F.broadcast(bounds), _SERIES).where("value BETWEEN low AND high")
         if all(bracket.size <= MAX_VALUES_IN_ONE_TASK for bracket in brackets.values()):
@@ -136,6 +141,13 @@ def _exact_medians(
     return medians
 
 
+def _focus(profile: ColumnProfile) -> tuple[float, float]:
+    """A median lies within one deviation of the mean, which is much narrower than a range with spikes."""
+    deviation = math.sqrt(profile.variance)
+    start, stop = profile.mean - deviation, profile.mean + deviation
+    return (max(start, profile.low), min(stop, profile.high)) if start < stop else (profile.low, profile.high)
+
+
 def _middle(lower: float, upper: float) -> float:
     return lower if lower == upper else lower / 2 + upper / 2
 
@@ -151,9 +163,10 @@ def _narrow(
     inside: DataFrame, brackets: dict[_Series, _Bracket]
 ) -> tuple[dict[_Series, float], dict[_Series, _Bracket]]:
     """One pass of the search: the medians that it settles, and tighter brackets for the others."""
-    # Halving keeps the width finite. The greatest value gets a slice of its own, so every pass makes progress.
-    place = f"coalesce(floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {SLICES}), 0)"
-    slices = inside.groupBy(*_SERIES, F.expr(f"if(value = high, {SLICES + 1}, {place}) AS slice")).agg(
+    # Halving keeps the width finite. Both ends get slices of their own, so the search always makes progress.
+    place = f"""CASE WHEN value >= stop THEN {SLICES + 1} WHEN value <= start THEN -1
+                     ELSE coalesce(floor(try_divide(value / 2 - start / 2, stop / 2 - start / 2) * {SLICES}), 0) END"""
+    slices = inside.groupBy(*_SERIES, F.expr(f"{place} AS slice")).agg(
         *map(F.expr, ["count(*) AS size", "min(value) AS low", "max(value) AS high"]),
         *map(F.expr, ["first(lower_rank) AS lower_rank", "first(upper_rank) AS upper_rank"]),
     )
@@ -170,7 +183,7 @@ def _narrow(
             settled[series] = _middle(first.high, last.low)
         else:
             ranks = bracket.lower_rank - first.before, bracket.upper_rank - first.before
-            narrowed[series] = _Bracket(first.low, first.high, first.size, *ranks)
+            narrowed[series] = _Bracket(first.low, first.high, first.size, *ranks, focus=(first.low, first.high))
     return settled, narrowed
 
 

@@ -66,7 +66,7 @@ class ForecastRun:
     def reports(self, out: str) -> None:
         panel, forecasts, models = self._table("panel"), self.forecasts(), self._models()
         windows = model_windows(panel, STATE_YEARS, models)
-        effects = scenario_effects(windows, ["state_fips"], models, READING_MEASURES, units="scaled")
+        effects = scenario_effects(windows, models, READING_MEASURES, units="scaled")
         run_together(
             self.spark,
             lambda: write_csv(forecasts, f"{out}/forecasts", order_by=STATE_YEARS.keys),

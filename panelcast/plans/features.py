@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import COUNTY_YEARS, PANEL_MEASURES, TARGETS
+from panelcast.models.forecaster import Models
 from panelcast.models.samples import TargetStats, fit_target_stats, training_samples
+from panelcast.models.scoring import predict_samples
 from panelcast.operators.columns import check_columns, select_numeric
 from panelcast.operators.filters import drop_missing, filter_category
 from panelcast.operators.gaps import fill_gaps
@@ -39,6 +41,12 @@ def prepare_county_samples(tables: Tables) -> tuple[DataFrame, dict[str, TargetS
     return panel, stats, split_samples(training_samples(panel, COUNTY_YEARS, stats), ["county_fips", "anchor"])
 
 
+def yearly_predictions(samples: DataFrame, entity: str, models: Models) -> DataFrame:
+    """One row per sample and step, with its split and its actual and predicted value, both standardised."""
+    columns = ["target", entity, "anchor AS anchor_year", "step", "split", "actual", "predicted"]
+    return predict_samples(samples.drop("end", "last_value", "bucket"), models).selectExpr(*columns)
+
+
 def save_target_stats(spark: SparkSession, stats: Mapping[str, TargetStats], path: str) -> DataFrame:
     """Store the statistics by target and feature. Only kept features get an ordinal, a mean and a scale."""
     rows = []

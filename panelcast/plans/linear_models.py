@@ -15,18 +15,18 @@ from panelcast.models.absolute import fit_absolute_error
 from panelcast.models.forecaster import Models, load_models, save_models
 from panelcast.models.passes import add_arrays
 from panelcast.models.ridge import cross_products, fit_forecaster, solve_ridge
+from panelcast.models.samples import shuffle_samples
 from panelcast.models.scenarios import scenario_effects
-from panelcast.models.scoring import forecast_panel, model_windows, predict_candidates, predict_samples
+from panelcast.models.scoring import forecast_panel, model_windows, predict_candidates
 from panelcast.operators.metrics import evaluate_forecast, step_errors
 from panelcast.operators.splits import SPLITS
-from panelcast.plans.features import prepare_county_samples
+from panelcast.plans.features import prepare_county_samples, yearly_predictions
 from panelcast.session import collect_bounded, job_folder, materialize, parameter_table
 from panelcast.sources.tables import Tables, write_table
 
 log = logging.getLogger(__name__)
 
 MAX_ORIGINS = 1_000
-_SAMPLE = ["county_fips", "anchor", "split"]
 
 
 def _fit_save_and_reload(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, Models]:
@@ -42,7 +42,7 @@ def county_ridge_forecaster(spark: SparkSession, data_dir: str, out_dir: str | N
     samples = materialize(samples)
     models = fit_forecaster(samples, stats)
     save_models(spark, models, f"{out}/models")
-    predictions = predict_samples(samples, _SAMPLE, models).withColumnRenamed("anchor", "anchor_year")
+    predictions = yearly_predictions(samples, "county_fips", models)
     return step_errors(write_table(predictions, f"{out}/predictions"), ["target", "split"]).drop("bias")
 
 
@@ -57,7 +57,7 @@ def trained_model_what_if(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Measure, per 100,000, how freshly fitted ridge forecasters respond to a 10% rise in each measure."""
     folder = f"{job_folder(spark, 'trained_model_what_if', out_dir)}/models"
     panel, models = _fit_save_and_reload(spark, data_dir, folder)
-    effects = scenario_effects(model_windows(panel, COUNTY_YEARS, models), ["county_fips"], models, READING_MEASURES)
+    effects = scenario_effects(model_windows(panel, COUNTY_YEARS, models), models, READING_MEASURES)
     return effects.selectExpr("pollutant", "target", "n_entities AS n_counties", "avg_delta", "max_delta", "min_delta")
 
 
@@ -75,7 +75,8 @@ def ridge_penalty_search(
         for (target,), products in cross_products(samples.where("split = 'train'"), ["target"]).items()
         for exponent in exponents
     }
-    scored = predict_candidates(samples, _SAMPLE, candidates, "target string, penalty_exp int")
+    labels = "target string, penalty_exp int"
+    scored = predict_candidates(samples.select("target", "split", "x", "y"), candidates, labels)
     rated = evaluate_forecast(scored, ["target", "penalty_exp", "split"])
     mae = {
         (row.target, row.penalty_exp, row.split): row.mae
@@ -122,14 +123,15 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         "sqrt(avg(pow(predicted - actual, 2))) AS rmse",
         "avg(abs(last_value - actual)) AS naive_mae",
     ]
-    scored = predict_candidates(samples, ["county_fips", "last_value"], refits, labels)
+    scored = predict_candidates(samples.select("target", "anchor", "last_value", "x", "y"), refits, labels)
     return scored.groupBy("target", F.col("anchor").alias("origin_year"), "n_train").agg(*map(F.expr, measures))
 
 
 def absolute_error_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the linear forecaster under absolute error, and return its weights per step."""
     _, stats, samples = prepare_county_samples(Tables(spark, data_dir))
-    fits = fit_absolute_error(materialize(samples.where("split = 'train'")), stats)
+    train = shuffle_samples(samples.where("split = 'train'"), ["county_fips", "anchor"], stats)
+    fits = fit_absolute_error(train, stats)
     models = {target: fits[target].model if target in fits else None for target in stats}
     save_models(spark, models, f"{job_folder(spark, 'absolute_error_fit', out_dir)}/models")
     rows = [

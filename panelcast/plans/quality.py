@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.domain import COUNTY_YEARS, PANEL_MEASURES, STATE_YEARS
 from panelcast.functions.numbers import is_finite, parse_number
-from panelcast.operators.columns import union_by_name
+from panelcast.operators.columns import compute_once, union_by_name
 from panelcast.operators.filters import drop_missing, filter_audit
 from panelcast.operators.gaps import fill_origins
 from panelcast.operators.joins import enrich_with_default
@@ -24,9 +24,10 @@ from panelcast.spec import HORIZON, LOOKBACK
 log = logging.getLogger(__name__)
 
 
-def _first_failure(checks: Mapping[str, Column]) -> Column:
-    """The name of the first check that isn't true, or null if all are."""
-    return F.coalesce(*[F.when(~F.coalesce(check, F.lit(False)), reason) for reason, check in checks.items()])
+def _with_reason(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """Add ``reason``: the name of the first check that isn't true, or null if all are."""
+    failures = [F.when(~F.coalesce(check, F.lit(False)), reason) for reason, check in checks.items()]
+    return compute_once(rows, {"reason": F.coalesce(*failures)})
 
 
 def _key_checks(code: Column, year: Column) -> dict[str, Column]:
@@ -45,13 +46,13 @@ def _validate_cardio(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         "loose_value": value.rlike(r"\A-?[0-9]+([.,][0-9]+)?\z"),
         "negative": rate >= 0,
     }
-    return rows.withColumn("reason", _first_failure(checks)), {"year": F.col("year").cast("bigint"), "data_value": rate}
+    return _with_reason(rows, checks), {"year": F.col("year").cast("bigint"), "data_value": rate}
 
 
 def _validate_resp(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     checks = _key_checks(F.col("fips"), F.col("year_id").cast("string"))
     checks |= {"no_value": is_finite("rate"), "negative": F.col("rate") >= 0}
-    return rows.withColumn("reason", _first_failure(checks)), {}
+    return _with_reason(rows, checks), {}
 
 
 def _separate(judged: DataFrame, typed: Mapping[str, Column], source: str, out: str, strict: bool) -> DataFrame:

@@ -25,7 +25,7 @@ def pollutant_what_if(
     tables = Tables(spark, data_dir)
     models = stored_models(tables)
     windows = model_windows(build_state_panel(tables), STATE_YEARS, models)
-    effects = scenario_effects(windows, ["state_fips"], models, READING_MEASURES, factor, impute=False, units="scaled")
+    effects = scenario_effects(windows, models, READING_MEASURES, factor, impute=False, units="scaled")
     effects = materialize(effects.withColumnRenamed("n_entities", "n_states"))
     write_csv(effects, f"{job_folder(spark, 'pollutant_what_if', out_dir)}/what_if", order_by=["pollutant", "target"])
     return effects
@@ -38,7 +38,7 @@ def county_what_if(spark: SparkSession, data_dir: str, factor: float = RISE) ->
     windows = model_windows(build_county_panel(tables), COUNTY_YEARS, models)
     scenarios = {gas: dict.fromkeys(measures, factor) for gas, measures in GAS_MEASURES.items()}
     return (
-        predict_scenarios(windows, ["county_fips"], models, scenarios)
+        predict_scenarios(windows, models, scenarios)
         .groupBy("county_fips", F.col("scenario").alias("gas"), "target")
         .agg(F.avg("predicted").alias("baseline"), *change_summary())
         .withColumn("change_pct", F.expr("try_divide(100 * avg_delta, baseline)"))
@@ -57,7 +57,7 @@ def what_if_sweep(spark: SparkSession, data_dir: str, shifts: Sequence[int] = (-
     spread = ["count(*) AS n_counties", "avg(forecast) AS mean_forecast"]
     spread += ["min(forecast) AS min_forecast", "max(forecast) AS max_forecast"]
     return (
-        predict_scenarios(windows, ["county_fips", "state_fips"], models, doublings)
+        predict_scenarios(windows, models, doublings)
         .withColumn("shift_pct", F.explode(F.lit(list(shifts))))
         .withColumn("forecast", F.expr("predicted + change * shift_pct / 100"))
         .groupBy("state_fips", F.col("scenario").alias("gas"), "shift_pct", "target", "step")

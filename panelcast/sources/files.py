@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 
@@ -85,3 +88,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, value: Any, overwrite: bool = True) -> None:
     write_bytes(spark, path, json.dumps(value).encode(), overwrite)
+
+
+def read_arrays(spark: SparkSession, path: str) -> tuple[Any, dict[str, np.ndarray]]:
+    arrays = dict(np.load(io.BytesIO(read_bytes(spark, path))))
+    return json.loads(arrays.pop("description").item()), arrays
+
+
+def write_arrays(spark: SparkSession, path: str, description: Any, arrays: Mapping[str, np.ndarray]) -> None:
+    """Write named arrays, and a description in JSON, as one NumPy archive."""
+    archive = io.BytesIO()
+    np.savez(archive, description=json.dumps(description), **arrays)
+    write_bytes(spark, path, archive.getvalue())

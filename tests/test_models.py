@@ -10,9 +10,9 @@ from panelcast import PanelSpec
 from panelcast.models import recurrent, training
 from panelcast.models.absolute import ReweightedLearner
 from panelcast.models.forecaster import Forecaster, load_forecaster, load_models, models_from_tables, save_models
-from panelcast.models.passes import add_arrays, shuffle_samples, sum_over_samples
+from panelcast.models.passes import add_arrays, sum_over_samples
 from panelcast.models.ridge import fit_forecaster
-from panelcast.models.samples import fit_target_stats, training_samples
+from panelcast.models.samples import fit_target_stats, shuffle_samples, training_samples
 from panelcast.models.scenarios import scenario_effects
 from panelcast.models.scoring import forecast_panel, model_windows, predict_samples, predict_scenarios
 from panelcast.models.training import best_round, fit_early_stopping
@@ -45,11 +45,11 @@ def stats(panel):
 @pytest.fixture(scope="module")
 def samples(panel, stats):
     split = split_samples(training_samples(panel, SPEC, stats), ["k", "anchor"])
-    return materialize(shuffle_samples(split, ["target", "k", "anchor"]).repartition(3, "k"))
+    return materialize(shuffle_samples(split, ["k", "anchor"], stats).repartition(3, "k"))
 
 
 def held_out_mae(samples, models):
-    metrics = evaluate_forecast(predict_samples(samples.where("split = 'test'"), ["k", "anchor"], models), ["target"])
+    metrics = evaluate_forecast(predict_samples(samples.where("split = 'test'"), models), ["target"])
     return {row.target: row.mae for row in metrics.collect()}
 
 
@@ -105,7 +105,7 @@ def test_stopped_training_resumes_to_the_same_best_model(samples, stats, tmp_pat
     interrupt_on_call(monkeypatch, training, "sum_over_samples", call=5)
     resumed = train("broken")
     assert resumed.histories == unbroken.histories
-    scored = predict_samples(samples.where("split = 'validation'"), ["k", "anchor"], resumed.models)
+    scored = predict_samples(samples.where("split = 'validation'"), resumed.models)
     for row in evaluate_forecast(scored, ["target"]).collect():
         history = resumed.histories[row.target]
         assert len(history) == min(6, best_round(history) + 3)
@@ -125,7 +125,7 @@ def test_test_samples_guide_nothing_and_a_target_without_train_samples_gets_no_m
     spoiled = samples.withColumn("y", F.expr("if(split = 'test', array(1e9, 1e9), y)"))
     models = train(spoiled.where("target = 'line' OR split != 'train'"), "spoiled")
     np.testing.assert_allclose(models["line"].params["weights"], train(samples, "clean")["line"].params["weights"])
-    scored = predict_samples(samples, ["k", "anchor"], models)
+    scored = predict_samples(samples, models)
     counts = scored.groupBy("target").agg(F.count("*"), F.count("predicted"))
     assert_rows(counts, [("line", 1920, 1920), ("curve", 1920, 0)])
 
@@ -167,9 +167,9 @@ def test_missing_inputs_take_the_median_or_give_null(table, doubling):
 def test_scenario_effects_equal_the_closed_form(table, doubling):
     df = table("k int, t int, v double", (1, 1, 1.0), (1, 2, 10.0), (2, 1, 1.0), (2, 2, 30.0))
     windows = model_windows(df, SPEC, doubling)
-    effects = scenario_effects(windows, ["k"], doubling, ["v", "unused"]).where("target = 'y'")
+    effects = scenario_effects(windows, doubling, ["v", "unused"]).where("target = 'y'")
     assert_rows(effects, [("v", "y", 4.0, 4.0, 4.0, 2), ("unused", "y", 0.0, 0.0, 0.0, 2)])
-    unchanged = predict_scenarios(windows, ["k"], doubling, {"same": {"v": 1.0}})
+    unchanged = predict_scenarios(windows, doubling, {"same": {"v": 1.0}})
     assert {row.change for row in unchanged.collect()} == {0.0}
 
 

@@ -141,5 +141,5 @@ def test_rows_are_numbered_without_a_single_partition(table, blocks):
 def test_blocks_are_even_when_one_entity_holds_half_of_the_rows(spark):
     df = spark.range(40_000).selectExpr("if(id % 2 = 0, 0, id) AS k", "id AS t")
     block = ordering.range_block(ordering.range_cuts(df, SPEC.keys, blocks=40))
-    assert "split(" not in physical_plan(df.select(block)), "the cuts must be folded into constants"
+    assert "split(" not in physical_plan(df.select(block.alias("b"))), "the cuts must be folded into constants"
     assert df.groupBy(block).count().agg(F.max("count")).first()[0] < 2_500
