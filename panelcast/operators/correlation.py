@@ -7,6 +7,7 @@ on them. Constancy is judged by the extremes, which rounding cannot disturb.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from panelcast.tasks import rows_by_key
 
 _MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "max_x", "min_y", "max_y")
 _ROWS_PER_CHUNK = 250_000
-_ROWS_PER_SLAB = 8_192
+_ROWS_PER_SLAB = 2_048
+_MAX_GROUPS_HELD = 1_024
 
 
 def _pearson(varies: str, sxx: str, syy: str, sxy: str) -> str:
@@ -84,14 +86,28 @@ def _named(cells: DataFrame, by: Sequence[str], left: Sequence[str], right: Sequ
 
 
 def _partial_moments(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """One row of ``_MOMENTS`` per group and pair for the whole task, or several if it meets very many groups."""
+    pooled: dict[tuple, _Moments] = {}
+    key_types: list[pa.DataType] = []
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        while pooled:
+            key, m = pooled.popitem()
+            i, j = np.triu_indices(len(m.n))
+            labels = [pa.repeat(pa.scalar(part, kind), len(i)) for part, kind in zip(key, key_types)]
+            matrices = m.n, m.mean, m.mean.T, m.sxx, m.sxx.T, m.sxy, m.low, m.high, m.low.T, m.high.T
+            yield pa.record_batch([*labels, i, j, *(matrix[i, j] for matrix in matrices)], [*keys, "i", "j", *_MOMENTS])
+
     for chunk in _chunks(batches):
+        key_types = chunk.schema.types[: len(keys)]
         values = np.stack([column.to_numpy() for column in chunk.columns[len(keys) :]])
-        i, j = np.triu_indices(len(values))
         for key, rows in rows_by_key(chunk, keys):
-            labels = [pa.repeat(pa.scalar(part, chunk.field(name).type), len(i)) for name, part in zip(keys, key)]
             for start in range(0, len(rows), _ROWS_PER_SLAB):
-                moments = _slab_moments(values.take(rows[start : start + _ROWS_PER_SLAB], axis=1))
-                yield pa.record_batch([*labels, i, j, *(m[i, j] for m in moments)], [*keys, "i", "j", *_MOMENTS])
+                slab = _Moments.of(values.take(rows[start : start + _ROWS_PER_SLAB], axis=1))
+                pooled[key] = pooled[key].pool(slab) if key in pooled else slab
+            if len(pooled) > _MAX_GROUPS_HELD:
+                yield from flush()
+    yield from flush()
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -106,19 +122,40 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _slab_moments(values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The matrices of ``_MOMENTS`` for a columns-by-rows array; x is the matrix row and y its column."""
-    present = np.isfinite(values)
-    values = np.where(present, values, 0.0)
-    n, mean, sxx, sxy, low, high = np.zeros((6, len(values), len(values)))
-    for y in range(len(values)):
-        both = present & present[y]
-        n[:, y] = both.sum(axis=1)
-        divisor = np.maximum(n[:, y], 1)
-        mean[:, y] = values @ present[y] / divisor
-        dx = (values - mean[:, y, None]) * both
-        dy = values[y] - (both @ values[y] / divisor)[:, None]
-        sxx[:, y], sxy[:, y] = np.vecdot(dx, dx), np.vecdot(dx, dy)
-        low[:, y] = values.min(axis=1, where=both, initial=np.inf)
-        high[:, y] = values.max(axis=1, where=both, initial=-np.inf)
-    return n, mean, mean.T, sxx, sxx.T, sxy, low, high, low.T, high.T
+@dataclass(frozen=True)
+class _Moments:
+    """Matrices whose entry ``[x, y]`` describes column x on the rows where both x and y are finite."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    sxx: np.ndarray
+    sxy: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> _Moments:
+        """From an array of columns by rows. Each pair is centred on its own means, which keeps it accurate."""
+        present = np.isfinite(values)
+        values = np.where(present, values, 0.0)
+        m = cls(*np.zeros((6, len(values), len(values))))
+        for y in range(len(values)):
+            both = present & present[y]
+            m.n[:, y] = both.sum(axis=1)
+            divisor = np.maximum(m.n[:, y], 1)
+            m.mean[:, y] = values @ present[y] / divisor
+            dx = (values - m.mean[:, y, None]) * both
+            dy = values[y] - (both @ values[y] / divisor)[:, None]
+            m.sxx[:, y], m.sxy[:, y] = np.vecdot(dx, dx), np.vecdot(dx, dy)
+            m.low[:, y] = values.min(axis=1, where=both, initial=np.inf)
+            m.high[:, y] = values.max(axis=1, where=both, initial=-np.inf)
+        return m
+
+    def pool(self, other: _Moments) -> _Moments:
+        """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
+        n, gap = self.n + other.n, other.mean - self.mean
+        share = other.n / np.maximum(n, 1)
+        between = self.n * share * gap
+        spreads = self.sxx + other.sxx + between * gap, self.sxy + other.sxy + between * gap.T
+        extremes = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        return _Moments(n, self.mean + share * gap, *spreads, *extremes)

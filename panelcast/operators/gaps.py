@@ -18,16 +18,14 @@ from panelcast.operators.ordering import range_block, range_cuts
 from panelcast.session import materialize
 from panelcast.spec import PanelSpec
 
-_SO_FAR = "UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "UNBOUNDED PRECEDING AND 1 PRECEDING"
-_WHOLE = "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# As a frame of rows, this would make Spark compile a separate evaluator for every column.
+_WHOLE = "RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def _over(partition: Sequence[str], order: Sequence[str], frame: str) -> str:
-    return (
-        f"OVER (PARTITION BY {', '.join(map(quoted, partition))} "
-        f"ORDER BY {', '.join(map(quoted, order))} ROWS BETWEEN {frame})"
-    )
+    return f"OVER (PARTITION BY {', '.join(map(quoted, partition))} ORDER BY {', '.join(map(quoted, order))} {frame})"
 
 
 def _replace(df: DataFrame, replacements: dict[str, str], keep: Sequence[str] | None = None) -> DataFrame:

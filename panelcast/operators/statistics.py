@@ -74,7 +74,8 @@ def profile_subsets(
     """Profiles by subset and column, where ``subset`` puts each row into one of a few named subsets.
 
     With ``count_infinite``, infinities count towards the median as the least or greatest values,
-    and a median that falls on one is None.
+    and a median that falls on one is None. Medians read ``df`` several times, so it should be a stored
+    table or a checkpoint.
     """
     cells = F.expr(f"cast(array({', '.join(map(quoted, columns))}) AS array<double>)")
     values = df.select(subset.alias("subset"), F.posexplode(cells).alias("position", "raw"))

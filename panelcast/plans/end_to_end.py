@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,8 @@ from panelcast.models.forecaster import Models, load_models
 from panelcast.models.scenarios import scenario_effects
 from panelcast.models.scoring import forecast_panel, model_windows
 from panelcast.plans.correlations import report_correlations
-from panelcast.plans.forecast_reports import write_forecast_grid
+from panelcast.plans.forecast_reports import write_forecast_grid, write_map_table
+from panelcast.plans.scenario_reports import describe_scenarios
 from panelcast.plans.state_panel import build_state_panel, state_spine
 from panelcast.plans.trainers import train_state_models
 from panelcast.session import job_folder, run_together
@@ -66,13 +68,15 @@ class ForecastRun:
     def reports(self, out: str) -> None:
         panel, forecasts, models = self._table("panel"), self.forecasts(), self._models()
         windows = model_windows(panel, STATE_YEARS, models)
-        effects = scenario_effects(windows, models, READING_MEASURES, units="scaled")
+        effects = materialize(scenario_effects(windows, models, READING_MEASURES, units="scaled"))
         run_together(
             self.spark,
             lambda: write_csv(forecasts, f"{out}/forecasts", order_by=STATE_YEARS.keys),
             lambda: write_csv(effects, f"{out}/what_if", order_by=["pollutant", "target"]),
             lambda: report_correlations(panel, f"{out}/correlations"),
-            *[lambda target=target: write_forecast_grid(forecasts, target, out) for target in TARGETS],
+            lambda: write_csv(describe_scenarios(effects, by=()), f"{out}/families", order_by=["family", "target"]),
+            lambda: write_map_table(forecasts, f"{out}/map"),
+            *[partial(write_forecast_grid, forecasts, target, out) for target in TARGETS],
         )
 
     def _output_of(self, stage: str) -> str:

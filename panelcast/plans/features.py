@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import COUNTY_YEARS, PANEL_MEASURES, TARGETS
+from panelcast.functions.numbers import is_finite
 from panelcast.models.forecaster import Models
 from panelcast.models.samples import TargetStats, fit_target_stats, training_samples
 from panelcast.models.scoring import predict_samples
-from panelcast.operators.columns import check_columns, select_numeric
+from panelcast.operators.columns import check_columns, select_numeric, stack_columns
 from panelcast.operators.filters import drop_missing, filter_category
 from panelcast.operators.gaps import fill_gaps
 from panelcast.operators.scaling import (
@@ -24,14 +25,14 @@ from panelcast.operators.scaling import (
     standardize,
     standardize_target,
 )
-from panelcast.operators.sequences import count_nulls
+from panelcast.operators.sequences import count_nulls, sliding_windows
 from panelcast.operators.splits import split_samples
 from panelcast.plans.county_panel import build_county_observed, build_county_panel
 from panelcast.plans.state_panel import build_state_panel
 from panelcast.session import job_folder, materialize, parameter_table
 from panelcast.sources.feature_stats import load_feature_stats, save_feature_stats
 from panelcast.sources.tables import Tables, write_table
-from panelcast.spec import HORIZON
+from panelcast.spec import HORIZON, PanelSpec
 
 
 def prepare_county_samples(tables: Tables) -> tuple[DataFrame, dict[str, TargetStats], DataFrame]:
@@ -95,8 +96,14 @@ def county_training_samples(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def sample_split_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign county samples to train, validation and test, about 70/15/15, for good."""
-    _, _, samples = prepare_county_samples(Tables(spark, data_dir))
+    """Assign county samples to train, validation and test, about 70/15/15, so that none moves as data grows.
+
+    Which samples exist depends only on the rows that have the target, so no feature is computed.
+    """
+    panel = build_county_panel(Tables(spark, data_dir))
+    labelled = stack_columns(panel, COUNTY_YEARS.keys, {target: target for target in TARGETS}, "target")
+    runs = sliding_windows(labelled.where(is_finite("value")), PanelSpec(("target", "county_fips"), "year"), ["value"])
+    samples = split_samples(runs, ["county_fips", "anchor"])
     return samples.selectExpr("target", "county_fips", "anchor AS anchor_year", "bucket", "split")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,20 +51,22 @@ def forecast_grids(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             .selectExpr("target", "state", "col.year", "int(row_pos) AS row_pos", "pos + 1 AS col_pos", "col.value")
         )
 
-    return union_by_name(run_together(spark, *[lambda target=target: cells(target) for target in FORECAST_COLUMNS]))
+    return union_by_name(run_together(spark, *[partial(cells, target) for target in FORECAST_COLUMNS]))
+
+
+def write_map_table(forecasts: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Store one value per state, year and outcome, with the outcome's colour range in each ``by`` group."""
+    columns, keys = {OUTCOME_LABELS[target]: name for target, name in FORECAST_COLUMNS.items()}, [*by, "outcome"]
+    values = select_outcome(drop_missing(forecasts, ["state", "year"]), None, columns, keep=[*by, "state", "year"])
+    values = values.select(*keys, "state", "year", nullify_nonfinite("value").alias("value"))
+    ranges = materialize(value_range(values, "value", by=keys))
+    return write_table(attach_groups(values, ranges, keys, size="n_rows"), path, partition_by=["outcome"])
 
 
 def forecast_map_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each run's forecasts by outcome for the animated map, with one colour range per run and outcome."""
-    archive = drop_missing(Tables(spark, data_dir)["forecast_archive"], ["state", "year"])
-    columns = {OUTCOME_LABELS[target]: name for target, name in FORECAST_COLUMNS.items()}
-    values = select_outcome(archive, None, columns, keep=["run_id", "state", "year"])
-    values = values.withColumn("value", nullify_nonfinite("value"))
-    ranges = materialize(value_range(values, "value", by=["run_id", "outcome"]))
-    table = attach_groups(values, ranges, ["run_id", "outcome"], size="n_rows").select(
-        "run_id", "outcome", "state", "year", "value", "range_min", "range_max"
-    )
-    return write_table(table, f"{job_folder(spark, 'forecast_map_table', out_dir)}/map", partition_by=["outcome"])
+    path = f"{job_folder(spark, 'forecast_map_table', out_dir)}/map"
+    return write_map_table(Tables(spark, data_dir)["forecast_archive"], path, by=["run_id"])
 
 
 def archive_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,7 +89,7 @@ def ingest_raw_files(
     }
     run_together(
         spark,
-        *[lambda name=name: write_table(inputs[name], tables.path(name)) for name in inputs],
+        *[partial(write_table, rows, tables.path(name)) for name, rows in inputs.items()],
         lambda: report_refused_files(delivery.files, f"{tables.folder}/refused_files"),
         lambda: report_bad_lines(delivery, f"{tables.folder}/bad_lines"),
     )

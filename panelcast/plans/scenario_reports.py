@@ -1,4 +1,8 @@
-"""Reports over archived what-if results, by pollutant family."""
+"""Reports over archived what-if results, by pollutant family.
+
+Rankings run after the rows have been reduced to families, of which there are at most as many as a
+model has features, however many runs the archive holds.
+"""
 
 from __future__ import annotations
 

@@ -95,6 +95,8 @@ def test_the_full_run_forecasts_near_the_last_values_and_writes_all_reports(run_
     for report in ("forecasts", "what_if", "correlations", "grid_resp_rate", "grid_cardio_rate"):
         assert len(csv_folder(out / "reports" / report)) >= 20
     assert len(csv_folder(out / "training" / "metrics")) == 6
+    assert csv_folder(out / "reports" / "families").sentence.str.contains("O₃").sum() == 2
+    assert len(pd.read_parquet(out / "reports" / "map")) == 2 * result.count()
 
 
 def test_a_restarted_run_skips_finished_stages_and_ends_the_same(spark, run_job, medium_dir, tmp_path, monkeypatch):
