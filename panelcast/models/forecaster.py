@@ -16,7 +16,6 @@ from panelcast.sources.feature_stats import stats_from_table
 from panelcast.spec import HORIZON, LOOKBACK
 
 MAX_STORED_WEIGHTS = 1_000_000
-_MODEL_FILE = "model.npz"
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,14 +44,17 @@ def input_features(models: Models) -> list[str]:
 
 
 def save_forecaster(spark: SparkSession, model: Forecaster | None, folder: str) -> None:
-    """Save weights and statistics as one file, which appears whole or not at all."""
+    """Save weights and statistics as one file, which appears whole or not at all. Earlier saves stay."""
     description = model and asdict(replace(model, params={}))
-    files.write_arrays(spark, f"{folder}/{_MODEL_FILE}", description, model.params if model else {})
+    files.write_arrays(spark, folder, description, model.params if model else {})
 
 
 def load_forecaster(spark: SparkSession, folder: str) -> Forecaster | None:
-    """The saved model. A folder whose save was never finished is refused."""
-    description, params = files.read_arrays(spark, files.require(spark, f"{folder}/{_MODEL_FILE}", "finished model"))
+    """The model that was saved last. A folder in which no save was ever finished is refused."""
+    saved = files.read_arrays(spark, folder)
+    if saved is None:
+        raise FileNotFoundError(f"No finished model in {folder}")
+    description, params = saved
     if description is None:
         return None
     inputs, output = tuple(FeatureStats(**s) for s in description["inputs"]), FeatureStats(**description["output"])

@@ -121,6 +121,7 @@ def _with_blanks(models: Mapping[object, Forecaster | None]) -> dict[object, For
 def _score_by_join(
     windows: DataFrame, scorers: dict[tuple, _Scorer], labels: StructType, outputs: Sequence[str], width: int
 ) -> DataFrame:
+    """Sum weighted inputs per window. The broadcast has one row per scorer and model input, whatever the data."""
     terms = parameter_table(
         windows.sparkSession,
         [(*label, *term) for label, scorer in scorers.items() for term in scorer.terms(width)],

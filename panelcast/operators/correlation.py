@@ -1,7 +1,7 @@
 """Pearson correlations in which each pair of columns uses the rows where both are finite.
 
 ``r`` is null, never NaN or an error, with fewer than two such rows or if either side is constant
-on them. Constancy is judged by the extremes, which rounding cannot disturb.
+on them. Constancy is read off the extremes, which rounding cannot disturb.
 """
 
 from __future__ import annotations

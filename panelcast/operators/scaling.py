@@ -85,13 +85,13 @@ def drop_constant(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def screen_constant(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group, list the columns that vary (``kept``), never vary (``constant``) or are ``absent``."""
     varies = ", ".join(f"min({finite_sql(name)}) < max({finite_sql(name)})" for name in columns)
-    judged = df.groupBy(*keys).agg(F.expr(f"array({varies}) AS varies"))
+    compared = df.groupBy(*keys).agg(F.expr(f"array({varies}) AS varies"))
 
-    def names_where(verdict: bool | None) -> Column:
-        return F.filter(F.lit(list(columns)), lambda _, i: F.get("varies", i).eqNullSafe(verdict))
+    def names_where(finding: bool | None) -> Column:
+        return F.filter(F.lit(list(columns)), lambda _, i: F.get("varies", i).eqNullSafe(finding))
 
-    verdicts = {"kept": True, "constant": False, "absent": None}
-    return judged.select(*keys, *[names_where(verdict).alias(name) for name, verdict in verdicts.items()])
+    findings = {"kept": True, "constant": False, "absent": None}
+    return compared.select(*keys, *[names_where(finding).alias(name) for name, finding in findings.items()])
 
 
 def apply_scaling(

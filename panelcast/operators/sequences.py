@@ -1,7 +1,7 @@
 """Cutting a panel's series into model inputs.
 
 Steps are rows, not calendar periods, so a missing period goes unnoticed unless the panel has been
-completed first. Inputs ``x`` are arrays of rows, oldest first, in which nulls keep their place.
+completed first. Inputs ``x`` are arrays of rows, oldest first, with nulls in place of missing values.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import ColumnOrName, column, quoted
+from panelcast.functions.expressions import ColumnOrName, column, finite_sql
 from panelcast.operators.columns import check_columns
 from panelcast.spec import HORIZON, LOOKBACK, PanelSpec
 
@@ -31,7 +31,7 @@ def _input_row(df: DataFrame, features: Sequence[str] | Column) -> Column:
     if isinstance(features, Column):
         return features
     check_columns(df.columns, features, "The panel")
-    return F.expr(f"cast(array({', '.join(map(quoted, features))}) AS array<double>)")
+    return F.expr(f"cast(array({', '.join(map(finite_sql, features))}) AS array<double>)")
 
 
 def sliding_windows(

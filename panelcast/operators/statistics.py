@@ -49,7 +49,7 @@ class ColumnProfile:
 
     @property
     def varies(self) -> bool:
-        """Judged by the extremes, because rounding can give equal values a tiny variance."""
+        """Read off the extremes, because rounding can give equal values a tiny variance."""
         return self.n_finite > 0 and self.low < self.high
 
 

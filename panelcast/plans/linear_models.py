@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -22,10 +21,9 @@ from panelcast.operators.metrics import evaluate_forecast, step_errors
 from panelcast.operators.splits import SPLITS
 from panelcast.plans.features import prepare_county_samples, yearly_predictions
 from panelcast.session import collect_bounded, job_folder, materialize, parameter_table
+from panelcast.sources.csv import write_csv
 from panelcast.sources.tables import Tables, write_table
 
-log = logging.getLogger(__name__)
-
 MAX_ORIGINS = 1_000
 
 
@@ -68,34 +66,27 @@ def ridge_penalty_search(
 
     All candidates share one pass for fitting and one for scoring. Ties go to the greater penalty.
     """
+    out = job_folder(spark, "ridge_penalty_search", out_dir)
     _, stats, samples = prepare_county_samples(Tables(spark, data_dir))
-    samples = materialize(samples)
-    candidates = {
-        (target, exponent): solve_ridge(products, stats[target], 10.0**exponent)
-        for (target,), products in cross_products(samples.where("split = 'train'"), ["target"]).items()
-        for exponent in exponents
-    }
-    labels = "target string, penalty_exp int"
-    scored = predict_candidates(samples.select("target", "split", "x", "y"), candidates, labels)
+    samples = materialize(samples.select("target", "split", "x", "y"))
+    products = cross_products(samples.where("split = 'train'"), ["target"])
+    candidates = {(t, e): solve_ridge(products[t,], stats[t], 10.0**e) for (t,) in products for e in exponents}
+    scored = predict_candidates(samples, candidates, "target string, penalty_exp int")
     rated = evaluate_forecast(scored, ["target", "penalty_exp", "split"])
-    mae = {
-        (row.target, row.penalty_exp, row.split): row.mae
-        for row in collect_bounded(rated, len(candidates) * len(SPLITS), "candidate errors")
-    }
-    chosen = {
-        target: min(exponents, key=lambda e, t=target: (mae.get((t, e, "validation"), np.inf), -e))
-        for target in dict(candidates.keys())
-    }
-    for target, exponent in chosen.items():
-        log.info("%s: penalty 1e%d, test MAE %s", target, exponent, mae.get((target, exponent, "test")))
-    best = {target: candidates.get((target, chosen.get(target))) for target in stats}
-    save_models(spark, best, f"{job_folder(spark, 'ridge_penalty_search', out_dir)}/models")
-
-    rows = []
-    for (target, exponent), model in candidates.items():
-        errors = [mae.get((target, exponent, split)) for split in ("train", "validation")]
-        norm = float(np.linalg.norm(model.params["weights"][:-1]))
-        rows.append((target, exponent, *errors, norm, exponent == chosen[target]))
+    mae = {row[:3]: row.mae for row in collect_bounded(rated, len(candidates) * len(SPLITS), "candidate errors")}
+
+    rows, test_errors, chosen = [], [], dict.fromkeys(stats)
+    for (target,) in products:
+        best = -min((mae.get((target, exponent, "validation"), np.inf), -exponent) for exponent in exponents)[1]
+        chosen[target] = candidates[target, best]
+        test_errors.append((target, best, mae.get((target, best, "test"))))
+        for exponent in exponents:
+            errors = [mae.get((target, exponent, split)) for split in ("train", "validation")]
+            norm = np.linalg.norm(candidates[target, exponent].params["weights"][:-1])
+            rows.append((target, exponent, *errors, norm, exponent == best))
+    save_models(spark, chosen, f"{out}/models")
+    report = parameter_table(spark, test_errors, "target string, penalty_exp int, test_mae double")
+    write_csv(report.coalesce(1), f"{out}/test_errors")
     schema = """target string, penalty_exp int, train_mae double, validation_mae double,
                 weight_norm double, is_best boolean"""
     return parameter_table(spark, rows, schema)

@@ -55,17 +55,17 @@ def _validate_resp(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     return _with_reason(rows, checks), {}
 
 
-def _separate(judged: DataFrame, typed: Mapping[str, Column], source: str, out: str, strict: bool) -> DataFrame:
+def _separate(checked: DataFrame, typed: Mapping[str, Column], source: str, out: str, strict: bool) -> DataFrame:
     """Store the passing and the failing rows apart, and return the failing ones."""
     path = f"{out}/{source}_quarantine"
-    n_failed = quarantine(judged.where("reason IS NOT NULL"), path, f"{source} rows fail validation")
+    n_failed = quarantine(checked.where("reason IS NOT NULL"), path, f"{source} rows fail validation")
     if strict and n_failed:
         raise ValueError(f"{n_failed} {source} rows fail validation; see {path}")
-    passing = judged.where("reason IS NULL").drop("reason").withColumns(dict(typed))
-    n_passed, n_rows = write_table(passing, f"{out}/{source}_valid").count(), judged.count()
+    passing = checked.where("reason IS NULL").drop("reason").withColumns(dict(typed))
+    n_passed, n_rows = write_table(passing, f"{out}/{source}_valid").count(), checked.count()
     if n_passed + n_failed != n_rows:
         raise RuntimeError(f"{source}: {n_passed} passing and {n_failed} failing rows don't add up to {n_rows}")
-    return judged.sparkSession.read.schema(judged.schema).parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path)
 
 
 def mortality_quarantine(

@@ -1,4 +1,8 @@
-"""Small files, such as models and commit records, on any file system that Spark can reach."""
+"""Small files, such as models and commit records, on any file system that Spark can reach.
+
+Not every store can replace a file atomically, so none is ever replaced. What changes is kept as
+numbered versions in a folder, and each appears by a rename, whole or not at all.
+"""
 
 from __future__ import annotations
 
@@ -53,8 +57,8 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = True) -> None:
-    """Write under a hidden name and then rename, so that no reader ever sees half a file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file under a hidden name and then rename it, so that no reader sees half of it."""
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
@@ -62,41 +66,56 @@ def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool
         stream.write(content)
     finally:
         stream.close()
-    publish(spark, draft, path, overwrite)
+    publish(spark, draft, path)
 
 
-def publish(spark: SparkSession, draft: str, path: str, overwrite: bool = False) -> None:
-    """Give a finished file its final name in one step."""
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its final name, which must still be free."""
     system, source = _locate(spark, draft)
     _, target = _locate(spark, path)
-    if not overwrite and system.exists(target):
+    if system.exists(target):
         raise FileExistsError(path)
     system.mkdirs(target.getParent())
-    # A plain rename refuses to replace a file; only FileContext does that.
-    if system.exists(target):
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
-    elif not system.rename(source, target):
+    if not system.rename(source, target):
         raise OSError(f"Could not rename {draft} to {path}")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    return json.loads(read_bytes(spark, path))
+class OwnFiles:
+    """The files and folders that one writer has made in this run. It can remove these and no others."""
 
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._paths: set[str] = set()
 
-def write_json(spark: SparkSession, path: str, value: Any, overwrite: bool = True) -> None:
-    write_bytes(spark, path, json.dumps(value).encode(), overwrite)
+    def add(self, *paths: str) -> None:
+        self._paths.update(paths)
 
-
-def read_arrays(spark: SparkSession, path: str) -> tuple[Any, dict[str, np.ndarray]]:
-    arrays = dict(np.load(io.BytesIO(read_bytes(spark, path))))
-    return json.loads(arrays.pop("description").item()), arrays
+    def remove_all_but(self, needed: set[str]) -> None:
+        for path in self._paths - needed:
+            system, location = _locate(self.spark, path)
+            system.delete(location, True)
+        self._paths &= needed
 
 
-def write_arrays(spark: SparkSession, path: str, description: Any, arrays: Mapping[str, np.ndarray]) -> None:
-    """Write named arrays, and a description in JSON, as one NumPy archive."""
+def write_arrays(spark: SparkSession, folder: str, description: Any, arrays: Mapping[str, np.ndarray]) -> str:
+    """Add named arrays and a JSON description to ``folder`` as its next NumPy archive, and return its path."""
     archive = io.BytesIO()
     np.savez(archive, description=json.dumps(description), **arrays)
+    path = f"{folder}/{newest_version(spark, folder) + 1:08d}.npz"
     write_bytes(spark, path, archive.getvalue())
+    return path
+
+
+def read_arrays(spark: SparkSession, folder: str) -> tuple[Any, dict[str, np.ndarray]] | None:
+    """The description and arrays that were last written to ``folder``, if any."""
+    version = newest_version(spark, folder)
+    if not version:
+        return None
+    arrays = dict(np.load(io.BytesIO(read_bytes(spark, f"{folder}/{version:08d}.npz"))))
+    return json.loads(arrays.pop("description").item()), arrays
+
+
+def newest_version(spark: SparkSession, folder: str) -> int:
+    """The greatest number among the folder's file names, or 0."""
+    stems = (name.partition(".")[0] for name in list_names(spark, folder))
+    return max((int(stem) for stem in stems if stem.isdecimal()), default=0)

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -41,7 +41,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def medium_dir(data_root) -> str:
-    """Enough data to judge a model's accuracy."""
+    """Enough data to measure a model's accuracy."""
     return str(data_root / "sf0.01")
 
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from panelcast import PanelSpec
@@ -53,8 +54,11 @@ def held_out_mae(samples, models):
     return {row.target: row.mae for row in metrics.collect()}
 
 
-def test_sums_are_the_same_through_any_tree(samples):
-    def add(_, sums, x, y):
+def test_sums_are_the_same_through_any_tree_and_after_a_lost_task(samples):
+    def add(key, sums, x, y):
+        task = TaskContext.get()
+        if (task.partitionId(), task.attemptNumber(), key) == (1, 0, ("test",)):
+            raise OSError("made-up loss of a task")
         return add_arrays(sums, {"n": np.array(len(x)), "y": y.sum(axis=0)})
 
     spread = materialize(samples.repartition(7, "k"))

@@ -46,6 +46,16 @@ def test_a_numbered_batch_counts_once(stored, table):
     assert_rows(stored.read(), [(1, 12), (2, 20)])
 
 
+def test_a_writer_removes_only_its_own_superseded_parts(spark, stored, table, tmp_path):
+    first_version = stored.read()
+    writer = VersionedTable(spark, str(tmp_path), part=F.col("k"), keep_versions=2)
+    for row in ((3, 30), (1, 11), (1, 12), (1, 13)):
+        writer.upsert(table(ROWS, row), ["k"])
+    assert_rows(stored.read(), [(1, 13), (2, 20), (3, 30)])
+    assert_rows(first_version, [(1, 10), (2, 20)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/data/*/part=1/*.parquet").select("v"), [(10,), (12,), (13,)])
+
+
 def test_a_table_is_readable_only_once_it_has_a_version(spark, tmp_path):
     versioned = VersionedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="No finished version"):
