@@ -1,109 +1,26 @@
 """Scoring windows with fitted models.
 
 Results are long: the windows' other columns, the model's labels, ``step`` and ``predicted``.
-
-Linear forecasts, of which there is one per entity, are a join of inputs with weights and a sum, and
-stay inside the JVM. Other kinds of model, and the far more numerous windows of samples and
-backtests, are matrix products on Arrow batches, which take about a third of the time per window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from panelcast.functions.expressions import quoted
-from panelcast.models import recurrent
-from panelcast.models.basis import TERMS, row_products
 from panelcast.models.forecaster import Forecaster, Models, input_features
-from panelcast.models.passes import Arrays
-from panelcast.operators.scaling import SCORING_EPSILON, FeatureStats
+from panelcast.models.scorers import Factors, Scorer, score_by_join, score_in_batches
+from panelcast.operators.scaling import FeatureStats
 from panelcast.operators.sequences import count_nulls, latest_window
-from panelcast.session import parameter_table
 from panelcast.spec import HORIZON, LOOKBACK, PanelSpec
-from panelcast.tasks import rows_by_key, to_lists, to_tensor
-
-# Factors by which a scenario multiplies raw features; the others stay as they are.
-Factors = Mapping[str, float]
-
-
-def predict_arrays(kind: str, params: Arrays, x: np.ndarray) -> np.ndarray:
-    """Standardised forecasts for an array of standardised windows."""
-    if kind == "recurrent":
-        return recurrent.predict(params, x)
-    return row_products(TERMS[kind](params, x), params["weights"])
-
-
-@dataclass(frozen=True)
-class _Scorer:
-    """A model bound to a layout of windows.
-
-    Its inputs are ``coalesce(row[places], fill) * gain + shift``, and its forecasts are multiplied
-    by ``unit`` and moved by ``origin``. A scenario multiplies ``gain`` by ``factors``.
-    """
-
-    model: Forecaster
-    places: np.ndarray
-    fill: np.ndarray
-    gain: np.ndarray
-    shift: np.ndarray
-    factors: np.ndarray
-    unit: float = 1.0
-    origin: float = 0.0
-
-    @classmethod
-    def for_samples(cls, model: Forecaster) -> _Scorer:
-        n = len(model.inputs)
-        return cls(model, np.arange(n), fill=np.full(n, np.nan), gain=np.ones(n), shift=np.zeros(n), factors=np.ones(n))
-
-    @classmethod
-    def for_raw(cls, model: Forecaster, features: list[str], factors: Factors, impute: bool, units: str) -> _Scorer:
-        if units not in ("original", "scaled"):
-            raise ValueError(f"units must be 'original' or 'scaled', not {units!r}")
-        gain = 1 / (np.array([s.scale for s in model.inputs]) + SCORING_EPSILON)
-        return cls(
-            model,
-            places=np.array([features.index(s.feature) for s in model.inputs], int),
-            fill=np.array([s.median if impute else None for s in model.inputs], float),
-            gain=gain,
-            shift=-np.array([s.mean for s in model.inputs]) * gain,
-            factors=np.array([factors.get(s.feature, 1.0) for s in model.inputs]),
-            unit=model.output.scale if units == "original" else 1.0,
-            origin=model.output.mean if units == "original" else 0.0,
-        )
-
-    def predict(self, x: np.ndarray, factors: np.ndarray | float = 1.0) -> np.ndarray:
-        picked = x[:, :, self.places]
-        inputs = np.where(np.isnan(picked), self.fill, picked) * (self.gain * factors) + self.shift
-        return predict_arrays(self.model.kind, self.model.params, inputs) * self.unit + self.origin
-
-    def terms(self, width: int) -> Iterator[tuple]:
-        """A linear model on raw windows of ``width`` features, as rows of ``slot, fill, rise, weights``.
-
-        ``slot`` is a place in the flattened window, and ``weights`` has one entry per step. Slot 0 is
-        the constant term, whose input is 1.
-        """
-        model = self.model
-        weights = model.params["weights"][:-1].reshape(model.lookback, len(model.inputs), model.horizon)
-        constant = (model.params["weights"][-1] + (self.shift @ weights).sum(axis=0)) * self.unit + self.origin
-        yield 0, None, 0.0, _nullable(constant)
-        fills, raw = _nullable(self.fill), weights * self.gain[:, None] * self.unit
-        for row, i in np.ndindex(raw.shape[:2]):
-            yield 1 + row * width + self.places[i], fills[i], self.factors[i] - 1, raw[row, i]
-
-
-def _nullable(values: np.ndarray) -> list[float | None]:
-    return [None if np.isnan(value) else value for value in values.tolist()]
 
 
 def _shape(models: Mapping[object, Forecaster | None]) -> tuple[int, int]:
+    """The lookback and horizon that the models share."""
     shapes = {(model.lookback, model.horizon) for model in models.values() if model} or {(LOOKBACK, HORIZON)}
     if len(shapes) > 1:
         raise ValueError("Models that are scored together need the same lookback and horizon.")
@@ -118,69 +35,6 @@ def _with_blanks(models: Mapping[object, Forecaster | None]) -> dict[object, For
     return {key: model or blank for key, model in models.items()}
 
 
-def _score_by_join(
-    windows: DataFrame, scorers: dict[tuple, _Scorer], labels: StructType, outputs: Sequence[str], width: int
-) -> DataFrame:
-    """Sum weighted inputs per window. The broadcast has one row per scorer and model input, whatever the data."""
-    terms = parameter_table(
-        windows.sparkSession,
-        [(*label, *term) for label, scorer in scorers.items() for term in scorer.terms(width)],
-        StructType([*labels, *StructType.fromDDL("slot int, fill double, rise double, weights array<double>")]),
-    )
-    keys = [*map(quoted, windows.drop("x").columns), *labels.names]
-    shares = {"predicted": "input", "change": "input * rise"}
-
-    def one_step(step: int) -> str:
-        sums = (f"if(count(input) = count(*), sum({shares[o]} * weights[{step}]), null) AS {o}" for o in outputs)
-        return f"struct({step + 1} AS step, {', '.join(sums)})"
-
-    steps = ", ".join(map(one_step, range(next(iter(scorers.values())).model.horizon)))
-    return (
-        windows.selectExpr("*", "posexplode(concat(array(1D), flatten(x))) AS (slot, input)")
-        .join(F.broadcast(terms), "slot")
-        .withColumn("input", F.coalesce("input", "fill"))
-        .groupBy(*keys)
-        .agg(F.expr(f"array({steps}) AS steps"))
-        .selectExpr(*keys, "inline(steps)")
-    )
-
-
-def _score_in_batches(
-    windows: DataFrame, scorers: dict[tuple, _Scorer], labels: StructType, outputs: Sequence[str]
-) -> DataFrame:
-    """Apply every scorer, but where a label is also a column of ``windows``, only to the rows that match."""
-    names = labels.names
-    matched = [name for name in names if name in windows.columns]
-    added = StructType([field for field in labels if field.name not in matched])
-    added_fields = list(to_arrow_schema(added))
-
-    def score_group(group: pa.RecordBatch, key: tuple) -> Iterator[pa.RecordBatch]:
-        x, baselines = to_tensor(group.column("x")), {}
-        for values, scorer in scorers.items():
-            label = dict(zip(names, values))
-            if key != tuple(label[name] for name in matched):
-                continue
-            if scorer.model not in baselines:
-                baselines[scorer.model] = scorer.predict(x)
-            scored, baseline = group.drop_columns("x"), baselines[scorer.model]
-            for field in added_fields:
-                scored = scored.append_column(field, pa.repeat(pa.scalar(label[field.name], field.type), len(x)))
-            scored = scored.append_column("predicted", to_lists(baseline))
-            if "change" in outputs:
-                scored = scored.append_column("change", to_lists(scorer.predict(x, scorer.factors) - baseline))
-            yield scored
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, rows in rows_by_key(batch, matched):
-                yield from score_group(batch.take(rows), key)
-
-    per_step = [StructField(output, ArrayType(DoubleType())) for output in outputs]
-    scored = windows.mapInArrow(score, StructType([*windows.drop("x").schema, *added, *per_step]))
-    steps = scored.withColumn("step", F.expr("explode(sequence(1, size(predicted)))"))
-    return steps.withColumns({output: F.expr(f"{output}[step - 1]") for output in outputs})
-
-
 def _all_linear(models: Models) -> bool:
     return all(model.kind == "linear" for model in models.values() if model)
 
@@ -195,8 +49,8 @@ def predict_candidates(samples: DataFrame, candidates: Mapping[tuple, Forecaster
 
     A label that is also a column of the samples limits each model to the samples that share it.
     """
-    scorers = {label: _Scorer.for_samples(model) for label, model in _with_blanks(candidates).items()}
-    scored = _score_in_batches(samples, scorers, StructType.fromDDL(labels), ["predicted"])
+    scorers = {label: Scorer.for_samples(model) for label, model in _with_blanks(candidates).items()}
+    scored = score_in_batches(samples, scorers, labels, _shape(candidates)[1])
     return scored.withColumn("actual", F.expr("y[step - 1]")).drop("y")
 
 
@@ -214,11 +68,11 @@ def predict_windows(
     identify the window. A null input takes the saved median; without ``impute`` it gives a null
     forecast, and the row stays. Set ``bulk`` when there are many windows per entity.
     """
-    layout, labels = list(features or input_features(models)), StructType.fromDDL("target string")
-    scorers = {(t,): _Scorer.for_raw(model, layout, {}, impute, units) for t, model in _with_blanks(models).items()}
+    layout = list(features or input_features(models))
+    scorers = {target: Scorer.for_raw(model, layout, impute, units) for target, model in _with_blanks(models).items()}
     if _all_linear(models) and not bulk:
-        return _score_by_join(windows, scorers, labels, ["predicted"], len(layout))
-    return _score_in_batches(windows, scorers, labels, ["predicted"])
+        return score_by_join(windows, scorers, layout, scenarios=None)
+    return score_in_batches(windows, {(t,): scorers[t] for t in scorers}, "target string", _shape(models)[1])
 
 
 def predict_scenarios(
@@ -228,16 +82,12 @@ def predict_scenarios(
 
     A scenario's factors apply to all rows of a window, after imputing and before scaling.
     """
-    layout, complete = input_features(models), _with_blanks(models)
-    scorers = {
-        (name, target): _Scorer.for_raw(model, layout, factors, impute, units)
-        for name, factors in scenarios.items()
-        for target, model in complete.items()
-    }
-    labels, outputs = StructType.fromDDL("scenario string, target string"), ["predicted", "change"]
+    layout = input_features(models)
+    scorers = {target: Scorer.for_raw(model, layout, impute, units) for target, model in _with_blanks(models).items()}
     if _all_linear(models):
-        return _score_by_join(windows, scorers, labels, outputs, len(layout))
-    return _score_in_batches(windows, scorers, labels, outputs)
+        return score_by_join(windows, scorers, layout, scenarios)
+    varied = {(t, name): replace(scorers[t], factors=factors) for t in scorers for name, factors in scenarios.items()}
+    return score_in_batches(windows, varied, "target string, scenario string", _shape(models)[1])
 
 
 def model_windows(panel: DataFrame, spec: PanelSpec, models: Models) -> DataFrame:

@@ -50,7 +50,7 @@ def load_pollution_csv(spark: SparkSession, path: str, out_dir: str, multiline:
         }
     )
     keep = ["status", "bad_date", "row_no", "reading_date", "year", "site_id", "address", "state", "county"]
-    stored = write_table(finite_measures(dated, *keep), f"{out_dir}/readings", partition_by=["status", "year"])
+    stored = write_table(finite_measures(dated, *keep), f"{out_dir}/readings", ["status", "year"], rebalance=True)
     return stored.where("status = 'accepted'").drop("status", "bad_date")
 
 

@@ -55,7 +55,7 @@ def family_effect_views(spark: SparkSession, data_dir: str, out_dir: str | None
     menu_pos = F.row_number().over(Window.partitionBy("run_id").orderBy("family")).alias("menu_pos")
     views = families.select("run_id", "family", menu_pos, *families.columns[2:], folder_name("family").alias("view"))
     path = f"{job_folder(spark, 'family_effect_views', out_dir)}/family_views"
-    return write_table(views, path, partition_by=["view"]).drop("view")
+    return write_table(views, path, partition_by=["view"], rebalance=True).drop("view")
 
 
 def read_family_view(spark: SparkSession, out_dir: str, family: str) -> DataFrame:
