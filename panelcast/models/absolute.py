@@ -1,8 +1,8 @@
 """Fitting under absolute error, so that outlying rates weigh less, by reweighted least squares.
 
 Each pass weighs every sample by the inverse of its current error and solves the weighted ridge
-problem, which never raises the objective. About ten passes get as far as thousands of gradient
-steps would, and a pass over the samples is what costs time on a cluster.
+problem, which lowers the objective. That needs ten to thirty passes over the samples, far fewer
+than gradient descent would, and passes are what costs time on a cluster.
 """
 
 from __future__ import annotations
@@ -24,6 +24,13 @@ from panelcast.spec import SEED
 _ERROR_FLOOR = 1e-3
 _MAX_PASSES = 200
 
+# Gains are measured against at least this objective, so that an almost perfect fit stops too.
+_SMALL_OBJECTIVE = 0.05
+
+# Default penalties, to be divided by the number of samples. Other inputs get their own number instead.
+_HISTORY_SHRINKAGE = 2.0
+_HIDDEN_SHRINKAGE = 20.0
+
 
 @dataclass(frozen=True)
 class ReweightedLearner:
@@ -40,10 +47,12 @@ class ReweightedLearner:
 
     def start(self, stats: TargetStats) -> Arrays:
         is_target = np.array([float(s.feature == stats.target) for s in stats.inputs])
-        state = {"is_target": is_target}
-        if self.kind == "nonlinear":
-            state["hidden"] = np.random.default_rng(SEED).normal(0.0, 0.5, (stats.lookback + 2, HIDDEN_UNITS))
-        return state
+        shrinkage = np.tile(np.where(is_target, _HISTORY_SHRINKAGE, stats.lookback * len(is_target)), stats.lookback)
+        if self.kind == "linear":
+            return {"shrinkage": shrinkage}
+        added = np.repeat([_HISTORY_SHRINKAGE, _HIDDEN_SHRINKAGE], [2 * stats.lookback, HIDDEN_UNITS])
+        hidden = np.random.default_rng(SEED).normal(0.0, 0.5, (stats.lookback + 2, HIDDEN_UNITS))
+        return {"shrinkage": np.concatenate([added, shrinkage]), "is_target": is_target, "hidden": hidden}
 
     def gather(self, state: Arrays, sums: Arrays | None, x: np.ndarray, y: np.ndarray) -> Arrays:
         terms = TERMS[self.kind](state, x)
@@ -59,31 +68,25 @@ class ReweightedLearner:
         return add_arrays(sums, gathered)
 
     def update(self, state: Arrays, sums: Arrays, losses: Sequence[float]) -> Arrays | None:
-        objective = self.objective(state, sums) if "weights" in state else np.full(len(sums["xy"]), np.inf)
-        if "weights" in state and np.all(state["objective"] - objective <= self.tolerance * (objective + 0.05)):
-            return None
+        objective = np.array(np.inf)
+        if "weights" in state:
+            objective = self.objective(state, sums)
+            if np.all(state["objective"] - objective <= self.tolerance * np.maximum(objective, _SMALL_OBJECTIVE)):
+                return None
         system = sums["xx"] / sums["n"] + np.diag(2 * self._penalties(state, sums))
         weights = np.linalg.solve(system, sums["xy"][:, :, None] / sums["n"])[:, :, 0].T
         return state | {"weights": np.ascontiguousarray(weights), "objective": objective}
 
     def params(self, state: Arrays) -> Arrays:
-        return {name: value for name, value in state.items() if name != "objective"}
+        return {name: value for name, value in state.items() if name not in ("objective", "shrinkage")}
 
     def objective(self, state: Arrays, sums: Arrays) -> np.ndarray:
         """Per step, the mean absolute error of the state's weights plus their penalty."""
         return sums["errors"] / sums["n"] + self._penalties(state, sums) @ state["weights"] ** 2
 
     def _penalties(self, state: Arrays, sums: Arrays) -> np.ndarray:
-        n_weights = sums["xy"].shape[1] - 1
-        if self.penalty is not None:
-            return np.append(np.full(n_weights, self.penalty), 0.0)
-        own = np.array([])
-        if "hidden" in state:
-            lookback = len(state["hidden"]) - 2
-            own = np.repeat([2.0, 20.0], [2 * lookback, HIDDEN_UNITS])
-        n_inputs = n_weights - len(own)
-        inputs = np.resize(np.where(state["is_target"] > 0, 2.0, n_inputs), n_inputs)
-        return np.concatenate([own, inputs, [0.0]]) / sums["n"]
+        shrinkage = state["shrinkage"]
+        return np.append(shrinkage / sums["n"] if self.penalty is None else np.full_like(shrinkage, self.penalty), 0.0)
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,7 @@ def fit_absolute_error(
             if updated := learner.update(state, sums, losses=()):
                 moving[target] = updated
             else:
-                model = stats[target].forecaster("linear", {"weights": state["weights"]})
+                model = stats[target].forecaster("linear", learner.params(state))
                 fits[target] = AbsoluteFit(model, int(sums["n"]), learner.objective(state, sums))
         if not moving:
             return fits

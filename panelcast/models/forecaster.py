@@ -43,10 +43,10 @@ def input_features(models: Models) -> list[str]:
     return list(dict.fromkeys(stats.feature for model in models.values() if model for stats in model.inputs))
 
 
-def save_forecaster(spark: SparkSession, model: Forecaster | None, folder: str) -> None:
-    """Save weights and statistics as one file, which appears whole or not at all. Earlier saves stay."""
+def save_forecaster(spark: SparkSession, model: Forecaster | None, folder: str) -> str:
+    """Add weights and statistics to ``folder`` as one file, which appears whole or not at all; return its path."""
     description = model and asdict(replace(model, params={}))
-    files.write_arrays(spark, folder, description, model.params if model else {})
+    return files.write_arrays(spark, folder, description, model.params if model else {})
 
 
 def load_forecaster(spark: SparkSession, folder: str) -> Forecaster | None:

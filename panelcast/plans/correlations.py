@@ -12,8 +12,8 @@ from panelcast.domain import COUNTY_YEARS, GAS_MEANS, READING_MEASURES, TARGETS
 from panelcast.operators.columns import select_matching, select_numeric
 from panelcast.operators.correlation import correlate_pairs, correlation_matrix, cross_correlation
 from panelcast.plans.cleaning import in_known_states
-from panelcast.plans.county_panel import build_county_observed, build_county_panel
-from panelcast.plans.state_panel import build_state_panel
+from panelcast.plans.county_panel import build_county_observed, open_county_panel
+from panelcast.plans.state_panel import open_state_panel
 from panelcast.session import job_folder, materialize, parameter_table
 from panelcast.sources.csv import write_csv
 from panelcast.sources.tables import Tables
@@ -43,7 +43,7 @@ def report_correlations(panel: DataFrame, path: str) -> DataFrame:
 def pollutant_outcome_correlation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correlate every pollutant column of the state panel with both death rates, for the heatmap."""
     path = f"{job_folder(spark, 'pollutant_outcome_correlation', out_dir)}/correlations"
-    return report_correlations(build_state_panel(Tables(spark, data_dir)), path)
+    return report_correlations(open_state_panel(Tables(spark, data_dir)), path)
 
 
 def _correlate_numeric(panel: DataFrame) -> DataFrame:
@@ -54,12 +54,12 @@ def _correlate_numeric(panel: DataFrame) -> DataFrame:
 
 def state_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every ordered pair of the state panel's numeric columns, the year included."""
-    return _correlate_numeric(build_state_panel(Tables(spark, data_dir)))
+    return _correlate_numeric(open_state_panel(Tables(spark, data_dir)))
 
 
 def county_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every ordered pair of the county panel's numeric columns, the year included."""
-    return _correlate_numeric(build_county_panel(Tables(spark, data_dir)))
+    return _correlate_numeric(open_county_panel(Tables(spark, data_dir)))
 
 
 def reading_correlation_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

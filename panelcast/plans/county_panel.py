@@ -80,6 +80,14 @@ def build_county_panel(tables: Tables) -> DataFrame:
     return fill_gaps(build_county_observed(tables), COUNTY_YEARS, PANEL_MEASURES)
 
 
+def open_county_panel(tables: Tables, read_often: bool = False) -> DataFrame:
+    """The panel that is stored beside the tables, or else a new one, computed once if it is ``read_often``."""
+    stored = tables.stored("county_panel")
+    if stored is not None:
+        return stored
+    return materialize(build_county_panel(tables)) if read_often else build_county_panel(tables)
+
+
 def county_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each typed pair of state and county names to a code, showing failures and namesakes."""
     aqi, readings, states, counties = Tables(spark, data_dir).open(
@@ -105,10 +113,13 @@ def county_year_observed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_year_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build, check and store the gap-filled county-by-year panel that the county models use."""
+    """Build, check and store the gap-filled county-by-year panel that the county models use.
+
+    If ``out_dir`` is the folder of the tables, later jobs read this panel instead of the raw sources.
+    """
     panel = materialize(build_county_panel(Tables(spark, data_dir)))
     check_unique(panel, COUNTY_YEARS.keys)
-    return write_table(panel, f"{job_folder(spark, 'county_year_panel', out_dir)}/county_panel")
+    return write_table(panel, f"{job_folder(spark, 'county_year_panel', out_dir)}/county_panel.parquet")
 
 
 def aligned_panel_export(
@@ -120,7 +131,7 @@ def aligned_panel_export(
     a reader of the files gets.
     """
     path = f"{job_folder(spark, 'aligned_panel_export', out_dir)}/aligned_panel"
-    panel = build_county_panel(Tables(spark, data_dir))
+    panel = open_county_panel(Tables(spark, data_dir))
     aligned = materialize(filter_periods(panel, COUNTY_YEARS, first_year, last_year))
     numbered = number_rows(aligned, COUNTY_YEARS.keys).select("row_pos", *aligned.columns)
     write_csv(numbered, path, order_by=["row_pos"])

@@ -27,8 +27,8 @@ from panelcast.operators.scaling import (
 )
 from panelcast.operators.sequences import count_nulls, sliding_windows
 from panelcast.operators.splits import split_samples
-from panelcast.plans.county_panel import build_county_observed, build_county_panel
-from panelcast.plans.state_panel import build_state_panel
+from panelcast.plans.county_panel import build_county_observed, open_county_panel
+from panelcast.plans.state_panel import open_state_panel
 from panelcast.session import job_folder, materialize, parameter_table
 from panelcast.sources.feature_stats import load_feature_stats, save_feature_stats
 from panelcast.sources.tables import Tables, write_table
@@ -37,7 +37,7 @@ from panelcast.spec import HORIZON, PanelSpec
 
 def prepare_county_samples(tables: Tables) -> tuple[DataFrame, dict[str, TargetStats], DataFrame]:
     """The county panel, each target's statistics, and the samples with their stable ``split``."""
-    panel = materialize(build_county_panel(tables))
+    panel = open_county_panel(tables, read_often=True)
     stats = fit_target_stats(panel, PANEL_MEASURES, TARGETS)
     return panel, stats, split_samples(training_samples(panel, COUNTY_YEARS, stats), ["county_fips", "anchor"])
 
@@ -63,7 +63,7 @@ def save_target_stats(spark: SparkSession, stats: Mapping[str, TargetStats], pat
 
 def training_feature_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and store, per target, the feature order, medians, means and scales of the state models."""
-    panel = materialize(build_state_panel(Tables(spark, data_dir)))
+    panel = open_state_panel(Tables(spark, data_dir), read_often=True)
     path = f"{job_folder(spark, 'training_feature_stats', out_dir)}/feature_stats"
     return save_target_stats(spark, fit_target_stats(panel, PANEL_MEASURES, TARGETS), path)
 
@@ -77,7 +77,7 @@ def state_model_table(
     rest standardised. ``y_scaled`` is the standardised target, whose statistics are saved apart.
     """
     out = job_folder(spark, "state_model_table", out_dir)
-    panel = materialize(drop_missing(build_state_panel(Tables(spark, data_dir)), [target]))
+    panel = materialize(drop_missing(open_state_panel(Tables(spark, data_dir)), [target]))
     imputed, medians = impute_median(panel, PANEL_MEASURES)
     labelled, target_stats = standardize_target(imputed, target, "y_scaled")
     varying = drop_constant(labelled, PANEL_MEASURES)
@@ -100,7 +100,7 @@ def sample_split_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Which samples exist depends only on the rows that have the target, so no feature is computed.
     """
-    panel = build_county_panel(Tables(spark, data_dir))
+    panel = open_county_panel(Tables(spark, data_dir))
     labelled = stack_columns(panel, COUNTY_YEARS.keys, {target: target for target in TARGETS}, "target")
     runs = sliding_windows(labelled.where(is_finite("value")), PanelSpec(("target", "county_fips"), "year"), ["value"])
     samples = split_samples(runs, ["county_fips", "anchor"])
@@ -110,7 +110,7 @@ def sample_split_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_saved_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the county panel with the stored model's statistics, in its feature order."""
     tables = Tables(spark, data_dir)
-    stats, panel = load_feature_stats(spark, tables.path("model_features")), build_county_panel(tables)
+    stats, panel = load_feature_stats(spark, tables.path("model_features")), open_county_panel(tables)
     check_columns(panel.columns, [s.feature for s in stats], "The county panel")
     return panel.select(*COUNTY_YEARS.keys, scaled_array(stats).alias("x")).withColumn("n_missing", count_nulls("x"))
 

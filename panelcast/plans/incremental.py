@@ -1,11 +1,13 @@
 """Stored tables that are kept current batch by batch.
 
 Each ``merge_`` function takes one batch of any size. The jobs at the end load a history and then
-merge what came later, the way such a table is first set up.
+merge what came later. Run again on the same output folder, they take in what has been added since.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +33,12 @@ COUNTY_YEAR = ["state", "county", "year"]
 SITE_DAY = ["site_id", "reading_date"]
 FORECAST_KEY = ["state_fips", "year", "target"]
 
+_TICK = timedelta(microseconds=1)
+
 
 def _before(name: str, moment: str) -> Column:
-    return F.col(name) < F.lit(moment).cast("timestamp_ntz")
+    """True for earlier rows, and for those without a time."""
+    return (F.col(name) < F.lit(moment).cast("timestamp_ntz")) | F.isnull(name)
 
 
 def county_aqi_table(spark: SparkSession, out: str) -> VersionedTable:
@@ -97,6 +102,9 @@ class StoredStatePanel:
     Next to the panel it keeps what the panel is made of: the unfilled values of the other sources,
     and the readings' sums and counts. Gap filling is redone from those, so a copied value gives way
     when a nearer observation arrives.
+
+    The totals are committed together with the moment up to which they are complete, and a refresh
+    takes only readings received from then on. So it can be repeated or restarted at will.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -104,22 +112,28 @@ class StoredStatePanel:
             VersionedTable(spark, f"{folder}/{name}") for name in ("other_sources", "reading_totals", "state_panel")
         )
 
-    def build(self, tables: Tables, readings: DataFrame) -> None:
-        """Start afresh from ``readings`` and all rows of the other sources, as batch 0."""
+    def build(self, tables: Tables, received_before: str) -> None:
+        """Start afresh from the readings received before the given moment and all rows of the other sources."""
+        totals = self._totals_of(tables["pollution_readings"].where(_before("received_at", received_before)))
+        mark = (datetime.fromisoformat(received_before) - datetime.min) // _TICK
         run_together(
             tables.spark,
-            lambda: self.totals.replace(self._totals_of(readings).withColumn("new_readings", F.expr("0L")), batch=0),
+            lambda: self.totals.replace(totals.withColumn("new_readings", F.expr("0L")), batch=mark),
             lambda: self.base.replace(spine_with_mortality(tables, state_spine(tables))),
         )
         self._publish()
 
-    def refresh(self, readings: DataFrame, batch: int) -> None:
-        """Add the readings of the next ``batch``. One that has been added already is not counted again."""
+    def refresh(self, readings: DataFrame) -> None:
+        """Add those of ``readings`` that were received after all that have been counted."""
 
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return merge_totals(stored.withColumn("new_readings", F.expr("0L")).unionByName(new), STATE_NAME_YEAR)
+        def add(stored: DataFrame, more: DataFrame) -> DataFrame:
+            return merge_totals(stored.withColumn("new_readings", F.expr("0L")).unionByName(more), STATE_NAME_YEAR)
 
-        self.totals.merge(self._totals_of(readings).withColumn("new_readings", F.col("n_rows")), add, batch)
+        new = readings.where(~_before("received_at", str(datetime.min + self.totals.last_batch() * _TICK)))
+        (newest,) = new.agg(F.max("received_at")).first()
+        if newest is not None:
+            totals = self._totals_of(new).withColumn("new_readings", F.col("n_rows"))
+            self.totals.merge(totals, add, batch=(newest - datetime.min) // _TICK + 1)
         self._publish()
 
     @staticmethod
@@ -136,11 +150,9 @@ def county_aqi_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables, out = Tables(spark, data_dir), job_folder(spark, "county_aqi_upsert", out_dir)
     table = county_aqi_table(spark, out)
     landed = tables["county_aqi"].select("source_file", *COUNTY_YEAR, *per_column("{finite}", AQI_PANEL_NAMES))
-    _, delivered = run_together(
-        spark,
-        lambda: table.replace(_current_county_rows(landed, ["source_file", *AQI_PANEL_NAMES], "kept")),
-        lambda: parse_aqi_lines(tables["aqi_file_lines"]).rows,
-    )
+    if not table.exists():
+        table.replace(_current_county_rows(landed, ["source_file", *AQI_PANEL_NAMES], "kept"))
+    delivered = parse_aqi_lines(tables["aqi_file_lines"]).rows
     offered = landed.unionByName(delivered.withColumnRenamed("file_name", "source_file"), allowMissingColumns=True)
     incomplete = offered.where("state IS NULL OR county IS NULL OR year IS NULL")
     run_together(
@@ -173,10 +185,10 @@ def state_panel_refresh(
 ) -> DataFrame:
     """Store the state panel of the earlier readings, then bring it up to date from the later ones alone."""
     tables = Tables(spark, data_dir)
-    readings, is_history = tables["pollution_readings"], _before("received_at", first_load_before)
     stored = StoredStatePanel(spark, job_folder(spark, "state_panel_refresh", out_dir))
-    stored.build(tables, readings.where(is_history))
-    stored.refresh(readings.where(~is_history), batch=1)
+    if not stored.panel.exists():
+        stored.build(tables, first_load_before)
+    stored.refresh(tables["pollution_readings"])
     return stored.panel.read()
 
 

@@ -30,7 +30,7 @@ def _with_reason(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     return compute_once(rows, {"reason": F.coalesce(*failures)})
 
 
-def _key_checks(code: Column, year: Column) -> dict[str, Column]:
+def _key_rules(code: Column, year: Column) -> dict[str, Column]:
     return {
         "bad_code": code.rlike(r"\A[0-9]+\z"),
         "no_year": year.rlike("[0-9]{4}"),
@@ -41,7 +41,7 @@ def _key_checks(code: Column, year: Column) -> dict[str, Column]:
 def _validate_cardio(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """The rows with their ``reason`` to fail, if any, and how to type those that pass."""
     value, rate = F.col("data_value"), parse_number("data_value", signed=True)
-    checks = _key_checks(F.col("locationid"), F.col("year")) | {
+    checks = _key_rules(F.col("locationid"), F.col("year")) | {
         "no_value": value.rlike("[0-9]"),
         "loose_value": value.rlike(r"\A-?[0-9]+([.,][0-9]+)?\z"),
         "negative": rate >= 0,
@@ -50,7 +50,7 @@ def _validate_cardio(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
 
 
 def _validate_resp(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    checks = _key_checks(F.col("fips"), F.col("year_id").cast("string"))
+    checks = _key_rules(F.col("fips"), F.col("year_id").cast("string"))
     checks |= {"no_value": is_finite("rate"), "negative": F.col("rate") >= 0}
     return _with_reason(rows, checks), {}
 

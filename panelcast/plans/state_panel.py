@@ -30,7 +30,7 @@ from panelcast.operators.ordering import preview, sort_panel
 from panelcast.plans.cleaning import aqi_measures, cardio_values, resp_values, with_reading_year
 from panelcast.session import job_folder, materialize, run_together
 from panelcast.sources.csv import write_csv
-from panelcast.sources.tables import Tables, quarantine
+from panelcast.sources.tables import Tables, quarantine, write_table
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +96,14 @@ def build_state_panel(tables: Tables, spine: DataFrame | None = None) -> DataFra
     return complete_state_panel(base, pollution)
 
 
+def open_state_panel(tables: Tables, read_often: bool = False) -> DataFrame:
+    """The panel that is stored beside the tables, or else a new one, computed once if it is ``read_often``."""
+    stored = tables.stored("state_panel")
+    if stored is not None:
+        return stored
+    return materialize(build_state_panel(tables)) if read_often else build_state_panel(tables)
+
+
 def _report_cardio_without_year(tables: Tables, out: str) -> None:
     undated = tables["cardio_deaths"].where(extract_year("year", strict=False).isNull())
     quarantine(undated, f"{out}/cardio_without_year", "cardiovascular rows have no readable year")
@@ -144,16 +152,17 @@ def pollution_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_year_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge all four sources into the gap-filled state-by-year panel, and write it as CSV.
+    """Merge all four sources into the gap-filled state-by-year panel, and write it as Parquet and CSV.
 
     The panel has the years for which a known state has air-quality data. A missing value takes the
-    state's nearest earlier one or, failing that, its nearest later one.
+    state's nearest earlier one or, failing that, its nearest later one. If ``out_dir`` is the folder
+    of the tables, later jobs read this panel instead of the raw sources.
     """
     tables, out = Tables(spark, data_dir), job_folder(spark, "state_year_panel", out_dir)
     plan = build_state_panel(tables)
     panel, *_ = run_together(
         spark,
-        lambda: materialize(plan),
+        lambda: write_table(plan, f"{out}/state_panel.parquet"),
         lambda: _report_cardio_without_year(tables, out),
         lambda: _report_resp_without_year(tables, out),
         lambda: _report_unknown_states(state_spine(tables)),

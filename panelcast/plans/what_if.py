@@ -10,32 +10,32 @@ from pyspark.sql import functions as F
 from panelcast.domain import COUNTY_YEARS, GAS_MEASURES, READING_MEASURES, STATE_YEARS
 from panelcast.models.scenarios import RISE, change_summary, scenario_effects
 from panelcast.models.scoring import model_windows, predict_scenarios
-from panelcast.plans.county_panel import build_county_panel
+from panelcast.plans.county_panel import open_county_panel
 from panelcast.plans.forecasts import stored_models
-from panelcast.plans.state_panel import build_state_panel
+from panelcast.plans.state_panel import open_state_panel
 from panelcast.session import job_folder, materialize
 from panelcast.sources.csv import write_csv
 from panelcast.sources.tables import Tables
 
 
 def pollutant_what_if(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, factor: float = RISE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, factor: float = RISE, model_dir: str | None = None
 ) -> DataFrame:
     """Report how the scaled forecasts change, on average over states, when one measure rises by 10%."""
     tables = Tables(spark, data_dir)
-    models = stored_models(tables)
-    windows = model_windows(build_state_panel(tables), STATE_YEARS, models)
+    models = stored_models(tables, model_dir)
+    windows = model_windows(open_state_panel(tables), STATE_YEARS, models)
     effects = scenario_effects(windows, models, READING_MEASURES, factor, impute=False, units="scaled")
     effects = materialize(effects.withColumnRenamed("n_entities", "n_states"))
     write_csv(effects, f"{job_folder(spark, 'pollutant_what_if', out_dir)}/what_if", order_by=["pollutant", "target"])
     return effects
 
 
-def county_what_if(spark: SparkSession, data_dir: str, factor: float = RISE) -> DataFrame:
+def county_what_if(spark: SparkSession, data_dir: str, factor: float = RISE, model_dir: str | None = None) -> DataFrame:
     """Show per county how its forecasts respond when all four measures of one gas rise by 10%."""
     tables = Tables(spark, data_dir)
-    models = stored_models(tables)
-    windows = model_windows(build_county_panel(tables), COUNTY_YEARS, models)
+    models = stored_models(tables, model_dir)
+    windows = model_windows(open_county_panel(tables), COUNTY_YEARS, models)
     scenarios = {gas: dict.fromkeys(measures, factor) for gas, measures in GAS_MEASURES.items()}
     return (
         predict_scenarios(windows, models, scenarios)
@@ -52,7 +52,7 @@ def what_if_sweep(spark: SparkSession, data_dir: str, shifts: Sequence[int] = (-
     """
     tables = Tables(spark, data_dir)
     models = stored_models(tables)
-    windows = model_windows(build_county_panel(tables), COUNTY_YEARS, models)
+    windows = model_windows(open_county_panel(tables), COUNTY_YEARS, models)
     doublings = {gas: dict.fromkeys(names, 2.0) for gas, names in (GAS_MEASURES | {"all": READING_MEASURES}).items()}
     spread = ["count(*) AS n_counties", "avg(forecast) AS mean_forecast"]
     spread += ["min(forecast) AS min_forecast", "max(forecast) AS max_forecast"]

@@ -96,6 +96,11 @@ class OwnFiles:
             system.delete(location, True)
         self._paths &= needed
 
+    def supersede(self, path: str) -> None:
+        """Add a file that makes all earlier ones obsolete."""
+        self.add(path)
+        self.remove_all_but({path})
+
 
 def write_arrays(spark: SparkSession, folder: str, description: Any, arrays: Mapping[str, np.ndarray]) -> str:
     """Add named arrays and a JSON description to ``folder`` as its next NumPy archive, and return its path."""

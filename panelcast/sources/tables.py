@@ -121,6 +121,13 @@ class Tables:
         """Several tables at once. Opening one takes a small Spark job, and these run side by side."""
         return run_together(self.spark, *[partial(self.__getitem__, table) for table in tables])
 
+    def stored(self, name: str) -> DataFrame | None:
+        """A table that an earlier job has stored in the folder, if there is one."""
+        if not files.exists(self.spark, self.path(name)):
+            return None
+        log.info("Using the stored table %s", self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             path = files.require(self.spark, self.path(table), f"input table {table}")

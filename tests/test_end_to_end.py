@@ -75,6 +75,7 @@ def test_the_command_line_lists_jobs_and_explains_mistakes(spark, messy_dir, tmp
         "Missing input table": ["run", "what_if_report", f"--data={tmp_path}"],
         "has no option colour": ["run", "aqi_file_gate", f"--data={messy_dir}", "--set", "colour=red"],
         "lacks required columns": ["run", "aqi_file_gate", f"--data={messy_dir}", "--set", "strict=true"],
+        "Missing landing folder": ["follow", "latest_windows", f"--landing={tmp_path}/none", f"--out={tmp_path}"],
         "needs --data": ["follow", "aqi_files", f"--landing={tmp_path}", f"--out={tmp_path}"],
     }
     for message, arguments in mistakes.items():

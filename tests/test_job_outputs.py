@@ -31,6 +31,13 @@ def test_the_state_panel_is_written_in_order_and_undated_rows_are_reported(run_j
     assert pd.read_parquet(out / "resp_without_year").year_id.isna().all()
 
 
+@pytest.mark.parametrize("grain", ["state", "county"])
+def test_a_stored_panel_stands_in_for_the_raw_tables(run_job, grain):
+    _, only_the_panel = run_job(f"{grain}_year_panel")
+    job = f"{grain}_correlation_matrix"
+    assert_rows(run_job(job, str(only_the_panel))[0], run_job(job)[0])
+
+
 def test_null_forecasts_are_written_as_empty_fields(run_job):
     written = csv_folder(run_job("state_forecast")[1] / "forecasts")
     assert {value == "" for value in written.pred_resp_rate} == {True, False}

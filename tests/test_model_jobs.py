@@ -8,6 +8,7 @@ import pytest
 
 from panelcast.domain import PANEL_MEASURES, READING_MEASURES, TARGETS
 from panelcast.models.forecaster import load_forecaster
+from panelcast.plans.forecasts import county_forecast
 from panelcast.plans.sql import expand, load_sql
 from tests.helpers import assert_rows, csv_folder, duck
 
@@ -66,14 +67,16 @@ def test_ridge_errors(run_job, medium_dir, samples):
     assert_rows(run_job("county_ridge_forecaster", medium_dir)[0], expected, 1e-7)
 
 
-def test_forecasts_from_saved_models(run_job, medium_dir, panel, samples):
+def test_forecasts_from_saved_models(spark, run_job, medium_dir, panel, samples):
     (last, resp), (_, cardio) = (forecasts_by_hand(panel, samples, target) for target in TARGETS)
     expected = [
         (county, year + step, step, resp[i, step - 1], cardio[i, step - 1])
         for i, (county, year) in enumerate(zip(last.county_fips, last.year))
         for step in STEPS
     ]
-    assert_rows(run_job("saved_model_forecast", medium_dir)[0], expected, 1e-7)
+    result, out = run_job("saved_model_forecast", medium_dir)
+    assert_rows(result, expected, 1e-7)
+    assert_rows(county_forecast(spark, medium_dir, model_dir=f"{out}/models").select(*result.columns), result)
 
 
 def test_sensitivity_of_trained_models(run_job, medium_dir, panel, samples):

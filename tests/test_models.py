@@ -102,6 +102,7 @@ def test_stopped_training_resumes_to_the_same_best_model(samples, stats, tmp_pat
         return fit_early_stopping(samples, stats, learner, f"{tmp_path}/{folder}", max_rounds=6, patience=3)
 
     unbroken = train("unbroken")
+    assert len(list((tmp_path / "unbroken" / "curve").rglob("*.npz"))) == 2, "one model and one progress file"
     interrupt_on_call(monkeypatch, training, "sum_over_samples", call=4)
     with pytest.raises(Interrupted):
         train("broken")

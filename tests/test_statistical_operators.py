@@ -127,7 +127,9 @@ def test_r2_is_averaged_over_steps(table):
     assert_rows(metrics.evaluate_forecast(scored), expected)
 
 
-def test_both_correlation_operators_agree_with_pandas(spark, settings):
+def test_both_correlation_operators_agree_with_pandas(spark, settings, monkeypatch):
+    for limit, value in {"_ROWS_PER_CHUNK": 100, "_ROWS_PER_SLAB": 8, "_MAX_GROUPS_HELD": 3}.items():
+        monkeypatch.setattr(correlation, limit, value)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     rng = np.random.default_rng(0)
     base = rng.normal(size=900)

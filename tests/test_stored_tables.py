@@ -87,6 +87,14 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, messy_dir, run
 
 def test_a_repeated_panel_refresh_counts_no_reading_twice(spark, messy_dir, run_job):
     first, out = run_job("state_panel_refresh")
-    panel = incremental.StoredStatePanel(spark, str(out))
-    panel.refresh(Tables(spark, messy_dir)["pollution_readings"].where("year(received_at) >= 2023"), batch=1)
-    assert_rows(panel.panel.read(), first)
+    assert_rows(incremental.state_panel_refresh(spark, messy_dir, str(out)), first)
+
+
+def test_a_panel_catches_up_over_several_refreshes_even_if_one_is_killed(spark, messy_dir, tmp_path, monkeypatch):
+    tables, stored = Tables(spark, messy_dir), incremental.StoredStatePanel(spark, str(tmp_path))
+    stored.build(tables, received_before="2010-01-01")
+    interrupt_on_call(monkeypatch, files, "publish", call=2)
+    with pytest.raises(Interrupted):
+        stored.refresh(tables["pollution_readings"].where("year(received_at) < 2018"))
+    stored.refresh(tables["pollution_readings"].where("year(received_at) > 2015"))
+    assert_matches_sql(stored.panel.read().drop("new_readings"), messy_dir, load_sql("state_year_panel"))
