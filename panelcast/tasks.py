@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Task code travels with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def batch_builder(schema: str) -> Callable[..., pa.RecordBatch]:
+    """A function for tasks that makes an Arrow batch of this schema from its columns, given in order."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return lambda *columns: pa.RecordBatch.from_arrays(list(columns), schema=fields)
+
+
 def rows_by_key(batch: pa.RecordBatch | pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray]]:
     """Each distinct value of ``keys`` in an Arrow batch, with the positions of its rows in order."""
     positions = np.arange(batch.num_rows)
