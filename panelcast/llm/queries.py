@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,17 @@ from pyspark.sql import functions as F
 from panelcast.llm.exact_dedup import DigestIndex
 from panelcast.llm.frames import read_table
 from panelcast.llm.html_extraction import extract_main_text
+from panelcast.llm.jaccard_join import JaccardJoin
 from panelcast.llm.language_id import fit_dictionaries, identify_languages
+from panelcast.llm.lm_scoring import score_documents
 from panelcast.llm.mixing import list_sources, mix_sources
+from panelcast.llm.packing import pack_documents
+from panelcast.llm.suffix_dedup import remove_repeats
 from panelcast.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
        row_number() OVER (copies ORDER BY doc_id DESC NULLS LAST) = 1 AS kept, sha256(coalesce(text, '')) AS text_sha256
@@ -32,6 +40,20 @@ def rotating_weights(docs: DataFrame) -> dict[str | None, int]:
     return dict(zip(list_sources(docs), cycle((1, 2, 3))))
 
 
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of 2048-token sequences with a checksum of their ids. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = pack_documents(docs, tokenizer_file, END_OF_DOCUMENT, window=2048).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy", "ids")
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of six sevenths of them."""
+    unseen = held_out(7, 2)
+    scores = score_documents(read_table(spark, data_dir, "documents"), learn_from=~unseen)
+    return scores.select("doc_id", unseen, *scores.columns[1:])
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to rotating weights, and report how many words the mix takes from each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -64,3 +86,24 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked, directly or not, by 85% of their four-word shingles."""
+    return JaccardJoin(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85).components()
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of related ones, and say where each piece went."""
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeats of 400 bytes or more, and report what each document loses and keeps."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
