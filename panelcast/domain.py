@@ -8,6 +8,7 @@ GAS_MEASURES = {
 }
 GAS_MEANS = tuple(f"{gas}_mean" for gas in GASES)
 READING_MEASURES = tuple(measure for gas in GASES for measure in GAS_MEASURES[gas])
+READING_IDS = ("row_no", "site_id")
 
 # Columns of the yearly county table, and the names that their means have in a panel.
 AQI_PANEL_NAMES = {
@@ -40,4 +41,4 @@ POLLUTANT_FAMILIES = {
 
 STATE_YEARS = PanelSpec(("state_fips",), "year", attrs=("state_abbr", "state"))
 COUNTY_YEARS = PanelSpec(("county_fips",), "year", attrs=("state_fips",))
-SITE_MONTHS = PanelSpec(("site_id",), "month_start")
+SITE_MONTHS = PanelSpec(("site_id",), "month_start", unit="month")

@@ -18,8 +18,9 @@ DATE_FORMATS = (ISO_DATE, "MM/dd/yyyy")
 def parse_date(c: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The day that a text names in exactly one of ``formats``, or null if it is no real day.
 
-    A format is made of ``yyyy``, ``MM``, ``dd`` and separators. Unlike ``try_to_date``, the result
-    doesn't depend on the session's parser policy or time zone.
+    A format is made of ``yyyy``, ``MM``, ``dd`` and separators, and may have a time of ``HH``, ``mm`` and
+    ``ss``, which is passed over. Unlike ``try_to_date``, the result doesn't depend on the session's
+    parser policy or time zone.
     """
     text = column(c)
     return F.coalesce(*[_as_iso(text, layout) for layout in formats]).try_cast("date")
@@ -29,7 +30,7 @@ def _as_iso(text: Column, layout: str) -> Column:
     fields = ("yyyy", "MM", "dd")
     if any(layout.count(field) != 1 for field in fields):
         raise ValueError(f"A date format needs yyyy, MM and dd once each: {layout!r}")
-    shape = re.sub("MM|dd", "[0-9]{2}", re.escape(layout)).replace("yyyy", "(?!0000)[0-9]{4}")
+    shape = re.sub("MM|dd|HH|mm|ss", "[0-9]{2}", re.escape(layout)).replace("yyyy", "(?!0000)[0-9]{4}")
     matches = text.rlike(rf"\A{shape}\z")
     if layout == ISO_DATE:
         return F.when(matches, text)

@@ -108,14 +108,14 @@ def score_by_join(
     """Score raw windows with each target's linear model. What is broadcast grows only with the models.
 
     A scenario changes a forecast by a multiple of what each feature contributes, so the inputs are
-    weighed once however many scenarios there are.
+    weighed and added up once, and a scenario meets only the features that it changes.
     """
     spark, keys = windows.sparkSession, [*map(quoted, windows.drop("x").columns), "target"]
     horizon = next(iter(scorers.values())).model.horizon
 
-    def sum_per_step(term: str, name: str) -> Column:
-        sums = ", ".join(f"sum({term.format(step)})" for step in range(horizon))
-        return F.expr(f"if(count(input) = count(*), array({sums}), null) AS {name}")
+    def sum_per_step(term: str, name: str, over: str = "") -> Column:
+        sums = ", ".join(f"sum({term.format(step)}) {over}" for step in range(horizon))
+        return F.expr(f"if(count(input) {over} = count(*) {over}, array({sums}), null) AS {name}")
 
     terms = parameter_table(
         spark,
@@ -131,13 +131,14 @@ def score_by_join(
         return _one_row_per_step(weighted.groupBy(*keys).agg(sum_per_step("input * weights[{}]", "predicted")), horizon)
 
     rises = [(name, _CONSTANT_TERM, 0.0) for name in scenarios]
-    rises += [(name, place, scenarios[name].get(f, 1.0) - 1) for name in scenarios for place, f in enumerate(features)]
+    rises += [(name, features.index(f), by - 1) for name in scenarios for f, by in scenarios[name].items() if f in features]
     scored = (
         weighted.groupBy(*keys, "place")
         .agg(sum_per_step("input * weights[{}]", "input"))
+        .select("*", sum_per_step("input[{}]", "predicted", f"OVER (PARTITION BY {', '.join(keys)})"))
         .join(F.broadcast(parameter_table(spark, rises, "scenario string, place int, rise double")), "place")
-        .groupBy(*keys, "scenario")
-        .agg(sum_per_step("input[{}]", "predicted"), sum_per_step("input[{}] * rise", "change"))
+        .groupBy(*keys, "scenario", "predicted")
+        .agg(sum_per_step("if(predicted IS NULL, null, input[{}] * rise)", "change"))
     )
     return _one_row_per_step(scored, horizon)
 

@@ -11,6 +11,7 @@ from dataclasses import replace
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from panelcast.models.forecaster import Forecaster, Models, input_features
 from panelcast.models.scorers import Factors, Scorer, score_by_join, score_in_batches
@@ -97,8 +98,10 @@ def model_windows(panel: DataFrame, spec: PanelSpec, models: Models) -> DataFram
 
 def expand_horizon(scored: DataFrame, spec: PanelSpec, targets: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per entity and step, dated from that entity's own anchor, with a ``pred_`` column per target."""
+    if spec.unit is None and not isinstance(scored.schema["anchor"].dataType, NumericType):
+        raise ValueError(f"The period {spec.period} is no number, so its PanelSpec needs a unit.")
     forecasts = [F.max(F.when(F.col("target") == t, F.col("predicted"))).alias(f"pred_{t}") for t in targets]
-    period = (F.col("anchor") + F.col("step")).alias(spec.period)
+    period = spec.ahead(F.col("anchor"), F.col("step")).alias(spec.period)
     wide = scored.groupBy(*spec.entity, *spec.attrs, period, "step", *keep).agg(*forecasts)
     return wide.select(*spec.entity, *spec.attrs, spec.period, "step", *[f"pred_{t}" for t in targets], *keep)
 

@@ -46,21 +46,23 @@ def mean_rate(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> Dat
     )
 
 
-def partial_totals(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, ``n_rows`` and each column's sum and count: means in a form that can be added up.
+def partial_totals(df: DataFrame, keys: Sequence[str], columns: Sequence[str], *extra: Column) -> DataFrame:
+    """Per key, ``n_rows``, the ``extra`` aggregates and each column's sum and count: means that can be added up.
 
     Totals stand in for the raw rows in lookups, and can be stored and topped up later.
     """
     return drop_missing(df, keys).groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
+        *extra,
         *per_column("sum({finite})", columns, "{}_sum"),
         *per_column("count({finite})", columns, "{}_count"),
     )
 
 
-def merge_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up all other columns of :func:`partial_totals` per key."""
-    return totals.groupBy(*keys).agg(*per_column("sum({value})", [c for c in totals.columns if c not in keys]))
+def merge_totals(totals: DataFrame, keys: Sequence[str], greatest: Collection[str] = ()) -> DataFrame:
+    """Add up the columns of :func:`partial_totals` per key, but take the maximum of those in ``greatest``."""
+    merged = [f"{'max' if c in greatest else 'sum'}({quoted(c)}) AS {quoted(c)}" for c in totals.columns if c not in keys]
+    return totals.groupBy(*keys).agg(*map(F.expr, merged))
 
 
 def totals_to_means(totals: DataFrame, columns: Sequence[str]) -> DataFrame:

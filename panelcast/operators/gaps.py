@@ -33,7 +33,7 @@ def _replace(df: DataFrame, replacements: dict[str, str], keep: Sequence[str] |
 
 
 def fill_gaps(df: DataFrame, spec: PanelSpec, columns: Sequence[str], backward: bool = True) -> DataFrame:
-    """Fill the nulls of a panel within each entity. No row is added and no value changes.
+    """Fill the nulls, NaNs and infinities of a panel within each entity. No row is added and no other value changes.
 
     Turn ``backward`` off where later values must not leak into earlier rows.
     """
@@ -43,7 +43,8 @@ def fill_gaps(df: DataFrame, spec: PanelSpec, columns: Sequence[str], backward:
         earlier = f"last({value}, true) {so_far}"
         return f"coalesce({earlier}, first({value}, true) {whole})" if backward else earlier
 
-    return _replace(df, {name: filled(quoted(name)) for name in columns})
+    fractional = {name for name, kind in df.dtypes if kind in ("float", "double")}
+    return _replace(df, {name: filled(finite_sql(name) if name in fractional else quoted(name)) for name in columns})
 
 
 def fill_long_series(

@@ -99,6 +99,11 @@ def number_by_block(df: DataFrame, block: Column, order: Sequence[ColumnOrName],
     return shifted.select(*map(column, df.columns), position.alias("row_pos"), "row_count")
 
 
+def number_sorted(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
+    """:func:`number_by_block` for a table that was materialised in that ``order``, whose partitions are such blocks."""
+    return number_by_block(df, F.spark_partition_id(), order, by).drop("row_count")
+
+
 def number_rows(df: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
     """Add ``row_pos``, the row's place in the whole table, without sorting it in one task."""
     return number_by_block(df, range_block(range_cuts(df, order, blocks)), order).drop("row_count")

@@ -69,20 +69,20 @@ def sequence_windows(
     lookback: int = LOOKBACK,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """Training samples: the :func:`sliding_windows` without a null in ``x`` or in ``y``.
+    """Training samples: the :func:`sliding_windows` whose ``x`` and ``y`` are all finite.
 
     ``y`` holds the target's next ``horizon`` values and ``last_value`` its value at the anchor.
     """
     rows = df.withColumn("input_row", _input_row(df, features)).withColumn("row_nulls", count_nulls("input_row"))
-    series = spec.series
+    series, value = spec.series, F.expr(finite_sql(target))
     windows = sliding_windows(
         rows,
         spec,
         F.col("input_row"),
-        following_values(target, spec, horizon).alias("y"),
-        column(target).alias("last_value"),
+        following_values(value, spec, horizon).alias("y"),
+        value.alias("last_value"),
         F.sum("row_nulls").over(series.rowsBetween(1 - lookback, 0)).alias("input_nulls"),
-        F.count(column(target)).over(series.rowsBetween(1, horizon)).alias("known_steps"),
+        F.count(value).over(series.rowsBetween(1, horizon)).alias("known_steps"),
         lookback=lookback,
         horizon=horizon,
     )

@@ -69,9 +69,14 @@ class _Bracket:
 
 
 def profile_subsets(
-    df: DataFrame, columns: Sequence[str], subset: Column, medians: bool = True, count_infinite: bool = False
+    df: DataFrame,
+    columns: Sequence[str],
+    subset: Column,
+    medians: bool = True,
+    count_infinite: bool = False,
+    max_subsets: int = MAX_GROUPS,
 ) -> dict[str, dict[str, ColumnProfile]]:
-    """Profiles by subset and column, where ``subset`` puts each row into one of a few named subsets.
+    """Profiles by subset and column, where ``subset`` puts each row into one of ``max_subsets`` by name.
 
     With ``count_infinite``, infinities count towards the median as the least or greatest values,
     and a median that falls on one is None. Medians read ``df`` several times, so it should be a stored
@@ -83,7 +88,7 @@ def profile_subsets(
     summaries = ["count(*)", "count(value)", "count_if(raw = double('-inf'))", "count_if(raw = double('inf'))"]
     summaries += ["min(value)", "max(value)", "avg(value)", "var_pop(value)"]
     rows = collect_bounded(
-        values.groupBy(*_SERIES).agg(*map(F.expr, summaries)), MAX_GROUPS * len(columns), "column profiles"
+        values.groupBy(*_SERIES).agg(*map(F.expr, summaries)), max_subsets * len(columns), "column profiles"
     )
     profiles = {(name, position): ColumnProfile(*numbers) for name, position, *numbers in rows}
     found = _exact_medians(values.where("value IS NOT NULL"), profiles, count_infinite) if medians else {}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -36,17 +38,23 @@ def shared_folder(spark: SparkSession) -> str:
     """This session's folder on storage that every executor can reach.
 
     It lies under ``spark.checkpoint.dir``. Only a single-machine session may leave that unset, in
-    which case it gets a temporary folder.
+    which case it gets a temporary folder that goes when Python ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelcast-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="panelcast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """Where a job writes: ``out_dir``, or else a new folder inside the shared one."""
     if out_dir is not None:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
 
 LOOKBACK = 8
 HORIZON = 5
 SEED = 42
 
+_DAYS = {"day": 1, "week": 7}
+_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
 
 @dataclass(frozen=True)
 class PanelSpec:
@@ -17,11 +21,17 @@ class PanelSpec:
 
     An entity's series is bounded by the calendar however many raw rows stand behind it, which is
     what makes a window per entity safe. ``attrs`` describe the entity and travel with it.
+    A period is a number, or else a date with the ``unit`` day, week, month, quarter or year.
     """
 
     entity: tuple[str, ...]
     period: str
     attrs: tuple[str, ...] = ()
+    unit: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.unit not in (None, *_DAYS, *_MONTHS):
+            raise ValueError(f"unit must be one of {', '.join([*_DAYS, *_MONTHS])}, not {self.unit!r}")
 
     @property
     def keys(self) -> list[str]:
@@ -31,3 +41,9 @@ class PanelSpec:
     def series(self) -> WindowSpec:
         """One entity's rows, oldest first."""
         return Window.partitionBy(*self.entity).orderBy(self.period)
+
+    def ahead(self, period: Column, steps: Column) -> Column:
+        """The period that lies ``steps`` after the given one."""
+        if self.unit in _MONTHS:
+            return F.add_months(period, steps * _MONTHS[self.unit])
+        return F.date_add(period, steps * _DAYS[self.unit]) if self.unit else period + steps

@@ -69,8 +69,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str)
 
 
 def csv_folder(folder: str | Path) -> pd.DataFrame:
-    """A folder of CSV files in name order, with every field as it was written."""
-    parts = sorted(Path(folder).glob("*.csv"))
+    """The CSV files in a folder and below it, in name order, with every field as it was written."""
+    parts = sorted(Path(folder).rglob("*.csv"))
     return pd.concat([pd.read_csv(part, dtype=str, keep_default_na=False) for part in parts], ignore_index=True)
 
 

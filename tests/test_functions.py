@@ -53,6 +53,7 @@ def apply(table):
         (parse_date, {"2012-02-29": date(2012, 2, 29), "03/04/2010": date(2010, 3, 4), "0001-01-01": date.min}),
         (parse_date, dict.fromkeys(BAD_DATES)),
         (lambda c: parse_date(c, ["dd.MM.yyyy"]), {"04.03.2010": date(2010, 3, 4), "04x03x2010": None}),
+        (lambda c: parse_date(c, ["MM/dd/yyyy HH:mm"]), {"03/04/2010 23:59": date(2010, 3, 4), "03/04/2010": None}),
         (date_to_year, {"2010-03-04": 2010, "2010-13-45": None}),
         (lambda c: date_to_year(c, prefix_fallback=True), {"2010-13-45": 2010, "junk 2010": None}),
         (lambda c: cast_strict(c, "bigint"), {"2010": 2010, "2010.0": 2010}),

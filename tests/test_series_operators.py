@@ -2,7 +2,7 @@
 
 import random
 from datetime import date
-from math import inf
+from math import inf, nan
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +40,13 @@ def test_gaps_fill_forward_and_then_backward(table):
     assert_rows(forward, series("a", [None, 2, 2, 2, 5, 5]) + series("b", [None]))
 
 
+def test_nan_and_infinities_are_gaps_and_no_targets(table):
+    df = table(SERIES, *series("a", [nan, 2, 3, inf, 5, nan])).withColumn("one", F.lit(1.0))
+    assert_rows(gaps.fill_gaps(df, SPEC, ["v"]).drop("one"), series("a", [2, 2, 3, 3, 5, 5]))
+    samples = sequences.sequence_windows(df, SPEC, ["one"], "v", lookback=1, horizon=2)
+    assert_rows(samples.select("anchor", "y", "last_value"), [(0, [2.0, 3.0], None)])
+
+
 @pytest.mark.parametrize("blocks", [1, 6, 50, 2000])
 def test_filling_in_blocks_equals_filling_whole_series(table, blocks):
     rng = random.Random(blocks)
