@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,18 @@ def aqi_measures(county_rows: DataFrame) -> DataFrame:
     return county_rows.withColumnsRenamed(AQI_PANEL_NAMES)
 
 
+def with_standard_dates(readings: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Write each date that is valid in one of ``formats`` as all jobs read it. No other date stays readable."""
+    unreadable = F.when(parse_date("date").isNull(), F.col("date"))
+    return readings.withColumn("date", F.coalesce(parse_date("date", formats).cast("string"), unreadable))
+
+
 def with_reading_date(readings: DataFrame) -> DataFrame:
     return compute_once(readings, {"reading_date": parse_date("date")})
 
 
 def with_reading_year(readings: DataFrame) -> DataFrame:
-    return compute_once(readings, {"year": date_to_year("date")})
+    return compute_once(readings.drop("year"), {"year": date_to_year("date")})
 
 
 def site_readings(readings: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.domain import AQI_MEASURES, COUNTY_YEARS, PANEL_MEASURES, READING_MEASURES
+from panelcast.domain import AQI_MEASURES, COUNTY_YEARS
 from panelcast.functions.codes import pad_code
 from panelcast.operators.aggregates import check_unique, mean_columns, mean_rate
+from panelcast.operators.columns import select_present
 from panelcast.operators.filters import drop_missing, filter_periods
 from panelcast.operators.gaps import fill_gaps
 from panelcast.operators.joins import enrich_with_default, join_panel
@@ -24,14 +25,15 @@ from panelcast.plans.cleaning import (
     with_lowered_names,
     with_reading_year,
 )
-from panelcast.plans.state_panel import PANEL_SOURCES
+from panelcast.plans.state_panel import PANEL_SOURCES, panel_measures
 from panelcast.session import job_folder, materialize
 from panelcast.sources.csv import read_written_csv, write_csv
-from panelcast.sources.tables import Tables, write_table
+from panelcast.sources.tables import Tables
 
 COUNTY_COLUMNS = ("county_fips", "state_fips", "year")
 COUNTY_NAME_YEAR = ["state_fips", "county", "year"]
 COUNTY_CODE_WIDTH = 5
+COUNTY_SOURCES = (*PANEL_SOURCES, "counties")
 
 
 def county_codes(counties: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def by_county_name(rows: DataFrame, states: DataFrame) -> DataFrame:
     return in_known_states(rows, states).withColumn("county", F.lower("county"))
 
 
-def _county_spine(tables: Tables) -> DataFrame:
+def county_spine(tables: Tables) -> DataFrame:
     rows = by_county_name(aqi_measures(tables["county_aqi"]), tables["states"])
     return mean_columns(rows, COUNTY_NAME_YEAR, AQI_MEASURES)
 
@@ -65,27 +67,32 @@ def _with_codes_and_mortality(named: DataFrame, tables: Tables) -> DataFrame:
 
 def county_base(tables: Tables) -> DataFrame:
     """Names, codes, air quality and both death rates: all of the panel that no reading affects."""
-    return _with_codes_and_mortality(_county_spine(tables), tables)
+    return _with_codes_and_mortality(county_spine(tables), tables)
 
 
 def build_county_observed(tables: Tables) -> DataFrame:
-    readings, *_ = tables.open(*PANEL_SOURCES, "counties")
+    readings, *_ = tables.open(*COUNTY_SOURCES)
     named_readings = with_reading_year(by_county_name(readings, tables["states"]))
-    pollution = mean_columns(named_readings, COUNTY_NAME_YEAR, READING_MEASURES)
-    named = join_panel(_county_spine(tables), [pollution], COUNTY_NAME_YEAR)
-    return _with_codes_and_mortality(named, tables).selectExpr(*COUNTY_COLUMNS, *PANEL_MEASURES)
+    pollution = mean_columns(named_readings, COUNTY_NAME_YEAR, tables.reading_measures())
+    named = join_panel(county_spine(tables), [pollution], COUNTY_NAME_YEAR)
+    observed = _with_codes_and_mortality(named, tables)
+    return select_present(observed, [*COUNTY_COLUMNS, *panel_measures(observed)])
 
 
 def build_county_panel(tables: Tables) -> DataFrame:
-    return fill_gaps(build_county_observed(tables), COUNTY_YEARS, PANEL_MEASURES)
+    observed = build_county_observed(tables)
+    return fill_gaps(observed, COUNTY_YEARS, panel_measures(observed))
 
 
 def open_county_panel(tables: Tables, read_often: bool = False) -> DataFrame:
-    """The panel that is stored beside the tables, or else a new one, computed once if it is ``read_often``."""
-    stored = tables.stored("county_panel")
-    if stored is not None:
-        return stored
-    return materialize(build_county_panel(tables)) if read_often else build_county_panel(tables)
+    """The current panel: that stored beside the tables, or else a new one, computed once if it is ``read_often``."""
+    return tables.stored_or_built("county_panel", build_county_panel, read_often)
+
+
+def store_county_panel(tables: Tables, out: str) -> DataFrame:
+    panel = tables.store(build_county_panel, COUNTY_SOURCES, f"{out}/county_panel.parquet")
+    check_unique(panel, COUNTY_YEARS.keys)
+    return panel
 
 
 def county_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +119,16 @@ def county_year_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_county_observed(Tables(spark, data_dir))
 
 
-def county_year_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def county_year_panel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, further_measures: bool = False
+) -> DataFrame:
     """Build, check and store the gap-filled county-by-year panel that the county models use.
 
-    If ``out_dir`` is the folder of the tables, later jobs read this panel instead of the raw sources.
+    If ``out_dir`` is the folder of the tables, later jobs read this panel instead of the raw sources, until
+    those change. With ``further_measures``, every other numeric column of the readings becomes a measure too.
     """
-    panel = materialize(build_county_panel(Tables(spark, data_dir)))
-    check_unique(panel, COUNTY_YEARS.keys)
-    return write_table(panel, f"{job_folder(spark, 'county_year_panel', out_dir)}/county_panel.parquet")
+    out = job_folder(spark, "county_year_panel", out_dir)
+    return store_county_panel(Tables(spark, data_dir, further_measures), out)
 
 
 def aligned_panel_export(

@@ -91,12 +91,18 @@ class ForecastRun:
 
 
 def raw_to_forecast_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: str = "nonlinear"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    learner: str = "nonlinear",
+    further_measures: bool = False,
 ) -> DataFrame:
     """Build the state panel, train both models, forecast per 100,000 and write all reports.
 
-    Give the same ``out_dir`` again to go on after a stop.
+    Give the same ``out_dir`` again to go on after a stop. With ``further_measures``, the models also use
+    the numeric columns of the readings that nobody has declared.
     """
-    run = ForecastRun(Tables(spark, data_dir), job_folder(spark, "raw_to_forecast_run", out_dir), learner)
+    tables = Tables(spark, data_dir, further_measures)
+    run = ForecastRun(tables, job_folder(spark, "raw_to_forecast_run", out_dir), learner)
     run.run()
     return run.forecasts()

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.domain import AQI_OPTIONAL, AQI_REQUIRED, PANEL_MEASURES, READING_MEASURES, STATE_YEARS, UNKNOWN_STATE
+from panelcast.domain import AQI_OPTIONAL, AQI_REQUIRED, PANEL_MEASURES, READING_IDS, READING_MEASURES, STATE_YEARS, UNKNOWN_STATE
 from panelcast.functions.dates import extract_year
 from panelcast.operators.aggregates import (
     derive_lookup,
@@ -22,7 +22,7 @@ from panelcast.operators.aggregates import (
     partial_totals,
     totals_to_means,
 )
-from panelcast.operators.columns import select_present
+from panelcast.operators.columns import select_numeric, select_present
 from panelcast.operators.filters import filter_audit, is_known_entity, keep_known_entities
 from panelcast.operators.gaps import fill_gaps
 from panelcast.operators.joins import enrich_with_default, join_panel, resolve_key
@@ -36,7 +36,13 @@ log = logging.getLogger(__name__)
 
 STATE_COLUMNS = ("state_fips", "state_abbr", "state", "year")
 STATE_NAME_YEAR = ["state", "year"]
-PANEL_SOURCES = ("pollution_readings", "county_aqi", "cardio_deaths", "resp_deaths", "states")
+BASE_SOURCES = ("county_aqi", "cardio_deaths", "resp_deaths", "states")
+PANEL_SOURCES = ("pollution_readings", *BASE_SOURCES)
+
+
+def panel_measures(panel: DataFrame) -> list[str]:
+    """The measures that every panel has, and then its further ones."""
+    return [*PANEL_MEASURES, *select_numeric(panel, exclude=["year", *PANEL_MEASURES]).columns]
 
 
 def with_state_codes(df: DataFrame, states: DataFrame, unknown_abbr: str | None = None) -> DataFrame:
@@ -45,10 +51,14 @@ def with_state_codes(df: DataFrame, states: DataFrame, unknown_abbr: str | None
     return coded.select("state_fips", "state_abbr", *df.columns)
 
 
-def state_spine(tables: Tables) -> DataFrame:
+def summarize_counties(county_rows: DataFrame, states: DataFrame) -> DataFrame:
     """County air quality averaged per lower-cased state name and year, with the state's codes."""
-    rows = aqi_measures(tables["county_aqi"]).withColumn("state", F.lower("state"))
-    return with_state_codes(mean_available(rows, STATE_NAME_YEAR, AQI_REQUIRED, AQI_OPTIONAL), tables["states"])
+    rows = aqi_measures(county_rows).withColumn("state", F.lower("state"))
+    return with_state_codes(mean_available(rows, STATE_NAME_YEAR, AQI_REQUIRED, AQI_OPTIONAL), states)
+
+
+def state_spine(tables: Tables) -> DataFrame:
+    return summarize_counties(tables["county_aqi"], tables["states"])
 
 
 def readings_by_state_year(readings: DataFrame) -> DataFrame:
@@ -84,32 +94,36 @@ def spine_with_mortality(tables: Tables, spine: DataFrame) -> DataFrame:
 
 def complete_state_panel(base: DataFrame, pollution: DataFrame, *extra: str) -> DataFrame:
     """Add pollution means, keyed by ``STATE_NAME_YEAR``, to :func:`spine_with_mortality` and fill the gaps."""
-    observed = select_present(join_panel(base, [pollution], STATE_NAME_YEAR), [*STATE_COLUMNS, *PANEL_MEASURES, *extra])
-    return fill_gaps(observed, STATE_YEARS, PANEL_MEASURES)
+    observed = join_panel(base, [pollution], STATE_NAME_YEAR)
+    measures = panel_measures(observed.drop(*extra))
+    return fill_gaps(select_present(observed, [*STATE_COLUMNS, *measures, *extra]), STATE_YEARS, measures)
 
 
 def build_state_panel(tables: Tables, spine: DataFrame | None = None) -> DataFrame:
     """The gap-filled panel as one lazy plan, on a given spine or on that of the tables."""
-    readings, *_ = tables.open(*PANEL_SOURCES)
-    pollution = mean_all_numeric(readings_by_state_year(readings), STATE_NAME_YEAR, exclude=["row_no", "site_id"])
-    base = spine_with_mortality(tables, state_spine(tables) if spine is None else spine)
-    return complete_state_panel(base, pollution)
+    if spine is None:
+        tables.open(*PANEL_SOURCES)
+        spine = state_spine(tables)
+    readings, *_ = tables.open("pollution_readings", "cardio_deaths", "resp_deaths")
+    pollution = mean_all_numeric(readings_by_state_year(readings), STATE_NAME_YEAR, exclude=READING_IDS)
+    return complete_state_panel(spine_with_mortality(tables, spine), pollution)
 
 
 def open_state_panel(tables: Tables, read_often: bool = False) -> DataFrame:
-    """The panel that is stored beside the tables, or else a new one, computed once if it is ``read_often``."""
-    stored = tables.stored("state_panel")
-    if stored is not None:
-        return stored
-    return materialize(build_state_panel(tables)) if read_often else build_state_panel(tables)
+    """The current panel: that stored beside the tables, or else a new one, computed once if it is ``read_often``."""
+    return tables.stored_or_built("state_panel", build_state_panel, read_often)
+
 
+def write_state_panel_csv(panel: DataFrame, out: str) -> None:
+    write_csv(sort_panel(panel, STATE_YEARS), f"{out}/state_panel")
 
-def _report_cardio_without_year(tables: Tables, out: str) -> None:
+
+def report_cardio_without_year(tables: Tables, out: str) -> None:
     undated = tables["cardio_deaths"].where(extract_year("year", strict=False).isNull())
     quarantine(undated, f"{out}/cardio_without_year", "cardiovascular rows have no readable year")
 
 
-def _report_resp_without_year(tables: Tables, out: str) -> None:
+def report_resp_without_year(tables: Tables, out: str) -> None:
     undated = tables["resp_deaths"].where("year_id IS NULL")
     quarantine(undated, f"{out}/resp_without_year", "respiratory rows have no year")
 
@@ -130,14 +144,14 @@ def aqi_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def cardio_state_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average the county cardiovascular death rates per state and year, pooling all strata."""
     tables = Tables(spark, data_dir)
-    _report_cardio_without_year(tables, job_folder(spark, "cardio_state_year", out_dir))
+    report_cardio_without_year(tables, job_folder(spark, "cardio_state_year", out_dir))
     return cardio_rates(tables)
 
 
 def resp_code_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average the respiratory death rates per state or county code and year, pooling all estimates."""
     tables = Tables(spark, data_dir)
-    _report_resp_without_year(tables, job_folder(spark, "resp_code_year", out_dir))
+    report_resp_without_year(tables, job_folder(spark, "resp_code_year", out_dir))
     return resp_rates(tables)
 
 
@@ -151,22 +165,25 @@ def pollution_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_to_means(totals, READING_MEASURES).withColumnRenamed("n_rows", "n_readings")
 
 
-def state_year_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def state_year_panel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, further_measures: bool = False
+) -> DataFrame:
     """Merge all four sources into the gap-filled state-by-year panel, and write it as Parquet and CSV.
 
     The panel has the years for which a known state has air-quality data. A missing value takes the
     state's nearest earlier one or, failing that, its nearest later one. If ``out_dir`` is the folder
-    of the tables, later jobs read this panel instead of the raw sources.
+    of the tables, later jobs read this panel instead of the raw sources, until those change. With
+    ``further_measures``, every other numeric column of the readings becomes a measure too.
     """
-    tables, out = Tables(spark, data_dir), job_folder(spark, "state_year_panel", out_dir)
-    plan = build_state_panel(tables)
+    tables, out = Tables(spark, data_dir, further_measures), job_folder(spark, "state_year_panel", out_dir)
+    tables.open(*PANEL_SOURCES)
     panel, *_ = run_together(
         spark,
-        lambda: write_table(plan, f"{out}/state_panel.parquet"),
-        lambda: _report_cardio_without_year(tables, out),
-        lambda: _report_resp_without_year(tables, out),
+        lambda: tables.store(build_state_panel, PANEL_SOURCES, f"{out}/state_panel.parquet"),
+        lambda: report_cardio_without_year(tables, out),
+        lambda: report_resp_without_year(tables, out),
         lambda: _report_unknown_states(state_spine(tables)),
     )
-    write_csv(sort_panel(panel, STATE_YEARS), f"{out}/state_panel")
+    write_state_panel_csv(panel, out)
     preview(panel, STATE_YEARS.keys).show()
     return panel

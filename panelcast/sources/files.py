@@ -15,6 +15,10 @@ from typing import Any
 import numpy as np
 from pyspark.sql import SparkSession
 
+from panelcast.session import collect_bounded
+
+MAX_FILES = 1_000_000
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -48,6 +52,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The non-empty files at ``path``, each under a name that changes when the file is written again.
+
+    The name is made of the path below ``path``, the size and the time of writing. Nothing is opened.
+    """
+    system, location = _locate(spark, path)
+    root = system.makeQualified(location).toString()
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    rows = collect_bounded(listing.selectExpr("path", "length", "unix_millis(modificationTime)"), MAX_FILES, "files")
+    return {f"{file.removeprefix(root)} {length} {written}": file for file, length, written in rows}
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)

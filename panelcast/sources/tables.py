@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.domain import READING_MEASURES
+from panelcast.domain import READING_IDS, READING_MEASURES
 from panelcast.functions.expressions import quoted
-from panelcast.operators.columns import normalize_headers, require_columns
-from panelcast.session import run_together
+from panelcast.operators.columns import normalize_headers, require_columns, select_numeric
+from panelcast.session import materialize, run_together
 from panelcast.sources import files
 
 log = logging.getLogger(__name__)
 
 MAX_BROADCAST_BYTES = 1 << 20
+_SOURCES_FILE = "_sources.json"
 
 
 def _typed(data_type: str, *names: str) -> dict[str, str]:
@@ -91,14 +94,18 @@ def schema_ddl(table: str) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in SCHEMAS[table].items())
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """``df`` in the declared shape of ``table``, whatever the case and padding of its column names."""
+def conform(df: DataFrame, table: str, keep_further: bool = False) -> DataFrame:
+    """``df`` in the declared shape of ``table``, whatever the case and padding of its column names.
+
+    Columns that the table doesn't declare are dropped, or with ``keep_further`` follow in the order of their names.
+    """
     if df.dtypes == list(SCHEMAS[table].items()):
         return df
     found = require_columns({table: normalize_headers(df, underscores=True)}, required_columns(table))
     sources = {name: quoted(name) for name in found.columns}
     return found.selectExpr(
-        *[f"cast({sources.get(name, 'null')} AS {kind}) AS {quoted(name)}" for name, kind in SCHEMAS[table].items()]
+        *[f"cast({sources.get(name, 'null')} AS {kind}) AS {quoted(name)}" for name, kind in SCHEMAS[table].items()],
+        *[sources[name] for name in sorted(sources.keys() - SCHEMAS[table].keys()) if keep_further],
     )
 
 
@@ -106,32 +113,68 @@ class Tables:
     """The input tables in one folder: ``tables["states"]`` is ``<folder>/states.parquet``.
 
     The state list is marked for broadcast once its size has been checked, so raw rows can be joined
-    with it where they lie.
+    with it where they lie. With ``further_measures``, the readings keep the columns that only some of
+    their files have, or that nobody has declared. ``elsewhere`` gives the paths of tables outside the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, further_measures: bool = False, elsewhere: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.further_measures = further_measures
+        self._elsewhere = dict(elsewhere or {})
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return self._elsewhere.get(table, f"{self.folder}/{table}.parquet")
 
     def open(self, *tables: str) -> list[DataFrame]:
         """Several tables at once. Opening one takes a small Spark job, and these run side by side."""
         return run_together(self.spark, *[partial(self.__getitem__, table) for table in tables])
 
-    def stored(self, name: str) -> DataFrame | None:
-        """A table that an earlier job has stored in the folder, if there is one."""
-        if not files.exists(self.spark, self.path(name)):
-            return None
-        log.info("Using the stored table %s", self.path(name))
-        return self.spark.read.parquet(self.path(name))
+    def data_files(self, table: str) -> dict[str, str]:
+        return files.data_files(self.spark, files.require(self.spark, self.path(table), f"input table {table}"))
+
+    def reading_measures(self) -> list[str]:
+        """Every numeric column of the readings that identifies nothing: the 16 measures, and any further ones."""
+        return select_numeric(self["pollution_readings"], exclude=[*READING_IDS, "year"]).columns
+
+    def versions(self, tables: Sequence[str]) -> dict[str, str]:
+        """For each of these tables that exists, a digest that changes whenever one of its files does."""
+        present = [table for table in tables if files.exists(self.spark, self.path(table))]
+        listings = run_together(self.spark, *[partial(self.data_files, table) for table in present])
+        return {table: hashlib.sha256(repr(sorted(names)).encode()).hexdigest() for table, names in zip(present, listings)}
+
+    def store(self, build: Callable[[Tables], DataFrame], sources: Sequence[str], path: str) -> DataFrame:
+        """Write what ``build`` makes of the tables ``sources``, with a record of the files that it was made of."""
+        # The versions are taken first, so that a file which arrives meanwhile makes the result stale.
+        record = {"versions": self.versions(sources), "further_measures": self.further_measures}
+        stored = write_table(build(self), path)
+        files.write_bytes(self.spark, f"{path}/{_SOURCES_FILE}", json.dumps(record).encode())
+        return stored
+
+    def stored_or_built(self, name: str, build: Callable[[Tables], DataFrame], read_often: bool = False) -> DataFrame:
+        """The table that :meth:`store` has put into the folder, or else a new one, computed once if ``read_often``.
+
+        A stored table is not used if a source that is still there has changed since.
+        """
+        tables, record_path = self, f"{self.path(name)}/{_SOURCES_FILE}"
+        if files.exists(self.spark, record_path):
+            record = json.loads(files.read_bytes(self.spark, record_path))
+            if changed := dict(self.versions(record["versions"]).items() - record["versions"].items()):
+                log.warning("Building %s anew, because these tables have changed: %s", name, ", ".join(sorted(changed)))
+            elif record["further_measures"] or not self.further_measures:
+                log.info("Using the stored table %s", self.path(name))
+                return self.spark.read.parquet(self.path(name))
+            tables = Tables(self.spark, self.folder, self.further_measures or record["further_measures"], self._elsewhere)
+        return materialize(build(tables)) if read_often else build(tables)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             path = files.require(self.spark, self.path(table), f"input table {table}")
-            df = conform(self.spark.read.parquet(path), table)
+            widen = self.further_measures and table == "pollution_readings"
+            df = conform(self.spark.read.parquet(path, mergeSchema=widen), table, keep_further=widen)
             is_small_lookup = table == "states" and files.size(self.spark, path) <= MAX_BROADCAST_BYTES
             self._opened[table] = F.broadcast(df) if is_small_lookup else df
         return self._opened[table]
