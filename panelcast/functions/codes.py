@@ -23,8 +23,3 @@ def stable_bucket(*keys: ColumnOrName, seed: int, buckets: int = 100) -> Column:
     """A bucket that any engine can recompute: the first 32 bits of the MD5 of ``seed|key|...``."""
     digest = F.md5(F.concat_ws("|", F.lit(str(seed)), *map(column, keys)))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
-
-
-def hash_bucket(*keys: ColumnOrName, buckets: int) -> Column:
-    """A cheap bucket from 0 to ``buckets - 1``, for spreading keys over the parts of a table."""
-    return F.pmod(F.xxhash64(*map(column, keys)), F.lit(buckets))

@@ -6,7 +6,8 @@ merge what came later. Run again on the same output folder, they take in what ha
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import logging
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,21 +20,24 @@ from panelcast.plans.aqi_files import parse_aqi_lines
 from panelcast.plans.cleaning import finite_measures, site_readings, with_lowered_names, with_reading_date
 from panelcast.plans.forecast_reports import finite_forecasts
 from panelcast.plans.state_panel import (
+    BASE_SOURCES,
     STATE_NAME_YEAR,
     complete_state_panel,
     readings_by_state_year,
     spine_with_mortality,
     state_spine,
 )
-from panelcast.session import job_folder, materialize, run_together
-from panelcast.sources.tables import Tables, quarantine
+from panelcast.session import job_folder, run_together
+from panelcast.sources.tables import Tables, conform, quarantine
 from panelcast.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 COUNTY_YEAR = ["state", "county", "year"]
 SITE_DAY = ["site_id", "reading_date"]
 FORECAST_KEY = ["state_fips", "year", "target"]
 
-_TICK = timedelta(microseconds=1)
+_RUN_FIELDS = ("issued_at", "run_id", "value")
 
 
 def _before(name: str, moment: str) -> Column:
@@ -42,13 +46,22 @@ def _before(name: str, moment: str) -> Column:
 
 
 def county_aqi_table(spark: SparkSession, out: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out}/county_aqi", part=F.col("year"))
+    """Each key's row of the latest ``load_no``, where the landed rows are load 0, and the ``action`` behind it."""
+
+    def latest_load(rows: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct("source_file", *AQI_PANEL_NAMES), "load_no").alias("row")
+        action = F.expr("if(min(action) = max(action), min(action), 'updated') AS action")
+        merged = rows.groupBy(*COUNTY_YEAR).agg(row, action, F.max("load_no").alias("load_no"))
+        return merged.select(*COUNTY_YEAR, "row.*", "action", "load_no")
 
+    return VersionedTable(spark, f"{out}/county_aqi", COUNTY_YEAR, latest_load)
 
-def _current_county_rows(rows: DataFrame, order: list[str], action: str) -> DataFrame:
+
+def _current_county_rows(rows: DataFrame, order: list[str], load_no: int) -> DataFrame:
     """One row per complete, lower-cased key: the greatest by ``order``."""
     winners = latest_per_key(with_lowered_names(drop_missing(rows, COUNTY_YEAR)), COUNTY_YEAR, order)
-    return winners.select(*COUNTY_YEAR, "source_file", *AQI_PANEL_NAMES, F.lit(action).alias("action"))
+    marks = {"action": F.lit("inserted" if load_no else "kept"), "load_no": F.lit(load_no)}
+    return winners.select(*COUNTY_YEAR, "source_file", *AQI_PANEL_NAMES).withColumns(marks)
 
 
 def merge_county_deliveries(table: VersionedTable, delivered: DataFrame) -> None:
@@ -57,43 +70,41 @@ def merge_county_deliveries(table: VersionedTable, delivered: DataFrame) -> None
     ``action`` says how a key got its row, so merging the same files again leaves it unchanged too.
     """
     named = delivered.withColumnRenamed("file_name", "source_file")
-    updates = materialize(_current_county_rows(named, ["source_file", "line_no"], "inserted"))
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.alias("old").join(new.alias("new"), COUNTY_YEAR, "full")
-        values = [f"if(new.action IS NULL, old.{c}, new.{c}) AS {c}" for c in ("source_file", *AQI_PANEL_NAMES)]
-        action = "if(old.action = 'kept' AND new.action IS NOT NULL, 'updated', coalesce(old.action, new.action))"
-        return both.selectExpr(*COUNTY_YEAR, *values, f"{action} AS action")
-
-    table.merge(updates, combine)
+    table.merge(_current_county_rows(named, ["source_file", "line_no"], table.version() + 1))
 
 
 def site_day_table(spark: SparkSession, out: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out}/site_days", part=F.year("reading_date"))
+    """Each site and day's last received reading."""
+    return VersionedTable(
+        spark, f"{out}/site_days", SITE_DAY, lambda rows: latest_per_key(rows, SITE_DAY, ["received_at", "row_no"])
+    )
 
 
 def merge_site_days(table: VersionedTable, readings: DataFrame) -> None:
-    """Keep each site and day's last received reading. Batches may come in any order, or twice."""
-    candidates = finite_measures(site_readings(readings), *SITE_DAY, "row_no", "received_at")
-    table.fold(candidates, lambda rows: latest_per_key(rows, SITE_DAY, ["received_at", "row_no"]))
+    """Add the readings that have a site and a day. Batches may come in any order, or twice."""
+    table.merge(finite_measures(site_readings(readings), *SITE_DAY, "row_no", "received_at"))
 
 
-def merge_forecast_runs(table: VersionedTable, runs: DataFrame) -> None:
-    """Keep the newest forecast per key, and that of the run before it. Runs may come in any order, or twice."""
-    fields = ("issued_at", "run_id", "value")
+def published_forecast_table(spark: SparkSession, out: str) -> VersionedTable:
+    """The newest forecast per key, and that of the run before it."""
 
     def newest_two(rows: DataFrame) -> DataFrame:
-        previous = F.struct(*[F.col(f"previous_{name}").alias(name) for name in fields])
-        candidates = rows.select(*FORECAST_KEY, F.inline(F.array(F.struct(*fields), previous)))
-        per_run = latest_per_key(candidates.where("value IS NOT NULL"), [*FORECAST_KEY, "run_id"], fields)
+        previous = F.struct(*[F.col(f"previous_{name}").alias(name) for name in _RUN_FIELDS])
+        candidates = rows.select(*FORECAST_KEY, F.inline(F.array(F.struct(*_RUN_FIELDS), previous)))
+        per_run = latest_per_key(candidates.where("value IS NOT NULL"), [*FORECAST_KEY, "run_id"], _RUN_FIELDS)
         # Spark applies the rank limit within each task, so a key sends two rows per task to its window.
-        rank = F.row_number().over(Window.partitionBy(*FORECAST_KEY).orderBy(*map(F.desc, fields)))
-        picks = [f"max(if(rank = 1, {name}, null)) AS {name}" for name in fields]
-        picks += [f"max(if(rank = 2, {name}, null)) AS previous_{name}" for name in fields]
+        rank = F.row_number().over(Window.partitionBy(*FORECAST_KEY).orderBy(*map(F.desc, _RUN_FIELDS)))
+        picks = [f"max(if(rank = 1, {name}, null)) AS {name}" for name in _RUN_FIELDS]
+        picks += [f"max(if(rank = 2, {name}, null)) AS previous_{name}" for name in _RUN_FIELDS]
         return per_run.withColumn("rank", rank).where("rank <= 2").groupBy(*FORECAST_KEY).agg(*map(F.expr, picks))
 
+    return VersionedTable(spark, f"{out}/published_forecasts", FORECAST_KEY, newest_two)
+
+
+def merge_forecast_runs(table: VersionedTable, runs: DataFrame) -> None:
+    """Add the usable forecasts of some runs. Runs may come in any order, or twice."""
     new = finite_forecasts(runs, "run_id", "issued_at")
-    table.fold(new.withColumns({f"previous_{c}": F.lit(None).cast(new.schema[c].dataType) for c in fields}), newest_two)
+    table.merge(new.withColumns({f"previous_{c}": F.lit(None).cast(new.schema[c].dataType) for c in _RUN_FIELDS}))
 
 
 class StoredStatePanel:
@@ -101,48 +112,61 @@ class StoredStatePanel:
 
     Next to the panel it keeps what the panel is made of: the unfilled values of the other sources,
     and the readings' sums and counts. Gap filling is redone from those, so a copied value gives way
-    when a nearer observation arrives.
+    when a nearer observation arrives. ``new_readings`` counts those received from ``new_from`` on.
 
-    The totals are committed together with the moment up to which they are complete, and a refresh
-    takes only readings received from then on. So it can be repeated or restarted at will.
+    The totals are committed together with the names of the batches in them. So batches may come in any
+    order, or again, and receipt times decide nothing about what is counted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.base, self.totals, self.panel = (
-            VersionedTable(spark, f"{folder}/{name}") for name in ("other_sources", "reading_totals", "state_panel")
-        )
-
-    def build(self, tables: Tables, received_before: str) -> None:
-        """Start afresh from the readings received before the given moment and all rows of the other sources."""
-        totals = self._totals_of(tables["pollution_readings"].where(_before("received_at", received_before)))
-        mark = (datetime.fromisoformat(received_before) - datetime.min) // _TICK
-        run_together(
-            tables.spark,
-            lambda: self.totals.replace(totals.withColumn("new_readings", F.expr("0L")), batch=mark),
-            lambda: self.base.replace(spine_with_mortality(tables, state_spine(tables))),
+    def __init__(self, spark: SparkSession, folder: str, new_from: str):
+        self.spark, self.new_from = spark, new_from
+        self.base, self.panel = (VersionedTable(spark, f"{folder}/{name}") for name in ("other_sources", "state_panel"))
+        self.totals = VersionedTable(
+            spark, f"{folder}/reading_totals", STATE_NAME_YEAR, lambda rows: merge_totals(rows, STATE_NAME_YEAR)
         )
-        self._publish()
 
-    def refresh(self, readings: DataFrame) -> None:
-        """Add those of ``readings`` that were received after all that have been counted."""
+    def load_other_sources(self, tables: Tables) -> None:
+        """Reduce the sources other than the readings, unless their files are still the same."""
+        versions = {f"{table} {version}" for table, version in tables.versions(BASE_SOURCES).items()}
+        if not self.base.exists() or versions - self.base.batch_names():
+            self.base.replace(spine_with_mortality(tables, state_spine(tables)), versions)
 
-        def add(stored: DataFrame, more: DataFrame) -> DataFrame:
-            return merge_totals(stored.withColumn("new_readings", F.expr("0L")).unionByName(more), STATE_NAME_YEAR)
+    def add(self, readings: DataFrame, names: Collection[str]) -> None:
+        """Count the batch of readings that has these ``names``, unless it has been counted."""
+        self.totals.merge(self._totals_of(readings), names=names)
 
-        new = readings.where(~_before("received_at", str(datetime.min + self.totals.last_batch() * _TICK)))
-        (newest,) = new.agg(F.max("received_at")).first()
-        if newest is not None:
-            totals = self._totals_of(new).withColumn("new_readings", F.col("n_rows"))
-            self.totals.merge(totals, add, batch=(newest - datetime.min) // _TICK + 1)
-        self._publish()
-
-    @staticmethod
-    def _totals_of(readings: DataFrame) -> DataFrame:
-        return partial_totals(readings_by_state_year(readings), STATE_NAME_YEAR, READING_MEASURES)
-
-    def _publish(self) -> None:
-        means = totals_to_means(self.totals.read(), READING_MEASURES)
+    def publish(self) -> DataFrame:
+        """Store and return the panel of all that has been counted."""
+        means = totals_to_means(self.totals.read(), READING_MEASURES).drop("n_rows")
         self.panel.replace(complete_state_panel(self.base.read(), means, "new_readings").fillna({"new_readings": 0}))
+        return self.panel.read()
+
+    def catch_up(self, tables: Tables) -> DataFrame:
+        """Count the files of readings that are not in the totals yet, and publish the panel.
+
+        A file's earlier and later readings are two batches, and the first panel is that of the earlier ones.
+        If a counted file has changed or gone, its share cannot be taken back, so all are counted afresh.
+        """
+        is_early, paths = _before("received_at", self.new_from), tables.data_files("pollution_readings")
+        early, late = ({f"{name} {side} {self.new_from}": paths[name] for name in paths} for side in ("before", "from"))
+        if not self.totals.exists() or self.totals.batch_names() - early.keys() - late.keys():
+            log.info("Counting all readings of %s from the start", tables.folder)
+            first_totals = self._totals_of(self._read(early.values()).where(is_early))
+            run_together(self.spark, lambda: self.totals.replace(first_totals, early), lambda: self.load_other_sources(tables))
+            self.publish()
+        else:
+            self.load_other_sources(tables)
+        for batches, belongs in ((early, is_early), (late, ~is_early)):
+            if uncounted := batches.keys() - self.totals.batch_names():
+                self.add(self._read([batches[name] for name in uncounted]).where(belongs), uncounted)
+        return self.publish()
+
+    def _read(self, paths: Collection[str]) -> DataFrame:
+        return conform(self.spark.read.parquet(*paths), "pollution_readings")
+
+    def _totals_of(self, readings: DataFrame) -> DataFrame:
+        new_readings = F.count_if(~_before("received_at", self.new_from)).alias("new_readings")
+        return partial_totals(readings_by_state_year(readings), STATE_NAME_YEAR, READING_MEASURES, new_readings)
 
 
 def county_aqi_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -151,7 +175,7 @@ def county_aqi_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = county_aqi_table(spark, out)
     landed = tables["county_aqi"].select("source_file", *COUNTY_YEAR, *per_column("{finite}", AQI_PANEL_NAMES))
     if not table.exists():
-        table.replace(_current_county_rows(landed, ["source_file", *AQI_PANEL_NAMES], "kept"))
+        table.replace(_current_county_rows(landed, ["source_file", *AQI_PANEL_NAMES], load_no=0))
     delivered = parse_aqi_lines(tables["aqi_file_lines"]).rows
     offered = landed.unionByName(delivered.withColumnRenamed("file_name", "source_file"), allowMissingColumns=True)
     incomplete = offered.where("state IS NULL OR county IS NULL OR year IS NULL")
@@ -160,7 +184,7 @@ def county_aqi_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: merge_county_deliveries(table, delivered),
         lambda: quarantine(incomplete, f"{out}/incomplete_keys", "county rows lack a state, county or year"),
     )
-    return table.read()
+    return table.read().drop("load_no")
 
 
 def site_day_upsert(
@@ -184,12 +208,8 @@ def state_panel_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_before: str = "2023-01-01"
 ) -> DataFrame:
     """Store the state panel of the earlier readings, then bring it up to date from the later ones alone."""
-    tables = Tables(spark, data_dir)
-    stored = StoredStatePanel(spark, job_folder(spark, "state_panel_refresh", out_dir))
-    if not stored.panel.exists():
-        stored.build(tables, first_load_before)
-    stored.refresh(tables["pollution_readings"])
-    return stored.panel.read()
+    stored = StoredStatePanel(spark, job_folder(spark, "state_panel_refresh", out_dir), first_load_before)
+    return stored.catch_up(Tables(spark, data_dir))
 
 
 def forecast_publish(
@@ -197,7 +217,7 @@ def forecast_publish(
 ) -> DataFrame:
     """Publish the newest usable forecast per state, year and target, and how it revised the one before."""
     archive, is_history = Tables(spark, data_dir)["forecast_archive"], _before("issued_at", first_load_before)
-    table = VersionedTable(spark, f"{job_folder(spark, 'forecast_publish', out_dir)}/published_forecasts")
+    table = published_forecast_table(spark, job_folder(spark, "forecast_publish", out_dir))
     merge_forecast_runs(table, archive.where(is_history))
     merge_forecast_runs(table, archive.where(~is_history))
     columns = ["run_id", "issued_at", "value", "previous_value", "value - previous_value AS revision"]

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.domain import COUNTY_YEARS, PANEL_MEASURES, READING_MEASURES
-from panelcast.functions.codes import hash_bucket
 from panelcast.models.scoring import forecast_panel
 from panelcast.operators.aggregates import merge_totals, partial_totals, totals_to_means
 from panelcast.operators.gaps import fill_gaps
-from panelcast.operators.joins import join_panel
+from panelcast.operators.joins import broadcast_if_small, join_panel
 from panelcast.plans.cleaning import with_reading_year
 from panelcast.plans.county_panel import COUNTY_NAME_YEAR, by_county_name, county_base
 from panelcast.plans.forecasts import stored_models
@@ -21,7 +20,7 @@ from panelcast.streaming.feeds import Feed, LiveTable
 _COUNTY_NAME = ["state_fips", "county"]
 
 
-def follow_county_forecasts(spark: SparkSession, feed: Feed, out_dir: str, data_dir: str, parts: int = 4) -> LiveTable:
+def follow_county_forecasts(spark: SparkSession, feed: Feed, out_dir: str, data_dir: str) -> LiveTable:
     """Keep the stored model's county forecasts equal to what a batch run on the readings so far would give.
 
     All counties are first published without readings. Each batch then adds to the stored sums per
@@ -32,23 +31,25 @@ def follow_county_forecasts(spark: SparkSession, feed: Feed, out_dir: str, data_
     models = stored_models(tables)
     readings = with_reading_year(by_county_name(feed.readings(spark), tables["states"]))
     base = VersionedTable(spark, f"{out_dir}/other_sources")
-    totals = VersionedTable(spark, f"{out_dir}/reading_totals", hash_bucket(*_COUNTY_NAME, buckets=parts))
-    published = VersionedTable(spark, f"{out_dir}/county_forecasts", hash_bucket("county_fips", buckets=parts))
-
-    def forecast(base_rows: DataFrame) -> DataFrame:
-        observed = join_panel(base_rows, [totals_to_means(totals.read(), READING_MEASURES)], COUNTY_NAME_YEAR)
+    totals = VersionedTable(
+        spark, f"{out_dir}/reading_totals", COUNTY_NAME_YEAR, lambda rows: merge_totals(rows, COUNTY_NAME_YEAR)
+    )
+    published = VersionedTable(spark, f"{out_dir}/county_forecasts", COUNTY_YEARS.keys)
+
+    def forecast(counties: DataFrame | None = None) -> DataFrame:
+        means = totals_to_means(totals.read(only=counties), READING_MEASURES)
+        observed = join_panel(base.read(only=counties), [means], COUNTY_NAME_YEAR)
         return forecast_panel(fill_gaps(observed, COUNTY_YEARS, PANEL_MEASURES), COUNTY_YEARS, models)
 
     if not published.exists():
         base.replace(county_base(tables))
         totals.ensure(partial_totals(readings, COUNTY_NAME_YEAR, READING_MEASURES).schema)
-        published.replace(forecast(base.read()))
+        published.replace(forecast())
 
     def refresh(arrived: DataFrame, batch: int) -> None:
         new = materialize(partial_totals(arrived, COUNTY_NAME_YEAR, READING_MEASURES))
-        totals.fold(new, lambda both: merge_totals(both, COUNTY_NAME_YEAR), batch)
-        touched = base.read().join(new, _COUNTY_NAME, "left_semi")
-        published.upsert(materialize(forecast(touched)), COUNTY_YEARS.keys)
+        totals.merge(new, batch)
+        published.merge(forecast(broadcast_if_small(new.select(_COUNTY_NAME))), batch)
 
     writer = readings.selectExpr(*COUNTY_NAME_YEAR, *READING_MEASURES).writeStream.foreachBatch(refresh)
     return LiveTable([feed.start(writer, f"{out_dir}/checkpoints/county_forecasts")], published.read)

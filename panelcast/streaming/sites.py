@@ -1,6 +1,6 @@
 """What is currently known about each monitoring site, kept current from the stream of readings.
 
-The tables are split into ``parts`` by site, and a batch rewrites only the parts that it touches.
+A batch writes rows only for the sites that it holds.
 """
 
 from __future__ import annotations
@@ -9,20 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import GAS_MEANS, READING_MEASURES
-from panelcast.functions.codes import hash_bucket
 from panelcast.functions.expressions import finite_sql, per_column
 from panelcast.operators.aggregates import latest_per_key
 from panelcast.operators.sequences import latest_rows
 from panelcast.plans.cleaning import site_readings
-from panelcast.session import materialize
 from panelcast.sources.versioned import VersionedTable
 from panelcast.spec import LOOKBACK, PanelSpec
 from panelcast.streaming.feeds import Feed, LiveTable
 
-_SITE_DAYS = PanelSpec(("site_id",), "reading_date")
+_SITE_DAYS = PanelSpec(("site_id",), "reading_date", unit="day")
+_RECENCY = ["received_at", "row_no"]
 
 
-def follow_last_known_values(spark: SparkSession, feed: Feed, out_dir: str, parts: int = 4) -> LiveTable:
+def follow_last_known_values(spark: SparkSession, feed: Feed, out_dir: str) -> LiveTable:
     """Track each site's latest finite value of every measure: the one that forward filling would carry.
 
     Latest means by day measured, so a late reading of an earlier day never replaces a newer one.
@@ -45,19 +44,16 @@ def follow_last_known_values(spark: SparkSession, feed: Feed, out_dir: str, part
             "datediff(last_day, latest.reading_date) AS days_stale",
         )
     )
-    table = VersionedTable(spark, f"{out_dir}/last_known", hash_bucket("site_id", buckets=parts)).ensure(values.schema)
-
-    def store(changed: DataFrame, _: int) -> None:
-        table.upsert(materialize(changed), ["site_id", "measure"])
-
-    writer = values.writeStream.outputMode("update").foreachBatch(store)
+    table = VersionedTable(spark, f"{out_dir}/last_known", ["site_id", "measure"]).ensure(values.schema)
+    # A replayed batch must be computed again for Spark's state to advance, and writing it twice does no harm.
+    writer = values.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
     return LiveTable([feed.start(writer, f"{out_dir}/checkpoints/last_known")], table.read)
 
 
-def _advance_windows(stored: DataFrame, new_days: DataFrame) -> DataFrame:
-    """Merge readings into the stored windows. A day that has dropped out can never return, so this is exact."""
-    held = stored.selectExpr("site_id", "inline(arrays_zip(reading_dates, received_at, row_no, x))")
-    days = latest_per_key(held.toDF(*new_days.columns).union(new_days), _SITE_DAYS.keys, ["received_at", "row_no"])
+def _latest_days(windows: DataFrame) -> DataFrame:
+    """Merge each site's windows into one. A day that has dropped out can never return, so this is exact."""
+    held = windows.selectExpr("site_id", "inline(arrays_zip(reading_dates, received_at, row_no, x))")
+    days = latest_per_key(held.toDF(*_SITE_DAYS.keys, "received_at", "row_no", "means"), _SITE_DAYS.keys, _RECENCY)
     ordered = F.sort_array(F.collect_list(F.struct("reading_date", "received_at", "row_no", "means")))
     return (
         latest_rows(days, _SITE_DAYS, LOOKBACK)
@@ -74,20 +70,20 @@ def _advance_windows(stored: DataFrame, new_days: DataFrame) -> DataFrame:
     )
 
 
-def follow_latest_windows(spark: SparkSession, feed: Feed, out_dir: str, parts: int = 4) -> LiveTable:
+def follow_latest_windows(spark: SparkSession, feed: Feed, out_dir: str) -> LiveTable:
     """Keep each site's last eight reporting days ready for scoring, as corrections and late readings arrive.
 
     The stored table is the only state, and merging a batch twice changes nothing. It also holds the
     sites that have fewer days so far; reading leaves those out.
     """
-    schema = """site_id bigint, anchor_date date, reading_dates array<date>, x array<array<double>>,
-                received_at array<timestamp_ntz>, row_no array<bigint>"""
-    table = VersionedTable(spark, f"{out_dir}/latest_windows", hash_bucket("site_id", buckets=parts)).ensure(schema)
-    means = f"array({', '.join(map(finite_sql, GAS_MEANS))}) AS means"
-    days = site_readings(feed.readings(spark)).selectExpr(*_SITE_DAYS.keys, "received_at", "row_no", means)
-
-    def store(new_days: DataFrame, _: int) -> None:
-        table.merge(new_days, _advance_windows)
-
-    query = feed.start(days.writeStream.foreachBatch(store), f"{out_dir}/checkpoints/latest_windows")
-    return LiveTable([query], lambda: table.read().where(F.size("x") == LOOKBACK).drop("received_at", "row_no"))
+    days = site_readings(feed.readings(spark)).selectExpr(
+        "site_id",
+        "reading_date AS anchor_date",
+        "array(reading_date) AS reading_dates",
+        f"array(array({', '.join(map(finite_sql, GAS_MEANS))})) AS x",
+        "array(received_at) AS received_at",
+        "array(row_no) AS row_no",
+    )
+    table = VersionedTable(spark, f"{out_dir}/latest_windows", ["site_id"], _latest_days).ensure(days.schema)
+    query = feed.start(days.writeStream.foreachBatch(table.merge), f"{out_dir}/checkpoints/latest_windows")
+    return LiveTable([query], lambda: table.read().where(F.size("x") == LOOKBACK).drop(*_RECENCY))

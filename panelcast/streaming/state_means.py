@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import AQI_MEASURES, READING_MEASURES, STATE_YEARS
-from panelcast.operators.aggregates import mean_columns, merge_totals, partial_totals, totals_to_means
+from panelcast.operators.aggregates import merge_totals, partial_totals, totals_to_means
 from panelcast.operators.joins import enrich_with_default
-from panelcast.plans.aqi_files import parse_aqi_lines, report_bad_lines, report_refused_files
+from panelcast.plans.aqi_files import FILE_PATTERN, REQUIRED_HEADERS, parse_aqi_lines, report_bad_lines, report_refused_files
 from panelcast.plans.cleaning import aqi_measures, with_reading_year
 from panelcast.plans.state_panel import with_state_codes
-from panelcast.session import materialize, run_together
-from panelcast.sources.deliveries import number_lines
-from panelcast.sources.tables import Tables
+from panelcast.session import run_together
+from panelcast.sources.deliveries import number_lines, unread_files
+from panelcast.sources.tables import Tables, quarantine
 from panelcast.sources.versioned import VersionedTable
 from panelcast.streaming.feeds import Feed, LiveTable
 
@@ -21,27 +21,37 @@ from panelcast.streaming.feeds import Feed, LiveTable
 def follow_pollution_means(spark: SparkSession, feed: Feed, out_dir: str, data_dir: str) -> LiveTable:
     """Keep the mean of every measure per state and year current, however late readings come.
 
-    Spark's state holds the running means, and the rows that a batch changes replace the stored ones.
+    The stored table holds sums and counts, and is committed together with the batch number.
     Readings with an unknown state or no valid date go to ``quarantine``.
     """
     readings, keys = feed.readings(spark), STATE_YEARS.keys
     states = Tables(spark, data_dir)["states"]
     coded = enrich_with_default(with_reading_year(readings), states, "state", {"state_fips": None})
-    arrivals = F.count("*").alias("n_readings"), F.max("received_at").alias("last_received_at")
-    means = mean_columns(coded, keys, READING_MEASURES, *arrivals)
-    table = VersionedTable(spark, f"{out_dir}/pollution_means").ensure(means.schema)
+    table = VersionedTable(
+        spark, f"{out_dir}/pollution_totals", keys, lambda rows: merge_totals(rows, keys, greatest=["last_received_at"])
+    )
 
-    def store(changed: DataFrame, _: int) -> None:
-        table.upsert(materialize(changed), keys)
+    def totals_of(rows: DataFrame) -> DataFrame:
+        return partial_totals(rows, keys, READING_MEASURES, F.max("received_at").alias("last_received_at"))
 
-    rejected = coded.where("state_fips IS NULL OR year IS NULL").selectExpr(
-        *readings.columns, "if(state_fips IS NULL, 'unknown_state', 'invalid_date') AS reason"
-    )
-    writers = {
-        "means": means.writeStream.outputMode("update").foreachBatch(store),
-        "quarantine": rejected.writeStream.format("parquet").option("path", f"{out_dir}/quarantine"),
-    }
-    return LiveTable([feed.start(w, f"{out_dir}/checkpoints/{name}") for name, w in writers.items()], table.read)
+    def add_readings(arrived: DataFrame, batch: int) -> None:
+        rejected = arrived.persist().where("state_fips IS NULL OR year IS NULL").selectExpr(
+            *readings.columns, "if(state_fips IS NULL, 'unknown_state', 'invalid_date') AS reason"
+        )
+        try:
+            run_together(
+                spark,
+                lambda: table.merge(totals_of(arrived), batch),
+                lambda: quarantine(rejected, f"{out_dir}/quarantine/batch={batch}", "readings lack a state or a date"),
+            )
+        finally:
+            arrived.unpersist()
+
+    def means() -> DataFrame:
+        return totals_to_means(table.read(), READING_MEASURES).withColumnRenamed("n_rows", "n_readings")
+
+    table.ensure(totals_of(coded).schema)
+    return LiveTable([feed.start(coded.writeStream.foreachBatch(add_readings), f"{out_dir}/checkpoints/totals")], means)
 
 
 def follow_aqi_files(spark: SparkSession, feed: Feed, out_dir: str, data_dir: str) -> LiveTable:
@@ -49,11 +59,17 @@ def follow_aqi_files(spark: SparkSession, feed: Feed, out_dir: str, data_dir: st
 
     The stored table holds sums and counts, and is committed together with the batch number, so a
     file counts once even if its batch is replayed. Refused files and bad lines are reported per batch.
+    Files that are empty or have another name are never read, and are listed anew with every batch.
     """
     keys, states = ["state", "year"], Tables(spark, data_dir)["states"]
     fields = ["state string", "year bigint", "n_files bigint", "n_rows bigint"]
     fields += [f"{name}_sum double, {name}_count bigint" for name in AQI_MEASURES]
-    table = VersionedTable(spark, f"{out_dir}/aqi_totals").ensure(", ".join(fields))
+    table = VersionedTable(spark, f"{out_dir}/aqi_totals", keys, lambda rows: merge_totals(rows, keys))
+    table.ensure(", ".join(fields))
+
+    def report_unread_files() -> None:
+        unread = unread_files(spark, feed.folder, FILE_PATTERN, REQUIRED_HEADERS)
+        report_refused_files(unread, f"{out_dir}/refused_files/batch=none")
 
     def add_files(lines: DataFrame, batch: int) -> None:
         delivery = parse_aqi_lines(number_lines(lines))
@@ -62,10 +78,12 @@ def follow_aqi_files(spark: SparkSession, feed: Feed, out_dir: str, data_dir: st
         totals = per_file.withColumn("n_files", F.lit(1)).drop("file_name")
         run_together(
             spark,
-            lambda: table.fold(totals, lambda both: merge_totals(both, keys), batch),
+            lambda: table.merge(totals, batch),
+            report_unread_files,
             lambda: report_refused_files(delivery.files, f"{out_dir}/refused_files/batch={batch}"),
             lambda: report_bad_lines(delivery, f"{out_dir}/bad_lines/batch={batch}"),
         )
 
-    query = feed.start(feed.lines(spark).writeStream.foreachBatch(add_files), f"{out_dir}/checkpoints/aqi_totals")
+    writer = feed.lines(spark, FILE_PATTERN).writeStream.foreachBatch(add_files)
+    query = feed.start(writer, f"{out_dir}/checkpoints/aqi_totals")
     return LiveTable([query], lambda: with_state_codes(totals_to_means(table.read(), AQI_MEASURES), states))

@@ -1,66 +1,98 @@
-"""Tables that take merges: atomic commits, partial rewrites, and batches that come twice or out of order."""
+"""Tables that take merges: atomic commits, writes that follow the batch, and batches that come twice or out of order."""
 
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from panelcast.operators.aggregates import merge_totals
 from panelcast.plans import incremental
 from panelcast.plans.aqi_files import parse_aqi_lines
 from panelcast.plans.sql import load_sql
-from panelcast.sources import files
+from panelcast.sources import files, versioned
 from panelcast.sources.tables import Tables
 from panelcast.sources.versioned import VersionedTable
-from tests.helpers import Interrupted, assert_matches_sql, assert_rows, interrupt_on_call
+from tests.helpers import Interrupted, assert_matches_sql, assert_rows, interrupt_on_call, physical_plan
 
 ROWS = "k bigint, v bigint"
 
 
 @pytest.fixture
 def stored(spark, table, tmp_path):
-    versioned = VersionedTable(spark, str(tmp_path), part=F.col("k"))
-    versioned.replace(table(ROWS, (1, 10), (2, 20)))
-    return versioned
+    keyed = VersionedTable(spark, str(tmp_path), ["k"])
+    keyed.replace(table(ROWS, (1, 10), (2, 20)))
+    return keyed
+
 
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
 
-def test_a_merge_rewrites_only_the_parts_that_it_touches(stored, table):
+
+def test_a_merge_replaces_rows_by_key_and_leaves_earlier_readers_alone(stored, table):
     before = stored.read()
-    stored.upsert(table(ROWS, (2, None), (-3, 30)), ["k"])
+    stored.merge(table(ROWS, (2, None), (-3, 30)))
     assert_rows(stored.read(), [(1, 10), (2, None), (-3, 30)])
+    assert_rows(stored.read(only=table("k bigint", (2,), (2,), (7,))), [(2, None)])
     assert_rows(before, [(1, 10), (2, 20)])
-    (shared_file,) = set(before.inputFiles()) & set(stored.read().inputFiles())
-    assert "part=1" in shared_file
+
+
+def test_the_rows_written_for_batches_do_not_grow_with_the_table(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_SEGMENTS", 3)
+    written = []
+    for size in (5_000, 500_000):
+        keyed = VersionedTable(spark, f"{tmp_path}/{size}", ["k"])
+        keyed.replace(spark.range(size).selectExpr("id AS k", "abs(xxhash64(id)) AS v"))
+        for batch in range(1, 5):
+            keyed.merge(table(ROWS, (0, -batch), (1000 * batch, -batch)).coalesce(1))
+        written.append(rows_on_disk(tmp_path / str(size)) - size)
+        assert_rows(keyed.read().where("v < 0"), [(0, -4), *[(1000 * batch, -batch) for batch in range(1, 5)]])
+    assert written[0] == written[1] < 20
+    assert keyed.read().count() == size and "LeftAnti, BuildRight" in physical_plan(keyed.read())
+
+
+def test_a_restart_with_other_partitioning_repeats_no_key(spark, stored, table, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "64"})
+    VersionedTable(spark, str(tmp_path), ["k"]).merge(table(ROWS, (1, 11), (2, 21)).repartition("k"))
+    assert_rows(stored.read(), [(1, 11), (2, 21)])
 
 
 def test_a_merge_that_stops_before_its_commit_is_invisible(stored, table, monkeypatch):
     interrupt_on_call(monkeypatch, files, "publish")
     with pytest.raises(Interrupted):
-        stored.upsert(table(ROWS, (1, 11)), ["k"])
+        stored.merge(table(ROWS, (1, 11)))
     assert_rows(stored.read(), [(1, 10), (2, 20)])
-    stored.upsert(table(ROWS, (1, 11)), ["k"])
+    stored.merge(table(ROWS, (1, 11)))
     assert_rows(stored.read(), [(1, 11), (2, 20)])
 
 
-def test_a_numbered_batch_counts_once(stored, table):
-    for batch in (0, 0, 1, 0):
-        stored.fold(table(ROWS, (1, 1)), lambda rows: merge_totals(rows, ["k"]), batch)
-    assert_rows(stored.read(), [(1, 12), (2, 20)])
+def test_a_numbered_or_named_batch_counts_once(spark, table, tmp_path):
+    sums = VersionedTable(spark, str(tmp_path), ["k"], lambda rows: merge_totals(rows, ["k"]))
+    for number in (0, 0, 1, 0):
+        sums.merge(table(ROWS, (1, 1), (1, 1)), number)
+    for names in (["b", "c"], ["a"], ["b"], ["a", "c"]):
+        sums.merge(table(ROWS, (1, 100)), names=names)
+    assert_rows(sums.read(), [(1, 204)])
+    with pytest.raises(ValueError, match="a part of this batch"):
+        sums.merge(table(ROWS), names=["a", "d"])
 
 
-def test_a_writer_removes_only_its_own_superseded_parts(spark, stored, table, tmp_path):
-    first_version = stored.read()
-    writer = VersionedTable(spark, str(tmp_path), part=F.col("k"), keep_versions=2)
-    for row in ((3, 30), (1, 11), (1, 12), (1, 13)):
-        writer.upsert(table(ROWS, row), ["k"])
-    assert_rows(stored.read(), [(1, 13), (2, 20), (3, 30)])
-    assert_rows(first_version, [(1, 10), (2, 20)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/data/*/part=1/*.parquet").select("v"), [(10,), (12,), (13,)])
+def test_a_writer_removes_its_own_old_segments_and_lists_those_of_others(spark, stored, table, tmp_path):
+    writer = VersionedTable(spark, str(tmp_path), ["k"], keep_versions=2)
+    for value in (11, 12, 13):
+        writer.replace(table(ROWS, (1, value)))
+    assert_rows(spark.read.parquet(f"{tmp_path}/data/*").select("v"), [(10,), (20,), (12,), (13,)])
+    for path in map(Path, writer.obsolete_paths()):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert rows_on_disk(tmp_path) == 2 and not writer.obsolete_paths()
+    assert_rows(stored.read(), [(1, 13)])
 
 
 def test_a_table_is_readable_only_once_it_has_a_version(spark, tmp_path):
-    versioned = VersionedTable(spark, str(tmp_path))
+    empty = VersionedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="No finished version"):
-        versioned.read()
-    assert versioned.ensure(ROWS).read().isEmpty()
+        empty.read()
+    assert empty.ensure(ROWS).read().isEmpty()
 
 
 def test_site_days_do_not_depend_on_the_batches(spark, messy_dir, tmp_path):
@@ -71,7 +103,8 @@ def test_site_days_do_not_depend_on_the_batches(spark, messy_dir, tmp_path):
 
 
 def test_published_forecasts_do_not_depend_on_the_batches(spark, messy_dir, run_job, tmp_path):
-    archive, published = Tables(spark, messy_dir)["forecast_archive"], VersionedTable(spark, str(tmp_path))
+    archive = Tables(spark, messy_dir)["forecast_archive"]
+    published = incremental.published_forecast_table(spark, str(tmp_path))
     for remainder in (2, 0, 1, 0):
         incremental.merge_forecast_runs(published, archive.where(f"run_id % 3 = {remainder}"))
     expected = run_job("forecast_publish")[0].drop("revision")
@@ -82,7 +115,7 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, messy_dir, run
     first, out = run_job("county_aqi_upsert")
     counties = incremental.county_aqi_table(spark, str(out))
     incremental.merge_county_deliveries(counties, parse_aqi_lines(Tables(spark, messy_dir)["aqi_file_lines"]).rows)
-    assert_rows(counties.read(), first)
+    assert_rows(counties.read().select(*first.columns), first)
 
 
 def test_a_repeated_panel_refresh_counts_no_reading_twice(spark, messy_dir, run_job):
@@ -90,11 +123,14 @@ def test_a_repeated_panel_refresh_counts_no_reading_twice(spark, messy_dir, run_
     assert_rows(incremental.state_panel_refresh(spark, messy_dir, str(out)), first)
 
 
-def test_a_panel_catches_up_over_several_refreshes_even_if_one_is_killed(spark, messy_dir, tmp_path, monkeypatch):
-    tables, stored = Tables(spark, messy_dir), incremental.StoredStatePanel(spark, str(tmp_path))
-    stored.build(tables, received_before="2010-01-01")
-    interrupt_on_call(monkeypatch, files, "publish", call=2)
+def test_a_panel_counts_each_batch_once_in_any_order_even_if_killed(spark, messy_dir, tmp_path, monkeypatch):
+    """The batches cut across receipt times, and across rows that have the same one."""
+    tables, stored = Tables(spark, messy_dir), incremental.StoredStatePanel(spark, str(tmp_path), "2023-01-01")
+    batches = {name: tables["pollution_readings"].where(f"row_no % 3 = {name}") for name in "012"}
+    stored.load_other_sources(tables)
+    interrupt_on_call(monkeypatch, files, "publish")
     with pytest.raises(Interrupted):
-        stored.refresh(tables["pollution_readings"].where("year(received_at) < 2018"))
-    stored.refresh(tables["pollution_readings"].where("year(received_at) > 2015"))
-    assert_matches_sql(stored.panel.read().drop("new_readings"), messy_dir, load_sql("state_year_panel"))
+        stored.add(batches["1"], ["1"])
+    for name in "20210":
+        stored.add(batches[name], [name])
+    assert_matches_sql(stored.publish(), messy_dir, load_sql("state_panel_refresh"))
