@@ -37,13 +37,13 @@ class ReweightedLearner:
     """Learns the ``linear`` or ``nonlinear`` forecaster, one reweighting per training round.
 
     Without a fixed ``penalty``, weights are shrunk less as samples grow in number, and those on the
-    target's own history far less than the many others, which mostly carry noise. The weights stop
-    moving once a round lowers the objective by less than the share ``tolerance``.
+    target's own history far less than the many others, which mostly carry noise.
     """
 
+    shards = None
+
     kind: str = "nonlinear"
     penalty: float | None = None
-    tolerance: float = 2e-4
 
     def start(self, stats: TargetStats) -> Arrays:
         is_target = np.array([float(s.feature == stats.target) for s in stats.inputs])
@@ -67,18 +67,13 @@ class ReweightedLearner:
         }
         return add_arrays(sums, gathered)
 
-    def update(self, state: Arrays, sums: Arrays, losses: Sequence[float]) -> Arrays | None:
-        objective = np.array(np.inf)
-        if "weights" in state:
-            objective = self.objective(state, sums)
-            if np.all(state["objective"] - objective <= self.tolerance * np.maximum(objective, _SMALL_OBJECTIVE)):
-                return None
+    def update(self, state: Arrays, sums: Arrays, losses: Sequence[float]) -> Arrays:
         system = sums["xx"] / sums["n"] + np.diag(2 * self._penalties(state, sums))
         weights = np.linalg.solve(system, sums["xy"][:, :, None] / sums["n"])[:, :, 0].T
-        return state | {"weights": np.ascontiguousarray(weights), "objective": objective}
+        return state | {"weights": np.ascontiguousarray(weights)}
 
     def params(self, state: Arrays) -> Arrays:
-        return {name: value for name, value in state.items() if name not in ("objective", "shrinkage")}
+        return {name: value for name, value in state.items() if name != "shrinkage"}
 
     def objective(self, state: Arrays, sums: Arrays) -> np.ndarray:
         """Per step, the mean absolute error of the state's weights plus their penalty."""
@@ -99,9 +94,12 @@ class AbsoluteFit:
 
 
 def fit_absolute_error(
-    samples: DataFrame, stats: Mapping[str, TargetStats], penalty: float = PENALTY
+    samples: DataFrame, stats: Mapping[str, TargetStats], penalty: float = PENALTY, tolerance: float = 2e-4
 ) -> dict[str, AbsoluteFit]:
-    """Per target, minimise mean absolute train error plus ``penalty`` times the squared weights."""
+    """Per target, minimise mean absolute train error plus ``penalty`` times the squared weights.
+
+    The fit has converged when a pass lowers no step's objective by more than the share ``tolerance``.
+    """
     learner, train = ReweightedLearner("linear", penalty), samples.where("split = 'train'")
     states = {target: learner.start(fitted) for target, fitted in stats.items()}
     fits: dict[str, AbsoluteFit] = {}
@@ -113,12 +111,13 @@ def fit_absolute_error(
         )
         moving = {}
         for (target,), sums in gathered.items():
-            state = states[target]
-            if updated := learner.update(state, sums, losses=()):
-                moving[target] = updated
-            else:
-                model = stats[target].forecaster("linear", learner.params(state))
-                fits[target] = AbsoluteFit(model, int(sums["n"]), learner.objective(state, sums))
+            state, earlier = states[target], fits[target].objective if target in fits else np.inf
+            if "weights" in state:
+                objective = learner.objective(state, sums)
+                fits[target] = AbsoluteFit(stats[target].forecaster("linear", learner.params(state)), int(sums["n"]), objective)
+                if np.all(earlier - objective <= tolerance * np.maximum(objective, _SMALL_OBJECTIVE)):
+                    continue
+            moving[target] = learner.update(state, sums, losses=())
         if not moving:
             return fits
         states = moving

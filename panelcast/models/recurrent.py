@@ -96,7 +96,9 @@ def predict(params: Arrays, x: np.ndarray) -> np.ndarray:
 class RecurrentLearner:
     """Minimises absolute error plus a squared penalty on the hidden layers' input weights.
 
-    The learning rate is halved whenever ``plateau`` rounds in a row bring no improvement.
+    A target's samples are dealt to ``shards`` tasks, however many they are. More shards take fewer steps
+    each, but their average is less noisy, so the learning rate is multiplied by the root of their number,
+    up to four. It is halved whenever ``plateau`` rounds in a row bring no improvement.
     """
 
     kind = "recurrent"
@@ -104,7 +106,8 @@ class RecurrentLearner:
     units: tuple[int, int, int] = (128, 64, 128)
     dropout: tuple[float, float, float] = (0.3, 0.3, 0.2)
     penalty: float = 1e-4
-    batch_size: int = 64
+    shards: int = 4
+    batch_size: int = 32
     learning_rate: float = 1e-3
     min_learning_rate: float = 1e-5
     weight_decay: float = 1e-5
@@ -121,7 +124,7 @@ class RecurrentLearner:
             params[f"{layer}.kernel"] = rng.uniform(-1, 1, (n_in, len(bias))) * np.sqrt(6 / (n_in + len(bias)))
             params[f"{layer}.bias"] = bias
         moments = {f"{kind}:{name}": 0 * value for kind in ("mean", "square") for name, value in params.items()}
-        state = params | moments | {"steps": 0, "rate": self.learning_rate}
+        state = params | moments | {"steps": 0, "rate": self.learning_rate * min(self.shards**0.5, 4)}
         return {name: np.array(value, np.float32, order="C") for name, value in state.items()}
 
     def gradients(self, params: Arrays, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Arrays:

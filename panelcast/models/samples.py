@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import is_finite
@@ -17,9 +17,10 @@ from panelcast.operators.scaling import FeatureStats, scaled_array
 from panelcast.operators.sequences import sequence_windows
 from panelcast.operators.statistics import ColumnProfile, profile_subsets
 from panelcast.session import materialize
+from panelcast.sources import files
 from panelcast.spec import HORIZON, LOOKBACK, SEED, PanelSpec
 
-# A training task's share of the samples grows with the data, from about the first number to the second.
+# Where sums simply add up, a task's share of the samples grows from about the first number to the second.
 _FEW_SAMPLES, _MANY_SAMPLES = 2_000, 100_000
 
 
@@ -64,6 +65,16 @@ def fit_target_stats(
     return fitted
 
 
+def write_target_stats(spark: SparkSession, stats: Mapping[str, TargetStats], folder: str) -> None:
+    files.write_arrays(spark, folder, [asdict(fitted) for fitted in stats.values()], {})
+
+
+def read_target_stats(spark: SparkSession, folder: str) -> dict[str, TargetStats]:
+    """The statistics that were last written to ``folder``; none if nothing was."""
+    described, _ = files.read_arrays(spark, folder) or ([], {})
+    return {d["target"]: TargetStats(**d | {"features": tuple(FeatureStats(**s) for s in d["features"])}) for d in described}
+
+
 def training_samples(panel: DataFrame, spec: PanelSpec, stats: Mapping[str, TargetStats]) -> DataFrame:
     """Per ``target``: drop the rows without it, impute, standardise, and cut the windows."""
     ((lookback, horizon),) = {(fitted.lookback, fitted.horizon) for fitted in stats.values()}
@@ -80,14 +91,16 @@ def training_samples(panel: DataFrame, spec: PanelSpec, stats: Mapping[str, Targ
     return sequence_windows(rows, series, F.col("inputs"), "scaled_target", lookback, horizon)
 
 
-def shuffle_samples(samples: DataFrame, keys: Sequence[str], stats: Mapping[str, TargetStats]) -> DataFrame:
+def shuffle_samples(
+    samples: DataFrame, keys: Sequence[str], stats: Mapping[str, TargetStats], shards: int | None = None
+) -> DataFrame:
     """Checkpoint the samples for many passes, as tasks that each hold an even mix of one target's samples.
 
-    The number of tasks and the order within them depend only on the data, so a model comes out the
-    same on any cluster.
+    A target gets ``shards`` tasks, or as many as suit its size. Which samples a task holds, and in which
+    order, depends only on that and on the data, so a model comes out the same on any cluster.
     """
     n_rows = max(fitted.n_rows for fitted in stats.values())
-    tasks = 1 + max(math.isqrt(n_rows // _FEW_SAMPLES), n_rows // _MANY_SAMPLES)
+    tasks = shards or 1 + max(math.isqrt(n_rows // _FEW_SAMPLES), n_rows // _MANY_SAMPLES)
     order = F.xxhash64(F.lit(SEED + 1), *keys)
     task = F.pmod(order, F.lit(tasks)) * len(stats) + F.array_position(F.lit(list(stats)), F.col("target")) - 1
     return materialize(samples.repartitionById(tasks * len(stats), task.cast("int")).sortWithinPartitions(order))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from panelcast.domain import COUNTY_YEARS, PANEL_MEASURES, TARGETS
 from panelcast.functions.numbers import is_finite
 from panelcast.models.forecaster import Models
-from panelcast.models.samples import TargetStats, fit_target_stats, training_samples
+from panelcast.models.samples import TargetStats, fit_target_stats, read_target_stats, training_samples, write_target_stats
 from panelcast.models.scoring import predict_samples
-from panelcast.operators.columns import check_columns, select_numeric, stack_columns
+from panelcast.operators.columns import check_columns, select_numeric, stack_columns, union_by_name
 from panelcast.operators.filters import drop_missing, filter_category
 from panelcast.operators.gaps import fill_gaps
+from panelcast.operators.metrics import evaluate_forecast
 from panelcast.operators.scaling import (
     apply_scaling,
     drop_constant,
@@ -28,18 +30,34 @@ from panelcast.operators.scaling import (
 from panelcast.operators.sequences import count_nulls, sliding_windows
 from panelcast.operators.splits import split_samples
 from panelcast.plans.county_panel import build_county_observed, open_county_panel
-from panelcast.plans.state_panel import open_state_panel
-from panelcast.session import job_folder, materialize, parameter_table
+from panelcast.plans.state_panel import open_state_panel, panel_measures
+from panelcast.session import job_folder, materialize, parameter_table, run_together
+from panelcast.sources.csv import write_csv
 from panelcast.sources.feature_stats import load_feature_stats, save_feature_stats
 from panelcast.sources.tables import Tables, write_table
 from panelcast.spec import HORIZON, PanelSpec
 
 
-def prepare_county_samples(tables: Tables) -> tuple[DataFrame, dict[str, TargetStats], DataFrame]:
-    """The county panel, each target's statistics, and the samples with their stable ``split``."""
-    panel = open_county_panel(tables, read_often=True)
-    stats = fit_target_stats(panel, PANEL_MEASURES, TARGETS)
-    return panel, stats, split_samples(training_samples(panel, COUNTY_YEARS, stats), ["county_fips", "anchor"])
+def cut_county_samples(panel: DataFrame, targets: Sequence[str] = TARGETS) -> tuple[dict[str, TargetStats], DataFrame]:
+    """Each target's statistics over all measures of a stored panel, and the samples with their stable ``split``."""
+    stats = fit_target_stats(panel, panel_measures(panel), targets)
+    return stats, split_samples(training_samples(panel, COUNTY_YEARS, stats), ["county_fips", "anchor"])
+
+
+def open_county_samples(
+    spark: SparkSession, data_dir: str, samples_dir: str | None = None
+) -> tuple[DataFrame, dict[str, TargetStats], DataFrame]:
+    """The county panel and :func:`cut_county_samples` of it.
+
+    Given the output folder of :func:`county_training_samples`, all three come from there and no table is read.
+    """
+    if samples_dir is None:
+        panel = open_county_panel(Tables(spark, data_dir), read_often=True)
+        return panel, *cut_county_samples(panel)
+    if not (stats := read_target_stats(spark, f"{samples_dir}/scaling")):
+        raise FileNotFoundError(f"No finished samples in {samples_dir}")
+    samples = spark.read.parquet(f"{samples_dir}/samples").withColumnRenamed("anchor_year", "anchor")
+    return spark.read.parquet(f"{samples_dir}/sampled_panel"), stats, samples
 
 
 def yearly_predictions(samples: DataFrame, entity: str, models: Models) -> DataFrame:
@@ -48,8 +66,24 @@ def yearly_predictions(samples: DataFrame, entity: str, models: Models) -> DataF
     return predict_samples(samples.drop("end", "last_value", "bucket"), models).selectExpr(*columns)
 
 
+def store_and_rate(predictions: DataFrame, targets: Sequence[str], out: str) -> DataFrame:
+    """Write each target's ``predictions`` and ``metrics``, leaving those of other targets, and return the former."""
+
+    def store(target: str) -> DataFrame:
+        own = filter_category(predictions, "target", target).drop("target")
+        stored = write_table(own, f"{out}/predictions/target={target}").select(F.lit(target).alias("target"), "*")
+        metrics = evaluate_forecast(stored, ["target", "split"]).drop("n_pairs", "n_steps")
+        write_csv(metrics.coalesce(1).sortWithinPartitions("split"), f"{out}/metrics/{target}")
+        return stored
+
+    return union_by_name(run_together(predictions.sparkSession, *[partial(store, target) for target in targets]))
+
+
 def save_target_stats(spark: SparkSession, stats: Mapping[str, TargetStats], path: str) -> DataFrame:
-    """Store the statistics by target and feature. Only kept features get an ordinal, a mean and a scale."""
+    """Store the statistics by target and feature, leaving those of other targets, and return them.
+
+    Only kept features get an ordinal, a mean and a scale.
+    """
     rows = []
     for target, fitted in stats.items():
         ordinals = {s.feature: ordinal for ordinal, s in enumerate(fitted.inputs, start=1)}
@@ -58,14 +92,16 @@ def save_target_stats(spark: SparkSession, stats: Mapping[str, TargetStats], pat
             rows.append((target, s.feature, s.kept, ordinals.get(s.feature), s.n_missing, s.median, *scaling))
     schema = """target string, feature string, kept boolean, ordinal int, n_missing bigint,
                 median double, mean double, scale double"""
-    return write_table(parameter_table(spark, rows, schema).coalesce(1), path)
+    table = parameter_table(spark, rows, schema)
+    table.coalesce(1).write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="target")
+    return table
 
 
 def training_feature_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and store, per target, the feature order, medians, means and scales of the state models."""
     panel = open_state_panel(Tables(spark, data_dir), read_often=True)
     path = f"{job_folder(spark, 'training_feature_stats', out_dir)}/feature_stats"
-    return save_target_stats(spark, fit_target_stats(panel, PANEL_MEASURES, TARGETS), path)
+    return save_target_stats(spark, fit_target_stats(panel, panel_measures(panel), TARGETS), path)
 
 
 def state_model_table(
@@ -88,11 +124,18 @@ def state_model_table(
 
 
 def county_training_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store standardised county samples for both targets, with the statistics that scaled them."""
+    """Store standardised county samples for both targets, with the statistics that scaled them.
+
+    The county training jobs take the output folder as their ``samples_dir``.
+    """
     out = job_folder(spark, "county_training_samples", out_dir)
-    _, stats, samples = prepare_county_samples(Tables(spark, data_dir))
+    # The statistics mark the folder as finished, so they are withdrawn first and written last.
+    write_target_stats(spark, {}, f"{out}/scaling")
+    stats, samples = cut_county_samples(write_table(open_county_panel(Tables(spark, data_dir)), f"{out}/sampled_panel"))
     save_target_stats(spark, stats, f"{out}/feature_stats")
-    return write_table(samples.selectExpr("target", "county_fips", "anchor AS anchor_year", "x", "y"), f"{out}/samples")
+    stored = write_table(samples.withColumnRenamed("anchor", "anchor_year"), f"{out}/samples")
+    write_target_stats(spark, stats, f"{out}/scaling")
+    return stored.select("target", "county_fips", "anchor_year", "x", "y")
 
 
 def sample_split_stable(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,42 +1,54 @@
-"""Linear county forecasters: fitting, tuning, backtesting in time order, and scoring from disk."""
+"""Linear county forecasters: fitting, tuning, backtesting in time order, and scoring from disk.
+
+Given ``samples_dir``, the output folder of ``county_training_samples``, a job reads no input table.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.domain import COUNTY_YEARS, READING_MEASURES, TARGETS
+from panelcast.domain import COUNTY_YEARS, GAS_MEASURES, PANEL_MEASURES, READING_MEASURES, TARGETS
+from panelcast.functions.labels import map_labels
 from panelcast.models.absolute import fit_absolute_error
 from panelcast.models.forecaster import Models, load_models, save_models
 from panelcast.models.passes import add_arrays
 from panelcast.models.ridge import cross_products, fit_forecaster, solve_ridge
 from panelcast.models.samples import shuffle_samples
 from panelcast.models.scenarios import scenario_effects
-from panelcast.models.scoring import forecast_panel, model_windows, predict_candidates
+from panelcast.models.scoring import forecast_panel, model_windows, predict_candidates, predict_windows
 from panelcast.operators.metrics import evaluate_forecast, step_errors
 from panelcast.operators.splits import SPLITS
-from panelcast.plans.features import prepare_county_samples, yearly_predictions
+from panelcast.plans.county_panel import store_county_panel
+from panelcast.plans.features import cut_county_samples, open_county_samples, save_target_stats, store_and_rate, yearly_predictions
 from panelcast.session import collect_bounded, job_folder, materialize, parameter_table
 from panelcast.sources.csv import write_csv
 from panelcast.sources.tables import Tables, write_table
 
+log = logging.getLogger(__name__)
+
 MAX_ORIGINS = 1_000
 
 
-def _fit_save_and_reload(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, Models]:
-    panel, stats, samples = prepare_county_samples(Tables(spark, data_dir))
+def _fit_save_and_reload(
+    spark: SparkSession, data_dir: str, samples_dir: str | None, folder: str
+) -> tuple[DataFrame, Models]:
+    panel, stats, samples = open_county_samples(spark, data_dir, samples_dir)
     save_models(spark, fit_forecaster(materialize(samples.where("split = 'train'")), stats), folder)
     return panel, load_models(spark, folder, TARGETS)
 
 
-def county_ridge_forecaster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def county_ridge_forecaster(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, samples_dir: str | None = None
+) -> DataFrame:
     """Fit and save a ridge forecaster per target, write its predictions, and rate each split and step."""
     out = job_folder(spark, "county_ridge_forecaster", out_dir)
-    _, stats, samples = prepare_county_samples(Tables(spark, data_dir))
+    _, stats, samples = open_county_samples(spark, data_dir, samples_dir)
     samples = materialize(samples)
     models = fit_forecaster(samples, stats)
     save_models(spark, models, f"{out}/models")
@@ -44,30 +56,92 @@ def county_ridge_forecaster(spark: SparkSession, data_dir: str, out_dir: str | N
     return step_errors(write_table(predictions, f"{out}/predictions"), ["target", "split"]).drop("bias")
 
 
-def saved_model_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def saved_model_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, samples_dir: str | None = None
+) -> DataFrame:
     """Fit and save the ridge forecasters, then forecast every county from the saved files alone."""
     folder = f"{job_folder(spark, 'saved_model_forecast', out_dir)}/models"
-    panel, models = _fit_save_and_reload(spark, data_dir, folder)
+    panel, models = _fit_save_and_reload(spark, data_dir, samples_dir, folder)
     return forecast_panel(panel, COUNTY_YEARS, models).drop("state_fips", "n_imputed")
 
 
-def trained_model_what_if(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def further_measures_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    targets: Sequence[str] = TARGETS,
+    readings_dir: str | None = None,
+) -> DataFrame:
+    """Forecast every county with ridge models that also use the numeric reading columns that nobody has declared.
+
+    The readings' files, in ``readings_dir`` if that is given, may differ in their columns. The panel is stored
+    with every measure found, and each of ``targets`` replaces only its own model, statistics and ratings.
+    """
+    out = job_folder(spark, "further_measures_forecast", out_dir)
+    tables = Tables(spark, data_dir, further_measures=True, elsewhere=readings_dir and {"pollution_readings": readings_dir})
+    used = {*tables.reading_measures(), "date", "state", "county"}
+    log.info("Reading columns that are not used: %s", ", ".join(sorted({*tables["pollution_readings"].columns} - used)))
+    panel = store_county_panel(tables, out)
+    stats, samples = cut_county_samples(panel, targets)
+    samples = materialize(samples)
+    save_models(spark, fit_forecaster(samples, stats), f"{out}/models")
+    save_target_stats(spark, stats, f"{out}/feature_stats")
+
+    models = load_models(spark, f"{out}/models", tuple(targets))
+    store_and_rate(yearly_predictions(samples, "county_fips", models), targets, out)
+    features = {target: sorted(s.feature for s in model.inputs) if model else None for target, model in models.items()}
+    kept = map_labels("target", {target: F.lit(names).cast("array<string>") for target, names in features.items()})
+    forecasts = predict_windows(model_windows(panel, COUNTY_YEARS, models), models).where(kept.isNotNull())
+    return forecasts.select(
+        *map(F.expr, ["target", "county_fips", "anchor + step AS year", "step", "predicted AS forecast"]),
+        F.size(kept).alias("n_features"),
+        F.array_except(kept, F.lit(list(PANEL_MEASURES))).alias("further_features"),
+    )
+
+
+def pollutant_ablation(spark: SparkSession, data_dir: str, samples_dir: str | None = None) -> DataFrame:
+    """Test whether pollution helps the forecasts: refit without each gas, and without all air measures.
+
+    All refits are solved from one pass of cross products. ``mae_ratio`` above 1 means that what was left out helps.
+    """
+    panel, stats, samples = open_county_samples(spark, data_dir, samples_dir)
+    omissions = {gas: {gas, *measures} for gas, measures in GAS_MEASURES.items()}
+    omissions |= {"none": set(), "all": {*panel.columns} - {*TARGETS}}
+    samples = materialize(samples.select("target", "split", "x", "y"))
+    refits = {
+        (target, left_out): solve_ridge(products, stats[target], without=features)
+        for (target,), products in cross_products(samples.where("split = 'train'"), ["target"]).items()
+        for left_out, features in omissions.items()
+    }
+    keys = ["target", "left_out", "split"]
+    errors = evaluate_forecast(predict_candidates(samples, refits, "target string, left_out string"), keys)
+    full_mae = F.max(F.expr("if(left_out = 'none', mae, null)")).over(Window.partitionBy("target", "split"))
+    return errors.select(*keys, "n_samples", "mae", "rmse", F.try_divide("mae", full_mae).alias("mae_ratio"))
+
+
+def trained_model_what_if(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, samples_dir: str | None = None
+) -> DataFrame:
     """Measure, per 100,000, how freshly fitted ridge forecasters respond to a 10% rise in each measure."""
     folder = f"{job_folder(spark, 'trained_model_what_if', out_dir)}/models"
-    panel, models = _fit_save_and_reload(spark, data_dir, folder)
+    panel, models = _fit_save_and_reload(spark, data_dir, samples_dir, folder)
     effects = scenario_effects(model_windows(panel, COUNTY_YEARS, models), models, READING_MEASURES)
     return effects.selectExpr("pollutant", "target", "n_entities AS n_counties", "avg_delta", "max_delta", "min_delta")
 
 
 def ridge_penalty_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, exponents: Sequence[int] = (-4, -3, -2, -1, 0)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    exponents: Sequence[int] = (-4, -3, -2, -1, 0),
+    samples_dir: str | None = None,
 ) -> DataFrame:
     """Try penalties of 10 to each exponent, and save the model with the least validation error per target.
 
     All candidates share one pass for fitting and one for scoring. Ties go to the greater penalty.
     """
     out = job_folder(spark, "ridge_penalty_search", out_dir)
-    _, stats, samples = prepare_county_samples(Tables(spark, data_dir))
+    _, stats, samples = open_county_samples(spark, data_dir, samples_dir)
     samples = materialize(samples.select("target", "split", "x", "y"))
     products = cross_products(samples.where("split = 'train'"), ["target"])
     candidates = {(t, e): solve_ridge(products[t,], stats[t], 10.0**e) for (t,) in products for e in exponents}
@@ -92,12 +166,12 @@ def ridge_penalty_search(
     return parameter_table(spark, rows, schema)
 
 
-def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_origin_backtest(spark: SparkSession, data_dir: str, samples_dir: str | None = None) -> DataFrame:
     """Refit the ridge forecaster at each past year on the samples complete by then, and test it there.
 
     Cross products add up, so one pass that groups them by the samples' last year serves all refits.
     """
-    _, stats, samples = prepare_county_samples(Tables(spark, data_dir))
+    _, stats, samples = open_county_samples(spark, data_dir, samples_dir)
     samples = materialize(samples)
     origins = collect_bounded(samples.select("target", "anchor").distinct(), MAX_ORIGINS, "origin years")
     by_end = sorted(cross_products(samples, ["target", "end"]).items())
@@ -118,9 +192,11 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy("target", F.col("anchor").alias("origin_year"), "n_train").agg(*map(F.expr, measures))
 
 
-def absolute_error_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def absolute_error_fit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, samples_dir: str | None = None
+) -> DataFrame:
     """Fit and save the linear forecaster under absolute error, and return its weights per step."""
-    _, stats, samples = prepare_county_samples(Tables(spark, data_dir))
+    _, stats, samples = open_county_samples(spark, data_dir, samples_dir)
     train = shuffle_samples(samples.where("split = 'train'"), ["county_fips", "anchor"], stats)
     fits = fit_absolute_error(train, stats)
     models = {target: fits[target].model if target in fits else None for target in stats}

@@ -2,12 +2,14 @@
 
 import hashlib
 import math
+from itertools import product
 
 import numpy as np
 import pytest
 
 from panelcast.domain import PANEL_MEASURES, READING_MEASURES, TARGETS
 from panelcast.models.forecaster import load_forecaster
+from panelcast.plans import linear_models, trainers
 from panelcast.plans.forecasts import county_forecast
 from panelcast.plans.sql import expand, load_sql
 from tests.helpers import assert_rows, csv_folder, duck
@@ -28,6 +30,11 @@ def samples(medium_dir):
     return {target: (keys, np.stack(keys.x), np.stack(keys.y)) for target, keys in rows.groupby("target")}
 
 
+@pytest.fixture(scope="module")
+def samples_dir(run_job, medium_dir):
+    return str(run_job("county_training_samples", medium_dir)[1])
+
+
 def ridge(x, y, penalty=1e-4):
     """Least squares on the samples and on one made-up row per penalised weight."""
     extra = math.sqrt(penalty * len(x)) * np.eye(x.shape[1])[:-1]
@@ -198,8 +205,10 @@ def test_the_ozone_forecaster_beats_repeating_the_last_month_on_unseen_sites(run
         assert split == ("train" if bucket < 70 else "validation" if bucket < 85 else "test")
 
 
-def test_the_recurrent_forecaster_is_accurate_and_covers_every_county(run_job, medium_dir, panel):
-    result, out = run_job("recurrent_forecaster", medium_dir)
+@pytest.mark.parametrize("shards", [4, 16])
+def test_the_recurrent_forecaster_is_accurate_and_covers_every_county(spark, samples_dir, panel, tmp_path, shards):
+    out = tmp_path
+    result = trainers.recurrent_forecaster(spark, f"{out}/no_tables", str(out), shards, samples_dir)
     metrics = csv_folder(out / "metrics")
     assert metrics[metrics.split == "test"].mae.astype(float).max() < 0.35
     last = panel.groupby("county_fips").filter(lambda rows: len(rows) >= 8).groupby("county_fips").last()
@@ -209,7 +218,49 @@ def test_the_recurrent_forecaster_is_accurate_and_covers_every_county(run_job, m
         assert (ahead[f"pred_{target}"] / last[target] - 1).abs().median() < 0.1
 
 
-def test_the_state_networks_respond_to_every_measure(run_job):
-    effects = run_job("state_recurrent_what_if")[0].toPandas()
-    assert len(effects) == 32 and (effects.n_states > 0).all()
-    assert ((effects.min_delta < effects.avg_delta) & (effects.avg_delta < effects.max_delta)).all()
+def test_stored_samples_give_the_same_model_without_the_raw_tables(spark, run_job, medium_dir, samples_dir, tmp_path):
+    result = linear_models.county_ridge_forecaster(spark, f"{tmp_path}/no_tables", str(tmp_path), samples_dir)
+    expected, out = run_job("county_ridge_forecaster", medium_dir)
+    assert_rows(result, expected, 1e-7)
+    ours, theirs = (load_forecaster(spark, f"{folder}/models/resp_rate") for folder in (tmp_path, out))
+    np.testing.assert_allclose(ours.params["weights"], theirs.params["weights"], atol=1e-7)
+    with pytest.raises(FileNotFoundError, match="No finished samples"):
+        linear_models.rolling_origin_backtest(spark, medium_dir, samples_dir=str(tmp_path))
+
+
+def test_ablation_equals_refitting_on_the_remaining_columns(spark, medium_dir, samples_dir, samples):
+    gases = np.tile([name.partition("_")[0] for name in PANEL_MEASURES], 8)
+    kept = {left_out: gases != left_out for left_out in ("none", "o3", "co", "so2", "no2")}
+    expected = []
+    for target, (keys, x, y) in samples.items():
+        inputs = {name: x[:, [*mask, True]] for name, mask in (kept | {"all": np.isin(gases, ["resp", "cardio"])}).items()}
+        errors = {name: rest @ ridge(*train_part(keys, rest, y)) - y for name, rest in inputs.items()}
+        for name, split in product(errors, set(keys.split)):
+            own, full = (np.abs(errors[which][keys.split == split]) for which in (name, "none"))
+            expected.append((target, name, split, len(own), own.mean(), np.mean(own**2) ** 0.5, own.mean() / full.mean()))
+    assert_rows(linear_models.pollutant_ablation(spark, medium_dir, samples_dir), expected, 1e-7)
+
+
+def test_undeclared_measures_reach_the_models_and_targets_share_a_folder(spark, run_job, medium_dir, tmp_path):
+    plain, out = run_job("further_measures_forecast", medium_dir)
+    wide = plain.groupBy("county_fips", "year", "step").pivot("target", TARGETS).max("forecast")
+    assert_rows(wide, run_job("saved_model_forecast", medium_dir)[0], 1e-7)
+    of_resp = {path: path.stat().st_mtime_ns for path in out.rglob("*") if "resp_rate" in str(path)}
+
+    readings = spark.read.parquet(f"{medium_dir}/pollution_readings.parquet")
+    wider = readings.selectExpr("*", "co_mean * no2_mean AS `PM2.5 Mean`", "1 AS samplers", "'auto' AS method")
+    for delivery in (readings.where("row_no % 3 = 0"), wider.where("row_no % 3 > 0")):
+        delivery.write.parquet(str(tmp_path), mode="append")
+    result = linear_models.further_measures_forecast(spark, medium_dir, str(out), ["cardio_rate"], str(tmp_path))
+    assert_rows(result.select("target", "n_features", "further_features").distinct(), [("cardio_rate", 25, ["pm2.5_mean"])])
+    assert {path.relative_to(out).parts[0] for path in of_resp} == {"models", "feature_stats", "predictions", "metrics"}
+    assert all(path.stat().st_mtime_ns == written for path, written in of_resp.items())
+
+
+def test_a_diverged_model_is_an_error_but_a_missing_one_predicts_the_mean(run_job, tmp_path, monkeypatch):
+    panel = run_job("state_year_panel")[0]
+    one_sample = panel.where("state_fips = '98' AND year < 2014")
+    assert {row.predicted for row in trainers.train_state_models(one_sample, ["resp_rate"], f"{tmp_path}/a").collect()} == {0}
+    monkeypatch.setattr(np.linalg, "solve", lambda system, right: right * np.nan)
+    with pytest.raises(Exception, match="no finite forecast: resp_rate"):
+        trainers.train_state_models(panel, ["resp_rate"], f"{tmp_path}/b", "linear")

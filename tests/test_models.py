@@ -1,6 +1,7 @@
 """Fitting, stopping, resuming and scoring, on a made-up panel with a planted signal."""
 
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pytest
@@ -25,7 +26,7 @@ from panelcast.sources import files
 from tests.helpers import Interrupted, assert_rows, interrupt_on_call, physical_plan
 
 SPEC = PanelSpec(("k",), "t")
-SMALL_NETWORK = recurrent.RecurrentLearner(units=(16, 16, 16), dropout=(0.05,) * 3, learning_rate=0.02, batch_size=16)
+SMALL_NETWORK = recurrent.RecurrentLearner(units=(16, 16, 16), dropout=(0.05,) * 3, learning_rate=0.01, batch_size=16)
 
 
 @pytest.fixture(scope="module")
@@ -117,6 +118,22 @@ def test_stopped_training_resumes_to_the_same_best_model(samples, stats, tmp_pat
         assert row.mae == pytest.approx(min(losses.val_loss for losses in history), rel=1e-5)
 
 
+def test_every_reported_round_is_a_pass_even_when_the_gains_are_tiny(samples, stats, tmp_path, monkeypatch):
+    passes = []
+
+    def counted(*args):
+        passes.append(sum_over_samples(*args))
+        return passes[-1]
+
+    monkeypatch.setattr(training, "sum_over_samples", counted)
+    learner, curve = ReweightedLearner("linear"), {"curve": stats["curve"]}
+    history = fit_early_stopping(samples, curve, learner, str(tmp_path), max_rounds=14, patience=14).histories["curve"]
+    losses = np.array([each.loss for each in history])
+    assert (np.abs(np.diff(losses[:-3])) < 2e-4 * losses[-1]).any()
+    measured = [sums["curve", "train"]["totals"] for sums in passes[1:]]
+    assert losses.tolist() == [totals[1] / totals[0] for totals in measured] and len(set(losses)) == 14
+
+
 def test_progress_of_another_training_is_not_resumed(samples, stats, tmp_path):
     for kind in ("linear", "nonlinear"):
         trained = fit_early_stopping(samples, stats, ReweightedLearner(kind), str(tmp_path), max_rounds=1)
@@ -169,6 +186,14 @@ def test_missing_inputs_take_the_median_or_give_null(table, doubling):
     assert_rows(strict, [(1, None), (2, None), (3, 1.0)])
 
 
+def test_dated_forecasts_step_by_the_unit_of_the_panel(table, doubling):
+    df = table("k int, t date, v double", (1, date(2019, 11, 1), 1.0), (1, date(2019, 12, 1), 3.0))
+    for unit, following in {"month": date(2020, 1, 1), "week": date(2019, 12, 8)}.items():
+        assert_rows(forecast_panel(df, replace(SPEC, unit=unit), doubling).select("t", "pred_y"), [(following, 6.0)])
+    with pytest.raises(ValueError, match="needs a unit"):
+        forecast_panel(df, SPEC, doubling)
+
+
 def test_scenario_effects_equal_the_closed_form(table, doubling):
     df = table("k int, t int, v double", (1, 1, 1.0), (1, 2, 10.0), (2, 1, 1.0), (2, 2, 30.0))
     windows = model_windows(df, SPEC, doubling)
