@@ -1,4 +1,4 @@
-"""The command line: ``python -m panelcast list | ingest | run | follow``."""
+"""The command line: ``python -m panelcast list | ingest | load | summarize | merge | panel | run | follow | obsolete``."""
 
 from __future__ import annotations
 
@@ -8,13 +8,19 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from panelcast.functions.dates import DATE_FORMATS
 from panelcast.jobs import BATCH_JOBS, STREAMING_JOBS
-from panelcast.plans.loads import ingest_raw_files
+from panelcast.plans.aqi_files import summarize_aqi_folder
+from panelcast.plans.ingest import Exports, ingest_raw_files, merge_exports, raw_files_to_panel, store_aqi_summary
+from panelcast.plans.loads import load_cardio_csv, load_pollution_csv, load_resp_csv
 from panelcast.session import build_session
 from panelcast.sources.tables import write_table
+from panelcast.sources.us_states import us_states
+from panelcast.sources.versioned import VersionedTable
 from panelcast.streaming.feeds import Feed
 
 _SUPPLIED = ("spark", "data_dir", "out_dir", "feed")
@@ -42,10 +48,29 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe all jobs")
 
     ingest = commands.add_parser("ingest", help="turn raw CSV exports into the input tables")
-    ingest.add_argument("--aqi-dir", required=True, help="folder of yearly county air-quality files")
-    for source in ("pollution", "cardio", "resp"):
-        ingest.add_argument(f"--{source}-csv", required=True)
     ingest.add_argument("--data", required=True, help="folder to write the tables to")
+    ingest.add_argument("--counties-csv", help="list of county_fips and county, which the county jobs need")
+    load = commands.add_parser("load", help="turn one raw CSV export into a clean, typed table")
+    load.add_argument("source", choices=("pollution", "cardio", "resp"))
+    load.add_argument("--csv", required=True)
+    summarize = commands.add_parser("summarize", help="average a folder of county files per state and year")
+    summarize.add_argument("--per-file", action="store_true", help="keep files and spellings apart, as CSV only")
+    merge = commands.add_parser("merge", help="merge the exports with that summary into the state panel")
+    panel = commands.add_parser("panel", help="summarize and then merge")
+    for command in (ingest, summarize, panel):
+        command.add_argument("--aqi-dir", required=True, help="folder of yearly county air-quality files")
+    for command in (ingest, merge, panel):
+        for source in ("pollution", "cardio", "resp"):
+            command.add_argument(f"--{source}-csv", required=True)
+    for command in (ingest, load, merge, panel):
+        command.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, help="such as 'yyyy-MM-dd HH:mm:ss'")
+        command.add_argument("--multiline", action="store_true", help="allow line breaks in quotes; one task per file")
+    for command in (load, summarize, merge, panel):
+        command.add_argument("--out", required=True, help="folder for the outputs")
+
+    obsolete = commands.add_parser("obsolete", help="list what a table that is kept current no longer needs")
+    obsolete.add_argument("table", help="the folder that holds its commits and data")
+    obsolete.add_argument("--keep-versions", type=int, default=20)
 
     run = commands.add_parser("run", help="run a batch job")
     run.add_argument("job", choices=BATCH_JOBS, metavar="job")
@@ -63,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     repeated = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
     for command in (run, follow):
         command.add_argument("--set", type=_option, help="an option of the job", **repeated)
-    for command in (ingest, run, follow):
+    for command in (ingest, load, summarize, merge, panel, obsolete, run, follow):
         command.add_argument("--conf", type=_assignment, help="a Spark setting", **repeated)
     return parser
 
@@ -90,8 +115,25 @@ def _arguments_for(job: Callable, args: argparse.Namespace) -> dict[str, object]
 
 
 def _execute(spark: SparkSession, args: argparse.Namespace) -> None:
+    def exports() -> Exports:
+        return Exports(args.pollution_csv, args.cardio_csv, args.resp_csv, args.date_formats, args.multiline)
+
     if args.command == "ingest":
-        ingest_raw_files(spark, args.data, args.aqi_dir, args.pollution_csv, args.cardio_csv, args.resp_csv)
+        ingest_raw_files(spark, args.data, args.aqi_dir, exports(), us_states(spark), args.counties_csv)
+    elif args.command == "load":
+        pollution = partial(load_pollution_csv, date_formats=args.date_formats)
+        loaders = {"pollution": pollution, "cardio": load_cardio_csv, "resp": load_resp_csv}
+        loaders[args.source](spark, args.csv, args.out, args.multiline)
+    elif args.command == "summarize":
+        summarize = summarize_aqi_folder if args.per_file else store_aqi_summary
+        summarize(spark, args.aqi_dir, us_states(spark), args.out)
+    elif args.command == "merge":
+        merge_exports(spark, exports(), args.out)
+    elif args.command == "panel":
+        raw_files_to_panel(spark, args.aqi_dir, exports(), us_states(spark), args.out)
+    elif args.command == "obsolete":
+        for path in VersionedTable(spark, args.table, keep_versions=args.keep_versions).obsolete_paths():
+            print(path)
     elif args.command == "follow":
         job = STREAMING_JOBS[args.job]
         job(spark, Feed(args.landing, args.files_per_batch, args.every), **_arguments_for(job, args)).wait().show()

@@ -1,7 +1,9 @@
 """The jobs that the command line offers, by name."""
 
 from panelcast.plans import (
+    anomalies,
     aqi_files,
+    calibration,
     correlations,
     county_panel,
     end_to_end,
@@ -12,6 +14,7 @@ from panelcast.plans import (
     linear_models,
     quality,
     readings,
+    runs,
     scenario_reports,
     sites,
     state_panel,
@@ -57,6 +60,8 @@ _BATCH = (
     quality.source_coverage,
     quality.county_series_check,
     quality.copied_value_audit,
+    anomalies.regional_anomalies,
+    calibration.aqi_calibration,
     incremental.county_aqi_upsert,
     incremental.site_day_upsert,
     incremental.state_panel_refresh,
@@ -79,6 +84,8 @@ _BATCH = (
     what_if.what_if_sweep,
     linear_models.county_ridge_forecaster,
     linear_models.saved_model_forecast,
+    linear_models.further_measures_forecast,
+    linear_models.pollutant_ablation,
     linear_models.trained_model_what_if,
     linear_models.ridge_penalty_search,
     linear_models.rolling_origin_backtest,
@@ -89,7 +96,6 @@ _BATCH = (
     trainers.county_nonlinear_forecaster,
     trainers.site_ozone_forecaster,
     trainers.recurrent_forecaster,
-    trainers.state_recurrent_what_if,
     correlations.pollutant_outcome_correlation,
     correlations.county_correlation_matrix,
     correlations.reading_correlation_by_state,
@@ -101,6 +107,7 @@ _BATCH = (
     scenario_reports.what_if_report,
     scenario_reports.family_effect_views,
     scenario_reports.family_effect_ranking,
+    runs.forecast_run_reports,
     end_to_end.raw_to_forecast_run,
 )
 _STREAMS = (

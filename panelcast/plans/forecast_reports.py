@@ -17,7 +17,7 @@ from panelcast.operators.columns import select_outcome, stack_columns, union_by_
 from panelcast.operators.filters import drop_missing
 from panelcast.operators.joins import attach_groups
 from panelcast.operators.metrics import evaluate_forecast
-from panelcast.operators.ordering import number_rows
+from panelcast.operators.ordering import number_sorted
 from panelcast.plans.state_panel import cardio_rates, resp_rates
 from panelcast.session import job_folder, materialize, run_together
 from panelcast.sources.csv import write_csv
@@ -37,21 +37,25 @@ def write_forecast_grid(forecasts: DataFrame, target: str, out: str) -> DataFram
     return grid
 
 
-def forecast_grids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pivot the archived forecasts into a state-by-year grid per target, and list each grid's cells."""
-    archive, out = Tables(spark, data_dir)["forecast_archive"], job_folder(spark, "forecast_grids", out_dir)
+def write_forecast_grids(archive: DataFrame, out: str) -> DataFrame:
+    """Write both targets' grids, and return all their cells with each one's row and column."""
 
     def cells(target: str) -> DataFrame:
         grid = write_forecast_grid(archive, target, out)
         years = ", ".join(f"struct(bigint('{year}') AS year, {quoted(year)} AS value)" for year in grid.columns[1:])
         unpivoted = f"posexplode(cast(array({years}) AS array<struct<year: bigint, value: double>>))"
         return (
-            number_rows(grid, ["state"])
+            number_sorted(grid, ["state"])
             .select(F.lit(target).alias("target"), "state", "row_pos", F.expr(unpivoted))
             .selectExpr("target", "state", "col.year", "int(row_pos) AS row_pos", "pos + 1 AS col_pos", "col.value")
         )
 
-    return union_by_name(run_together(spark, *[partial(cells, target) for target in FORECAST_COLUMNS]))
+    return union_by_name(run_together(archive.sparkSession, *[partial(cells, target) for target in FORECAST_COLUMNS]))
+
+
+def forecast_grids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pivot the archived forecasts into a state-by-year grid per target, and list each grid's cells."""
+    return write_forecast_grids(Tables(spark, data_dir)["forecast_archive"], job_folder(spark, "forecast_grids", out_dir))
 
 
 def write_map_table(forecasts: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:

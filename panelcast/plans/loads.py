@@ -2,47 +2,59 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.dates import DATE_FORMATS
+from panelcast.functions.expressions import column, per_column
 from panelcast.functions.numbers import nullify_nonfinite, parse_number
-from panelcast.plans.aqi_files import read_aqi_folder, report_bad_lines, report_refused_files
-from panelcast.plans.cleaning import cardio_values, finite_measures, resp_values, with_reading_date
-from panelcast.session import run_together
+from panelcast.plans.cleaning import cardio_values, finite_measures, resp_values, with_reading_date, with_standard_dates
+from panelcast.sources import files
 from panelcast.sources.csv import read_csv, read_locale_csv
-from panelcast.sources.tables import SCHEMAS, Tables, conform, required_columns, write_table
-from panelcast.sources.us_states import us_states
+from panelcast.sources.tables import SCHEMAS, conform, required_columns, write_table
 
 
-def read_pollution_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Comma-separated readings in the shape of ``pollution_readings``. A blank header is the row number."""
-    table = "pollution_readings"
-    return conform(read_csv(spark, path, SCHEMAS[table], required=required_columns(table), multiline=multiline), table)
+def read_pollution_csv(
+    spark: SparkSession, path: str, multiline: bool = False, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
+    """Comma-separated readings in the shape of ``pollution_readings``. A blank header is the row number.
+
+    Further columns follow, as numbers if all their values are. Finding that out takes one more pass.
+    """
+    table, path = "pollution_readings", files.require(spark, path, "export of readings")
+    text = read_csv(spark, path, SCHEMAS[table], required=required_columns(table), multiline=multiline)
+    readings = conform(text, table, keep_further=True)
+    if further := readings.columns[len(SCHEMAS[table]) :]:
+        are_numbers = readings.agg(*per_column("count({value}) = count(try_cast({value} AS double))", further)).first()
+        readings = readings.withColumns({name: column(name).cast("double") for name in further if are_numbers[name]})
+    return readings if tuple(date_formats) == DATE_FORMATS else with_standard_dates(readings, date_formats)
 
 
 def read_cardio_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The semicolon export in the shape of ``cardio_deaths``. All of it stays text, as it was written."""
-    table = "cardio_deaths"
+    table, path = "cardio_deaths", files.require(spark, path, "export of cardiovascular deaths")
     options = {"na_values": [""], "required": required_columns(table), "multiline": multiline}
     return conform(read_locale_csv(spark, path, **options), table)
 
 
 def read_resp_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The comma-separated export in the shape of ``resp_deaths``. A year or rate that is no number is an error."""
-    table = "resp_deaths"
+    table, path = "resp_deaths", files.require(spark, path, "export of respiratory deaths")
     options = {"required": required_columns(table), "strict": True, "multiline": multiline}
     return conform(read_csv(spark, path, SCHEMAS[table], **options), table)
 
 
-def load_pollution_csv(spark: SparkSession, path: str, out_dir: str, multiline: bool = False) -> DataFrame:
+def load_pollution_csv(
+    spark: SparkSession, path: str, out_dir: str, multiline: bool = False, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Load daily readings from CSV into a clean table stored by year, and return it.
 
     Rows without a valid date are quarantined with their ``bad_date``. They are a partition of the
     same write, ``status=quarantined``, so the text is parsed only once.
     """
-    dated = with_reading_date(read_pollution_csv(spark, path, multiline)).withColumns(
+    dated = with_reading_date(read_pollution_csv(spark, path, multiline, date_formats)).withColumns(
         {
             "year": F.expr("bigint(year(reading_date))"),
             "status": F.expr("if(reading_date IS NULL, 'quarantined', 'accepted')"),
@@ -67,29 +79,3 @@ def load_resp_csv(spark: SparkSession, path: str, out_dir: str, multiline: bool
     values = resp_values(read_resp_csv(spark, path, multiline))
     typed = values.select("fips", "code", "estimate_id", "sex", "year", nullify_nonfinite("rate").alias("rate"))
     return write_table(typed, f"{out_dir}/resp_rates")
-
-
-def ingest_raw_files(
-    spark: SparkSession, data_dir: str, aqi_dir: str, pollution_csv: str, cardio_csv: str, resp_csv: str
-) -> None:
-    """Turn the four kinds of raw export into the tables that the state jobs read from ``data_dir``.
-
-    The state list is that of the United States.
-    """
-    tables = Tables(spark, data_dir)
-    delivery = read_aqi_folder(spark, aqi_dir)
-    inputs = {
-        "states": us_states(spark).coalesce(1),
-        "county_aqi": conform(delivery.rows.withColumnRenamed("file_name", "source_file"), "county_aqi"),
-        "pollution_readings": read_pollution_csv(spark, pollution_csv).withColumn(
-            "received_at", F.coalesce("received_at", F.localtimestamp())
-        ),
-        "cardio_deaths": read_cardio_csv(spark, cardio_csv),
-        "resp_deaths": read_resp_csv(spark, resp_csv),
-    }
-    run_together(
-        spark,
-        *[partial(write_table, rows, tables.path(name)) for name, rows in inputs.items()],
-        lambda: report_refused_files(delivery.files, f"{tables.folder}/refused_files"),
-        lambda: report_bad_lines(delivery, f"{tables.folder}/bad_lines"),
-    )

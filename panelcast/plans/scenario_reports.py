@@ -1,7 +1,7 @@
 """Reports over archived what-if results, by pollutant family.
 
-Rankings run after the rows have been reduced to families, of which there are at most as many as a
-model has features, however many runs the archive holds.
+One run has at most as many families as its model has features. Over all runs there can be any number,
+because every unknown spelling of a feature is a family of its own.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from panelcast.domain import OUTCOME_LABELS, POLLUTANT_FAMILIES, TARGETS
 from panelcast.functions.labels import describe_effect, effect_direction, effect_size, folder_name, map_labels
 from panelcast.operators.aggregates import family_effects
 from panelcast.operators.filters import filter_category
-from panelcast.session import job_folder
+from panelcast.operators.ordering import number_sorted
+from panelcast.session import job_folder, materialize
 from panelcast.sources.tables import Tables, write_table
 
 
@@ -70,5 +71,6 @@ def family_effect_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["count(*) AS n_runs", "count_if(avg_delta > 0) AS n_increase"]
     measures += ["avg(avg_delta) AS mean_delta", "stddev_samp(avg_delta) AS sd_delta"]
     families = effects.groupBy("target", "family").agg(*map(F.expr, measures))
-    rank = F.row_number().over(Window.partitionBy("target").orderBy(F.abs("mean_delta").desc(), "family"))
-    return families.select("target", "family", rank.alias("effect_rank"), *families.columns[2:])
+    order = [F.abs("mean_delta").desc(), "family"]
+    ranked = number_sorted(materialize(families.orderBy(*order)), order, by=["target"])
+    return ranked.selectExpr("target", "family", "int(row_pos) AS effect_rank", *families.columns[2:])

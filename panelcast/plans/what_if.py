@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import COUNTY_YEARS, GAS_MEASURES, READING_MEASURES, STATE_YEARS
+from panelcast.models.forecaster import Models
 from panelcast.models.scenarios import RISE, change_summary, scenario_effects
 from panelcast.models.scoring import model_windows, predict_scenarios
 from panelcast.plans.county_panel import open_county_panel
@@ -18,15 +19,19 @@ from panelcast.sources.csv import write_csv
 from panelcast.sources.tables import Tables
 
 
+def state_effects(panel: DataFrame, models: Models, factor: float = RISE) -> DataFrame:
+    """Per measure and target, how the states' scaled forecasts move when it is multiplied by ``factor``."""
+    windows = model_windows(panel, STATE_YEARS, models)
+    effects = scenario_effects(windows, models, READING_MEASURES, factor, impute=False, units="scaled")
+    return effects.withColumnRenamed("n_entities", "n_states")
+
+
 def pollutant_what_if(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, factor: float = RISE, model_dir: str | None = None
 ) -> DataFrame:
     """Report how the scaled forecasts change, on average over states, when one measure rises by 10%."""
     tables = Tables(spark, data_dir)
-    models = stored_models(tables, model_dir)
-    windows = model_windows(open_state_panel(tables), STATE_YEARS, models)
-    effects = scenario_effects(windows, models, READING_MEASURES, factor, impute=False, units="scaled")
-    effects = materialize(effects.withColumnRenamed("n_entities", "n_states"))
+    effects = materialize(state_effects(open_state_panel(tables), stored_models(tables, model_dir), factor))
     write_csv(effects, f"{job_folder(spark, 'pollutant_what_if', out_dir)}/what_if", order_by=["pollutant", "target"])
     return effects
 

@@ -11,8 +11,11 @@ from panelcast.jobs import BATCH_JOBS, STREAMING_JOBS
 from panelcast.models import training
 from panelcast.plans.aqi_files import summarize_aqi_folder
 from panelcast.plans.end_to_end import ForecastRun, raw_to_forecast_run
+from panelcast.plans.incremental import state_panel_refresh
+from panelcast.plans.ingest import Exports, ingest_raw_files
 from panelcast.plans.loads import load_cardio_csv, load_pollution_csv, load_resp_csv
 from panelcast.plans.sql import expand
+from panelcast.plans.state_panel import build_state_panel
 from panelcast.sources.tables import Tables
 from panelcast.sources.us_states import us_states
 from tests.helpers import Interrupted, assert_rows, csv_folder, duck, interrupt_on_call
@@ -58,8 +61,7 @@ def test_loaders(spark, raw, tmp_path):
 
 
 def test_the_command_line_turns_raw_exports_into_a_panel(spark, raw, tmp_path):
-    sources = [f"--{name}-csv={raw}/{name}.csv" for name in ("pollution", "cardio", "resp")]
-    assert main(["ingest", f"--aqi-dir={raw}", *sources, f"--data={tmp_path}/tables"]) == 0
+    assert main(["ingest", f"--aqi-dir={raw}", *export_arguments(raw), f"--data={tmp_path}/tables"]) == 0
     assert main(["run", "state_year_panel", f"--data={tmp_path}/tables", f"--out={tmp_path}/out"]) == 0
     panel = spark.read.parquet(f"{tmp_path}/out/result")
     assert_rows(
@@ -68,6 +70,68 @@ def test_the_command_line_turns_raw_exports_into_a_panel(spark, raw, tmp_path):
     )
 
 
+def export_arguments(folder: Path) -> list[str]:
+    return [f"--{name}-csv={folder}/{name}.csv" for name in ("pollution", "cardio", "resp")]
+
+
+def test_the_summary_and_the_merge_can_each_run_alone(spark, raw, tmp_path, capsys):
+    merge = ["merge", *export_arguments(raw), f"--out={tmp_path}"]
+    assert main(merge) == 1 and "Missing air-quality summary" in capsys.readouterr().err
+    assert main(["summarize", f"--aqi-dir={raw}", f"--out={tmp_path}"]) == 0
+    assert main([*merge, f"--resp-csv={raw}/none.csv"]) == 1 and "Missing export" in capsys.readouterr().err
+    assert main([*merge, "--date-formats", "yyyy-MM-dd"]) == 0
+    written = csv_folder(tmp_path / "state_panel")[["state_fips", "year", "o3_mean"]]
+    assert written.values.tolist() == [["39", "2010", "0.02"], ["39", "2011", "0.02"]]
+    reports = ("readings_without_date", "cardio_without_year", "resp_without_year")
+    assert [len(pd.read_parquet(tmp_path / report)) for report in reports] == [2, 1, 0]
+
+
+def test_a_refresh_after_each_ingest_counts_every_reading_once(spark, raw, tmp_path):
+    tables, exports = f"{tmp_path}/tables", Exports(f"{tmp_path}/pollution.csv", f"{raw}/cardio.csv", f"{raw}/resp.csv")
+    receipts = []
+    for values in ([1], [1, 4, 4], [1, 6]):
+        Path(exports.pollution_csv).write_text("Date,State,O3 Mean\n" + "".join(f"2011-05-01,Ohio,{v}\n" for v in values))
+        ingest_raw_files(spark, tables, str(raw), exports, us_states(spark))
+        refreshed = state_panel_refresh(spark, tables, f"{tmp_path}/stored").where("year = 2011")
+        assert_rows(refreshed.select("o3_mean", "new_readings"), [(sum(values) / len(values), len(values))])
+        receipts += Tables(spark, tables)["pollution_readings"].where("o3_mean = 1").select("received_at").collect()
+    assert len(set(receipts)) == 1
+    assert_rows(refreshed.drop("new_readings"), build_state_panel(Tables(spark, tables)).where("year = 2011"))
+
+
+def test_the_command_line_goes_from_exports_to_reports_on_its_own_forecasts(spark, tmp_path):
+    """The made-up exports have times in their dates, and a measure that no table declares."""
+    years = [(name, code, year) for name, code in (("Ohio", 39), ("Alabama", 1), ("Utah", 49)) for year in range(2000, 2018)]
+    layouts = {
+        "annual_aqi_by_county_all.csv": ("State,County,Year,Days with AQI,Median AQI", "{0},Lake,{2},300,{3}"),
+        "pollution.csv": ("Date,State,County,O3 Mean,PM25 Mean,Method", "{2}-05-01 13:30:00,{0},Lake,{3},{1},auto"),
+        "cardio.csv": ("Year;LocationID;Data_Value", "{2};{1}001;2{3},5"),
+        "resp.csv": ("FIPS,year_id,rate", "{1},{2},{3}.5"),
+        "counties.csv": ("County FIPS,County", "{1}001,Lake"),
+    }
+    for name, (header, line) in layouts.items():
+        (tmp_path / name).write_text("\n".join([header, *(line.format(*row, row[1] + row[2] - 1980) for row in years)]))
+    data, timed = f"--data={tmp_path}/tables", ["--date-formats", "yyyy-MM-dd HH:mm:ss"]
+    commands = [
+        ["ingest", f"--aqi-dir={tmp_path}", *export_arguments(tmp_path), f"--counties-csv={tmp_path}/counties.csv", *timed],
+        ["run", "county_year_panel", f"--out={tmp_path}/county"],
+        ["run", "state_year_panel", f"--out={tmp_path}/tables", "--set=further_measures=true"],
+        ["run", "train_resp_forecaster", f"--out={tmp_path}/trained"],
+        ["run", "train_cardio_forecaster", f"--out={tmp_path}/trained"],
+        ["run", "forecast_run_reports", f"--out={tmp_path}/archive", f"--set=model_dir={tmp_path}/trained/models"],
+    ]
+    assert [main([*command, data]) for command in commands] == [0] * len(commands)
+    assert set(pd.read_parquet(tmp_path / "county/result").dropna(subset="o3_mean").county_fips) == {"01001", "39001", "49001"}
+    for output in ("history", "metrics"):
+        assert set(csv_folder(tmp_path / "trained" / output).target) == set(TARGETS)
+    assert set(pd.read_parquet(tmp_path / "trained/predictions").target) == set(TARGETS)
+    assert pd.read_parquet(tmp_path / "trained/feature_stats").query("feature == 'pm25_mean'").kept.tolist() == [True, True]
+    reports = pd.read_parquet(tmp_path / "archive/result")
+    assert reports.dropna(subset="value").report.value_counts().to_dict() == {"grid": 30, "map": 30, "what_if": 8}
+    grid = csv_folder(tmp_path / "archive/runs/own/grid_resp_rate")
+    assert list(grid.state) == ["alabama", "ohio", "utah"] and grid["2018"].astype(float).is_monotonic_increasing
+
+
 def test_the_command_line_lists_jobs_and_explains_mistakes(spark, messy_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 2 * (len(BATCH_JOBS) + len(STREAMING_JOBS))

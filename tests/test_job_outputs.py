@@ -1,17 +1,22 @@
 """What jobs store and report besides their result, and the jobs whose results are estimates."""
 
 import math
+import shutil
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from panelcast.domain import READING_MEASURES, TARGETS
 from panelcast.plans.aqi_files import aqi_file_gate
 from panelcast.plans.quality import mortality_quarantine
+from panelcast.plans.runs import ArchivedRun, forecast_run_reports
 from panelcast.plans.scenario_reports import read_family_view, what_if_report
 from panelcast.plans.sql import expand, load_sql
+from panelcast.plans.state_panel import open_state_panel, state_year_panel
+from panelcast.sources.tables import Tables
 from tests.helpers import assert_rows, csv_folder, duck
 
 
@@ -38,6 +43,28 @@ def test_a_stored_panel_stands_in_for_the_raw_tables(run_job, grain):
     assert_rows(run_job(job, str(only_the_panel))[0], run_job(job)[0])
 
 
+def test_a_stored_panel_is_built_anew_once_its_sources_change(spark, messy_dir, tmp_path):
+    folder = str(shutil.copytree(messy_dir, tmp_path / "tables"))
+    stored = state_year_panel(spark, folder, out_dir=folder)
+    assert set(open_state_panel(Tables(spark, folder)).inputFiles()) == set(stored.inputFiles())
+    counties = f"{folder}/county_aqi.parquet"
+    pq.write_table(pq.read_table(counties, filters=[("year", "=", 2010)]), counties)
+    assert {row.year for row in open_state_panel(Tables(spark, folder)).collect()} == {2010}
+
+
+def test_a_run_joins_the_archives_once_and_is_reported_from_there(spark, run_job, messy_dir):
+    first, out = run_job("forecast_run_reports")
+    assert_rows(forecast_run_reports(spark, f"{out}/no_tables", str(out)), first)
+    given, archived = (Tables(spark, folder)["forecast_archive"] for folder in (messy_dir, out))
+    own = ArchivedRun(Tables(spark, messy_dir), str(out), "own")
+    assert_rows(archived, given.union(own.read("forecast_archive")))
+    assert {row.year - row.base_year for row in own.read("forecast_archive").collect() if row.issued_at} == {1, 2, 3, 4, 5}
+    another = ArchivedRun(Tables(spark, messy_dir), str(out), "another")
+    assert another.run_id == own.run_id + 1
+    with pytest.raises(FileNotFoundError, match="Missing forecast_archive rows of run another"):
+        another.report()
+
+
 def test_null_forecasts_are_written_as_empty_fields(run_job):
     written = csv_folder(run_job("state_forecast")[1] / "forecasts")
     assert {value == "" for value in written.pred_resp_rate} == {True, False}
