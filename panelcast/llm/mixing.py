@@ -183,18 +183,19 @@ def _draw_slots(
 def draw_shard_counts(quotas: np.ndarray, shard: int, shard_blocks: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """How many slots each source fills before a shard, and how many in it.
 
-    The range of shards is halved until this one is left. The first half draws multinomial counts and
-    the second gets the rest. Draws beyond what a source has left are made again among the others, so
-    the counts of all shards add up to ``quotas``.
+    The shards' counts are multinomial, given that they add up to ``quotas``. The range of shards is halved
+    until this one is left: every slot falls into the first half by chance, and a multinomial draw from the
+    half that has too many evens them out.
     """
     first, stop = 0, math.ceil(quotas.sum() / shard_blocks)
     earlier, counts = np.zeros_like(quotas), quotas
     while stop - first > 1:
         middle, random = (first + stop) // 2, np.random.default_rng([seed, first, stop])
-        drawn = np.zeros_like(counts)
-        while missing := (middle - first) * shard_blocks - drawn.sum():
-            left = counts - drawn
-            drawn += np.minimum(random.multinomial(missing, left / left.sum()), left)
+        room = (middle - first) * shard_blocks
+        drawn = random.binomial(counts, room / counts.sum())
+        while missing := room - drawn.sum():
+            fuller = counts - drawn if missing > 0 else drawn
+            drawn = drawn + np.sign(missing) * np.minimum(random.multinomial(abs(missing), fuller / fuller.sum()), fuller)
         if shard < middle:
             stop, counts = middle, drawn
         else:
