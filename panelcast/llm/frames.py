@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import broadcast_if_small
 from panelcast.session import shared_folder
 from panelcast.tasks import batch_builder
 
 CHUNK_BYTES = 2 << 20
-MAX_BROADCAST_BYTES = 16 << 20
 _ROW_BYTES = 64
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -64,12 +64,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return tidy.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a materialised table for broadcast if it measures at most ``max_bytes``. Otherwise joins shuffle."""
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(df) if (size or 0) <= max_bytes else df
-
-
 def sized_chunks(batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that end with the row that fills ``chunk_bytes`` of a non-null column."""
     held, room = [], chunk_bytes

@@ -24,11 +24,12 @@ SIBLINGS_THAT_CLOSE = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "t
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
 )
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split()
+DISCUSSION_WORDS = frozenset("comment comments disqus replies reply".split())
+FURNITURE_WORDS = DISCUSSION_WORDS | frozenset(
+    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related search share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
@@ -55,6 +56,7 @@ class Element(NamedTuple):
     path: tuple[str, ...] = ()
     content_depth: int = 0
     furniture_depth: int = 0
+    in_discussion: bool = False
     in_link: bool = False
 
 
@@ -106,7 +108,9 @@ def read_blocks(html: str) -> tuple[list[Block], set[tuple[str, ...]]]:
             if tag in BLOCK_TAGS and around in ("p", *SIBLINGS_THAT_CLOSE.get(tag, ())):
                 close(around)
             if tag not in VOID_TAGS and not (tag == "svg" and match["attributes"].endswith("/")):
-                stack.append(_open(stack[-1], tag, match["attributes"]))
+                path = stack[-1].path
+                is_first = not blocks or blocks[-1].element.path[: len(path)] != path
+                stack.append(_open(stack[-1], tag, match["attributes"], is_first))
                 open_tags[tag] += 1
                 if tag in BLOCK_TAGS:
                     owners.append(stack[-1])
@@ -116,8 +120,11 @@ def read_blocks(html: str) -> tuple[list[Block], set[tuple[str, ...]]]:
     return blocks, paths
 
 
-def _open(parent: Element, tag: str, attribute_text: str) -> Element:
-    """The element that a start tag opens. Its step in a path leaves out what differs from page to page."""
+def _open(parent: Element, tag: str, attribute_text: str, is_first: bool) -> Element:
+    """The element that a start tag opens. Its step in a path leaves out what differs from page to page.
+
+    A header that ``is_first`` in an article holds its headline, and is no furniture.
+    """
     names, words, is_hidden = [], {tag} if tag in CONTAINER_TAGS else set(), False
     if attribute_text and _TELLING_ATTRIBUTE.search(attribute_text):
         attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
@@ -128,15 +135,16 @@ def _open(parent: Element, tag: str, attribute_text: str) -> Element:
         names = names or own_id.split()
         is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
 
-    _, block_tag, path, content_depth, furniture_depth, in_link = parent
+    _, block_tag, path, content_depth, furniture_depth, in_discussion, in_link = parent
     is_step = tag in CONTAINER_TAGS and len(path) < _MAX_PATH_DEPTH
     if is_step:
         path = (*path, ".".join([tag, *sorted({_DIGITS.sub("#", name) for name in names})]))
     marks = words & FURNITURE_WORDS
-    heads_article = marks == {"header"} and any(step.startswith("article") for step in parent.path)
+    in_discussion = in_discussion or bool(marks & DISCUSSION_WORDS)
+    heads_article = is_first and marks == {"header"} and any(step.startswith("article") for step in parent.path)
     if is_hidden or (marks or tag in FURNITURE_TAGS) and not heads_article:
         furniture_depth = len(parent.path) + 1
-    elif is_step and words & CONTENT_WORDS:
+    elif is_step and words & CONTENT_WORDS and not in_discussion:
         content_depth = len(path)
     block_tag = tag if tag in BLOCK_TAGS else block_tag
-    return Element(tag, block_tag, path, content_depth, furniture_depth, in_link or tag == "a")
+    return Element(tag, block_tag, path, content_depth, furniture_depth, in_discussion, in_link or tag == "a")

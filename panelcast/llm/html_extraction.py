@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import broadcast_if_small, checkpoint, map_chunks, valid_text
+from panelcast.llm.frames import checkpoint, map_chunks, valid_text
 from panelcast.llm.html_blocks import Block, read_blocks
+from panelcast.operators.joins import broadcast_if_small
 
 # A block counts fully for its own container, and this much for each one further out.
 _SHARES_OUTWARDS = (1.0, 0.6, 0.3)
