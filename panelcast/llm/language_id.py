@@ -1,7 +1,7 @@
 """Language identification by compression.
 
 Sample text of each language is a Zstandard raw-content dictionary. A text shrinks most with the
-dictionary of its own language, because that one offers the longest matches.
+dictionary of its own language, because that one offers the longest matches. Case is ignored.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import CHUNK_BYTES, doc_id, sample_per_class, sized_chunks, text_bytes
+from panelcast.llm.frames import CHUNK_BYTES, doc_id, sample_per_class, sized_chunks, valid_text
 from panelcast.session import collect_bounded
 from panelcast.tasks import batch_builder
 
@@ -24,6 +24,8 @@ MAX_MODEL_BYTES = 128 << 20
 
 # A long text is encoded in pieces. As one stream it would soon match itself, whatever the dictionary.
 _PIECE_BYTES = 2048
+# Zstandard stores a few words as they are. Padded with zeros, they are compressed, and their matches show.
+_PADDING = bytes(64)
 _SCHEMA = "doc_id long, best_lang string, score double, margin double, margin_bytes long"
 
 
@@ -33,10 +35,9 @@ def fit_dictionaries(docs: DataFrame, max_samples: int = 512, sample_bytes: int
     Texts without a letter teach nothing, so a language that has no others gets no dictionary. More than
     ``MAX_MODEL_BYTES`` in all are an error.
     """
+    texts = docs.where(_has_letter()).select(doc_id(), F.col("lang").cast("string").alias("lang"), _lowered_bytes())
     middle = F.greatest((F.octet_length("text") - sample_bytes) / 2, F.lit(0)).cast("int") + 1
-    excerpts = docs.where(F.col("text").rlike(r"\p{L}")).select(
-        doc_id(), F.col("lang").cast("string").alias("lang"), text_bytes().substr(middle, F.lit(sample_bytes)).alias("text")
-    )
+    excerpts = texts.withColumn("text", F.substring("text", middle, sample_bytes))
     sample = sample_per_class(excerpts, "lang", max_samples).select("lang", "text")
     by_language = defaultdict(set)
     for lang, text in collect_bounded(sample, MAX_MODEL_BYTES // sample_bytes, "sample texts"):
@@ -72,12 +73,19 @@ def identify_languages(
             lead = known * (second - sizes[best, np.arange(len(texts))])
             yield to_batch(chunk["doc_id"], languages[np.where(known, best, -1)], score, lead / second.clip(1), lead)
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    rated = docs.select(doc_id(), text_bytes(), has_letter).mapInArrow(classify, _SCHEMA)
+    rated = docs.select(doc_id(), _lowered_bytes(), _has_letter()).mapInArrow(classify, _SCHEMA)
     is_clear = (F.col("margin") >= min_margin) & (F.col("margin_bytes") >= min_margin_bytes)
     return rated.withColumn("lang_pred", F.when(is_clear, F.col("best_lang")).otherwise(UNDETERMINED))
 
 
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+
+
+def _lowered_bytes() -> Column:
+    return F.lower(valid_text()).cast("binary").alias("text")
+
+
 def _encoder(content: bytes) -> zstandard.ZstdCompressor:
     """Matches as short as a syllable count, and the tables are large enough to find them anywhere in ``content``."""
     parameters = zstandard.ZstdCompressionParameters(
@@ -91,4 +99,5 @@ def _encoder(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _encoded_size(encoder: zstandard.ZstdCompressor, text: bytes) -> int:
-    return sum(len(encoder.compress(text[at : at + _PIECE_BYTES])) for at in range(0, len(text), _PIECE_BYTES))
+    pieces = (text[at : at + _PIECE_BYTES] for at in range(0, len(text), _PIECE_BYTES))
+    return sum(len(encoder.compress(piece + _PADDING)) for piece in pieces)
