@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import HashIndex, chain, count_distinct, hash_spans, mix, owners, run_bounds
@@ -40,7 +40,7 @@ IDENTITY_GROUPS = (
 )
 THRESHOLD = 0.5
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
 _MIN_TOXIC_DOCUMENTS = 2
 _CHUNK_BYTES = 512 << 10
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -55,7 +55,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, text: str = "text"):
+    def score(self, text: str = "text") -> Column:
         """A column with the probability that a whole text is toxic. A null or empty one gets the lowest."""
 
         @F.arrow_udf("double")
