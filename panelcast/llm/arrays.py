@@ -85,6 +85,11 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
+def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    """Each piece of ``values`` as a list."""
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """A view whose element ``i`` is the little-endian number in ``data[i : i + 8]``, padded with zeros."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

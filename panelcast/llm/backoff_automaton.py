@@ -69,7 +69,13 @@ class BackoffAutomaton:
     """
 
     def __init__(
-        self, tokens: np.ndarray, names: np.ndarray, counts: np.ndarray, unigram_total: int, order: int, smoothing: Smoothing
+        self,
+        tokens: np.ndarray,
+        names: np.ndarray,
+        counts: np.ndarray,
+        unigram_total: int,
+        order: int,
+        smoothing: Smoothing,
     ):
         self.order, self._index = order, HashIndex(names)
         self._names, self._counts = np.append(names, END), np.append(counts, 0)

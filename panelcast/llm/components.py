@@ -25,5 +25,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = nodes.select("node", F.least("node", "first"))
         known = edges.join(least.toDF("high", "x"), "high").join(least.toDF("low", "y"), "low")
         # A node keeps only its best hook, but every moved link stays.
-        offers = known.selectExpr("stack(2, high, null, greatest(x, y), least(x, y)) AS (high, moved)", "least(x, y) low")
+        hook_and_link = "stack(2, high, null, greatest(x, y), least(x, y)) AS (high, moved)"
+        offers = known.selectExpr(hook_and_link, "least(x, y) AS low")
         edges = checkpoint(offers.where("high != low").groupBy("high", "moved").agg(F.min("low").alias("low")))

@@ -87,15 +87,16 @@ def _exchange(
     def reply(parcels: pa.Table, pool: _Pool, totals: np.ndarray, figures: list[int] | None) -> pa.Table:
         contents = [_pack(totals[positions]) for positions in pool.positions]
         once = [figures, *[None] * (len(contents) - 1)]
-        return pa.Table.from_batches([as_replies(*(parcels[c].to_numpy() for c in ("receiver", "block")), contents, once)])
+        addresses = parcels["receiver"].to_numpy(), parcels["block"].to_numpy()
+        return pa.Table.from_batches([as_replies(*addresses, contents, once)])
 
     def answer(parcels: pa.Table) -> pa.Table:
         pool = _Pool(parcels)
         return reply(parcels, pool, pool.totals, tally(pool.hashes, pool.totals))
 
     def merge(parcels: pa.Table) -> pa.Table:
-        pool = _Pool(parcels)
-        return pa.Table.from_batches([as_merged([parcels["receiver"][0].as_py()], [_pack_counts(pool.hashes, pool.totals)])])
+        pool, receiver = _Pool(parcels), parcels["receiver"][0].as_py()
+        return pa.Table.from_batches([as_merged([receiver], [_pack_counts(pool.hashes, pool.totals)])])
 
     def relay(parcels: pa.Table, answers: pa.Table) -> pa.Table:
         figures = [sum(values) for values in zip(*filter(None, answers["tally"].to_pylist()))]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import bounds_of, count_distinct, flat_bytes, hash_spans, owners, ranges
+from panelcast.llm.arrays import bounds_of, count_distinct, flat_bytes, hash_spans, owners, ranges, to_lists
 from panelcast.llm.frames import CHUNK_BYTES, doc_id, sized_chunks
 
 SIGNATURE_SIZE = 128
@@ -45,7 +45,7 @@ def _signatures(texts: pa.Array, size: int) -> pa.Array:
     bounds = np.searchsorted(ordered, np.arange(len(texts) + 1) << _HASH_BITS)
     kept = np.minimum(np.diff(bounds), size)
     least = ordered[ranges(bounds[:-1], kept)] & (1 << _HASH_BITS) - 1
-    return pa.ListArray.from_arrays(bounds_of(kept).astype(np.int32), least.astype(np.int32))
+    return to_lists(least.astype(np.int32), bounds_of(kept))
 
 
 def fingerprint(text: Column, size: int = SIGNATURE_SIZE) -> Column:

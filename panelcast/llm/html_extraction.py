@@ -103,7 +103,7 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
         return [chunk["page_id"], chunk["url"], [main_text(html, paths or ()) for html, paths in pairs]]
 
     winners = checkpoint((elect_host_paths(pages) if host_paths is None else host_paths).select("host", "paths"))
-    url = F.col("url").cast("string")
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), url.alias("url"), host_of(url), valid_text("html"))
+    page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
+    rows = pages.select(page_id.alias("page_id"), url.alias("url"), host_of(url), valid_text("html"))
     guided = rows.join(broadcast_if_small(winners), "host", "left")
     return map_chunks(guided, extract, "page_id long, url string, text string", column="html")

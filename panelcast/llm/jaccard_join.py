@@ -51,7 +51,8 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least non-null id that links reach."""
-        groups = self._linkable.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("rows"))
+        least_id = F.min("doc_id").alias("component_id")
+        groups = self._linkable.groupBy("component").agg(least_id, F.count("*").alias("rows"))
         linked = attach_groups(self._linkable, checkpoint(groups), ["component"], size="rows")
         alone = self._alone.withColumn("component_id", F.col("doc_id"))
         columns = "doc_id", F.col("size").alias("n_shingles"), "component_id"
@@ -112,10 +113,10 @@ class JaccardJoin:
         sizes = F.col("x.size") + F.col("y.size")
         unlike_bits = sum(F.expr(f"bit_count(x.{field} ^ y.{field})") for field in SKETCH_FIELDS)
         differing = F.col("x.position") + F.col("y.position") + unlike_bits
-        by_length = F.least("x.size", "y.size")
-        by_position = F.expr("least(x.size - x.position, y.size - y.position)")
-        by_suffix = F.shiftright(sizes - differing, 1)
-        return self._is_enough(by_length, sizes) & self._is_enough(by_position, sizes) & self._is_enough(by_suffix, sizes)
+        by_length = self._is_enough(F.least("x.size", "y.size"), sizes)
+        by_position = self._is_enough(F.expr("least(x.size - x.position, y.size - y.position)"), sizes)
+        by_suffix = self._is_enough(F.shiftright(sizes - differing, 1), sizes)
+        return by_length & by_position & by_suffix
 
     def _is_enough(self, overlap: Column, sizes: Column) -> Column:
         return overlap * self.threshold.denominator >= (sizes - overlap) * self.threshold.numerator

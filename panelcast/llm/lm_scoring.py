@@ -23,7 +23,11 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 
 
 def score_documents(
-    docs: DataFrame, learn_from: Column, order: int = 3, smoothing: Smoothing = Smoothing(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    learn_from: Column,
+    order: int = 3,
+    smoothing: Smoothing = Smoothing(),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Score every whole text with a model of all the rows for which ``learn_from`` is true.
 

@@ -195,7 +195,8 @@ def draw_shard_counts(quotas: np.ndarray, shard: int, shard_blocks: int, seed: i
         drawn = random.binomial(counts, room / counts.sum())
         while missing := room - drawn.sum():
             fuller = counts - drawn if missing > 0 else drawn
-            drawn = drawn + np.sign(missing) * np.minimum(random.multinomial(abs(missing), fuller / fuller.sum()), fuller)
+            moved = np.minimum(random.multinomial(abs(missing), fuller / fuller.sum()), fuller)
+            drawn = drawn + np.sign(missing) * moved
         if shard < middle:
             stop, counts = middle, drawn
         else:

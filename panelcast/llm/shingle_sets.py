@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from panelcast.llm.arrays import HashIndex, bounds_of, chain, count_distinct, owners, ranges, reduce_pieces
+from panelcast.llm.arrays import HashIndex, bounds_of, chain, count_distinct, owners, ranges, reduce_pieces, to_lists
 from panelcast.llm.blocks import map_blocks, to_blocks
 from panelcast.llm.corpus_counts import corpus_counts, read_totals
 from panelcast.llm.frames import doc_id, row_key, text_bytes
@@ -52,22 +52,24 @@ def rare_first_sets(docs: DataFrame, width: int, threshold: Fraction, block_byte
         prefix_sizes = np.minimum(sizes + (-sizes * threshold.numerator) // threshold.denominator + 1, sizes)
         entry_counts = np.maximum(prefix_sizes - singles, 0)
         shared_counts = (sizes - singles) * (entry_counts > 0)
-        shared, entries = (ranges(bounds[:-1] + singles, n) for n in (shared_counts, entry_counts))
+        shared = shingles[ranges(bounds[:-1] + singles, shared_counts)]
+        entries, entry_bounds = ranges(bounds[:-1] + singles, entry_counts), bounds_of(entry_counts)
 
-        set_ids = [xxhash.xxh3_128_digest(shingles[a:b]) if n else None for a, b, n in zip(bounds, bounds[1:], entry_counts)]
-        commonness = reduce_pieces(np.add, np.log(counts[entries]), bounds_of(entry_counts)) / prefix_sizes.clip(1)
-        sketches = _suffix_sketches(shingles[shared], shared_counts, entry_counts)
+        sets = zip(np.split(shingles, bounds[1:-1]), entry_counts)
+        set_ids = [xxhash.xxh3_128_digest(members) if n_entries else None for members, n_entries in sets]
+        commonness = reduce_pieces(np.add, np.log(counts[entries]), entry_bounds) / prefix_sizes.clip(1)
+        sketches = _suffix_sketches(shared, shared_counts, entry_counts)
         fields = [shingles[entries].view(np.int64), ranges(singles, entry_counts), *sketches.view(np.int64)]
-        lists = (shared_counts, shingles[shared].view(np.int64)), (entry_counts, pa.StructArray.from_arrays(fields, _ENTRY_FIELDS))
-        listed = [pa.ListArray.from_arrays(bounds_of(n).astype(np.int32), values) for n, values in lists]
-        return [rows["doc_id"], rows["row_key"], sizes, set_ids, commonness, *listed]
+        prefixes = to_lists(pa.StructArray.from_arrays(fields, _ENTRY_FIELDS), entry_bounds)
+        shared_lists = to_lists(shared.view(np.int64), bounds_of(shared_counts))
+        return [rows["doc_id"], rows["row_key"], sizes, set_ids, commonness, shared_lists, prefixes]
 
     blocks = to_blocks(docs.select(doc_id(), row_key(), text_bytes()), block_bytes)
     replies = corpus_counts(blocks, lambda rows: count_distinct(hash_shingles(rows["text"], width)[0]))
     return map_blocks(blocks, replies, describe, _SCHEMA)
 
 
-def _order_sets(shingles: np.ndarray, bounds: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _order_sets(shingles: np.ndarray, bounds: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each text's distinct shingles by corpus count and then hash, their counts, and the texts' bounds."""
     distinct, _ = count_distinct(shingles)
     by_rarity = np.argsort(totals, kind="stable")

@@ -19,7 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import HashIndex, bounds_of, count_distinct, flat_bytes, hash_spans, ranges, run_bounds, to_binary
+from panelcast.llm.arrays import (
+    HashIndex,
+    bounds_of,
+    count_distinct,
+    flat_bytes,
+    hash_spans,
+    ranges,
+    run_bounds,
+    to_binary,
+    to_lists,
+)
 from panelcast.llm.blocks import BLOCK_BYTES, map_blocks, to_blocks
 from panelcast.llm.corpus_counts import corpus_counts, read_totals
 from panelcast.llm.frames import checkpoint, deal_into_buckets, doc_id, text_bytes
@@ -77,8 +87,8 @@ def _segments(
     singles_before = bounds_of(phrase_totals[HashIndex(count_distinct(hashes)[0]).find(hashes)] == 1)
 
     # Between two edges, all windows hold the same phrases and either all or none fit into their text.
-    changes = starts + 1, stops - width, text_bounds, text_bounds - width + 1, np.arange(0, len(data), _MAX_SEGMENT_WINDOWS)
-    edges, _ = count_distinct(np.concatenate(changes).clip(0))
+    changes = starts + 1, stops - width, text_bounds, text_bounds - width + 1
+    edges, _ = count_distinct(np.concatenate([*changes, np.arange(0, len(data), _MAX_SEGMENT_WINDOWS)]).clip(0))
     window = edges[:-1]
     first = np.searchsorted(starts, window)
     beyond = np.maximum(np.searchsorted(stops, window + width, "right"), first)
@@ -122,7 +132,8 @@ def _repeated_spans(segments: DataFrame, width: int, bucket_bytes: int) -> DataF
 
     skips = F.explode(F.sequence(F.lit(0), F.octet_length("text") - width)).alias("skip")
     standing = found.where("text IS NOT NULL").select("*", skips)
-    digests = standing.selectExpr("block", "start + skip AS start", f"unhex(md5(substr(text, skip + 1, {width}))) digest")
+    digest = F.unhex(F.md5(F.substring("text", F.col("skip") + 1, width))).alias("digest")
+    digests = standing.select("block", F.expr("start + skip AS start"), digest)
     in_several = digests.groupBy("digest").count().where("count > 1")
     between_tasks = digests.join(in_several, "digest", "semi").select("block", "start", F.col("start") + width)
     return found.where("text IS NULL").drop("text").union(between_tasks)
@@ -140,4 +151,4 @@ def _cut_out(block: int, rows: pa.RecordBatch, spans: pa.Table) -> list:
     origins = np.repeat(text_bounds[:-1], np.diff(span_bounds))
     in_text = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "stop"])
     kept = to_binary(data[~is_removed], text_bounds - bounds_of(stops - starts)[span_bounds])
-    return [rows["doc_id"], np.diff(text_bounds), pa.ListArray.from_arrays(span_bounds.astype(np.int32), in_text), kept]
+    return [rows["doc_id"], np.diff(text_bounds), to_lists(in_text, span_bounds), kept]

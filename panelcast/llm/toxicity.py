@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import HashIndex, chain, count_distinct, hash_spans, mix, owners, run_bounds
+from panelcast.llm.arrays import HashIndex, chain, count_distinct, hash_spans, mix, owners, run_bounds, to_lists
 from panelcast.llm.frames import checkpoint, doc_id, map_chunks, sample_per_class, sized_chunks, valid_text
 from panelcast.llm.logistic import SparseColumns, fit_paired_logistic, sigmoid
 from panelcast.llm.words import NO_PUNCTUATION, split_words
@@ -154,8 +154,7 @@ def _present(texts: pa.Array, index: HashIndex) -> tuple[np.ndarray, np.ndarray]
 
 def _feature_lists(texts: pa.Array, index: HashIndex) -> pa.ListArray:
     rows, columns = _present(texts, index)
-    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), columns.astype(np.int32))
+    return to_lists(columns.astype(np.int32), np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:

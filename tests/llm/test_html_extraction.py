@@ -15,7 +15,8 @@ FURNITURE = """<header><h1>Site</h1></header><nav><a href="/a>b">Home</a></nav><
 <aside><p>Elsewhere, at some length</p></aside><form><label>Name</label><textarea><p>x</p></textarea></form>
 <div class="comments"><article class="comment"><p>{0}</p></article><div class="content"><p>{0}</p></div></div>
 <div><ul><li><a href=/1>One more story</a><li><a href=/2>Another story</a></ul></div><p hidden>Unseen</p>
-<footer>&copy; Us</footer><!-- <p>old</p> --><script>var t="</p>";</script><style>p{{}}</style>""".format("Me too. " * 20)
+<footer>&copy; Us</footer><!-- <p>old</p> --><script>var t="</p>";</script><style>p{{}}</style>
+""".format("Me too. " * 20)
 ARTICLE = "<p><b>First\n  &amp; fore<i>most</i><br>line<p>A <a href=x>link</a>, 1 < 2 &#x1F600;</p><ul><li>a<li>b</ul>"
 TEXT = "Title\n\nFirst & foremost line\n\nA link, 1 < 2 😀\n\na\n\nb"
 
@@ -43,20 +44,21 @@ def test_broken_markup_is_no_error(parts):
 def test_a_host_outvotes_a_misleading_page_and_keeps_a_second_template(spark):
     rng, usual = random.Random(1), "<div class='k{0}'><p>{1}</p></div><div class=q><p>{2}</p></div>"
     articles = [prose(rng, 80) for _ in range(12)] + ["Short.", ""]
-    pages = [(i, f"https://user@Hot.example:{i}/{i}", usual.format(i, text, prose(rng, 20))) for i, text in enumerate(articles)]
+    pages = [(i, f"https://u@Hot.example:{i}/{i}", usual.format(i, articles[i], prose(rng, 20))) for i in range(14)]
     articles += [prose(rng, 50) for _ in range(8)]
     pages += [(i, "http://hot.example", f"<section><p>{articles[i]}</p></section>") for i in range(14, 22)]
-    pages += [(22, "//other.example/?x", usual.format(0, "Byline", "The article of another host."))]
+    articles += ["The article of another host."]
+    pages += [(22, "//other.example/?x", usual.format(0, "Byline", articles[22]))]
     assert main_text(pages[12][2]) != "Short."
     table = documents(spark, pages, SCHEMA)
     assert_rows(elect_host_paths(table), [("hot.example", [["div.k#"], ["section"]]), ("other.example", [["div.q"]])])
-    assert_rows(extract_main_text(table).select("page_id", "text"), enumerate([*articles, "The article of another host."]))
+    assert_rows(extract_main_text(table).select("page_id", "text"), enumerate(articles))
 
 
 def test_odd_pages_and_no_rows(spark):
     long = prose(random.Random(2), 50_000)
-    pages = [(1, None, "<p>a"), (None, "no url", "b"), (2, "http://h", None), (3, "http://h", ""), (4, "http://h", "<nav>x")]
-    pages += [(5, "http://deep", "<div>" * 3000 + long)] * 2
+    pages = [(1, None, "<p>a"), (None, "no url", "b"), (2, "http://h", None), (3, "http://h", "")]
+    pages += [(4, "http://h", "<nav>x"), *[(5, "http://deep", "<div>" * 3000 + long)] * 2]
     expected = [(*page[:2], text) for page, text in zip(pages, ["a", "b", "", "", "", long, long])]
     assert_rows(extract_main_text(documents(spark, pages, SCHEMA)), expected)
     assert extract_main_text(documents(spark, [], SCHEMA)).collect() == []

@@ -60,8 +60,8 @@ def test_components_and_pairs_equal_those_of_all_pairs(spark, width, threshold):
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{i}" for i in range(104)]
-    rows = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:])), *[(4, "x")] * 2, (5, ""), (6, "")]
-    docs = documents(spark, rows)
+    rows = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:]))]
+    docs = documents(spark, [*rows, (4, "x"), (4, "x"), (5, ""), (6, "")])
     assert_rows(drop_near_duplicates(docs), docs.where("doc_id != 2").distinct())
 
 

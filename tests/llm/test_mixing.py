@@ -46,10 +46,12 @@ def test_blocks_hold_each_sources_target_and_no_word_too_often(spark):
     assert sum(len(block.text.split()) != 16 for block in blocks) <= 3 * len(weights)
 
     drawn = Counter(word for block in blocks for word in block.text.split())
-    assert {row.doc_id: row.taken for row in usage} == {i: sum(drawn[word] for word in text.split()) for i, text, _ in rows}
+    taken = {doc_id: sum(drawn[word] for word in text.split()) for doc_id, text, _ in rows}
+    assert {row.doc_id: row.taken for row in usage} == taken
     targets, sizes = ({row.source: row[name] for row in usage} for name in ("target", "source_size"))
     unit = (sum(sizes.values()) - 3 * sizes["rare"]) / 4
-    assert targets == pytest.approx({"hot": unit, "warm": 2 * unit, "rare": 3 * sizes["rare"], None: unit, "unweighted": 0})
+    expected = {"hot": unit, "warm": 2 * unit, "rare": 3 * sizes["rare"], None: unit, "unweighted": 0}
+    assert targets == pytest.approx(expected)
     for source, target in targets.items():
         times = [drawn[word] for _, text, own in rows if own == source for word in text.split()]
         assert sum(times) == round(target) and max(times) <= min(min(times) + 1, 3)

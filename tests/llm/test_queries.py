@@ -92,7 +92,8 @@ def test_packed_sequences(spark, medium_dir, rows):
     tokenizer, pieces = Tokenizer.from_file(tokenizer_file()), queries.packed_sequences(spark, medium_dir).toPandas()
     ids = {doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for doc_id, text in rows}
     assert pieces.groupby("doc_id").length.sum().to_dict() == {doc_id: len(own) for doc_id, own in ids.items()}
-    assert list(pieces.ids_crc32) == [zlib.crc32(ids[p.doc_id][p.start : p.start + p.length]) for p in pieces.itertuples()]
+    for piece in pieces.itertuples():
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
     assert pieces.length.sum() / (2048 * pieces.sequence_id.nunique()) > 0.99
 
 
