@@ -1,4 +1,4 @@
-"""The command line: ``python -m panelcast list | ingest | load | summarize | merge | panel | run | follow | obsolete``."""
+"""The command line. ``python -m panelcast --help`` lists its commands."""
 
 from __future__ import annotations
 

@@ -114,7 +114,8 @@ def fit_absolute_error(
             state, earlier = states[target], fits[target].objective if target in fits else np.inf
             if "weights" in state:
                 objective = learner.objective(state, sums)
-                fits[target] = AbsoluteFit(stats[target].forecaster("linear", learner.params(state)), int(sums["n"]), objective)
+                model = stats[target].forecaster("linear", learner.params(state))
+                fits[target] = AbsoluteFit(model, int(sums["n"]), objective)
                 if np.all(earlier - objective <= tolerance * np.maximum(objective, _SMALL_OBJECTIVE)):
                     continue
             moving[target] = learner.update(state, sums, losses=())

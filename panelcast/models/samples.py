@@ -72,7 +72,8 @@ def write_target_stats(spark: SparkSession, stats: Mapping[str, TargetStats], fo
 def read_target_stats(spark: SparkSession, folder: str) -> dict[str, TargetStats]:
     """The statistics that were last written to ``folder``; none if nothing was."""
     described, _ = files.read_arrays(spark, folder) or ([], {})
-    return {d["target"]: TargetStats(**d | {"features": tuple(FeatureStats(**s) for s in d["features"])}) for d in described}
+    fitted = [TargetStats(**d | {"features": tuple(FeatureStats(**s) for s in d["features"])}) for d in described]
+    return {stats.target: stats for stats in fitted}
 
 
 def training_samples(panel: DataFrame, spec: PanelSpec, stats: Mapping[str, TargetStats]) -> DataFrame:

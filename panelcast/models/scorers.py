@@ -131,7 +131,8 @@ def score_by_join(
         return _one_row_per_step(weighted.groupBy(*keys).agg(sum_per_step("input * weights[{}]", "predicted")), horizon)
 
     rises = [(name, _CONSTANT_TERM, 0.0) for name in scenarios]
-    rises += [(name, features.index(f), by - 1) for name in scenarios for f, by in scenarios[name].items() if f in features]
+    for name, factors in scenarios.items():
+        rises += [(name, place, factors[feature] - 1) for place, feature in enumerate(features) if feature in factors]
     scored = (
         weighted.groupBy(*keys, "place")
         .agg(sum_per_step("input * weights[{}]", "input"))

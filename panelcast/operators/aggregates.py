@@ -61,8 +61,8 @@ def partial_totals(df: DataFrame, keys: Sequence[str], columns: Sequence[str], *
 
 def merge_totals(totals: DataFrame, keys: Sequence[str], greatest: Collection[str] = ()) -> DataFrame:
     """Add up the columns of :func:`partial_totals` per key, but take the maximum of those in ``greatest``."""
-    merged = [f"{'max' if c in greatest else 'sum'}({quoted(c)}) AS {quoted(c)}" for c in totals.columns if c not in keys]
-    return totals.groupBy(*keys).agg(*map(F.expr, merged))
+    functions = {quoted(name): "max" if name in greatest else "sum" for name in totals.columns if name not in keys}
+    return totals.groupBy(*keys).agg(*[F.expr(f"{function}({name}) AS {name}") for name, function in functions.items()])
 
 
 def totals_to_means(totals: DataFrame, columns: Sequence[str]) -> DataFrame:

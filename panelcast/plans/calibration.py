@@ -31,10 +31,11 @@ def aqi_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     years = days.groupBy(*_COUNTY_NAME, F.expr("bigint(year(reading_date)) AS year")).agg(
         F.count("*").alias("monitor_days"), F.median("peak").alias("monitor_median")
     )
-    both = join_panel(years, [county_spine(tables)], COUNTY_NAME_YEAR).join(county_codes(tables["counties"]), _COUNTY_NAME)
+    coded = years.join(county_codes(tables["counties"]), _COUNTY_NAME)
+    both = join_panel(coded, [county_spine(tables)], COUNTY_NAME_YEAR)
     rows = materialize(both.select("county_fips", "year", "monitor_days", "monitor_median", "aqi_median"))
 
-    fit = [f"regr_{part}(aqi_median, monitor_median)" for part in ("intercept", "slope")]
     varies = "min(monitor_median) < max(monitor_median)"
-    intercept, slope = rows.where("aqi_median IS NOT NULL").selectExpr(*[f"if({varies}, {x}, null)" for x in fit]).first()
+    fit = [f"if({varies}, regr_{part}(aqi_median, monitor_median), null)" for part in ("intercept", "slope")]
+    intercept, slope = rows.where("aqi_median IS NOT NULL").selectExpr(*fit).first()
     return rows.withColumn("calibrated_aqi", F.expr(f"{double_sql(intercept)} + {double_sql(slope)} * monitor_median"))

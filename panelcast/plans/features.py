@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from panelcast.domain import COUNTY_YEARS, PANEL_MEASURES, TARGETS
 from panelcast.functions.numbers import is_finite
 from panelcast.models.forecaster import Models
-from panelcast.models.samples import TargetStats, fit_target_stats, read_target_stats, training_samples, write_target_stats
+from panelcast.models.samples import (
+    TargetStats,
+    fit_target_stats,
+    read_target_stats,
+    training_samples,
+    write_target_stats,
+)
 from panelcast.models.scoring import predict_samples
 from panelcast.operators.columns import check_columns, select_numeric, stack_columns, union_by_name
 from panelcast.operators.filters import drop_missing, filter_category

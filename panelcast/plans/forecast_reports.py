@@ -55,7 +55,8 @@ def write_forecast_grids(archive: DataFrame, out: str) -> DataFrame:
 
 def forecast_grids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pivot the archived forecasts into a state-by-year grid per target, and list each grid's cells."""
-    return write_forecast_grids(Tables(spark, data_dir)["forecast_archive"], job_folder(spark, "forecast_grids", out_dir))
+    archive = Tables(spark, data_dir)["forecast_archive"]
+    return write_forecast_grids(archive, job_folder(spark, "forecast_grids", out_dir))
 
 
 def write_map_table(forecasts: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:

@@ -149,13 +149,11 @@ class StoredStatePanel:
         """
         is_early, paths = _before("received_at", self.new_from), tables.data_files("pollution_readings")
         early, late = ({f"{name} {side} {self.new_from}": paths[name] for name in paths} for side in ("before", "from"))
+        self.load_other_sources(tables)
         if not self.totals.exists() or self.totals.batch_names() - early.keys() - late.keys():
             log.info("Counting all readings of %s from the start", tables.folder)
-            first_totals = self._totals_of(self._read(early.values()).where(is_early))
-            run_together(self.spark, lambda: self.totals.replace(first_totals, early), lambda: self.load_other_sources(tables))
+            self.totals.replace(self._totals_of(self._read(early.values()).where(is_early)), early)
             self.publish()
-        else:
-            self.load_other_sources(tables)
         for batches, belongs in ((early, is_early), (late, ~is_early)):
             if uncounted := batches.keys() - self.totals.batch_names():
                 self.add(self._read([batches[name] for name in uncounted]).where(belongs), uncounted)

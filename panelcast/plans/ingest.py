@@ -92,7 +92,12 @@ def read_counties_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_raw_files(
-    spark: SparkSession, data_dir: str, aqi_dir: str, exports: Exports, states: DataFrame, counties_csv: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    aqi_dir: str,
+    exports: Exports,
+    states: DataFrame,
+    counties_csv: str | None = None,
 ) -> None:
     """Write the tables that jobs read from ``data_dir``. Only the county jobs need the list of counties."""
     tables = Tables(spark, data_dir)
@@ -143,7 +148,9 @@ def merge_exports(spark: SparkSession, exports: Exports, out_dir: str) -> DataFr
     return read_written_csv(spark, f"{out_dir}/state_panel", panel.schema)
 
 
-def raw_files_to_panel(spark: SparkSession, aqi_dir: str, exports: Exports, states: DataFrame, out_dir: str) -> DataFrame:
+def raw_files_to_panel(
+    spark: SparkSession, aqi_dir: str, exports: Exports, states: DataFrame, out_dir: str
+) -> DataFrame:
     """:func:`store_aqi_summary` and then :func:`merge_exports`."""
     store_aqi_summary(spark, aqi_dir, states, out_dir)
     return merge_exports(spark, exports, out_dir)

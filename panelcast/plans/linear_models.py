@@ -25,7 +25,13 @@ from panelcast.models.scoring import forecast_panel, model_windows, predict_cand
 from panelcast.operators.metrics import evaluate_forecast, step_errors
 from panelcast.operators.splits import SPLITS
 from panelcast.plans.county_panel import store_county_panel
-from panelcast.plans.features import cut_county_samples, open_county_samples, save_target_stats, store_and_rate, yearly_predictions
+from panelcast.plans.features import (
+    cut_county_samples,
+    open_county_samples,
+    save_target_stats,
+    store_and_rate,
+    yearly_predictions,
+)
 from panelcast.session import collect_bounded, job_folder, materialize, parameter_table
 from panelcast.sources.csv import write_csv
 from panelcast.sources.tables import Tables, write_table
@@ -78,7 +84,8 @@ def further_measures_forecast(
     with every measure found, and each of ``targets`` replaces only its own model, statistics and ratings.
     """
     out = job_folder(spark, "further_measures_forecast", out_dir)
-    tables = Tables(spark, data_dir, further_measures=True, elsewhere=readings_dir and {"pollution_readings": readings_dir})
+    elsewhere = {"pollution_readings": readings_dir} if readings_dir else {}
+    tables = Tables(spark, data_dir, further_measures=True, elsewhere=elsewhere)
     used = {*tables.reading_measures(), "date", "state", "county"}
     log.info("Reading columns that are not used: %s", ", ".join(sorted({*tables["pollution_readings"].columns} - used)))
     panel = store_county_panel(tables, out)

@@ -11,7 +11,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.domain import AQI_OPTIONAL, AQI_REQUIRED, PANEL_MEASURES, READING_IDS, READING_MEASURES, STATE_YEARS, UNKNOWN_STATE
+from panelcast.domain import (
+    AQI_OPTIONAL,
+    AQI_REQUIRED,
+    PANEL_MEASURES,
+    READING_IDS,
+    READING_MEASURES,
+    STATE_YEARS,
+    UNKNOWN_STATE,
+)
 from panelcast.functions.dates import extract_year
 from panelcast.operators.aggregates import (
     derive_lookup,
@@ -28,9 +36,9 @@ from panelcast.operators.gaps import fill_gaps
 from panelcast.operators.joins import enrich_with_default, join_panel, resolve_key
 from panelcast.operators.ordering import preview, sort_panel
 from panelcast.plans.cleaning import aqi_measures, cardio_values, resp_values, with_reading_year
-from panelcast.session import job_folder, materialize, run_together
+from panelcast.session import job_folder, run_together
 from panelcast.sources.csv import write_csv
-from panelcast.sources.tables import Tables, quarantine, write_table
+from panelcast.sources.tables import Tables, quarantine
 
 log = logging.getLogger(__name__)
 

@@ -118,7 +118,11 @@ class Tables:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, further_measures: bool = False, elsewhere: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        further_measures: bool = False,
+        elsewhere: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -144,7 +148,7 @@ class Tables:
         """For each of these tables that exists, a digest that changes whenever one of its files does."""
         present = [table for table in tables if files.exists(self.spark, self.path(table))]
         listings = run_together(self.spark, *[partial(self.data_files, table) for table in present])
-        return {table: hashlib.sha256(repr(sorted(names)).encode()).hexdigest() for table, names in zip(present, listings)}
+        return dict(zip(present, (hashlib.sha256(repr(sorted(names)).encode()).hexdigest() for names in listings)))
 
     def store(self, build: Callable[[Tables], DataFrame], sources: Sequence[str], path: str) -> DataFrame:
         """Write what ``build`` makes of the tables ``sources``, with a record of the files that it was made of."""
@@ -167,7 +171,8 @@ class Tables:
             elif record["further_measures"] or not self.further_measures:
                 log.info("Using the stored table %s", self.path(name))
                 return self.spark.read.parquet(self.path(name))
-            tables = Tables(self.spark, self.folder, self.further_measures or record["further_measures"], self._elsewhere)
+            if record["further_measures"]:
+                tables = Tables(self.spark, self.folder, further_measures=True, elsewhere=self._elsewhere)
         return materialize(build(tables)) if read_often else build(tables)
 
     def __getitem__(self, table: str) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from panelcast.domain import AQI_MEASURES, READING_MEASURES, STATE_YEARS
 from panelcast.operators.aggregates import merge_totals, partial_totals, totals_to_means
 from panelcast.operators.joins import enrich_with_default
-from panelcast.plans.aqi_files import FILE_PATTERN, REQUIRED_HEADERS, parse_aqi_lines, report_bad_lines, report_refused_files
+from panelcast.plans.aqi_files import (
+    FILE_PATTERN,
+    REQUIRED_HEADERS,
+    parse_aqi_lines,
+    report_bad_lines,
+    report_refused_files,
+)
 from panelcast.plans.cleaning import aqi_measures, with_reading_year
 from panelcast.plans.state_panel import with_state_codes
 from panelcast.session import run_together

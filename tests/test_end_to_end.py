@@ -90,7 +90,8 @@ def test_a_refresh_after_each_ingest_counts_every_reading_once(spark, raw, tmp_p
     tables, exports = f"{tmp_path}/tables", Exports(f"{tmp_path}/pollution.csv", f"{raw}/cardio.csv", f"{raw}/resp.csv")
     receipts = []
     for values in ([1], [1, 4, 4], [1, 6]):
-        Path(exports.pollution_csv).write_text("Date,State,O3 Mean\n" + "".join(f"2011-05-01,Ohio,{v}\n" for v in values))
+        lines = ["Date,State,O3 Mean", *(f"2011-05-01,Ohio,{value}" for value in values)]
+        Path(exports.pollution_csv).write_text("\n".join(lines))
         ingest_raw_files(spark, tables, str(raw), exports, us_states(spark))
         refreshed = state_panel_refresh(spark, tables, f"{tmp_path}/stored").where("year = 2011")
         assert_rows(refreshed.select("o3_mean", "new_readings"), [(sum(values) / len(values), len(values))])
@@ -101,7 +102,7 @@ def test_a_refresh_after_each_ingest_counts_every_reading_once(spark, raw, tmp_p
 
 def test_the_command_line_goes_from_exports_to_reports_on_its_own_forecasts(spark, tmp_path):
     """The made-up exports have times in their dates, and a measure that no table declares."""
-    years = [(name, code, year) for name, code in (("Ohio", 39), ("Alabama", 1), ("Utah", 49)) for year in range(2000, 2018)]
+    years = [(*state, year) for state in (("Ohio", 39), ("Alabama", 1), ("Utah", 49)) for year in range(2000, 2018)]
     layouts = {
         "annual_aqi_by_county_all.csv": ("State,County,Year,Days with AQI,Median AQI", "{0},Lake,{2},300,{3}"),
         "pollution.csv": ("Date,State,County,O3 Mean,PM25 Mean,Method", "{2}-05-01 13:30:00,{0},Lake,{3},{1},auto"),
@@ -112,8 +113,9 @@ def test_the_command_line_goes_from_exports_to_reports_on_its_own_forecasts(spar
     for name, (header, line) in layouts.items():
         (tmp_path / name).write_text("\n".join([header, *(line.format(*row, row[1] + row[2] - 1980) for row in years)]))
     data, timed = f"--data={tmp_path}/tables", ["--date-formats", "yyyy-MM-dd HH:mm:ss"]
+    sources = [f"--aqi-dir={tmp_path}", *export_arguments(tmp_path), f"--counties-csv={tmp_path}/counties.csv"]
     commands = [
-        ["ingest", f"--aqi-dir={tmp_path}", *export_arguments(tmp_path), f"--counties-csv={tmp_path}/counties.csv", *timed],
+        ["ingest", *sources, *timed],
         ["run", "county_year_panel", f"--out={tmp_path}/county"],
         ["run", "state_year_panel", f"--out={tmp_path}/tables", "--set=further_measures=true"],
         ["run", "train_resp_forecaster", f"--out={tmp_path}/trained"],
@@ -121,11 +123,13 @@ def test_the_command_line_goes_from_exports_to_reports_on_its_own_forecasts(spar
         ["run", "forecast_run_reports", f"--out={tmp_path}/archive", f"--set=model_dir={tmp_path}/trained/models"],
     ]
     assert [main([*command, data]) for command in commands] == [0] * len(commands)
-    assert set(pd.read_parquet(tmp_path / "county/result").dropna(subset="o3_mean").county_fips) == {"01001", "39001", "49001"}
+    counties = pd.read_parquet(tmp_path / "county/result").dropna(subset="o3_mean")
+    assert set(counties.county_fips) == {"01001", "39001", "49001"}
     for output in ("history", "metrics"):
         assert set(csv_folder(tmp_path / "trained" / output).target) == set(TARGETS)
     assert set(pd.read_parquet(tmp_path / "trained/predictions").target) == set(TARGETS)
-    assert pd.read_parquet(tmp_path / "trained/feature_stats").query("feature == 'pm25_mean'").kept.tolist() == [True, True]
+    features = pd.read_parquet(tmp_path / "trained/feature_stats")
+    assert list(features[features.feature == "pm25_mean"].kept) == [True, True]
     reports = pd.read_parquet(tmp_path / "archive/result")
     assert reports.dropna(subset="value").report.value_counts().to_dict() == {"grid": 30, "map": 30, "what_if": 8}
     grid = csv_folder(tmp_path / "archive/runs/own/grid_resp_rate")

@@ -32,10 +32,14 @@ WEIGHTS = [
 ]
 TABLES = {
     "states": ("state_name state_abbr state_fips", [("avalon", "AV", "01")]),
-    "counties": ("county_fips state_fips county", [(f"0100{i}", "01", n) for i, n in enumerate(["Long", "Short", "None"])]),
+    "counties": (
+        "county_fips state_fips county",
+        [("01000", "01", "Long"), ("01001", "01", "Short"), ("01002", "01", "None")],
+    ),
     "county_aqi": (
         "state county year median_aqi",
-        [*(("Avalon", "Long", y, 40.0) for y in YEARS), *(("AVALON", "Short", y, 9.0) for y in (2001, 2001, 2002, 2005, 2007))],
+        [("Avalon", "Long", year, 40.0) for year in YEARS]
+        + [("AVALON", "Short", year, 9.0) for year in (2001, 2001, 2002, 2005, 2007)],
     ),
     "pollution_readings": (
         "state county date o3_mean",
@@ -63,7 +67,9 @@ TABLES = {
     "scenario_archive": (
         "run_id pollutant target avg_delta",
         [
-            *((run, name, "resp_rate", delta) for run, name, delta in [(1, "o3_mean", 1.0), (1, "O3_aqi", 5.0), (2, "o3", -1.0)]),
+            (1, "o3_mean", "resp_rate", 1.0),
+            (1, "O3_aqi", "resp_rate", 5.0),
+            (2, "o3", "resp_rate", -1.0),
             (2, "co_mean", "resp_rate", -4.0),
             (2, "dust", "resp_rate", -1.0),
             (2, "dust", "cardio_rate", 0.5),
@@ -155,5 +161,6 @@ def test_model_input_drift(result_of):
     """The saved scaling changes nothing, so a value is outlying above 3. In 2002 county Short has a row too."""
     expected = [("o3_mean", 2002, 1, 1, 2.0, 0.0, 0), ("resp_rate", 2002, 1, 1, 4.0, 0.0, 1)]
     expected += [("o3_mean", 2004, 1, 0, 4.0, 0.0, 1), ("resp_rate", 2004, 1, 0, 8.0, 0.0, 1)]
-    expected += [(name, year, 0, n, None, None, 0) for name in ("co_mean", "cardio_rate") for year, n in ((2002, 2), (2004, 1))]
+    for name in ("co_mean", "cardio_rate"):
+        expected += [(name, 2002, 0, 2, None, None, 0), (name, 2004, 0, 1, None, None, 0)]
     assert_rows(result_of("model_input_drift").where("year IN (2002, 2004)"), expected, 1e-6)

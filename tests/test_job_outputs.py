@@ -58,7 +58,8 @@ def test_a_run_joins_the_archives_once_and_is_reported_from_there(spark, run_job
     given, archived = (Tables(spark, folder)["forecast_archive"] for folder in (messy_dir, out))
     own = ArchivedRun(Tables(spark, messy_dir), str(out), "own")
     assert_rows(archived, given.union(own.read("forecast_archive")))
-    assert {row.year - row.base_year for row in own.read("forecast_archive").collect() if row.issued_at} == {1, 2, 3, 4, 5}
+    steps = {row.year - row.base_year for row in own.read("forecast_archive").collect() if row.issued_at}
+    assert steps == {1, 2, 3, 4, 5}
     another = ArchivedRun(Tables(spark, messy_dir), str(out), "another")
     assert another.run_id == own.run_id + 1
     with pytest.raises(FileNotFoundError, match="Missing forecast_archive rows of run another"):

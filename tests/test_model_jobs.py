@@ -231,13 +231,15 @@ def test_stored_samples_give_the_same_model_without_the_raw_tables(spark, run_jo
 def test_ablation_equals_refitting_on_the_remaining_columns(spark, medium_dir, samples_dir, samples):
     gases = np.tile([name.partition("_")[0] for name in PANEL_MEASURES], 8)
     kept = {left_out: gases != left_out for left_out in ("none", "o3", "co", "so2", "no2")}
+    kept["all"] = np.isin(gases, ["resp", "cardio"])
     expected = []
     for target, (keys, x, y) in samples.items():
-        inputs = {name: x[:, [*mask, True]] for name, mask in (kept | {"all": np.isin(gases, ["resp", "cardio"])}).items()}
+        inputs = {name: x[:, [*mask, True]] for name, mask in kept.items()}
         errors = {name: rest @ ridge(*train_part(keys, rest, y)) - y for name, rest in inputs.items()}
         for name, split in product(errors, set(keys.split)):
             own, full = (np.abs(errors[which][keys.split == split]) for which in (name, "none"))
-            expected.append((target, name, split, len(own), own.mean(), np.mean(own**2) ** 0.5, own.mean() / full.mean()))
+            measures = own.mean(), np.mean(own**2) ** 0.5, own.mean() / full.mean()
+            expected.append((target, name, split, len(own), *measures))
     assert_rows(linear_models.pollutant_ablation(spark, medium_dir, samples_dir), expected, 1e-7)
 
 
@@ -252,7 +254,8 @@ def test_undeclared_measures_reach_the_models_and_targets_share_a_folder(spark,
     for delivery in (readings.where("row_no % 3 = 0"), wider.where("row_no % 3 > 0")):
         delivery.write.parquet(str(tmp_path), mode="append")
     result = linear_models.further_measures_forecast(spark, medium_dir, str(out), ["cardio_rate"], str(tmp_path))
-    assert_rows(result.select("target", "n_features", "further_features").distinct(), [("cardio_rate", 25, ["pm2.5_mean"])])
+    features = result.select("target", "n_features", "further_features").distinct()
+    assert_rows(features, [("cardio_rate", 25, ["pm2.5_mean"])])
     assert {path.relative_to(out).parts[0] for path in of_resp} == {"models", "feature_stats", "predictions", "metrics"}
     assert all(path.stat().st_mtime_ns == written for path, written in of_resp.items())
 
@@ -260,7 +263,8 @@ def test_undeclared_measures_reach_the_models_and_targets_share_a_folder(spark,
 def test_a_diverged_model_is_an_error_but_a_missing_one_predicts_the_mean(run_job, tmp_path, monkeypatch):
     panel = run_job("state_year_panel")[0]
     one_sample = panel.where("state_fips = '98' AND year < 2014")
-    assert {row.predicted for row in trainers.train_state_models(one_sample, ["resp_rate"], f"{tmp_path}/a").collect()} == {0}
+    unfitted = trainers.train_state_models(one_sample, ["resp_rate"], f"{tmp_path}/a")
+    assert {row.predicted for row in unfitted.collect()} == {0}
     monkeypatch.setattr(np.linalg, "solve", lambda system, right: right * np.nan)
     with pytest.raises(Exception, match="no finite forecast: resp_rate"):
         trainers.train_state_models(panel, ["resp_rate"], f"{tmp_path}/b", "linear")

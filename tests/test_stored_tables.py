@@ -1,4 +1,4 @@
-"""Tables that take merges: atomic commits, writes that follow the batch, and batches that come twice or out of order."""
+"""Tables that take merges: atomic commits, small writes, and batches that come twice or out of order."""
 
 import shutil
 from pathlib import Path
