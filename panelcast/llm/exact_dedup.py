@@ -8,7 +8,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import checkpoint, doc_id, repeat_rows, row_key, text_bytes
+from panelcast.llm.frames import checkpoint, doc_id, pick_rows, row_key, text_bytes
 from panelcast.operators.joins import attach_groups
 from panelcast.session import job_folder
 from panelcast.sources import files
@@ -86,5 +86,4 @@ class DigestIndex:
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     """The rows that :meth:`DigestIndex.add` keeps, with all their columns."""
-    kept = index.add(docs, batch).where("kept")
-    return repeat_rows(docs, kept.select("row_key", F.lit(1).alias("copies")), row_key())
+    return pick_rows(docs, index.add(docs, batch).where("kept"), row_key())

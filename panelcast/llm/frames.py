@@ -43,11 +43,10 @@ def row_key(*further: str) -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text", *further)).alias("row_key")
 
 
-def repeat_rows(docs: DataFrame, copies: DataFrame, key: Column) -> DataFrame:
-    """The rows of ``docs``, unchanged, each ``key`` as often as ``copies`` (row_key, copies) says."""
+def pick_rows(docs: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
+    """For each row of ``wanted``, the unchanged row of ``docs`` whose ``key`` is its ``row_key``."""
     distinct = docs.select(F.struct("*").alias("doc"), key).dropDuplicates(["row_key"])
-    repeated = distinct.join(copies.where("copies > 0"), "row_key")
-    return repeated.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    return distinct.join(wanted.select("row_key"), "row_key").select("doc.*")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.blocks import BLOCK_BYTES
 from panelcast.llm.components import connected_components
-from panelcast.llm.frames import checkpoint, repeat_rows, row_key
+from panelcast.llm.frames import checkpoint, pick_rows, row_key
 from panelcast.llm.shingle_sets import SKETCH_FIELDS, rare_first_sets
 from panelcast.operators.joins import attach_groups
 
@@ -72,8 +72,8 @@ class JaccardJoin:
         """The other documents, each with its ``component``.
 
         A link inside a component changes nothing, so the join goes in two steps. First each set tries the
-        most typical set it meets, which gathers the versions of a text at the cost of one pair each. Then
-        all pairs that still lie in different components are tried.
+        most typical of the leaders that pass the filters, which gathers the versions of a text at the cost
+        of one pair each. Then all pairs that still lie in different components are tried.
         """
         tried = checkpoint(self._pairs_with_leaders())
         gathered = connected_components(self._verified(tried))
@@ -83,16 +83,21 @@ class JaccardJoin:
         return checkpoint(_with_component(documents, components))
 
     def _pairs_with_leaders(self) -> DataFrame:
-        """A shingle's leader is the set with the commonest prefix, as edits bring in rare shingles."""
+        """A shingle has two leaders: the set with the commonest prefix, as edits bring in rare shingles, and a
+        random one, which resembles the others whenever most of them resemble each other.
+        """
         entries = _entries(self._sets)
-        leaders = entries.groupBy("shingle").agg(F.max(F.struct(*entries.drop("shingle").columns)).alias("leader"))
-        met = entries.alias("x").join(checkpoint(leaders.select("shingle", "leader.*")).alias("y"), "shingle")
+        entry = F.struct(*entries.drop("shingle").columns)
+        both = F.array_distinct(F.array(F.max(entry), F.max_by(entry, F.xxhash64("shingle", "set_id"))))
+        leaders = entries.groupBy("shingle").agg(both.alias("leaders"), F.count("*").alias("sets")).where("sets > 1")
+        met = entries.alias("x").join(checkpoint(leaders.select("shingle", F.inline("leaders"))).alias("y"), "shingle")
         promising = met.where((F.col("x.set_id") != F.col("y.set_id")) & self._passes_filters())
         best = F.max(F.struct("y.commonness", "y.set_id"))["set_id"]
-        return promising.groupBy(F.col("x.set_id").alias("a")).agg(best.alias("b"))
+        picks = promising.groupBy(F.col("x.set_id").alias("a")).agg(best.alias("b"))
+        return picks.withColumn("pair", F.sort_array(F.array("a", "b"))).dropDuplicates(["pair"]).drop("pair")
 
     def _pairs_across(self, components: DataFrame) -> DataFrame:
-        """Of two sets in different components, one is outside that of the shingle's leader. Only those probe."""
+        """Of two sets in different components, one is outside that of the shingle's commonest. Only those probe."""
         entries = _entries(checkpoint(_with_component(self._sets.drop("shared"), components)), "component")
         shingles = entries.groupBy("shingle").agg(
             F.max_by("component", "commonness").alias("leading"),
@@ -133,8 +138,7 @@ class JaccardJoin:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each component of the :class:`JaccardJoin`, that with the least id, with all its columns."""
-    kept = JaccardJoin(docs, shingle_words, threshold).first_rows()
-    return repeat_rows(docs, kept.withColumn("copies", F.lit(1)), row_key())
+    return pick_rows(docs, JaccardJoin(docs, shingle_words, threshold).first_rows(), row_key())
 
 
 def _entries(sets: DataFrame, *further: str) -> DataFrame:

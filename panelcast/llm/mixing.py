@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import chain, ranges
-from panelcast.llm.frames import checkpoint, doc_id, map_chunks, repeat_rows, row_key, text_bytes
+from panelcast.llm.frames import checkpoint, doc_id, map_chunks, pick_rows, row_key, text_bytes
 from panelcast.llm.words import WORD_PATTERN, split_words
 from panelcast.session import collect_bounded, parameter_table
 from panelcast.tasks import batch_builder
@@ -62,7 +62,7 @@ class Mix:
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, uncut, each as often as its middle word was drawn."""
         drawn = self.pieces.where("size div 2 BETWEEN start AND start + length - 1")
-        return repeat_rows(docs, drawn.groupBy("row_key").agg(F.count("*").alias("copies")), row_key("source"))
+        return pick_rows(docs, drawn, row_key("source"))
 
 
 def list_sources(docs: DataFrame) -> list[str | None]:

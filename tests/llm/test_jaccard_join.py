@@ -66,6 +66,7 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 
 def test_versions_of_one_text_cost_about_one_verification_each(spark, monkeypatch):
+    """The commonest prefix is that of both originals in one text, which is similar to no version of either."""
     rng, verified, verify = random.Random(5), [], JaccardJoin._verified
 
     def recording(join, pairs):
@@ -73,9 +74,9 @@ def test_versions_of_one_text_cost_about_one_verification_each(spark, monkeypatc
         return verify(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", recording)
-    origin = prose(rng, 200)
-    join = JaccardJoin(documents(spark, [(i, edited(rng, origin, 2)) for i in range(600)]))
-    assert {row.component_id for row in join.components().collect()} == {0}
+    origins = prose(rng, 200), prose(rng, 200)
+    rows = [*((i, edited(rng, origins[i % 2], 2)) for i in range(600)), (600, " ".join(origins))]
+    assert {row.component_id for row in JaccardJoin(documents(spark, rows)).components().collect()} == {0, 1, 600}
     assert len(set(verified)) == len(verified) < 2 * 600
 
 
