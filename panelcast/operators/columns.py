@@ -95,7 +95,7 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 def stack_columns(df: DataFrame, keep: Sequence[str], columns: Mapping[str, str], label: str) -> DataFrame:
     """One row per input row and entry of ``columns``: its key under ``label``, its column as ``value``."""
     entries = [F.struct(F.lit(key).alias(label), column(name).alias("value")) for key, name in columns.items()]
-    return df.select(*keep, F.inline(F.array(*entries)))
+    return df.select(*map(column, keep), F.inline(F.array(*entries)))
 
 
 def select_outcome(

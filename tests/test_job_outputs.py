@@ -52,8 +52,9 @@ def test_a_stored_panel_is_built_anew_once_its_sources_change(spark, messy_dir,
     assert {row.year for row in open_state_panel(Tables(spark, folder)).collect()} == {2010}
 
 
-def test_a_run_joins_the_archives_once_and_is_reported_from_there(spark, run_job, messy_dir):
-    first, out = run_job("forecast_run_reports")
+def test_a_run_joins_the_archives_once_and_is_reported_from_there(spark, messy_dir, tmp_path):
+    out = tmp_path
+    first = forecast_run_reports(spark, messy_dir, str(out)).collect()
     assert_rows(forecast_run_reports(spark, f"{out}/no_tables", str(out)), first)
     given, archived = (Tables(spark, folder)["forecast_archive"] for folder in (messy_dir, out))
     own = ArchivedRun(Tables(spark, messy_dir), str(out), "own")

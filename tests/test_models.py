@@ -127,11 +127,11 @@ def test_every_reported_round_is_a_pass_even_when_the_gains_are_tiny(samples, st
 
     monkeypatch.setattr(training, "sum_over_samples", counted)
     learner, curve = ReweightedLearner("linear"), {"curve": stats["curve"]}
-    history = fit_early_stopping(samples, curve, learner, str(tmp_path), max_rounds=14, patience=14).histories["curve"]
+    history = fit_early_stopping(samples, curve, learner, str(tmp_path), max_rounds=22, patience=22).histories["curve"]
     losses = np.array([each.loss for each in history])
     assert (np.abs(np.diff(losses[:-3])) < 2e-4 * losses[-1]).any()
     measured = [sums["curve", "train"]["totals"] for sums in passes[1:]]
-    assert losses.tolist() == [totals[1] / totals[0] for totals in measured] and len(set(losses)) == 14
+    assert losses.tolist() == [totals[1] / totals[0] for totals in measured] and len(set(losses)) == 22
 
 
 def test_progress_of_another_training_is_not_resumed(samples, stats, tmp_path):
