@@ -5,61 +5,67 @@ After Raff and Nicholas, "An Alternative to NCD for Large Sequences, Lempel-Ziv
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import bounds_of, count_distinct, flat_bytes, hash_spans, owners, ranges, to_lists
-from panelcast.llm.frames import CHUNK_BYTES, doc_id, sized_chunks
+from panelcast.llm.arrays import count_distinct, hash_spans
+from panelcast.llm.frames import doc_id
 
 SIGNATURE_SIZE = 128
 _HASH_BITS = 31
 
 
-def phrase_ends(text: bytes) -> np.ndarray:
-    """Where the phrases of the LZ78 parse end. Each is an earlier phrase and one more byte.
+def phrase_ends(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """Where the phrases of each text's LZ78 parse end. A phrase is an earlier one and one more byte.
 
-    What remains after the last one repeats a phrase, and so adds nothing to the dictionary.
+    What remains after the last one repeats a phrase, and so adds nothing to the dictionary. The parse never
+    looks ahead, so a text takes over the phrases in the start that it shares with the one before.
     """
     # A node of the trie is named by the end of its phrase times 256, which leaves room for the next byte.
-    trie: dict[int, int] = {}
-    follow_or_add, node = trie.setdefault, 0
-    for new_node, byte in zip(count(256, 256), text):
-        node = follow_or_add(node + byte, new_node)
-        if node == new_node:
-            node = 0
-    return np.fromiter(trie.values(), np.int64, len(trie)) >> 8
-
-
-def _signatures(texts: pa.Array, size: int) -> pa.Array:
-    data, text_bounds = flat_bytes(texts)
-    parses = [phrase_ends(text) for text in texts.to_pylist()]
-    owner = owners(bounds_of([len(ends) for ends in parses]))
-    ends = np.concatenate(parses) + text_bounds[owner]
-    starts = np.maximum(np.append(0, ends)[:-1], text_bounds[owner])
-    hashes = (hash_spans(data, starts, ends - starts) >> 64 - _HASH_BITS).view(np.int64)
-    ordered, _ = count_distinct(owner << _HASH_BITS | hashes)
-    bounds = np.searchsorted(ordered, np.arange(len(texts) + 1) << _HASH_BITS)
-    kept = np.minimum(np.diff(bounds), size)
-    least = ordered[ranges(bounds[:-1], kept)] & (1 << _HASH_BITS) - 1
-    return to_lists(least.astype(np.int32), bounds_of(kept))
-
-
-def fingerprint(text: Column, size: int = SIGNATURE_SIZE) -> Column:
-    """The ``size`` least hashes of the phrases of a whole text, in ascending order.
-
-    A short text has fewer, and a null or empty one none. Equal texts have equal fingerprints.
+    trie, ends, previous = {}, np.empty(0, np.int64), b""
+    for text in texts:
+        known = ends[ends <= _shared_start(previous, text)]
+        trie, start = dict(islice(trie.items(), len(known))), int(known.max(initial=0))
+        follow_or_add, node = trie.setdefault, 0
+        for new_node, byte in zip(count(256 * (start + 1), 256), text[start:]):
+            node = follow_or_add(node + byte, new_node)
+            if node == new_node:
+                node = 0
+        ends, previous = np.fromiter(trie.values(), np.int64, len(trie)) >> 8, text
+        yield ends
+
+
+def _shared_start(left: bytes, right: bytes) -> int:
+    size = min(len(left), len(right))
+    return np.append(np.frombuffer(left, np.uint8, size) != np.frombuffer(right, np.uint8, size), True).argmax()
+
+
+def _least_hashes(text: bytes, ends: np.ndarray, size: int) -> np.ndarray:
+    sizes = np.diff(ends, prepend=0)
+    hashes = hash_spans(np.frombuffer(text, np.uint8), ends - sizes, sizes) >> 64 - _HASH_BITS
+    return count_distinct(hashes.astype(np.int32))[0][:size].copy()
+
+
+def fingerprints(*texts: Column, size: int = SIGNATURE_SIZE) -> Column:
+    """An array with the fingerprint of each whole text: the ``size`` least hashes of its phrases, ascending.
+
+    A short text has fewer, and a null or empty one none. Equal texts have equal fingerprints. A batch is
+    parsed in sorted order, so copies cost nothing, and versions of a text only what follows their first change.
     """
 
-    @F.arrow_udf("array<int>")
-    def least_phrase_hashes(texts: pa.Array) -> pa.Array:
-        chunks = sized_chunks([pa.record_batch({"text": texts})], "text", CHUNK_BYTES)
-        return pa.concat_arrays([_signatures(chunk["text"], size) for chunk in chunks])
+    @F.arrow_udf("array<array<int>>")
+    def least_phrase_hashes(batch: pa.Array) -> pa.Array:
+        rows = batch.to_pylist()
+        distinct = sorted({text for row in rows for text in row})
+        signatures = {text: _least_hashes(text, ends, size) for text, ends in zip(distinct, phrase_ends(distinct))}
+        return pa.array([[signatures[text] for text in row] for row in rows], pa.list_(pa.list_(pa.int32())))
 
-    return least_phrase_hashes(F.coalesce(text.cast("binary"), F.lit(b"")))
+    return least_phrase_hashes(F.array(*[F.coalesce(text.cast("binary"), F.lit(b"")) for text in texts]))
 
 
 def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
@@ -75,5 +81,5 @@ def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
-    """``doc_id`` and :func:`fingerprint` of every row, whatever its id, without a shuffle. No rows give no rows."""
-    return docs.select(doc_id(), fingerprint(F.col("text"), size).alias("fingerprint"))
+    """``doc_id`` and ``fingerprint`` of every row, whatever its id, without a shuffle. No rows give no rows."""
+    return docs.select(doc_id(), fingerprints(F.col("text"), size=size)[0].alias("fingerprint"))

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelcast.llm.fingerprints import fingerprint, fingerprint_documents, likeness, phrase_ends
+from panelcast.llm.fingerprints import fingerprint_documents, fingerprints, likeness, phrase_ends
 from tests.llm.corpora import documents, edited, odd_rows, prose
 
 
@@ -18,9 +18,11 @@ def phrases_of(text: bytes) -> list[bytes]:
     return list(phrases)
 
 
-@given(st.binary(max_size=50) | st.text("ab\0", max_size=200).map(str.encode))
-def test_the_parse_is_lz78(text):
-    assert [text[start:stop] for start, stop in pairwise([0, *phrase_ends(text)])] == phrases_of(text)
+@given(st.lists(st.binary(max_size=30) | st.text("ab\0", max_size=60).map(str.encode), max_size=4))
+def test_the_parse_is_lz78_whatever_text_came_before(parts):
+    texts = [start + rest for start in parts for rest in parts]
+    for text, ends in zip(texts, phrase_ends(texts), strict=True):
+        assert [text[start:stop] for start, stop in pairwise([0, *ends])] == phrases_of(text)
 
 
 @pytest.mark.parametrize("size, tolerance", [(128, 0.15), (100_000, 1e-3)])
@@ -29,7 +31,8 @@ def test_likeness_estimates_the_share_of_common_phrases(table, size, tolerance):
     text = prose(rng, 1500)
     others = [text, text[:6000] + prose(rng, 300), edited(rng, text, 40), prose(rng, 1500, "zhu wix org"), "k", ""]
     pairs = table("i int, a string, b string", *[(i, text, other) for i, other in enumerate(others)], (6, None, ""))
-    found = dict(pairs.select("i", likeness(*(fingerprint(F.col(side), size) for side in "ab"), size)).collect())
+    both = fingerprints(F.col("a"), F.col("b"), size=size)
+    found = dict(pairs.select("i", likeness(both[0], both[1], size)).collect())
     own, *sets = (set(phrases_of(each.encode())) for each in (text, *others))
     exact = {i: len(own & other) / len(own | other) for i, other in enumerate(sets)} | {6: 1.0}
     assert found == pytest.approx(exact, abs=tolerance) and found[0] == 1
