@@ -6,25 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import checkpoint
+from panelcast.session import job_folder
+from panelcast.sources.files import OwnFiles
+from panelcast.sources.tables import write_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``a`` and ``b``: each ``node`` and its ``component``, the least node it reaches.
 
-    Nodes that are the least of their component are left out. In every round a node hooks onto the least
+    Nodes that are the least of their component are left out. In every step a node hooks onto the least
     one that its smaller neighbours know, and each link moves to the least neighbours of its ends, so
     distances halve until only stars remain. All steps are aggregates and joins that Spark can split, so a
     node may have any number of links.
     """
-    edges = checkpoint(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")))
+    spark, written = links.sparkSession, OwnFiles(links.sparkSession)
+    edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     while True:
+        # A checkpoint would keep Spark's size estimate, which the joins cube in every step until planning stalls.
+        folder = job_folder(spark, "links")
+        edges = write_table(edges, folder)
+        written.supersede(folder)
         ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)").where("node != other")
         nodes = checkpoint(ends.groupBy("node").agg(F.min("other").alias("first"), F.max("other").alias("last")))
         if not nodes.where("first < node AND first < last").count():
+            written.remove_all_but(set())
             return nodes.where("first < node").select("node", F.col("first").alias("component"))
-        least = nodes.select("node", F.least("node", "first"))
-        known = edges.join(least.toDF("high", "x"), "high").join(least.toDF("low", "y"), "low")
-        # A node keeps only its best hook, but every moved link stays.
-        hook_and_link = "stack(2, high, null, greatest(x, y), least(x, y)) AS (high, moved)"
-        offers = known.selectExpr(hook_and_link, "least(x, y) AS low")
-        edges = checkpoint(offers.where("high != low").groupBy("high", "moved").agg(F.min("low").alias("low")))
+        edges = _contract(edges, nodes.select("node", F.least("node", "first")))
+
+
+def _contract(edges: DataFrame, least_neighbours: DataFrame) -> DataFrame:
+    """Every moved link stays, but a node keeps only its best hook."""
+    known = edges.join(least_neighbours.toDF("high", "x"), "high").join(least_neighbours.toDF("low", "y"), "low")
+    hook_and_link = "stack(2, high, null, greatest(x, y), least(x, y)) AS (high, moved)"
+    offers = known.selectExpr(hook_and_link, "least(x, y) AS low").where("high != low")
+    return offers.groupBy("high", "moved").agg(F.min("low").alias("low")).drop("moved")

@@ -85,7 +85,8 @@ def test_no_rows(spark):
 
 
 def test_components_of_a_long_path_a_star_and_a_loop(table):
-    path = random.Random(3).sample(range(100), 100)
+    """The path takes so many steps that anything which compounds from one to the next would show."""
+    path = random.Random(3).sample(range(1000, 41_000), 40_000)
     links = [*pairwise(path), *[(500, leaf) for leaf in range(200, 230)], (500, 200), (700, 700)]
-    expected = [(node, 0) for node in range(1, 100)] + [(node, 200) for node in [*range(201, 230), 500]]
+    expected = [(node, 1000) for node in range(1001, 41_000)] + [(node, 200) for node in [*range(201, 230), 500]]
     assert_rows(connected_components(table("a long, b long", *links)), expected)
