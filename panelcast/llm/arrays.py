@@ -10,6 +10,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _STIR = np.uint64(0xBF58476D1CE4E5B9)
 _SHAKE = np.uint64(0x94D049BB133111EB)
 
+_SPANS_AT_ONCE = 1 << 16
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -103,7 +104,14 @@ def first_bytes(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all the bytes of each span."""
-    view = eight_bytes(data)
+    view, hashes = eight_bytes(data), np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        some = slice(first, first + _SPANS_AT_ONCE)
+        hashes[some] = _hash_eight_at_a_time(view, starts[some], sizes[some])
+    return hashes
+
+
+def _hash_eight_at_a_time(view: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     hashes = mix(first_bytes(view[starts], sizes) + sizes.astype(np.uint64) * GOLDEN)
     longer = np.flatnonzero(sizes > 8)
     further = (sizes[longer] - 1) >> 3
