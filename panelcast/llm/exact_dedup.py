@@ -62,10 +62,11 @@ class DigestIndex:
         Returns one row per input row: ``doc_id``, ``keep_id`` (the row that stands for its text),
         ``group_size`` (rows with that text in this batch), ``kept``, ``digest`` and ``row_key``.
 
-        Texts are equal if their bytes are; null equals empty. A text of an earlier batch keeps no row.
+        Texts are equal if all their bytes are; null equals empty. A text of an earlier batch keeps no row.
         Otherwise exactly one row stays, also among repeated rows: one with the largest id, where a null
         id is the smallest. Adding a batch again under its name appends only what is still missing and
-        decides the same, so an interrupted job can simply be rerun. No rows give no rows.
+        decides the same, so an interrupted job can simply be rerun. Other columns are ignored, and no rows
+        give no rows.
         """
         digest = F.unhex(F.sha2(text_bytes(), 256)).alias("digest")
         rows = checkpoint(docs.select(doc_id(), digest, row_key(), F.monotonically_increasing_id().alias("row")))

@@ -81,5 +81,8 @@ def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row, whatever its id, without a shuffle. No rows give no rows."""
+    """``doc_id`` and ``fingerprint`` of every row, as :func:`fingerprints` gives it, without a shuffle.
+
+    Null or repeated ids and repeated rows each get their row. Other columns are ignored, and no rows give no rows.
+    """
     return docs.select(doc_id(), fingerprints(F.col("text"), size=size)[0].alias("fingerprint"))

@@ -95,7 +95,8 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
 
     ``host_paths`` may be a stored result of :func:`elect_host_paths`; by default these pages elect them.
     Every input row gives one row, whatever its id. Null or empty html, or a page with nothing but
-    furniture, gives an empty text. A page without a host is judged alone. No rows give no rows.
+    furniture, gives an empty text. A page without a host is judged alone. Other columns are ignored, and no
+    rows give no rows.
     """
 
     def extract(chunk: pa.RecordBatch) -> list:

@@ -54,7 +54,8 @@ def identify_languages(
     tie; its ``score`` from 0 to 1; the ``margin`` by which it beats the runner-up, as a share of that
     one's size and in ``margin_bytes``; and ``lang_pred``, which is ``best_lang`` unless either margin
     is below its minimum, and ``und`` then. Texts that are null or have no letter, and all texts if there
-    is no dictionary, are ``und`` in both columns, with score 0. No rows give no rows.
+    is no dictionary, are ``und`` in both columns, with score 0. Other columns are ignored, and no rows give
+    no rows.
     """
     languages = np.array([*sorted(dictionaries), UNDETERMINED], object)
     shipped = docs.sparkSession.sparkContext.broadcast([dictionaries[lang] for lang in languages[:-1]])

@@ -38,7 +38,8 @@ def score_documents(
 
     A null or empty text is the end token alone. A row where ``learn_from`` is null teaches nothing, and
     repeated rows teach repeatedly. With nothing to learn from, every token is the unknown word and both
-    scores are 0. No rows give no rows. Words are told apart by 62-bit hashes, longer n-grams by 56-bit ones.
+    scores are 0. Other columns are ignored, and no rows give no rows. Words are told apart by 62-bit hashes,
+    longer n-grams by 56-bit ones.
     """
     if order < 1:
         raise ValueError("The order of an n-gram model is at least 1.")

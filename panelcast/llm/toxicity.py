@@ -108,12 +108,16 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` of every row, whatever its id, without a shuffle. No rows give no rows."""
+    """``doc_id`` and ``score`` of every whole text, without a shuffle.
+
+    Null or repeated ids and repeated rows each get their row, and a null or empty text the lowest score. Other
+    columns are ignored, and no rows give no rows.
+    """
     return docs.select(doc_id(), model.score().alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, with all their columns."""
+    """The rows that score below ``threshold``, with all their columns. One that ties with it goes."""
     return docs.where(model.score() < threshold)
 
 
