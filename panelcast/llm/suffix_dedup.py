@@ -4,11 +4,11 @@ Equal strings are neighbours in suffix order. Only part of that order is needed,
 
 1. The corpus is cut into phrases by prefix-free parsing, and the dictionary is counted. A window, the
    ``min_bytes`` from some position on, cannot repeat if it holds a phrase that occurs once.
-2. The other windows are dealt out by the least phrase hash inside them, so that equal ones meet.
-   Consecutive windows mostly agree on it and travel as one segment of text.
+2. The other windows are dealt out by an anchor, so that equal ones meet: the least hash of a phrase inside
+   them or, if none fits, of any eight bytes. Consecutive windows mostly agree on it and travel as one segment.
 3. What a task receives is highly repetitive. It orders the windows from the suffix arrays of their
    dictionary and parse, and compares neighbours byte by byte.
-4. A phrase with too many segments for one task is spread over several. Each then names one window per
+4. An anchor with too many segments for one task is spread over several. Each then names one window per
    distinct string, and those are matched between the tasks by digest.
 """
 
@@ -23,8 +23,10 @@ from panelcast.llm.arrays import (
     HashIndex,
     bounds_of,
     count_distinct,
+    eight_bytes,
     flat_bytes,
     hash_spans,
+    mix,
     ranges,
     run_bounds,
     to_binary,
@@ -58,8 +60,8 @@ def remove_repeats(
 
     def cut_segments(block: int, rows: pa.RecordBatch, replies: pa.Table) -> list:
         data, text_bounds = flat_bytes(rows["text"])
-        starts, sizes, anchors = _segments(data, text_bounds, read_totals(replies), min_bytes)
-        return [np.full(len(starts), block), starts, anchors.view(np.int64), _slices(data, starts, starts + sizes)]
+        starts, stops, anchors = _segments(data, text_bounds, read_totals(replies), min_bytes)
+        return [np.full(len(starts), block), starts, anchors.view(np.int64), _slices(data, starts, stops)]
 
     blocks = to_blocks(docs.select(doc_id(), text_bytes()), block_bytes)
     replies = corpus_counts(blocks, lambda rows: count_distinct(_phrases(flat_bytes(rows["text"])[0])[2]))
@@ -82,7 +84,7 @@ def _phrases(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _segments(
     data: np.ndarray, text_bounds: np.ndarray, phrase_totals: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start and size of each stretch of windows that may repeat, and the least phrase hash in all of them."""
+    """The start, stop and anchor of each stretch of text whose windows may repeat and have one anchor."""
     starts, stops, hashes = _phrases(data)
     singles_before = bounds_of(phrase_totals[HashIndex(count_distinct(hashes)[0]).find(hashes)] == 1)
 
@@ -93,13 +95,32 @@ def _segments(
     first = np.searchsorted(starts, window)
     beyond = np.maximum(np.searchsorted(stops, window + width, "right"), first)
     fits = window + width <= text_bounds[np.searchsorted(text_bounds, window, "right")]
-    live = np.flatnonzero(fits & (singles_before[first] == singles_before[beyond]))
+    may_repeat = fits & (singles_before[first] == singles_before[beyond])
+    whole, bare = (np.flatnonzero(may_repeat & side) for side in (beyond > first, beyond == first))
 
-    inside = np.column_stack([first[live], beyond[live]])
-    anchors = np.minimum.reduceat(np.append(hashes, np.uint64(0)), inside.ravel())[::2] * (beyond > first)[live]
-    runs = run_bounds(live - np.arange(len(live)), anchors, window[live] // _MAX_SEGMENT_WINDOWS)
-    begin, last_window = edges[live[runs[:-1]]], edges[live[runs[1:] - 1] + 1] - 1
-    return begin, last_window + width - begin, anchors[runs[:-1]]
+    inside = np.column_stack([first[whole], beyond[whole]]).ravel()
+    least_phrases = np.minimum.reduceat(np.append(hashes, np.uint64(0)), inside)[::2]
+    by_phrase = _join_neighbours(edges[whole], edges[whole + 1], least_phrases)
+    by_bytes = _join_neighbours(*_anchor_on_bytes(data, edges[bare], np.diff(edges)[bare], width))
+    begins, ends, anchors = map(np.concatenate, zip(by_phrase, by_bytes))
+    return begins, ends - 1 + width, anchors
+
+
+def _anchor_on_bytes(data: np.ndarray, begins: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Each window of some ranges as a range of its own, with the least hash of any eight bytes in it."""
+    sizes = counts + width - TRIGGER_BYTES
+    least, reach = mix(eight_bytes(data)[ranges(begins, sizes)]), 1
+    while step := min(reach, width - TRIGGER_BYTES + 1 - reach):
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    windows = ranges(begins, counts)
+    return windows, windows + 1, least[ranges(bounds_of(sizes)[:-1], counts)]
+
+
+def _join_neighbours(begins: np.ndarray, ends: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join ranges of windows that touch and have the same anchor, up to a bounded length."""
+    gaps_before = begins - bounds_of(ends - begins)[:-1]
+    runs = run_bounds(gaps_before, anchors, begins // _MAX_SEGMENT_WINDOWS)
+    return begins[runs[:-1]], ends[runs[1:] - 1], anchors[runs[:-1]]
 
 
 def _repeated_spans(segments: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
@@ -107,13 +128,14 @@ def _repeated_spans(segments: DataFrame, width: int, bucket_bytes: int) -> DataF
     to_batch = batch_builder(_FINDINGS)
 
     def search(rows: pa.Table) -> pa.Table:
-        """Runs of repeated windows and, with their text, runs of those that stand for a string in a split group."""
+        """Runs of repeated windows and, with their text, runs of those that represent a string in a split group."""
         data, bounds = flat_bytes(rows["text"].combine_chunks())
         counts = np.diff(bounds) - width + 1
         windows = ranges(bounds[:-1], counts)
         order, equals_previous = sort_suffixes(data, windows, width)
-        repeats, stands = np.empty((2, len(order)), bool)
-        repeats[order], stands[order] = equals_previous | np.roll(equals_previous, -1), ~equals_previous
+        repeats, represents = np.empty((2, len(order)), bool)
+        repeats[order] = equals_previous | np.roll(equals_previous, -1)
+        represents[order] = ~equals_previous
 
         def runs_of(chosen: np.ndarray, with_text: bool) -> pa.RecordBatch:
             runs = run_bounds(chosen - np.arange(len(chosen)))
@@ -123,17 +145,17 @@ def _repeated_spans(segments: DataFrame, width: int, bucket_bytes: int) -> DataF
             texts = _slices(data, starts, stops) if with_text else pa.nulls(len(starts))
             return to_batch(rows["block"].to_numpy()[segment], starts + shift, stops + shift, texts)
 
-        stands &= np.repeat(rows["is_split"].to_numpy(), counts)
-        return pa.Table.from_batches([runs_of(windows[repeats], False), runs_of(windows[stands], True)])
+        represents &= np.repeat(rows["is_split"].to_numpy(), counts)
+        return pa.Table.from_batches([runs_of(windows[repeats], False), runs_of(windows[represents], True)])
 
     salt = F.xxhash64("block", "start")
     dealt = deal_into_buckets(segments, "anchor", F.octet_length("text"), salt, bucket_bytes, bucket_bytes)
     found = checkpoint(dealt.groupBy("bucket").applyInArrow(search, _FINDINGS))
 
     skips = F.explode(F.sequence(F.lit(0), F.octet_length("text") - width)).alias("skip")
-    standing = found.where("text IS NOT NULL").select("*", skips)
+    representatives = found.where("text IS NOT NULL").select("*", skips)
     digest = F.unhex(F.md5(F.substring("text", F.col("skip") + 1, width))).alias("digest")
-    digests = standing.select("block", F.expr("start + skip AS start"), digest)
+    digests = representatives.select("block", F.expr("start + skip AS start"), digest)
     in_several = digests.groupBy("digest").count().where("count > 1")
     between_tasks = digests.join(in_several, "digest", "semi").select("block", "start", F.col("start") + width)
     return found.where("text IS NULL").drop("text").union(between_tasks)

@@ -49,7 +49,7 @@ def sort_suffixes(data: np.ndarray, positions: np.ndarray, depth: int) -> tuple[
 def rank_suffixes(keys: np.ndarray, reach: int, sizes: np.ndarray, depth: int) -> np.ndarray:
     """Each suffix's place in the suffix array, by prefix doubling. Those equal for ``depth`` symbols share one.
 
-    Suffix ``i`` has ``sizes[i]`` symbols, and ``keys[i]`` orders its first ``reach``. Each round sorts only
+    Suffix ``i`` has ``sizes[i]`` symbols, and ``keys[i]`` orders its first ``reach``. Each step sorts only
     the suffixes that are still tied.
     """
     ranks, tied, places = np.empty(len(keys), np.int64), np.arange(len(keys)), np.arange(len(keys))
