@@ -121,8 +121,9 @@ def mix_sources(
     )
     documents = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     slots = _draw_slots(spark, sizes, np.rint(targets).astype(np.int64), block_words, shard_blocks, seed)
-    drawn = _cut_blocks(documents, block_words, seed).join(slots, ["source_no", "block"]).where("offset < room")
-    pieces = drawn.withColumn("length", F.least("length", F.col("room") - F.col("offset")))
+    # Spark sizes the slots by the few shard numbers that they grow from, and unhinted it would broadcast them.
+    drawn = _cut_blocks(documents, block_words, seed).join(slots.hint("merge"), ["source_no", "block"])
+    pieces = drawn.where("offset < room").withColumn("length", F.least("length", F.col("room") - F.col("offset")))
     return Mix(documents.drop("source_no", "runs"), pieces.drop("source_no", "room"))
 
 

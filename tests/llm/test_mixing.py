@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelcast.llm.mixing import draw_shard_counts, list_sources, mix_sources, permute, share_out
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, physical_plan
 from tests.llm.corpora import documents, odd_rows, words_of
 
 SCHEMA = "doc_id long, text string, source string"
@@ -42,6 +43,7 @@ def test_blocks_hold_each_sources_target_and_no_word_too_often(spark):
     docs, weights = documents(spark, rows, SCHEMA), {"hot": 1, "warm": 2, "rare": 3, None: 1}
     mix = mix_sources(docs, weights, block_words=16, shard_blocks=25)
     blocks, usage = mix.block_texts(docs).collect(), mix.usage().collect()
+    assert re.search(r"SortMergeJoin \[source_no#\w+, block#", physical_plan(mix.pieces))
     assert sorted(block.shard * 25 + block.slot for block in blocks) == list(range(len(blocks)))
     assert sum(len(block.text.split()) != 16 for block in blocks) <= 3 * len(weights)
 
