@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.joins import broadcast_if_small
 from panelcast.session import shared_folder
+from panelcast.sources import files
 from panelcast.tasks import batch_builder
 
 CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 64
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MIN_TASK_BYTES = 2 << 20
+
+# In force while a checkpoint is computed. Spark's own batches of text are eight times as large, on both sides.
+_CHECKPOINT_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,17 +57,23 @@ def pick_rows(docs: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, and free the shuffle files that led to it."""
+    """Compute ``df`` once into the shared folder, and free the shuffle files that led to it.
+
+    A small result of a large shuffle lies in many tiny files. Tasks read several, as they would in a file scan.
+    """
     spark = df.sparkSession
     shared_folder(spark)
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    before = {name: spark.conf.get(name) for name in _CHECKPOINT_SETTINGS}
     try:
-        # Spark reads the setting when a DataFrame is made, not when it is run.
-        tidy = df.select("*")
+        for name, value in _CHECKPOINT_SETTINGS.items():
+            spark.conf.set(name, value)
+        # Spark decides about shuffle files when a DataFrame is made, so this needs a new one.
+        stored = df.select("*").checkpoint()
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
-    return tidy.checkpoint()
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return stored.coalesce(max(files.size(spark, folder) // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism))
 
 
 def sized_chunks(batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
