@@ -13,12 +13,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.blocks import BLOCK_BYTES
 from panelcast.llm.components import connected_components
 from panelcast.llm.frames import checkpoint, pick_rows, row_key
 from panelcast.llm.shingle_sets import SKETCH_FIELDS, rare_first_sets
 from panelcast.operators.joins import attach_groups
 
+BLOCK_BYTES = 5 << 20
+
 
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have a similarity of at least ``threshold``.
@@ -83,7 +84,9 @@ class JaccardJoin:
         return checkpoint(_with_component(documents, components))
 
     def _pairs_with_leaders(self) -> DataFrame:
-        """A shingle has two leaders: the set with the commonest prefix, as edits bring in rare shingles, and a
+        """One promising partner ``b`` per set ``a``, among the leaders of its prefix shingles.
+
+        A shingle has two leaders: the set with the commonest prefix, as edits bring in rare shingles, and a
         random one, which resembles the others whenever most of them resemble each other.
         """
         entries = _entries(self._sets)

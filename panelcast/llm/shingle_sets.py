@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from panelcast.llm.arrays import HashIndex, bounds_of, chain, count_distinct, owners, ranges, reduce_pieces, to_lists
 from panelcast.llm.blocks import map_blocks, to_blocks
 from panelcast.llm.corpus_counts import corpus_counts, read_totals
-from panelcast.llm.frames import doc_id, row_key, text_bytes
+from panelcast.llm.frames import checkpoint, doc_id, row_key, text_bytes
 from panelcast.llm.words import split_words
 
 SKETCH_FIELDS = [f"suffix_{number}" for number in range(8)]
@@ -66,7 +66,7 @@ def rare_first_sets(docs: DataFrame, width: int, threshold: Fraction, block_byte
 
     blocks = to_blocks(docs.select(doc_id(), row_key(), text_bytes()), block_bytes)
     replies = corpus_counts(blocks, lambda rows: count_distinct(hash_shingles(rows["text"], width)[0]))
-    return map_blocks(blocks, replies, describe, _SCHEMA)
+    return map_blocks(blocks, checkpoint(replies), describe, _SCHEMA)
 
 
 def _order_sets(shingles: np.ndarray, bounds: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
