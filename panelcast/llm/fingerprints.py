@@ -6,14 +6,14 @@ After Raff and Nicholas, "An Alternative to NCD for Large Sequences, Lempel-Ziv
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import count_distinct, hash_spans
+from panelcast.llm.arrays import bounds_of, count_distinct, hash_spans, to_lists
 from panelcast.llm.frames import doc_id
 
 SIGNATURE_SIZE = 128
@@ -26,17 +26,16 @@ def phrase_ends(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
     What remains after the last one repeats a phrase, and so adds nothing to the dictionary. The parse never
     looks ahead, so a text takes over the phrases in the start that it shares with the one before.
     """
-    # A node of the trie is named by the end of its phrase times 256, which leaves room for the next byte.
-    trie, ends, previous = {}, np.empty(0, np.int64), b""
+    phrases, ends, previous = {}, np.empty(0, np.int64), b""
     for text in texts:
         known = ends[ends <= _shared_start(previous, text)]
-        trie, start = dict(islice(trie.items(), len(known))), int(known.max(initial=0))
-        follow_or_add, node = trie.setdefault, 0
-        for new_node, byte in zip(count(256 * (start + 1), 256), text[start:]):
-            node = follow_or_add(node + byte, new_node)
-            if node == new_node:
-                node = 0
-        ends, previous = np.fromiter(trie.values(), np.int64, len(trie)) >> 8, text
+        phrases, phrase = dict.fromkeys(islice(phrases, len(known))), ""
+        for byte in text[known.max(initial=0) :].decode("latin-1"):
+            phrase += byte
+            if phrase not in phrases:
+                phrases[phrase] = None
+                phrase = ""
+        ends, previous = np.fromiter(map(len, phrases), np.int64, len(phrases)).cumsum(), text
         yield ends
 
 
@@ -60,10 +59,11 @@ def fingerprints(*texts: Column, size: int = SIGNATURE_SIZE) -> Column:
 
     @F.arrow_udf("array<array<int>>")
     def least_phrase_hashes(batch: pa.Array) -> pa.Array:
-        rows = batch.to_pylist()
-        distinct = sorted({text for row in rows for text in row})
-        signatures = {text: _least_hashes(text, ends, size) for text, ends in zip(distinct, phrase_ends(distinct))}
-        return pa.array([[signatures[text] for text in row] for row in rows], pa.list_(pa.list_(pa.int32())))
+        flat = batch.flatten().to_numpy(zero_copy_only=False)
+        places = {text: place for place, text in enumerate(sorted(set(flat)))}
+        signatures = [_least_hashes(text, ends, size) for text, ends in zip(places, phrase_ends(places))]
+        distinct = to_lists(np.concatenate(signatures), bounds_of([len(signature) for signature in signatures]))
+        return to_lists(distinct.take([places[text] for text in flat]), bounds_of(batch.value_lengths().to_numpy()))
 
     return least_phrase_hashes(F.array(*[F.coalesce(text.cast("binary"), F.lit(b"")) for text in texts]))
 
