@@ -27,7 +27,7 @@ class JaccardJoin:
     Words lie between ASCII white space, with A to Z in lower case, and shingles are told apart by 64-bit
     hashes. A text with fewer words is one shingle; a null one, or one without words, links with nothing.
     Documents with equal sets, repeated rows among them, take part as one set. Ids play no part in linking,
-    so they may be null or repeated. No rows give no rows.
+    so they may be null or repeated. Texts count in full, other columns are ignored, and no rows give no rows.
     """
 
     def __init__(self, docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES):

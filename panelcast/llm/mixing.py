@@ -3,7 +3,7 @@
 Each source's documents are laid end to end and cut into blocks of one length. Every output shard
 draws how many of its slots each source fills. A source's slots, counted across the shards, go through
 a pseudorandom permutation of its blocks, a new one in each epoch, and the blocks are joined by index.
-No shard waits for another, and no list of blocks is ever held or shuffled as a whole.
+No shard waits for another, and no permutation is ever stored.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ def mix_sources(
 
     Null is a source like any other, and a source without a weight gives nothing. A null or empty text
     has size 0 and is never drawn, and a long one spans many blocks. Rows with null or repeated ids are
-    documents of their own. No rows give an empty mix.
+    documents of their own. Other columns are ignored, and no rows give an empty mix.
     """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")

@@ -53,7 +53,8 @@ def remove_repeats(
     Strings lie within one text, may overlap, and lose all their occurrences, so repeated rows remove each
     other. Returns per input row, whatever its id: ``doc_id``, ``n_bytes`` in UTF-8, the maximal removed
     ``spans`` in order, and the bytes that are ``kept``, which may end in the middle of a character. A null
-    text is empty, and one shorter than ``min_bytes`` stays whole. No rows give no rows.
+    text is empty, and one shorter than ``min_bytes`` stays whole. Other columns are ignored, and no rows give
+    no rows.
     """
     if min_bytes < TRIGGER_BYTES:
         raise ValueError(f"Repeats must be at least {TRIGGER_BYTES} bytes long.")
