@@ -1,0 +1,54 @@
+"""Cutting a graph of nearest neighbours into shards of equal weight, along its links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from panelcast.llm.frames import checkpoint
+
+
+def shards_along_links(nodes: DataFrame, links: DataFrame, shard_weight: int) -> DataFrame:
+    """Each ``node`` and its ``shard``, given every node's ``weight`` and the ``merit`` of each ``link`` to another.
+
+    The best links form trees. These are laid out depth first, a node's leaves right behind it, and the line is
+    cut after every ``shard_weight``. So a node parts from its best link only if a cut falls between the two.
+    """
+    chosen = _tree_links(checkpoint(links))
+    linked = checkpoint(nodes.join(chosen, "node", "left").withColumn("link", F.coalesce("link", "node")))
+    targets = linked.select(F.col("link").alias("node"), F.lit(True).alias("is_inner")).distinct()
+    marked = checkpoint(linked.join(targets, "node", "left"))
+    paths = _paths_from_roots(marked.where("is_inner")).toDF("anchor", "path")
+    placed = marked.withColumn("anchor", F.expr("if(is_inner, node, link)")).join(paths, "anchor")
+
+    order = "path", F.desc("is_inner"), "weight", "node"
+    line = checkpoint(placed.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    parts = line.groupBy("part").agg(F.sum("weight").alias("weight"))
+    starts = parts.select("part", (F.sum("weight").over(Window.orderBy("part")) - F.col("weight")).alias("start"))
+    ahead = F.col("start") + F.sum("weight").over(Window.partitionBy("part").orderBy(*order)) - F.col("weight")
+    measured = line.join(F.broadcast(starts), "part").withColumn("ahead", ahead)
+    return checkpoint(measured.select("node", F.expr(f"ahead div {shard_weight}").alias("shard")))
+
+
+def _tree_links(links: DataFrame) -> DataFrame:
+    """Each node's best link to one that does not hang on it already, so that small trees join larger ones.
+
+    Of two nodes that are each other's best, the greater hangs on the smaller.
+    """
+    strongest = F.max_by("link", "merit").alias("link")
+    best = links.groupBy("node").agg(strongest)
+    known = links.join(best.toDF("node", "best"), "node").join(best.toDF("link", "back"), "link", "left")
+    return known.where("NOT back <=> node OR (link = best AND node > link)").groupBy("node").agg(strongest)
+
+
+def _paths_from_roots(linked: DataFrame) -> DataFrame:
+    """Each node and the path down to it. Following links ends in a cycle, whose least node is the root.
+
+    Walks double in length until each has come round to a node that it has passed.
+    """
+    walks = linked.select("node", F.array("node").alias("walk"), "link")
+    while True:
+        joined = walks.join(walks.toDF("link", "further", "beyond"), "link")
+        if walks.where(~F.array_contains("walk", F.col("link"))).isEmpty():
+            return joined.selectExpr("node", "reverse(slice(walk, 1, int(array_position(walk, array_min(further)))))")
+        walks = checkpoint(joined.selectExpr("node", "array_union(walk, further) AS walk", "beyond AS link"))

@@ -1,0 +1,15 @@
+from panelcast.llm.link_shards import shards_along_links
+from panelcast.session import parameter_table
+
+LINKS = "node long, link long, merit long"
+
+
+def test_chains_cycles_stars_and_loners_are_cut_in_depth_first_order(spark):
+    chain = [(node, node + 1) for node in range(9)]
+    cycle_with_leaf = [(10, 11), (11, 12), (12, 10), (13, 12)]
+    star = [(node, 29) for node in range(20, 29)]
+    line = [*range(9, -1, -1), 10, 12, 13, 11, 14, 29, *range(20, 29)]
+    nodes = parameter_table(spark, [(node, 2) for node in sorted(line)], "node long, weight long")
+    links = parameter_table(spark, [(*link, 1) for link in chain + cycle_with_leaf + star], LINKS)
+    shards = shards_along_links(nodes, links, shard_weight=6)
+    assert dict(shards.collect()) == {node: place // 3 for place, node in enumerate(line)}
