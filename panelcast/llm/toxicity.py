@@ -84,13 +84,15 @@ def fit_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Spark picks the ``max_features`` most telling
     features and reduces the sample to them; only that is fetched. ``sparsity`` is the cost of a unit of
-    weight, and ``fairness`` that of a squared change in log-odds when identity terms are swapped.
+    weight, and ``fairness`` that of a squared change in log-odds when identity terms are swapped. The bias
+    is corrected for the two classes' sampling rates, so scores reflect the toxic share of all labels.
 
     Null ids and null labels teach nothing. An id with several labels is toxic if one says so, and one
     with several texts teaches with one of them. Without toxic examples nothing is toxic.
     """
     known = labels.groupBy(doc_id()).agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-    chosen = sample_per_class(checkpoint(known.join(docs.select(doc_id()), "doc_id", "semi")), "toxic", max_per_class)
+    eligible = checkpoint(known.join(docs.select(doc_id()), "doc_id", "semi"))
+    chosen = sample_per_class(eligible, "toxic", max_per_class)
     labelled = docs.select(doc_id(), valid_text()).join(F.broadcast(chosen), "doc_id")
     sample = checkpoint(labelled.dropDuplicates(["doc_id"]).select("toxic", "text"))
 
@@ -104,7 +106,8 @@ def fit_toxicity(
         fairness * swaps["pairs"].to_numpy(),
         sparsity,
     )
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    clean_rate, toxic_rate = _class_sizes(sample) / _class_sizes(eligible)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias + float(np.log(clean_rate / toxic_rate)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -135,6 +138,11 @@ def counterfactuals(texts: Sequence[str], groups: Sequence[Sequence[str]]) -> It
             yield sentence, "".join(parts)
 
 
+def _class_sizes(rows: DataFrame) -> np.ndarray:
+    """The numbers of clean and toxic rows. An empty class counts as one row, so that its sampling rate is 1."""
+    return np.maximum(rows.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first(), 1)
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text number and hash of every word, stem and word pair."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " "), NO_PUNCTUATION)

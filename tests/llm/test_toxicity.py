@@ -53,6 +53,14 @@ def test_an_insult_is_found_anywhere_in_any_case_and_odd_rows_stay(spark, model)
     assert scores_of(spark, model, [None, ""]) == pytest.approx([1 / (1 + np.exp(-model.bias))] * 2)
 
 
+def test_a_capped_sample_scores_by_the_toxic_share_of_all_labels(spark):
+    # Of the 1000 texts that say "blorg", 200 are toxic.
+    docs = documents(spark, [(i, "blorg" if i < 1000 else "hello") for i in range(4000)])
+    labels = documents(spark, [(i, int(i < 200)) for i in range(4000)], LABELS)
+    model = fit_toxicity(docs, labels, max_per_class=150)
+    assert scores_of(spark, model, ["blorg"]) == pytest.approx([0.2], abs=0.06)
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), documents(spark, [], LABELS))
     assert scores_of(spark, model, ["blorg"])[0] < 0.5 and scores_of(spark, model, []) == []
