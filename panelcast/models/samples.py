@@ -37,6 +37,10 @@ class TargetStats:
     lookback: int = LOOKBACK
     horizon: int = HORIZON
 
+    @classmethod
+    def from_dict(cls, fields: Mapping) -> TargetStats:
+        return cls(**{**fields, "features": tuple(FeatureStats(**s) for s in fields["features"])})
+
     @property
     def inputs(self) -> tuple[FeatureStats, ...]:
         """The features that vary, in order. Only these reach a model."""
@@ -72,8 +76,7 @@ def write_target_stats(spark: SparkSession, stats: Mapping[str, TargetStats], fo
 def read_target_stats(spark: SparkSession, folder: str) -> dict[str, TargetStats]:
     """The statistics that were last written to ``folder``; none if nothing was."""
     described, _ = files.read_arrays(spark, folder) or ([], {})
-    fitted = [TargetStats(**d | {"features": tuple(FeatureStats(**s) for s in d["features"])}) for d in described]
-    return {stats.target: stats for stats in fitted}
+    return {stats.target: stats for stats in map(TargetStats.from_dict, described)}
 
 
 def training_samples(panel: DataFrame, spec: PanelSpec, stats: Mapping[str, TargetStats]) -> DataFrame:
