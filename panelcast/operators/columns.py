@@ -39,6 +39,13 @@ def check_columns(present: Collection[str], required: Iterable[str], what: str)
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def check_distinct_names(*groups: Iterable[str]) -> None:
+    """Raise if a result made of these groups of columns would hold a name twice."""
+    counts = Counter(name.lower() for group in groups for name in group)
+    if clashes := sorted(name for name, count in counts.items() if count > 1):
+        raise ValueError(f"The result would have several columns named: {', '.join(clashes)}")
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name. Repeated rows stay, and absent columns are null."""
     frames = list(frames)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import count
 from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from panelcast.sources.tables import SCHEMAS
+from panelcast.sources.tables import SCHEMAS, schema_ddl
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -68,6 +72,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str)
     assert_rows(result, expected.fetchall())
 
 
+def write_tables(tables: Mapping[str, tuple[str, Sequence]], folder: Path) -> str:
+    """Write input tables, each given as the names of some of its columns and their rows. The others are null."""
+    for table, (columns, rows) in tables.items():
+        records, schema = [dict(zip(columns.split(), row)) for row in rows], StructType.fromDDL(schema_ddl(table))
+        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def csv_folder(folder: str | Path) -> pd.DataFrame:
     """The CSV files in a folder and below it, in name order, with every field as it was written."""
     parts = sorted(Path(folder).rglob("*.csv"))
