@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.domain import COUNTY_YEARS, PANEL_MEASURES, READING_MEASURES
 from panelcast.models.scoring import forecast_panel
@@ -12,14 +15,23 @@ from panelcast.operators.joins import broadcast_if_small, join_panel
 from panelcast.plans.cleaning import with_reading_year
 from panelcast.plans.county_panel import COUNTY_NAME_YEAR, by_county_name, county_base
 from panelcast.plans.forecasts import stored_models
-from panelcast.session import materialize
+from panelcast.session import collect_bounded, materialize
 from panelcast.sources.tables import Tables
 from panelcast.sources.versioned import VersionedTable
 from panelcast.streaming.feeds import Feed, LiveTable
 
+MAX_STATES = 1_000
+
 _COUNTY_NAME = ["state_fips", "county"]
 
 
+def read_counties(counties: DataFrame, *tables: VersionedTable) -> list[DataFrame]:
+    """Each table's rows of some materialised county names. Only the folders of their states are read."""
+    states = [code for (code,) in collect_bounded(counties.select("state_fips").distinct(), MAX_STATES, "states")]
+    names = broadcast_if_small(counties.select(_COUNTY_NAME))
+    return [table.read().where(F.col("state_fips").isin(states)).join(names, _COUNTY_NAME, "semi") for table in tables]
+
+
 def follow_county_forecasts(spark: SparkSession, feed: Feed, out_dir: str, data_dir: str) -> LiveTable:
     """Keep the stored model's county forecasts equal to what a batch run on the readings so far would give.
 
@@ -30,26 +42,24 @@ def follow_county_forecasts(spark: SparkSession, feed: Feed, out_dir: str, data_
     tables = Tables(spark, data_dir)
     models = stored_models(tables)
     readings = with_reading_year(by_county_name(feed.readings(spark), tables["states"]))
-    base = VersionedTable(spark, f"{out_dir}/other_sources")
-    totals = VersionedTable(
-        spark, f"{out_dir}/reading_totals", COUNTY_NAME_YEAR, lambda rows: merge_totals(rows, COUNTY_NAME_YEAR)
-    )
+    add_up = partial(merge_totals, keys=COUNTY_NAME_YEAR)
+    base = VersionedTable(spark, f"{out_dir}/other_sources", partition_by=["state_fips"])
+    totals = VersionedTable(spark, f"{out_dir}/reading_totals", COUNTY_NAME_YEAR, add_up, partition_by=["state_fips"])
     published = VersionedTable(spark, f"{out_dir}/county_forecasts", COUNTY_YEARS.keys)
 
-    def forecast(counties: DataFrame | None = None) -> DataFrame:
-        means = totals_to_means(totals.read(only=counties), READING_MEASURES)
-        observed = join_panel(base.read(only=counties), [means], COUNTY_NAME_YEAR)
+    def forecast(other_sources: DataFrame, sums: DataFrame) -> DataFrame:
+        observed = join_panel(other_sources, [totals_to_means(sums, READING_MEASURES)], COUNTY_NAME_YEAR)
         return forecast_panel(fill_gaps(observed, COUNTY_YEARS, PANEL_MEASURES), COUNTY_YEARS, models)
 
     if not published.exists():
         base.replace(county_base(tables))
         totals.ensure(partial_totals(readings, COUNTY_NAME_YEAR, READING_MEASURES).schema)
-        published.replace(forecast())
+        published.replace(forecast(base.read(), totals.read()))
 
     def refresh(arrived: DataFrame, batch: int) -> None:
         new = materialize(partial_totals(arrived, COUNTY_NAME_YEAR, READING_MEASURES))
         totals.merge(new, batch)
-        published.merge(forecast(broadcast_if_small(new.select(_COUNTY_NAME))), batch)
+        published.merge(forecast(*read_counties(new, base, totals)), batch)
 
     writer = readings.selectExpr(*COUNTY_NAME_YEAR, *READING_MEASURES).writeStream.foreachBatch(refresh)
     return LiveTable([feed.start(writer, f"{out_dir}/checkpoints/county_forecasts")], published.read)

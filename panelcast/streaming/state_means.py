@@ -65,7 +65,7 @@ def follow_aqi_files(spark: SparkSession, feed: Feed, out_dir: str, data_dir: st
 
     The stored table holds sums and counts, and is committed together with the batch number, so a
     file counts once even if its batch is replayed. Refused files and bad lines are reported per batch.
-    Files that are empty or have another name are never read, and are listed anew with every batch.
+    Files that are empty or have another name are never read, and are listed once, when the job starts.
     """
     keys, states = ["state", "year"], Tables(spark, data_dir)["states"]
     fields = ["state string", "year bigint", "n_files bigint", "n_rows bigint"]
@@ -73,10 +73,6 @@ def follow_aqi_files(spark: SparkSession, feed: Feed, out_dir: str, data_dir: st
     table = VersionedTable(spark, f"{out_dir}/aqi_totals", keys, lambda rows: merge_totals(rows, keys))
     table.ensure(", ".join(fields))
 
-    def report_unread_files() -> None:
-        unread = unread_files(spark, feed.folder, FILE_PATTERN, REQUIRED_HEADERS)
-        report_refused_files(unread, f"{out_dir}/refused_files/batch=none")
-
     def add_files(lines: DataFrame, batch: int) -> None:
         delivery = parse_aqi_lines(number_lines(lines))
         rows = aqi_measures(delivery.rows).withColumn("state", F.lower("state"))
@@ -85,11 +81,12 @@ def follow_aqi_files(spark: SparkSession, feed: Feed, out_dir: str, data_dir: st
         run_together(
             spark,
             lambda: table.merge(totals, batch),
-            report_unread_files,
             lambda: report_refused_files(delivery.files, f"{out_dir}/refused_files/batch={batch}"),
             lambda: report_bad_lines(delivery, f"{out_dir}/bad_lines/batch={batch}"),
         )
 
     writer = feed.lines(spark, FILE_PATTERN).writeStream.foreachBatch(add_files)
+    unread = unread_files(spark, feed.folder, FILE_PATTERN, REQUIRED_HEADERS)
+    report_refused_files(unread, f"{out_dir}/refused_files/batch=none")
     query = feed.start(writer, f"{out_dir}/checkpoints/aqi_totals")
     return LiveTable([query], lambda: with_state_codes(totals_to_means(table.read(), AQI_MEASURES), states))

@@ -13,6 +13,7 @@ from panelcast.plans.sql import load_sql
 from panelcast.sources import files, versioned
 from panelcast.sources.tables import Tables
 from panelcast.sources.versioned import VersionedTable
+from panelcast.streaming.forecasts import read_counties
 from tests.helpers import Interrupted, assert_matches_sql, assert_rows, interrupt_on_call, physical_plan
 
 ROWS = "k bigint, v bigint"
@@ -33,12 +34,11 @@ def test_a_merge_replaces_rows_by_key_and_leaves_earlier_readers_alone(stored, t
     before = stored.read()
     stored.merge(table(ROWS, (2, None), (-3, 30)))
     assert_rows(stored.read(), [(1, 10), (2, None), (-3, 30)])
-    assert_rows(stored.read(only=table("k bigint", (2,), (2,), (7,))), [(2, None)])
+    assert_rows(stored.read().where("k IN (2, 7)"), [(2, None)])
     assert_rows(before, [(1, 10), (2, 20)])
 
 
-def test_the_rows_written_for_batches_do_not_grow_with_the_table(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_SEGMENTS", 3)
+def test_the_rows_written_for_batches_do_not_grow_with_the_table(spark, table, tmp_path):
     written = []
     for size in (5_000, 500_000):
         keyed = VersionedTable(spark, f"{tmp_path}/{size}", ["k"])
@@ -48,7 +48,28 @@ def test_the_rows_written_for_batches_do_not_grow_with_the_table(spark, table, t
         written.append(rows_on_disk(tmp_path / str(size)) - size)
         assert_rows(keyed.read().where("v < 0"), [(0, -4), *[(1000 * batch, -batch) for batch in range(1, 5)]])
     assert written[0] == written[1] < 20
-    assert keyed.read().count() == size and "LeftAnti, BuildRight" in physical_plan(keyed.read())
+    assert keyed.read().count() == size
+
+
+def test_a_table_of_many_folders_is_rewritten_as_one_and_still_knows_its_batches(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
+    sums = VersionedTable(spark, str(tmp_path), ["k"], lambda rows: merge_totals(rows, ["k"]))
+    for number in (0, 1, 2, 1, 2):
+        sums.merge(table(ROWS, (1, 10**number)), number)
+    assert_rows(sums.read(), [(1, 111)])
+    assert "Exchange" not in physical_plan(sums.read())
+
+
+def test_a_batch_reads_only_the_states_that_it_touches(spark, table, tmp_path):
+    names, schema = ["state_fips", "county"], "state_fips string, county string, v bigint"
+    totals = VersionedTable(spark, str(tmp_path), names, lambda rows: merge_totals(rows, names), ["state_fips"])
+    for _ in range(2):
+        totals.merge(table(schema, ("01", "a", 1), ("01", "b", 1), ("02", "a", 1)))
+    # These files are damaged on purpose, so reading one would fail.
+    for untouched in tmp_path.glob("data/*/state_fips=02/*.parquet"):
+        untouched.write_bytes(b"damaged")
+    assert_rows(*read_counties(table(schema, ("01", "a", 0)), totals), [("01", "a", 2)])
+    assert_rows(*read_counties(table(schema), totals), [])
 
 
 def test_a_restart_with_other_partitioning_repeats_no_key(spark, stored, table, tmp_path, settings):
@@ -78,13 +99,13 @@ def test_a_numbered_or_named_batch_counts_once(spark, table, tmp_path):
 
 
 def test_a_writer_removes_its_own_old_segments_and_lists_those_of_others(spark, stored, table, tmp_path):
-    writer = VersionedTable(spark, str(tmp_path), ["k"], keep_versions=2)
+    writer = VersionedTable(spark, str(tmp_path), ["k"])
     for value in (11, 12, 13):
         writer.replace(table(ROWS, (1, value)))
     assert_rows(spark.read.parquet(f"{tmp_path}/data/*").select("v"), [(10,), (20,), (12,), (13,)])
-    for path in map(Path, writer.obsolete_paths()):
+    for path in map(Path, writer.obsolete_paths(keep_versions=2)):
         shutil.rmtree(path) if path.is_dir() else path.unlink()
-    assert rows_on_disk(tmp_path) == 2 and not writer.obsolete_paths()
+    assert rows_on_disk(tmp_path) == 2 and not writer.obsolete_paths(keep_versions=2)
     assert_rows(stored.read(), [(1, 13)])
 
 
