@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current from a landing folder.
 
-Readings can be years late and must still count, so none of these jobs has a watermark. Their state
-is bounded by keys instead. Started again on the same output folder, each goes on where it stopped.
+Readings can be years late and must still count, so most of these jobs have no watermark, and take files in any
+order. Rolling means, silences and corrections depend on when readings came. They have one, and need the files to
+land in the order of ``received_at``. Started again on the same output folder, each job goes on where it stopped.
 """
