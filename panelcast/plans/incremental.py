@@ -57,11 +57,28 @@ def county_aqi_table(spark: SparkSession, out: str) -> VersionedTable:
     return VersionedTable(spark, f"{out}/county_aqi", COUNTY_YEAR, latest_load)
 
 
-def _current_county_rows(rows: DataFrame, order: list[str], load_no: int) -> DataFrame:
+def _current_county_rows(rows: DataFrame, order: list[str]) -> DataFrame:
     """One row per complete, lower-cased key: the greatest by ``order``."""
     winners = latest_per_key(with_lowered_names(drop_missing(rows, COUNTY_YEAR)), COUNTY_YEAR, order)
-    marks = {"action": F.lit("inserted" if load_no else "kept"), "load_no": F.lit(load_no)}
-    return winners.select(*COUNTY_YEAR, "source_file", *AQI_PANEL_NAMES).withColumns(marks)
+    return winners.select(*COUNTY_YEAR, "source_file", *AQI_PANEL_NAMES)
+
+
+def _finite_county_rows(county_aqi: DataFrame) -> DataFrame:
+    return county_aqi.select("source_file", *COUNTY_YEAR, *per_column("{finite}", AQI_PANEL_NAMES))
+
+
+def current_landed_rows(county_aqi: DataFrame) -> DataFrame:
+    """Per county and year, the row of the last file. Within a file the greatest values win."""
+    return _current_county_rows(_finite_county_rows(county_aqi), ["source_file", *AQI_PANEL_NAMES])
+
+
+def current_delivered_rows(delivered: DataFrame) -> DataFrame:
+    """Per county and year, the last line of the last file."""
+    return _current_county_rows(delivered.withColumnRenamed("file_name", "source_file"), ["source_file", "line_no"])
+
+
+def _as_load(rows: DataFrame, load_no: int) -> DataFrame:
+    return rows.withColumns({"action": F.lit("inserted" if load_no else "kept"), "load_no": F.lit(load_no)})
 
 
 def merge_county_deliveries(table: VersionedTable, delivered: DataFrame) -> None:
@@ -69,8 +86,7 @@ def merge_county_deliveries(table: VersionedTable, delivered: DataFrame) -> None
 
     ``action`` says how a key got its row, so merging the same files again leaves it unchanged too.
     """
-    named = delivered.withColumnRenamed("file_name", "source_file")
-    table.merge(_current_county_rows(named, ["source_file", "line_no"], table.version() + 1))
+    table.merge(_as_load(current_delivered_rows(delivered), table.version() + 1))
 
 
 def site_day_table(spark: SparkSession, out: str) -> VersionedTable:
@@ -170,10 +186,9 @@ class StoredStatePanel:
 def county_aqi_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the landed county rows, merge the delivered files in, and return one row per county and year."""
     tables, out = Tables(spark, data_dir), job_folder(spark, "county_aqi_upsert", out_dir)
-    table = county_aqi_table(spark, out)
-    landed = tables["county_aqi"].select("source_file", *COUNTY_YEAR, *per_column("{finite}", AQI_PANEL_NAMES))
+    table, landed = county_aqi_table(spark, out), _finite_county_rows(tables["county_aqi"])
     if not table.exists():
-        table.replace(_current_county_rows(landed, ["source_file", *AQI_PANEL_NAMES], load_no=0))
+        table.replace(_as_load(current_landed_rows(tables["county_aqi"]), 0))
     delivered = parse_aqi_lines(tables["aqi_file_lines"]).rows
     offered = landed.unionByName(delivered.withColumnRenamed("file_name", "source_file"), allowMissingColumns=True)
     incomplete = offered.where("state IS NULL OR county IS NULL OR year IS NULL")
