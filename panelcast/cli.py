@@ -16,7 +16,7 @@ from panelcast.functions.dates import DATE_FORMATS
 from panelcast.jobs import BATCH_JOBS, STREAMING_JOBS
 from panelcast.plans.aqi_files import summarize_aqi_folder
 from panelcast.plans.ingest import Exports, ingest_raw_files, merge_exports, raw_files_to_panel, store_aqi_summary
-from panelcast.plans.loads import load_cardio_csv, load_pollution_csv, load_resp_csv
+from panelcast.plans.loads import load_cardio_csv, load_county_deliveries, load_pollution_csv, load_resp_csv
 from panelcast.session import build_session
 from panelcast.sources.tables import write_table
 from panelcast.sources.us_states import us_states
@@ -51,8 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--data", required=True, help="folder to write the tables to")
     ingest.add_argument("--counties-csv", help="list of county_fips and county, which the county jobs need")
     load = commands.add_parser("load", help="turn one raw CSV export into a clean, typed table")
-    load.add_argument("source", choices=("pollution", "cardio", "resp"))
+    load.add_argument("source", choices=("pollution", "cardio", "resp", "county"))
     load.add_argument("--csv", required=True)
+    load.add_argument("--delivery", default="", help="the name under which county files join earlier deliveries")
     summarize = commands.add_parser("summarize", help="average a folder of county files per state and year")
     summarize.add_argument("--per-file", action="store_true", help="keep files and spellings apart, as CSV only")
     merge = commands.add_parser("merge", help="merge the exports with that summary into the state panel")
@@ -62,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (ingest, merge, panel):
         for source in ("pollution", "cardio", "resp"):
             command.add_argument(f"--{source}-csv", required=True)
+        command.add_argument("--append", action="store_true", help="keep stored readings that the export lacks")
     for command in (ingest, load, merge, panel):
         command.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, help="such as 'yyyy-MM-dd HH:mm:ss'")
         command.add_argument("--multiline", action="store_true", help="allow line breaks in quotes; one task per file")
@@ -116,10 +118,13 @@ def _arguments_for(job: Callable, args: argparse.Namespace) -> dict[str, object]
 
 def _execute(spark: SparkSession, args: argparse.Namespace) -> None:
     def exports() -> Exports:
-        return Exports(args.pollution_csv, args.cardio_csv, args.resp_csv, args.date_formats, args.multiline)
+        paths = args.pollution_csv, args.cardio_csv, args.resp_csv
+        return Exports(*paths, args.date_formats, args.multiline, args.append)
 
     if args.command == "ingest":
         ingest_raw_files(spark, args.data, args.aqi_dir, exports(), us_states(spark), args.counties_csv)
+    elif args.command == "load" and args.source == "county":
+        load_county_deliveries(spark, {args.delivery: args.csv}, args.out, args.multiline).printSchema()
     elif args.command == "load":
         pollution = partial(load_pollution_csv, date_formats=args.date_formats)
         loaders = {"pollution": pollution, "cardio": load_cardio_csv, "resp": load_resp_csv}
@@ -132,7 +137,7 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.command == "panel":
         raw_files_to_panel(spark, args.aqi_dir, exports(), us_states(spark), args.out)
     elif args.command == "obsolete":
-        for path in VersionedTable(spark, args.table, keep_versions=args.keep_versions).obsolete_paths():
+        for path in VersionedTable(spark, args.table).obsolete_paths(args.keep_versions):
             print(path)
     elif args.command == "follow":
         job = STREAMING_JOBS[args.job]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,24 +27,32 @@ from panelcast.plans.state_panel import (
 from panelcast.session import materialize, run_together
 from panelcast.sources import files
 from panelcast.sources.csv import read_csv, read_written_csv, write_csv
+from panelcast.sources.evolving import read_widening, union_widening
 from panelcast.sources.tables import Tables, conform, quarantine, write_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Exports:
-    """Where the three exports lie, the forms that their dates may have, and whether fields hold line breaks."""
+    """Where the three exports lie, the forms that their dates may have, and whether fields hold line breaks.
+
+    The readings are all that there are, unless ``append`` says that they only add to those stored.
+    """
 
     pollution_csv: str
     cardio_csv: str
     resp_csv: str
     date_formats: Sequence[str] = DATE_FORMATS
     multiline: bool = False
+    append: bool = False
 
 
-def store_readings(exported: DataFrame, path: str) -> None:
+def store_readings(exported: DataFrame, path: str, append: bool = False) -> None:
     """Make the table at ``path`` hold the exported readings. One without a receipt time gets that of its first load.
 
-    An export that only adds rows is appended, so jobs that follow the table's files read just those.
+    Stored readings that the export lacks are removed, with a warning, or with ``append`` they stay. Unless some are
+    removed, only the new readings are written, so jobs that follow the table's files read just those.
     """
     spark = exported.sparkSession
     if not files.exists(spark, path) or not files.data_files(spark, path):
@@ -54,16 +63,17 @@ def store_readings(exported: DataFrame, path: str) -> None:
         content = F.struct(*[column(name) for name in sorted(rows.columns) if name != "received_at"])
         return rows.withColumn("content_digest", F.md5(F.to_json(content)))
 
-    stored = spark.read.parquet(path, mergeSchema=True)
+    stored = read_widening(spark, path)
+    stored, exported = (union_widening([stored.limit(0), exported.limit(0), rows]) for rows in (stored, exported))
     first_loads = with_digest(stored).groupBy("content_digest").agg(F.min("received_at").alias("first_load"))
     dated = with_digest(exported).join(first_loads, "content_digest", "left")
     dated = dated.withColumn("received_at", F.coalesce("received_at", "first_load", F.localtimestamp()))
     current = materialize(dated.drop("content_digest", "first_load"))
-    if stored.dtypes == current.dtypes:
-        added = materialize(current.exceptAll(stored))
-        if stored.count() + added.count() == current.count():
-            added.write.parquet(path, mode="append")
-            return
+    added = materialize(current.exceptAll(stored))
+    if append or not (n_removed := stored.count() + added.count() - current.count()):
+        added.write.parquet(path, mode="append")
+        return
+    log.warning("Removing %d stored readings that the export lacks. Appending would keep them.", n_removed)
     write_table(current, path)
 
 
@@ -78,7 +88,7 @@ def store_exports(tables: Tables, exports: Exports) -> None:
     )
     run_together(
         spark,
-        lambda: store_readings(readings, tables.path("pollution_readings")),
+        lambda: store_readings(readings, tables.path("pollution_readings"), exports.append),
         lambda: write_table(cardio, tables.path("cardio_deaths")),
         lambda: write_table(resp, tables.path("resp_deaths")),
     )

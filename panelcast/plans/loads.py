@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,18 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import DATE_FORMATS
 from panelcast.functions.expressions import column, per_column
 from panelcast.functions.numbers import nullify_nonfinite, parse_number
+from panelcast.operators.columns import check_distinct_names
 from panelcast.plans.cleaning import cardio_values, finite_measures, resp_values, with_reading_date, with_standard_dates
+from panelcast.session import materialize, run_together
 from panelcast.sources import files
 from panelcast.sources.csv import read_csv, read_locale_csv
+from panelcast.sources.evolving import union_widening, with_found_types
 from panelcast.sources.tables import SCHEMAS, conform, required_columns, write_table
+from panelcast.sources.versioned import VersionedTable
+
+log = logging.getLogger(__name__)
+
+COUNTY_KEY_TYPES = {"state": "string", "county": "string", "year": "bigint"}
 
 
 def read_pollution_csv(
@@ -79,3 +89,40 @@ def load_resp_csv(spark: SparkSession, path: str, out_dir: str, multiline: bool
     values = resp_values(read_resp_csv(spark, path, multiline))
     typed = values.select("fips", "code", "estimate_id", "sex", "year", nullify_nonfinite("rate").alias("rate"))
     return write_table(typed, f"{out_dir}/resp_rates")
+
+
+def store_county_delivery(spark: SparkSession, name: str, path: str, out_dir: str, multiline: bool = True) -> None:
+    """Store the county files at ``path``, which share a header, as the delivery ``name``, or in its place.
+
+    Only ``state``, ``county`` and ``year`` are declared. Other columns get the type that all their values fit.
+    """
+    if not name or name[0] in "._" or "/" in name:
+        raise ValueError(f"A delivery's name must suit a visible folder, unlike {name!r}.")
+    options = {"required": list(COUNTY_KEY_TYPES), "multiline": multiline}
+    text = read_csv(spark, files.require(spark, path, f"delivery {name}"), COUNTY_KEY_TYPES, **options)
+    check_distinct_names(text.columns, ["delivery"])
+    further = [header for header in text.columns if header not in COUNTY_KEY_TYPES]
+    typed = with_found_types(materialize(text.select(*COUNTY_KEY_TYPES, *map(column, further))), further)
+    log.info("Delivery %s has the columns %s", name, typed.schema.toDDL())
+    VersionedTable(spark, f"{out_dir}/county_deliveries/{name}").replace(typed)
+
+
+def read_county_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All finished deliveries as one table, matched by column name, each row with its ``delivery``."""
+    folder = files.require(spark, f"{out_dir}/county_deliveries", "stored deliveries")
+    stored = {name: VersionedTable(spark, f"{folder}/{name}") for name in files.list_names(spark, folder)}
+    finished = {name: table.read() for name, table in stored.items() if table.exists()}
+    return union_widening(rows.select(F.lit(name).alias("delivery"), "*") for name, rows in finished.items())
+
+
+def load_county_deliveries(
+    spark: SparkSession, deliveries: Mapping[str, str], out_dir: str, multiline: bool = True
+) -> DataFrame:
+    """Store county deliveries, given by name and path, and return them with all earlier ones as one table.
+
+    Undeclared columns may appear, vanish or change their type between deliveries. With ``multiline``, quoted fields
+    may hold line breaks, at the price of one task per file.
+    """
+    stores = [partial(store_county_delivery, spark, *delivery, out_dir, multiline) for delivery in deliveries.items()]
+    run_together(spark, *stores)
+    return read_county_deliveries(spark, out_dir)

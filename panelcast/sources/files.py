@@ -53,7 +53,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def data_files(spark: SparkSession, path: str) -> dict[str, str]:
-    """The non-empty files at ``path``, each under a name that changes when the file is written again.
+    """The non-empty files at ``path``, oldest first, each under a name that changes when the file is written again.
 
     The name is made of the path below ``path``, the size and the time of writing. Nothing is opened.
     """
@@ -61,6 +61,7 @@ def data_files(spark: SparkSession, path: str) -> dict[str, str]:
     root = system.makeQualified(location).toString()
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     rows = collect_bounded(listing.selectExpr("path", "length", "unix_millis(modificationTime)"), MAX_FILES, "files")
+    rows.sort(key=lambda row: (row[2], row.path))
     return {f"{file.removeprefix(root)} {length} {written}": file for file, length, written in rows}
 
 

@@ -16,6 +16,7 @@ from panelcast.functions.expressions import quoted
 from panelcast.operators.columns import normalize_headers, require_columns, select_numeric
 from panelcast.session import materialize, run_together
 from panelcast.sources import files
+from panelcast.sources.evolving import read_widening
 
 log = logging.getLogger(__name__)
 
@@ -114,7 +115,8 @@ class Tables:
 
     The state list is marked for broadcast once its size has been checked, so raw rows can be joined
     with it where they lie. With ``further_measures``, the readings keep the columns that only some of
-    their files have, or that nobody has declared. ``elsewhere`` gives the paths of tables outside the folder.
+    their files have, or that nobody has declared, each in the widest type that a file gives it. ``elsewhere``
+    gives the paths of tables outside the folder.
     """
 
     def __init__(
@@ -179,7 +181,8 @@ class Tables:
         if table not in self._opened:
             path = files.require(self.spark, self.path(table), f"input table {table}")
             widen = self.further_measures and table == "pollution_readings"
-            df = conform(self.spark.read.parquet(path, mergeSchema=widen), table, keep_further=widen)
+            stored = read_widening(self.spark, path) if widen else self.spark.read.parquet(path)
+            df = conform(stored, table, keep_further=widen)
             is_small_lookup = table == "states" and files.size(self.spark, path) <= MAX_BROADCAST_BYTES
             self._opened[table] = F.broadcast(df) if is_small_lookup else df
         return self._opened[table]

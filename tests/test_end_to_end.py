@@ -12,7 +12,7 @@ from panelcast.models import training
 from panelcast.plans.aqi_files import summarize_aqi_folder
 from panelcast.plans.end_to_end import ForecastRun, raw_to_forecast_run
 from panelcast.plans.incremental import state_panel_refresh
-from panelcast.plans.ingest import Exports, ingest_raw_files
+from panelcast.plans.ingest import Exports, ingest_raw_files, store_readings
 from panelcast.plans.loads import load_cardio_csv, load_pollution_csv, load_resp_csv
 from panelcast.plans.sql import expand
 from panelcast.plans.state_panel import build_state_panel
@@ -100,6 +100,17 @@ def test_a_refresh_after_each_ingest_counts_every_reading_once(spark, raw, tmp_p
     assert_rows(refreshed.drop("new_readings"), build_state_panel(Tables(spark, tables)).where("year = 2011"))
 
 
+def test_a_partial_export_is_appended_or_else_warns_of_what_it_removes(spark, table, tmp_path, caplog):
+    def stored_after(values, append):
+        exported = table("o3_mean double, received_at timestamp_ntz", *[(value, None) for value in values])
+        store_readings(exported, f"{tmp_path}/readings", append)
+        return sorted(pd.read_parquet(tmp_path / "readings").o3_mean)
+
+    assert stored_after([1.0, 2.0], append=True) == [1, 2]
+    assert stored_after([2.0, 3.0], append=True) == [1, 2, 3] and "Removing" not in caplog.text
+    assert stored_after([3.0, 4.0], append=False) == [3, 4] and "Removing 2 stored readings" in caplog.text
+
+
 def test_the_command_line_goes_from_exports_to_reports_on_its_own_forecasts(spark, tmp_path):
     """The made-up exports have times in their dates, and a measure that no table declares."""
     years = [(*state, year) for state in (("Ohio", 39), ("Alabama", 1), ("Utah", 49)) for year in range(2000, 2018)]
