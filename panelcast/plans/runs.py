@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -16,7 +17,7 @@ from panelcast.operators.columns import union_by_name
 from panelcast.plans.forecast_reports import write_forecast_grids, write_map_table
 from panelcast.plans.forecasts import forecast_states, stored_models
 from panelcast.plans.scenario_reports import describe_scenarios
-from panelcast.plans.state_panel import open_state_panel
+from panelcast.plans.state_panel import PANEL_SOURCES, open_state_panel
 from panelcast.plans.what_if import state_effects
 from panelcast.session import job_folder, parameter_table, run_together
 from panelcast.sources import files
@@ -30,17 +31,21 @@ class ArchivedRun:
 
     Archives that the folder lacks start as copies of those of ``source``, or empty. The run's id and issue
     time are fixed when its name is first used. Its rows are one file in each archive, which appears by a
-    rename, so a run that is repeated or restarted adds nothing twice.
+    rename, so a run that is repeated or restarted adds nothing twice. The versions of its ``inputs`` are fixed
+    too, and the name is refused with any others.
     """
 
-    def __init__(self, source: Tables, folder: str, name: str):
+    def __init__(self, source: Tables, folder: str, name: str, inputs: Mapping[str, str] | None = None):
         self.spark, self.archives, self.name = source.spark, Tables(source.spark, folder), name
-        self.folder = f"{self.archives.folder}/runs/{name}"
+        self.folder, inputs = f"{self.archives.folder}/runs/{name}", dict(inputs or {})
         run_together(self.spark, *[partial(self._start_archive, source, table) for table in ARCHIVES])
         if not files.exists(self.spark, f"{self.folder}.json"):
-            record = {"run_id": self._unused_id(), "issued_at": f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}"}
+            issued_at = f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}"
+            record = {"run_id": self._unused_id(), "issued_at": issued_at, "inputs": inputs}
             files.write_bytes(self.spark, f"{self.folder}.json", json.dumps(record).encode())
         record = json.loads(files.read_bytes(self.spark, f"{self.folder}.json"))
+        if changed := sorted(dict(inputs.items() - record.get("inputs", inputs).items())):
+            raise ValueError(f"The run {name} was made of other {', '.join(changed)}. Give this one a new name.")
         self.run_id, self.issued_at = record["run_id"], record["issued_at"]
 
     def has(self, table: str) -> bool:
@@ -103,10 +108,13 @@ def forecast_run_reports(
 ) -> DataFrame:
     """Archive the state forecasts and what-if results as a new run, and build grids, map and report from it.
 
-    The archives in ``out_dir`` keep all runs. Give each new one a name of its own as ``run``.
+    The archives in ``out_dir`` keep all runs. Give each new one a name of its own as ``run``. A name that
+    was used with other tables or models is an error.
     """
-    tables = Tables(spark, data_dir)
-    archived = ArchivedRun(tables, job_folder(spark, "forecast_run_reports", out_dir), str(run))
+    tables = Tables(spark, data_dir, elsewhere={"models": model_dir} if model_dir else {})
+    model_tables = ["models"] if model_dir else ["model_features", "model_weights"]
+    inputs = tables.versions([*PANEL_SOURCES, "state_panel", *model_tables])
+    archived = ArchivedRun(tables, job_folder(spark, "forecast_run_reports", out_dir), str(run), inputs)
     if not all(map(archived.has, ARCHIVES)):
         models, panel = stored_models(tables, model_dir), open_state_panel(tables, read_often=True)
         rates = {name: F.col(target.replace("rate", "per_100k")) for target, name in FORECAST_COLUMNS.items()}

@@ -67,6 +67,12 @@ def test_a_run_joins_the_archives_once_and_is_reported_from_there(spark, messy_d
         another.report()
 
 
+def test_a_run_name_is_refused_with_other_tables(spark, run_job, medium_dir):
+    _, out = run_job("forecast_run_reports")
+    with pytest.raises(ValueError, match="The run own was made of other .*pollution_readings"):
+        forecast_run_reports(spark, medium_dir, str(out))
+
+
 def test_null_forecasts_are_written_as_empty_fields(run_job):
     written = csv_folder(run_job("state_forecast")[1] / "forecasts")
     assert {value == "" for value in written.pred_resp_rate} == {True, False}
