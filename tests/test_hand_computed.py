@@ -9,14 +9,9 @@ from datetime import datetime
 from itertools import product
 from math import nan, sqrt
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from panelcast.sources.tables import schema_ddl
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, write_tables
 
 STEPS, YEARS, ISSUED = range(1, 6), range(2001, 2015), datetime(2020, 1, 1)
 WEIGHTS = [
@@ -81,11 +76,8 @@ TABLES = {
 
 @pytest.fixture(scope="module")
 def result_of(run_job, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("by_hand")
-    for table, (columns, rows) in TABLES.items():
-        records, schema = [dict(zip(columns.split(), row)) for row in rows], StructType.fromDDL(schema_ddl(table))
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{table}.parquet")
-    return lambda job: run_job(job, str(folder))[0]
+    folder = write_tables(TABLES, tmp_path_factory.mktemp("by_hand"))
+    return lambda job: run_job(job, folder)[0]
 
 
 def test_backtest(result_of):
@@ -164,3 +156,28 @@ def test_model_input_drift(result_of):
     for name in ("co_mean", "cardio_rate"):
         expected += [(name, 2002, 0, 2, None, None, 0), (name, 2004, 0, 1, None, None, 0)]
     assert_rows(result_of("model_input_drift").where("year IN (2002, 2004)"), expected, 1e-6)
+
+
+def test_aqi_calibration(run_job, tmp_path):
+    """The daily peaks have the medians 20 and 40 where the files say 45 and 85, so the line is 5 plus twice that."""
+    days = [("2001-01-01", 10.0, 30.0), ("01/01/2001", 5.0, None), ("2001-01-02", 10.0, nan), ("2001-01-03", nan, None)]
+    days += [("2002-07-01", 40.0, 1.0), ("2003-07-01", None, 7.0)]
+    changed = {
+        "pollution_readings": ("state county date o3_aqi co_aqi", [("Avalon", "LONG", *day) for day in days]),
+        "county_aqi": (TABLES["county_aqi"][0], [("Avalon", "Long", 2001, 45.0), ("Avalon", "Long", 2002, 85.0)]),
+    }
+    expected = [(2001, 2, 20.0, 45.0, 45.0), (2002, 1, 40.0, 85.0, 85.0), (2003, 1, 7.0, None, 19.0)]
+    assert_rows(run_job("aqi_calibration", write_tables(TABLES | changed, tmp_path))[0].drop("county_fips"), expected)
+
+
+def test_regional_anomalies(run_job, tmp_path):
+    """In 2001 the median is 12 and the distances 2, 1, 0, 1 and 18. 2002 is ordinary, and 2003 has no spread."""
+    rates = {2001: [10, 11, 12, 13, 30], 2002: [10, 11, 12, 13, 14], 2003: [5, 5, 5, 5, 99]}
+    cells = [(f"0100{n}", year, float(rate)) for year in rates for n, rate in enumerate(rates[year])]
+    changed = {
+        "counties": (TABLES["counties"][0], [(code, "01", code) for code, _, _ in cells[:5]]),
+        "county_aqi": (TABLES["county_aqi"][0], [("Avalon", code, year, 1.0) for code, year, _ in cells]),
+        "resp_deaths": (TABLES["resp_deaths"][0], cells),
+    }
+    found = run_job("regional_anomalies", write_tables(TABLES | changed, tmp_path))[0]
+    assert_rows(found, [("01004", "01", 2001, "resp_rate", 30.0, 12.0, 1.0, 0.6745 * 18, 2, 1)])
