@@ -7,21 +7,31 @@ from panelcast.plans import (
     correlations,
     county_panel,
     end_to_end,
+    episodes,
+    exposure,
     features,
     forecast_reports,
     forecasts,
+    in_force,
     incremental,
     linear_models,
+    promotion,
     quality,
     readings,
+    reconciliation,
     runs,
     scenario_reports,
     sites,
     state_panel,
     trainers,
+    unhealthy_days,
     what_if,
 )
+from panelcast.streaming.corrections import follow_reading_corrections
+from panelcast.streaming.episodes import follow_pollution_episodes
 from panelcast.streaming.forecasts import follow_county_forecasts
+from panelcast.streaming.rolling_means import follow_rolling_means
+from panelcast.streaming.silences import follow_site_silences
 from panelcast.streaming.sites import follow_last_known_values, follow_latest_windows
 from panelcast.streaming.state_means import follow_aqi_files, follow_pollution_means
 
@@ -62,6 +72,10 @@ _BATCH = (
     quality.copied_value_audit,
     anomalies.regional_anomalies,
     calibration.aqi_calibration,
+    reconciliation.delivery_reconciliation,
+    episodes.episode_overlaps,
+    unhealthy_days.unhealthy_days_rollup,
+    exposure.exposure_effects,
     incremental.county_aqi_upsert,
     incremental.site_day_upsert,
     incremental.state_panel_refresh,
@@ -96,6 +110,7 @@ _BATCH = (
     trainers.county_nonlinear_forecaster,
     trainers.site_ozone_forecaster,
     trainers.recurrent_forecaster,
+    promotion.forecaster_promotion,
     correlations.pollutant_outcome_correlation,
     correlations.county_correlation_matrix,
     correlations.reading_correlation_by_state,
@@ -104,6 +119,7 @@ _BATCH = (
     forecast_reports.forecast_grids,
     forecast_reports.forecast_map_table,
     forecast_reports.archive_accuracy,
+    in_force.forecast_in_force,
     scenario_reports.what_if_report,
     scenario_reports.family_effect_views,
     scenario_reports.family_effect_ranking,
@@ -116,6 +132,10 @@ _STREAMS = (
     follow_last_known_values,
     follow_latest_windows,
     follow_county_forecasts,
+    follow_rolling_means,
+    follow_pollution_episodes,
+    follow_site_silences,
+    follow_reading_corrections,
 )
 
 BATCH_JOBS = {job.__name__: job for job in _BATCH}
