@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.exact_dedup import DigestIndex
+from panelcast.llm.fill_in_middle import fill_in_middle, restored_text
 from panelcast.llm.frames import read_table
 from panelcast.llm.html_extraction import extract_main_text
 from panelcast.llm.jaccard_join import JaccardJoin
 from panelcast.llm.language_id import fit_dictionaries, identify_languages
 from panelcast.llm.lm_scoring import score_documents
 from panelcast.llm.mixing import list_sources, mix_sources
+from panelcast.llm.nearest_neighbours import nearest_neighbours
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.suffix_dedup import remove_repeats
 from panelcast.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
@@ -29,6 +31,28 @@ FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
+INFILLING_SAMPLES_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || sha256('7:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h,
+           list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts
+    FROM documents),
+cut AS (
+    SELECT *, CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                   WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form,
+           coalesce(array_to_string(lines[1 : cuts[1]], ''), '') AS head,
+           coalesce(array_to_string(lines[cuts[1] + 1 : cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(lines[cuts[2] + 1 : n], ''), '') AS tail
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
 
 def held_out(folds: int, fold: int) -> Column:
     """Whether the checksum of a row's id puts it into the fold that a model must not learn from."""
@@ -107,3 +131,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def infilling_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move some middle lines of every document to its end, and give digests of the output and of its way back."""
+    samples = fill_in_middle(read_table(spark, data_dir, "documents"), "line", fim_percent=100, spm_percent=50, seed=7)
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored_text(), 256)}
+    return samples.withColumns(digests).drop("output")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the ten nearest to each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)

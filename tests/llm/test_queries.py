@@ -16,6 +16,7 @@ from tests.helpers import assert_rows
 from tests.llm.corpora import words_of
 from tests.llm.test_jaccard_join import components_by_all_pairs
 from tests.llm.test_lm_scoring import interpolated_scores
+from tests.llm.test_nearest_neighbours import by_all_distances, recall_of
 from tests.llm.test_packing import tokenizer_file
 from tests.llm.test_suffix_dedup import remove_by_counting_windows
 
@@ -101,3 +102,18 @@ def test_repeated_passages(spark, medium_dir, rows):
     removed = remove_by_counting_windows(rows, 400)
     expected = [(doc_id, n, n - len(kept), len(spans), sha256(kept).hexdigest()) for doc_id, n, spans, kept in removed]
     assert_rows(queries.repeated_passages(spark, medium_dir), expected)
+
+
+def test_infilling_samples(spark, medium_dir, docs):
+    expected = duckdb.connect().register("documents", docs).sql(queries.INFILLING_SAMPLES_SQL)
+    result = queries.infilling_samples(spark, medium_dir)
+    assert result.columns == expected.columns
+    assert_rows(result, expected.fetchall())
+
+
+def test_nearest_vectors(spark, data_root):
+    vectors = pd.read_parquet(data_root / "sf0.1" / "embeddings.parquet")
+    ids, matrix = vectors.vec_id.to_numpy(), np.stack(vectors.embedding).astype(float)
+    found = queries.nearest_vectors(spark, str(data_root / "sf0.1")).collect()
+    expected = by_all_distances(ids, matrix, ids[ids % 100 == 0])
+    assert sorted(row[:2] for row in found) == sorted(row[:2] for row in expected) and recall_of(found, expected) >= 0.9
