@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,9 @@ import pyarrow.compute as pc
 
 from panelcast.llm.arrays import reduce_pieces
 
-_MAX_SWEEPS = 300
+log = logging.getLogger(__name__)
+
+_MAX_SWEEPS = 2000
 _TOLERANCE = 1e-3
 _MAX_STEP = 2.0
 
@@ -51,7 +54,7 @@ def fit_paired_logistic(
     """Weights that are not negative, and a bias, by coordinate descent on a matrix of zeros and ones.
 
     They minimise the summed log loss, plus ``sparsity`` times the sum of the weights, plus each pair's
-    cost times the square of its row of ``differences`` times the weights.
+    cost times the square of its row of ``differences`` times the weights. A fit that doesn't settle is logged.
     """
     weights = np.zeros(len(examples.bounds) - 1)
     bias = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
@@ -76,6 +79,8 @@ def fit_paired_logistic(
         log_odds += step
         if np.abs(weights - before).max(initial=abs(step)) < _TOLERANCE:
             break
+    else:
+        log.warning("The weights were still changing after %d sweeps", _MAX_SWEEPS)
     return weights, float(bias)
 
 

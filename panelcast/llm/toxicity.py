@@ -5,13 +5,16 @@ the names. Here every labelled sentence with an identity term is paired with cop
 swapped, and training penalises the squared difference of their log-odds. After Garg et al.,
 "Counterfactual Fairness in Text Classification through Robustness" (2019).
 
-The model is a logistic regression on the presence of words, word stems and word pairs. No weight is
-negative, so no amount of harmless text hides an insult.
+The model is a logistic regression on the presence of words, word stems and word pairs in a passage of bounded
+length. No weight is negative, so harmless words don't offset an insult. A text is as toxic as its worst passage,
+whose odds are divided by the number of passages, since each of those is one more chance of a false alarm.
+That discount has a limit, so no amount of harmless text hides a clear insult.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,8 +24,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import HashIndex, chain, count_distinct, hash_spans, mix, owners, run_bounds, to_lists
-from panelcast.llm.frames import checkpoint, doc_id, map_chunks, sample_per_class, sized_chunks, valid_text
+from panelcast.llm.arrays import (
+    HashIndex,
+    bounds_of,
+    chain,
+    count_distinct,
+    hash_spans,
+    mix,
+    owners,
+    ranges,
+    run_bounds,
+    to_lists,
+)
+from panelcast.llm.frames import checkpoint, doc_id, map_chunks, sized_chunks, valid_text
 from panelcast.llm.logistic import SparseColumns, fit_paired_logistic, sigmoid
 from panelcast.llm.words import NO_PUNCTUATION, split_words
 
@@ -39,7 +53,11 @@ IDENTITY_GROUPS = (
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
 )
 THRESHOLD = 0.5
+PASSAGE_WORDS = 128
+MAX_FETCHED_VALUES = 20_000_000
 
+# A passage with such odds makes a text of any length toxic.
+_CLEAR_ODDS = 90
 _STEM_BYTES = range(4, 9)
 _MIN_TOXIC_DOCUMENTS = 2
 _CHUNK_BYTES = 512 << 10
@@ -49,56 +67,64 @@ _WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are ``bias`` plus the weights of the features it has. ``features`` ascend."""
+    """The log-odds of a passage are ``bias`` plus the weights of the features it has. ``features`` ascend."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, text: str = "text") -> Column:
-        """A column with the probability that a whole text is toxic. A null or empty one gets the lowest."""
+        """A column with the probability that a whole text is toxic. A null or empty one has only the bias."""
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             index = HashIndex(self.features)
             for texts in batches:
-                sums = []
-                for chunk in sized_chunks([pa.record_batch({"text": texts})], "text", _CHUNK_BYTES):
-                    rows, columns = _present(chunk["text"], index)
-                    sums.append(np.bincount(rows, self.weights[columns], chunk.num_rows))
-                yield pa.array(sigmoid(self.bias + np.concatenate(sums)))
+                chunks = sized_chunks([pa.record_batch({"text": texts})], "text", _CHUNK_BYTES)
+                yield pa.array(sigmoid(np.concatenate([self._log_odds(chunk["text"], index) for chunk in chunks])))
 
         return probability(valid_text(text))
 
+    def _log_odds(self, texts: pa.Array, index: HashIndex) -> np.ndarray:
+        """Texts are cut twice, half a passage apart, so that words near each other share a passage at least once."""
+        found, worst = _Occurrences(texts, index), np.zeros(len(texts))
+        for shift in (0, PASSAGE_WORDS // 2):
+            passages, columns, bounds = found.by_passage(shift)
+            sums = np.bincount(passages, self.weights[columns], bounds[-1])
+            worst = np.maximum(worst, np.maximum.reduceat(sums, bounds[:-1]))
+        return self.bias + worst - np.log(np.clip(found.n_words / PASSAGE_WORDS, 1, _CLEAR_ODDS))
+
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_per_class: int = 8000,
-    max_features: int = 8192,
-    sparsity: float = 0.25,
+    sparsity: float = 0.05,
     fairness: float = 1.0,
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS,
 ) -> ToxicityModel:
     """Fit a model to the whole texts of at most ``max_per_class`` toxic and as many clean documents.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Spark picks the ``max_features`` most telling
-    features and reduces the sample to them; only that is fetched. ``sparsity`` is the cost of a unit of
-    weight, and ``fairness`` that of a squared change in log-odds when identity terms are swapped. The bias
-    is corrected for the two classes' sampling rates, so scores reflect the toxic share of all labels.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Every passage has its text's label. Spark picks all
+    features that are more toxic than chance explains and reduces the sample to them. Only that is fetched, and more
+    than ``MAX_FETCHED_VALUES`` is an error. ``sparsity`` is the cost of a unit of weight, and ``fairness`` that of a
+    squared change in log-odds when identity terms are swapped. The bias is corrected for the two classes' sampling
+    rates, so scores reflect the toxic share of all labels.
 
     Null ids and null labels teach nothing. An id with several labels is toxic if one says so, and one
     with several texts teaches with one of them. Without toxic examples nothing is toxic.
     """
     known = labels.groupBy(doc_id()).agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     eligible = checkpoint(known.join(docs.select(doc_id()), "doc_id", "semi"))
-    chosen = sample_per_class(eligible, "toxic", max_per_class)
+    classes = (eligible.where(F.col("toxic") == label) for label in (False, True))
+    clean, toxic = (rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class) for rows in classes)
+    chosen = clean.union(toxic)
     labelled = docs.select(doc_id(), valid_text()).join(F.broadcast(chosen), "doc_id")
     sample = checkpoint(labelled.dropDuplicates(["doc_id"]).select("toxic", "text"))
 
-    features = _telling_features(sample, max_features)
-    examples = _examples(sample, features).toArrow().combine_chunks()
-    swaps = _swap_differences(sample, features, identity_groups).toArrow().combine_chunks()
+    features = _telling_features(sample)
+    examples = _fetch(_examples(sample, features), "features")
+    swaps = _fetch(_swap_differences(sample, features, identity_groups), "lost", "gained")
     weights, bias = fit_paired_logistic(
         SparseColumns.from_lists(len(features), examples["features"]),
         examples["toxic"].to_numpy().astype(float),
@@ -113,8 +139,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` of every whole text, without a shuffle.
 
-    Null or repeated ids and repeated rows each get their row, and a null or empty text the lowest score. Other
-    columns are ignored, and no rows give no rows.
+    Null or repeated ids and repeated rows each get their row, and a null or empty text scores the bias alone. A
+    very long text is read in full, and its length doesn't raise its score. Other columns are ignored, and no rows
+    give no rows.
     """
     return docs.select(doc_id(), model.score().alias("score"))
 
@@ -143,39 +170,57 @@ def _class_sizes(rows: DataFrame) -> np.ndarray:
     return np.maximum(rows.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first(), 1)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and hash of every word, stem and word pair."""
+def _fetch(rows: DataFrame, *lists: str) -> pa.Table:
+    """The rows, once it is known that they and the elements of these list columns are few enough."""
+    stored = checkpoint(rows)
+    if (stored.agg(F.sum(sum(map(F.size, lists), F.lit(1)))).first()[0] or 0) > MAX_FETCHED_VALUES:
+        raise ValueError(f"The sample gives more than {MAX_FETCHED_VALUES} values. Lower max_per_class.")
+    return stored.toArrow().combine_chunks()
+
+
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word and the hash of every word, stem and word pair, and the texts' bounds in words."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " "), NO_PUNCTUATION)
     row, hashes = owners(words.bounds), words.hashes()
     follows = np.flatnonzero(row[1:] == row[:-1])
-    rows, features = [row, row[follows]], [hashes, chain(hashes[follows], hashes[follows + 1])]
+    places, features = [np.arange(len(row)), follows], [hashes, chain(hashes[follows], hashes[follows + 1])]
     for size in _STEM_BYTES:
         long = np.flatnonzero(words.sizes >= size)
-        rows.append(row[long])
+        places.append(long)
         features.append(mix(hash_spans(words.data, words.starts[long], np.full(len(long), size))))
-    return np.concatenate(rows), np.concatenate(features)
+    return np.concatenate(places), np.concatenate(features), words.bounds
+
 
+class _Occurrences:
+    """Where some texts, of ``n_words`` each, have the features of an index."""
 
-def _present(texts: pa.Array, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the position of an indexed feature that it has, in order."""
-    rows, features = _features(texts)
-    columns = index.find(features)
-    found = np.flatnonzero(columns >= 0)
-    return np.divmod(count_distinct(rows[found] << 32 | columns[found])[0], 1 << 32)
+    def __init__(self, texts: pa.Array, index: HashIndex):
+        places, features, bounds = _features(texts)
+        columns = index.find(features)
+        found = np.flatnonzero(columns >= 0)
+        self.n_words, self._rows = np.diff(bounds), np.searchsorted(bounds, places[found], "right") - 1
+        self._places, self._columns = places[found] - bounds[self._rows], columns[found]
 
+    def by_passage(self, shift: int = 0, words: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of a passage and a feature's position in the index, and the texts' bounds in passages."""
+        bounds = bounds_of((np.maximum(self.n_words - 1, 0) + shift) // words + 1)
+        passages = bounds[self._rows] + (self._places + shift) // words
+        return *np.divmod(count_distinct(passages << 32 | self._columns)[0], 1 << 32), bounds
 
-def _feature_lists(texts: pa.Array, index: HashIndex) -> pa.ListArray:
-    rows, columns = _present(texts, index)
-    return to_lists(columns.astype(np.int32), np.searchsorted(rows, np.arange(len(texts) + 1)))
+    def lists(self, words: int = PASSAGE_WORDS) -> tuple[pa.ListArray, np.ndarray]:
+        """Each passage's features, and the number of its text."""
+        passages, columns, bounds = self.by_passage(words=words)
+        return to_lists(columns.astype(np.int32), np.searchsorted(passages, np.arange(bounds[-1] + 1))), owners(bounds)
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features whose documents are most clearly more toxic than the sample, by a likelihood ratio."""
+def _telling_features(sample: DataFrame) -> np.ndarray:
+    """The features whose documents are more toxic than the sample, by a likelihood ratio above the number tried."""
 
     def count_documents(chunk: pa.RecordBatch) -> list:
-        rows, features = _features(chunk["text"])
+        places, features, word_bounds = _features(chunk["text"])
         distinct, _ = count_distinct(features)
-        pairs, _ = count_distinct(HashIndex(distinct).find(features).astype(np.int64) << 32 | rows)
+        columns = HashIndex(distinct).find(features).astype(np.int64)
+        pairs, _ = count_distinct(columns << 32 | owners(word_bounds)[places])
         bounds = run_bounds(pairs >> 32)
         is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[pairs & 0xFFFFFFFF]
         return [distinct.view(np.int64), np.bincount(pairs[is_toxic] >> 32, minlength=len(distinct)), np.diff(bounds)]
@@ -186,14 +231,15 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
     toxic, total = F.col("toxic"), F.col("total")
     evidence = toxic * F.log(toxic / total / prior)
     evidence += F.coalesce((total - toxic) * F.log((1 - toxic / total) / (1 - prior)), F.lit(0.0))
-    telling = totals.where((toxic >= _MIN_TOXIC_DOCUMENTS) & (toxic > total * prior))
-    best = telling.orderBy(evidence.desc(), "feature").select("feature").take(max_features)
-    return np.sort(np.array([row.feature for row in best], np.int64).view(np.uint64))
+    tried = checkpoint(totals.where((toxic >= _MIN_TOXIC_DOCUMENTS) & (toxic > total * prior)))
+    telling = _fetch(tried.where(evidence > np.log1p(tried.count()).item()).select("feature"))
+    return np.sort(telling["feature"].to_numpy().view(np.uint64))
 
 
 def _examples(sample: DataFrame, features: np.ndarray) -> DataFrame:
     def reduce(chunk: pa.RecordBatch) -> list:
-        return [chunk["toxic"], _feature_lists(chunk["text"], HashIndex(features))]
+        lists, rows = _Occurrences(chunk["text"], HashIndex(features)).lists()
+        return [chunk["toxic"].take(rows), lists]
 
     return map_chunks(sample, reduce, "toxic boolean, features array<int>")
 
@@ -205,7 +251,8 @@ def _swap_differences(sample: DataFrame, features: np.ndarray, groups: Sequence[
     def pair_up(chunk: pa.RecordBatch) -> list:
         texts = chunk["text"].filter(pc.match_substring_regex(chunk["text"], mentions, ignore_case=True))
         pairs, index = list(counterfactuals(texts.to_pylist(), groups)), HashIndex(features)
-        return [_feature_lists(pa.array([pair[side] for pair in pairs], pa.string()), index) for side in (0, 1)]
+        sides = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
+        return [_Occurrences(sentences, index).lists(words=sys.maxsize)[0] for sentences in sides]
 
     pairs = map_chunks(sample, pair_up, "before array<int>, after array<int>", chunk_bytes=_CHUNK_BYTES)
     lost, gained = F.array_except("before", "after").alias("lost"), F.array_except("after", "before").alias("gained")

@@ -3,8 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from panelcast.llm import logistic, toxicity
+from panelcast.llm.logistic import SparseColumns, fit_paired_logistic, sigmoid
 from panelcast.llm.toxicity import counterfactuals, drop_toxic, fit_toxicity, score_toxicity
 from tests.helpers import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose
@@ -64,3 +67,29 @@ def test_a_capped_sample_scores_by_the_toxic_share_of_all_labels(spark):
 def test_without_toxic_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), documents(spark, [], LABELS))
     assert scores_of(spark, model, ["blorg"])[0] < 0.5 and scores_of(spark, model, []) == []
+
+
+def test_too_large_a_sample_is_refused(biased, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_FETCHED_VALUES", 100)
+    with pytest.raises(ValueError, match="Lower max_per_class"):
+        fit_toxicity(*biased)
+
+
+def test_the_fit_equals_projected_gradient_descent_on_dense_matrices(monkeypatch, caplog):
+    rng = np.random.default_rng(1)
+    x, swaps, costs = rng.random((300, 8)) < 0.3, rng.integers(-1, 2, (3, 8)), np.array([0.5, 1.0, 2.0])
+    labels = (rng.random(300) < sigmoid(x @ np.linspace(-2, 3, 8) - 2)).astype(float)
+    weights, bias = np.zeros(8), 0.0
+    for _ in range(20_000):
+        errors = sigmoid(x @ weights + bias) - labels
+        weights = np.maximum(weights - 0.005 * (errors @ x + 0.3 + 2 * (costs * (swaps @ weights)) @ swaps), 0)
+        bias -= 0.005 * errors.sum()
+
+    def columns(*masks):
+        return SparseColumns.from_lists(8, *(pa.chunked_array([list(map(np.flatnonzero, mask))]) for mask in masks))
+
+    problem = columns(x), labels, columns(swaps > 0, swaps < 0), costs, 0.3
+    assert np.hstack(fit_paired_logistic(*problem)) == pytest.approx([*weights, bias], abs=0.01) and 0 in weights
+    monkeypatch.setattr(logistic, "_MAX_SWEEPS", 1)
+    fit_paired_logistic(*problem)
+    assert caplog.text.count("still changing") == 1
