@@ -7,9 +7,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from html import unescape
 from typing import NamedTuple
 
+import xxhash
+
 # Kinds of HTML elements.
 CONTAINER_TAGS = frozenset("article aside center div footer form header main nav section table td".split())
 BLOCK_TAGS = CONTAINER_TAGS | frozenset(
@@ -22,18 +26,25 @@ SIBLINGS_THAT_CLOSE = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "t
 
 # What marks the furniture around an article, and the article itself: tags, and words in class, id and role.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer header label menu nav object select svg template video".split()
 )
 DISCUSSION_WORDS = frozenset("comment comments disqus replies reply".split())
-FURNITURE_WORDS = DISCUSSION_WORDS | frozenset(
-    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent
-    contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related search share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+# These mark furniture in any class name. The other words below do so only in a name that has nothing but such
+# words and layout words, since "related-work" and "binary-search" name parts of an article.
+UNMISTAKABLE_WORDS = DISCUSSION_WORDS | ADVERT_WORDS | frozenset(
+    "breadcrumb breadcrumbs gdpr masthead nav navbar newsletter pagination popup toolbar".split()
+)
+FURNITURE_WORDS = UNMISTAKABLE_WORDS | frozenset(
+    """alert banner complementary consent contentinfo cookie cookies dialog footer header menu modal navigation notice
+    related search share sharing sidebar signup social subscribe widget""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+LAYOUT_WORDS = CONTENT_WORDS | frozenset(
+    """area articles bar block body bottom box buttons container form global icons inner item items left links list
+    media page panel posts primary right secondary section site stories text tools top wrap wrapper""".split()
+)
 
-_MAX_PATH_DEPTH = 40
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
     | <(?P<raw>iframe|noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\b[^>]*+>?|\Z)
@@ -43,19 +54,69 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_STATE_CLASS = re.compile(r"(?:^|[-_])(?:category|has|is|no|tag|with|without)[-_]")
+_STATE_CLASS = re.compile(
+    r"(?:^|[-_])(?:category|has|is|no|tag|with|without)[-_]|[-_](?:allowed|closed|disabled|enabled|free|off|on|open)$"
+)
+_WORD = re.compile(r"\w")
 _LETTERS = re.compile("[a-z]+")
 _DIGITS = re.compile("[0-9]+")
 
 
+def checksum(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
+class Path:
+    """A chain of containers from the top of a page, as a node in the tree of all its chains."""
+
+    def __init__(self, parent: Path | None = None, step: str = ""):
+        self.parent, self.step, self.children = parent, step, {}
+        self.depth = parent.depth + 1 if parent else 0
+        self.checksum = checksum(f"{parent.checksum} {step}") if parent else 0
+        self.tag = step.partition(".")[0]
+        self.in_article = self.tag == "article" or bool(parent and parent.in_article)
+        self.names_content = False
+
+    def child(self, step: str) -> Path:
+        if step not in self.children:
+            self.children[step] = Path(self, step)
+        return self.children[step]
+
+    def find(self, steps: Iterable[str]) -> Path | None:
+        """The path that these steps lead to from here, if the page has it."""
+        return reduce(lambda path, step: path and path.children.get(step), steps, self)
+
+    def outwards(self) -> Iterator[Path]:
+        path = self
+        while path:
+            yield path
+            path = path.parent
+
+    def steps(self) -> list[str]:
+        return [path.step for path in self.outwards()][-2::-1]
+
+    def subtree(self) -> set[Path]:
+        paths = [self]
+        for path in paths:
+            paths.extend(path.children.values())
+        return set(paths)
+
+
 class Element(NamedTuple):
-    """An open element. ``path`` names the containers down to it, and each depth below counts steps of that."""
+    """An open element. ``path`` holds the containers down to it, and each depth below counts steps of that.
+
+    ``doubt_depth`` is that of a form, or of a name that only hints at furniture. ``first_block`` is the number that
+    the first block in the innermost container gets.
+    """
 
     tag: str
+    path: Path
     block_tag: str = ""
-    path: tuple[str, ...] = ()
+    first_block: int = 0
     content_depth: int = 0
     furniture_depth: int = 0
+    doubt_depth: int = 0
+    form_depth: int = 0
     in_discussion: bool = False
     in_link: bool = False
 
@@ -64,12 +125,13 @@ class Block(NamedTuple):
     element: Element
     text: str
     link_chars: int
+    has_own_words: bool
 
 
-def read_blocks(html: str) -> tuple[list[Block], set[tuple[str, ...]]]:
-    """The non-empty blocks in page order, and the paths of all containers, empty ones too."""
-    blocks, paths = [], {()}
-    stack, open_tags = [Element("")], Counter()
+def read_blocks(html: str) -> tuple[list[Block], Path]:
+    """The non-empty blocks in page order, and the root of the paths of all containers, empty ones too."""
+    blocks, root = [], Path()
+    stack, open_tags = [Element("", root)], Counter()
     owners, pending, position = [stack[0]], [], 0
 
     def add_text(text: str) -> None:
@@ -78,7 +140,9 @@ def read_blocks(html: str) -> tuple[list[Block], set[tuple[str, ...]]]:
 
     def end_block() -> None:
         if pending and (text := " ".join("".join(part for part, _ in pending).split())):
-            blocks.append(Block(owners[-1], text, sum(len(part.strip()) for part, in_link in pending if in_link)))
+            link_chars = sum(len(part.strip()) for part, in_link in pending if in_link)
+            has_own_words = not link_chars or any(_WORD.search(part) for part, in_link in pending if not in_link)
+            blocks.append(Block(owners[-1], text, link_chars, has_own_words))
         pending.clear()
 
     def close(tag: str) -> None:
@@ -108,43 +172,61 @@ def read_blocks(html: str) -> tuple[list[Block], set[tuple[str, ...]]]:
             if tag in BLOCK_TAGS and around in ("p", *SIBLINGS_THAT_CLOSE.get(tag, ())):
                 close(around)
             if tag not in VOID_TAGS and not (tag == "svg" and match["attributes"].endswith("/")):
-                path = stack[-1].path
-                is_first = not blocks or blocks[-1].element.path[: len(path)] != path
-                stack.append(_open(stack[-1], tag, match["attributes"], is_first))
+                stack.append(_open(stack[-1], tag, match["attributes"], len(blocks)))
                 open_tags[tag] += 1
                 if tag in BLOCK_TAGS:
                     owners.append(stack[-1])
-                    paths.add(stack[-1].path)
     add_text(html[position:])
     end_block()
-    return blocks, paths
+    return blocks, root
 
 
-def _open(parent: Element, tag: str, attribute_text: str, is_first: bool) -> Element:
+def _open(parent: Element, tag: str, attribute_text: str, n_blocks: int) -> Element:
     """The element that a start tag opens. Its step in a path leaves out what differs from page to page.
 
-    A header that ``is_first`` in an article holds its headline, and is no furniture.
+    A header that comes first in an article holds its headline, and is no furniture. Inside a block, only adverts are.
     """
-    names, words, is_hidden = [], {tag} if tag in CONTAINER_TAGS else set(), False
+    classes, own_id, role, is_hidden = [], "", "", False
     if attribute_text and _TELLING_ATTRIBUTE.search(attribute_text):
         attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
-        names = [name for name in attributes.get("class", "").split() if not _STATE_CLASS.search(name)]
+        classes = [name for name in attributes.get("class", "").split() if not _STATE_CLASS.search(name)]
         # The id of a heading or paragraph is usually made of its own words.
         own_id = attributes.get("id", "") if tag in CONTAINER_TAGS or tag in ("ol", "ul") else ""
-        words.update(_LETTERS.findall(" ".join([*names, own_id, attributes.get("role", "")])))
-        names = names or own_id.split()
+        role = attributes.get("role", "")
         is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-
-    _, block_tag, path, content_depth, furniture_depth, in_discussion, in_link = parent
-    is_step = tag in CONTAINER_TAGS and len(path) < _MAX_PATH_DEPTH
-    if is_step:
-        path = (*path, ".".join([tag, *sorted({_DIGITS.sub("#", name) for name in names})]))
-    marks = words & FURNITURE_WORDS
-    in_discussion = in_discussion or bool(marks & DISCUSSION_WORDS)
-    heads_article = is_first and marks == {"header"} and any(step.startswith("article") for step in parent.path)
-    if is_hidden or (marks or tag in FURNITURE_TAGS) and not heads_article:
-        furniture_depth = len(parent.path) + 1
-    elif is_step and words & CONTENT_WORDS and not in_discussion:
-        content_depth = len(path)
-    block_tag = tag if tag in BLOCK_TAGS else block_tag
-    return Element(tag, block_tag, path, content_depth, furniture_depth, in_discussion, in_link or tag == "a")
+    marks, hints, content_words = _read_names(classes, [own_id, role])
+
+    path, changes, level = parent.path, {"tag": tag}, parent.path.depth + 1
+    marks = (marks if tag in BLOCK_TAGS else marks & ADVERT_WORDS) | (FURNITURE_TAGS & {tag})
+    heads_article = marks == {"header"} and parent.first_block == n_blocks and path.in_article
+    if is_furniture := is_hidden or bool(marks) and not heads_article:
+        changes |= {"furniture_depth": level, "in_discussion": parent.in_discussion or bool(marks & DISCUSSION_WORDS)}
+    if tag in CONTAINER_TAGS:
+        path = path.child(".".join([tag, *sorted({_DIGITS.sub("#", name) for name in classes or own_id.split()})]))
+        changes |= {"path": path, "first_block": n_blocks}
+        if tag == "form":
+            changes["form_depth"] = level
+        if hints or tag == "form":
+            changes["doubt_depth"] = level
+        if (content_words or tag in CONTENT_WORDS) and not is_furniture and not parent.in_discussion:
+            changes["content_depth"], path.names_content = level, True
+    if tag in BLOCK_TAGS:
+        changes["block_tag"] = tag
+    return parent._replace(**changes, in_link=parent.in_link or tag == "a")
+
+
+def _read_names(classes: list[str], others: list[str]) -> tuple[set[str], set[str], set[str]]:
+    """The words of an element's names that mark furniture, those that only hint at it, and those for content.
+
+    A class that plainly says content, such as "post", turns the marks of other names into hints.
+    """
+    marks, words, is_content = set(), set(), False
+    for name in filter(None, [*classes, *others]):
+        own = set(_LETTERS.findall(name))
+        words |= own
+        is_content |= name in classes and name in CONTENT_WORDS
+        if own - FURNITURE_WORDS <= LAYOUT_WORDS or name in classes and own & UNMISTAKABLE_WORDS:
+            marks |= own & FURNITURE_WORDS
+    if is_content:
+        marks &= DISCUSSION_WORDS
+    return marks, words & FURNITURE_WORDS - marks, words & CONTENT_WORDS

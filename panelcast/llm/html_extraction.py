@@ -2,27 +2,31 @@
 
 One page can mislead: its article may be shorter than the comments under it. But a host builds its pages
 from a few templates. So every page votes for the tag-and-class path of its best container, the votes
-are counted per host, and every page is then read again under the paths that won.
+are counted per host, and every page is then read again under the paths that won. A container inside them that
+says the same on many different articles is furniture, whatever its name.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import checkpoint, map_chunks, valid_text
-from panelcast.llm.html_blocks import Block, read_blocks
+from panelcast.llm.html_blocks import Block, Path, checksum, read_blocks
 from panelcast.operators.joins import broadcast_if_small
 
 # A block counts fully for its own container, and this much for each one further out.
 _SHARES_OUTWARDS = (1.0, 0.6, 0.3)
 _CONTENT_BONUS = 2.0
 _INSIDE_FURNITURE = 0.05
-_MAX_LINK_SHARE = 0.7
+_IN_DOUBT = 0.3
+# A container is furniture if a host has at least so many articles for each different text in it.
+_ARTICLES_PER_TEXT = 4
 
 
 def host_of(url: Column) -> Column:
@@ -31,48 +35,62 @@ def host_of(url: Column) -> Column:
     return F.nullif(host, F.lit("")).alias("host")
 
 
-def best_path(blocks: Sequence[Block]) -> tuple[str, ...] | None:
-    """The path with most prose in and just below it, widened to hold the article's headline, if any has prose."""
+def best_path(blocks: Sequence[Block]) -> Path | None:
+    """The path with most prose in and just below it, if any has prose.
+
+    It is widened to the article around it, or to a parent that has the headline or whose name says content.
+    """
     scores = Counter()
-    for element, text, link_chars in blocks:
-        weight = len(text) - 2 * link_chars
+    for element, text, link_chars, _ in blocks:
+        weight = (len(text) - 2 * link_chars) * (_IN_DOUBT if element.doubt_depth > element.content_depth else 1)
         if element.content_depth > element.furniture_depth:
             weight *= _INSIDE_FURNITURE if element.furniture_depth else _CONTENT_BONUS
         elif element.furniture_depth:
             continue
-        outermost = element.furniture_depth + 1 if element.furniture_depth else 0
-        for depth, share in zip(range(len(element.path), outermost - 1, -1), _SHARES_OUTWARDS):
-            scores[element.path[:depth]] += weight * share
+        for path, share in zip(element.path.outwards(), _SHARES_OUTWARDS):
+            if path.depth > element.furniture_depth or not element.furniture_depth:
+                scores[path] += share * (weight if path is element.path else max(weight, 0))
     best = max(scores, key=scores.get, default=None)
     if best is None or scores[best] <= 0:
         return None
-    headlines = {element.path for element, _, _ in blocks if element.tag == "h1" and not element.furniture_depth}
-    for depth in range(len(best), 0, -1):
-        if best[depth - 1].startswith("article") or depth >= len(best) - 1 and best[:depth] in headlines:
-            return best[:depth]
-    return best
+    if best.in_article:
+        return next(path for path in best.outwards() if path.tag == "article")
+    headlines = {element.path for element, *_ in blocks if element.tag == "h1" and not element.furniture_depth}
+    near = [path for path in islice(best.outwards(), 2) if path.parent]
+    return [*(path for path in near if path in headlines), *(path for path in near if path.names_content), best][0]
 
 
-def main_text(html: str, winning_paths: Sequence[Sequence[str]] = ()) -> str:
+def blocks_under(blocks: Sequence[Block], path: Path) -> list[Block]:
+    """The blocks in a container, without the furniture, the forms and the menus inside it.
+
+    A menu is an inner container with nothing but links, other than a table's cell. One whose name hints at
+    furniture needs only be half links.
+    """
+    paths, prose = path.subtree(), Counter()
+    within = [block for block in blocks if block.element.path in paths]
+    inside = [b for b in within if max(b.element.furniture_depth, b.element.form_depth) <= path.depth]
+    for element, text, link_chars, has_own_words in inside:
+        if element.doubt_depth > path.depth:
+            prose[element.path] += len(text) - 2 * link_chars
+        else:
+            prose[element.path] += has_own_words or element.path.tag in ("table", "td")
+    return [block for block in inside if block.element.path is path or prose[block.element.path] > 0]
+
+
+def main_text(html: str, winning_paths: Sequence[Sequence[str]] = (), furniture: Sequence[int] = ()) -> str:
     """The text under the first winning path that the page has, or else under its own best one.
 
-    Furniture inside that container is left out, and so are inner containers that are mostly links.
+    Of containers that are equally good, the first wins. ``furniture`` holds the checksums of paths to leave out.
     """
-    blocks, paths = read_blocks(html)
-    present = [path for path in map(tuple, winning_paths) if path in paths]
-    path = present[0] if present else best_path(blocks)
-    if path is None:
-        return ""
-    depth = len(path)
-    inside = [b for b in blocks if b.element.path[:depth] == path and b.element.furniture_depth <= depth]
-    prose = Counter()
-    for element, text, link_chars in inside:
-        prose[element.path] += _MAX_LINK_SHARE * len(text) - link_chars
-    return "\n\n".join(text for element, text, _ in inside if element.path == path or prose[element.path] > 0)
+    blocks, root = read_blocks(html)
+    path = next(filter(None, map(root.find, winning_paths)), None) or best_path(blocks)
+    inside = blocks_under(blocks, path) if path else []
+    return "\n\n".join(b.text for b in inside if b.element.path is path or b.element.path.checksum not in furniture)
 
 
 def elect_host_paths(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
-    """Per ``host``, the ``paths`` that have at least ``min_share`` of its pages' votes, most votes first.
+    """Per ``host``, the ``paths`` that have at least ``min_share`` of its pages' votes, most votes first, and the
+    checksums of the ``furniture`` that at least as many of its articles have inside.
 
     Ties go to the path that sorts first. Pages without a host or without prose don't vote, nor do those
     whose prose lies in no container. Votes are added up before they are shuffled, so a large host costs
@@ -80,14 +98,36 @@ def elect_host_paths(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
     """
 
     def vote(chunk: pa.RecordBatch) -> list:
-        return [chunk["host"], [best_path(read_blocks(html)[0]) or None for html in chunk["html"].to_pylist()]]
+        return [chunk["host"], *zip(*map(_ballot, chunk["html"].to_pylist()))]
 
     hosted = pages.select(host_of(F.col("url")), valid_text("html")).where("host IS NOT NULL")
-    ballots = map_chunks(hosted, vote, "host string, path array<string>", column="html").where("path IS NOT NULL")
+    schema = "host string, path array<string>, article long, parts array<struct<part: long, text: long>>"
+    ballots = checkpoint(map_chunks(hosted, vote, schema, column="html").where("path IS NOT NULL"))
     votes = checkpoint(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
     quorums = checkpoint(votes.groupBy("host").agg((F.sum("votes") * min_share).alias("quorum")))
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))["path"]
-    return votes.join(quorums, "host").where("votes >= quorum").groupBy("host").agg(ranked.alias("paths"))
+    elected = votes.join(quorums, "host").where("votes >= quorum").groupBy("host").agg(ranked.alias("paths"))
+
+    parts = ballots.select("host", "article", F.inline("parts")).groupBy("host", "part")
+    variety = parts.agg(F.count_distinct("article").alias("articles"), F.count_distinct("text").alias("texts"))
+    fixed = variety.join(quorums, "host").where(f"articles >= greatest(quorum, {_ARTICLES_PER_TEXT} * texts)")
+    furniture = fixed.groupBy("host").agg(F.sort_array(F.collect_list("part")).alias("furniture"))
+    return elected.join(furniture, "host", "left")
+
+
+def _ballot(html: str) -> tuple:
+    """A page's best path, a checksum of the text there, and those of the path and text of each lesser part of it."""
+    blocks, _ = read_blocks(html)
+    best = best_path(blocks)
+    if not best or not best.parent:
+        return None, None, None
+    texts = defaultdict(list)
+    for element, text, *_ in blocks_under(blocks, best):
+        texts[element.path].append(text)
+    joined = {path: "\n".join(own) for path, own in texts.items()}
+    largest = max(joined, key=lambda path: len(joined[path]), default=best)
+    parts = [(path.checksum, checksum(text)) for path, text in joined.items() if path not in (best, largest)]
+    return best.steps(), checksum("".join(joined.values())), parts
 
 
 def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) -> DataFrame:
@@ -95,15 +135,17 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
 
     ``host_paths`` may be a stored result of :func:`elect_host_paths`; by default these pages elect them.
     Every input row gives one row, whatever its id. Null or empty html, or a page with nothing but
-    furniture, gives an empty text. A page without a host is judged alone. Other columns are ignored, and no
-    rows give no rows.
+    furniture, gives an empty text. A page without a host is judged alone. Pages may be of any length and
+    depth. Other columns are ignored, and no rows give no rows.
     """
 
     def extract(chunk: pa.RecordBatch) -> list:
-        pairs = zip(chunk["html"].to_pylist(), chunk["paths"].to_pylist())
-        return [chunk["page_id"], chunk["url"], [main_text(html, paths or ()) for html, paths in pairs]]
+        guided = zip(*chunk.select(["html", "paths", "furniture"]).to_pydict().values())
+        texts = [main_text(html, paths or (), furniture or ()) for html, paths, furniture in guided]
+        return [chunk["page_id"], chunk["url"], texts]
 
-    winners = checkpoint((elect_host_paths(pages) if host_paths is None else host_paths).select("host", "paths"))
+    elected = elect_host_paths(pages) if host_paths is None else host_paths
+    winners = checkpoint(elected.select("host", "paths", "furniture"))
     page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
     rows = pages.select(page_id.alias("page_id"), url.alias("url"), host_of(url), valid_text("html"))
     guided = rows.join(broadcast_if_small(winners), "host", "left")

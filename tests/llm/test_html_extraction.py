@@ -36,6 +36,47 @@ def test_furniture_and_markup_go_and_the_article_stays(template):
     assert main_text(template.format(FURNITURE, ARTICLE)) == TEXT
 
 
+@pytest.mark.parametrize(
+    "template, further",
+    [
+        ('<article class="post share-enabled">{0}</article><div>Copyright by us</div>', []),
+        ('<div class="post comments-open">{0}</div>', []),
+        ('<div class="post widget">{0}</div>', []),
+        ("<form><div>{0}</div><label>Name</label></form><div>Copyright by us</div>", []),
+        (
+            "<article>{0}<section id=related-work>A</section><section id=binary-search>B</section>"
+            "<section id=social-history>C</section><div class=related-posts>Gone</div></article>",
+            ["A", "B", "C"],
+        ),
+        (
+            '<article>{0}<p>Use <code class="search">grep</code> and <span class="related-term">this</span>.</article>',
+            ["Use grep and this."],
+        ),
+        ("<article>{0}<table><tr><td><a href=1>Ada</a><td><a href=2>Bo</a></table></article>", ["Ada", "Bo"]),
+        ('<main><div class="body">{0}</div><div class="lead">In short.</div></main>', ["In short."]),
+        ("<div>" * 100 + "<div class=a>{0}</div></div></div><div><div class=b>Elsewhere", []),
+    ],
+)
+def test_no_part_of_an_article_is_lost_to_its_names_links_or_depth(template, further):
+    body = prose(random.Random(1), 40)
+    assert main_text(FURNITURE + template.format(f"<p>{body}</p>")) == "\n\n".join([body, *further])
+
+
+def test_what_a_host_repeats_in_its_articles_goes_and_ties_are_settled(spark):
+    rng = random.Random(3)
+    template = "<article><p>{0}</p><div class=z>{1}</div><div class=y>Do call us.</div></article>"
+    parts = [(prose(rng, 50), prose(rng, 5)) for _ in range(6)]
+    pages = [(i, "http://varied", template.format(*own)) for i, own in enumerate(parts)]
+    pages += [(10, "http://copies", template.format(*parts[0]))] * 6
+    expected = [(i, "\n\n".join(own)) for i, own in [*enumerate(parts), *[(10, [*parts[0], "Do call us."])] * 6]]
+    # Each of these two pages votes for another container.
+    pages += [(20, "http://tied", "<div class=b>A longer text</div><div class=a>Two</div>")]
+    pages += [(21, "http://tied", "<div class=b>One</div><div class=a>A longer text</div>")]
+    found = extract_main_text(documents(spark, pages, SCHEMA)).select("page_id", "text")
+    assert_rows(found, [*expected, (20, "Two"), (21, "A longer text")])
+    assert main_text("<div class=b><div><div>One</div></div></div><div class=a><div><div>Two") == "One"
+
+
 @given(st.lists(st.sampled_from("< > </ <p <div <a <script <!-- = \" ' & class=ad </div> <li> </p> x".split() + [" "])))
 def test_broken_markup_is_no_error(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
@@ -51,7 +92,8 @@ def test_a_host_outvotes_a_misleading_page_and_keeps_a_second_template(spark):
     pages += [(22, "//other.example/?x", usual.format(0, "Byline", articles[22]))]
     assert main_text(pages[12][2]) != "Short."
     table = documents(spark, pages, SCHEMA)
-    assert_rows(elect_host_paths(table), [("hot.example", [["div.k#"], ["section"]]), ("other.example", [["div.q"]])])
+    elected = [("hot.example", [["div.k#"], ["section"]], None), ("other.example", [["div.q"]], None)]
+    assert_rows(elect_host_paths(table), elected)
     assert_rows(extract_main_text(table).select("page_id", "text"), enumerate(articles))
 
 
