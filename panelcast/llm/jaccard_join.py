@@ -3,6 +3,9 @@
 Sets meet on the rare shingles of their prefixes. Length, positional and suffix filters discard most that
 meet, and each pair that remains is verified once. After Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection" (2008), whose suffix filter is here a fixed-size sketch that can travel with a prefix.
+
+Pages of one template can all meet on a few shingles without being similar enough. So the sets of a shingle are
+dealt into tiles of bounded size, and every two tiles meet under a join key of their own.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from panelcast.llm.shingle_sets import SKETCH_FIELDS, rare_first_sets
 from panelcast.operators.joins import attach_groups
 
 BLOCK_BYTES = 5 << 20
+TILE_ENTRIES = 512
 
 
 class JaccardJoin:
@@ -47,8 +51,7 @@ class JaccardJoin:
 
         Many versions of one text make very many links. :meth:`components` does not list them all.
         """
-        entries = _entries(self._sets)
-        return self._verified(self._candidates(entries, entries, F.col("x.set_id") < F.col("y.set_id")))
+        return self._verified(self._pairs_across(self._sets.withColumn("component", F.col("set_id"))))
 
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least non-null id that links reach."""
@@ -78,7 +81,8 @@ class JaccardJoin:
         """
         tried = checkpoint(self._pairs_with_leaders())
         gathered = connected_components(self._verified(tried))
-        untried = self._pairs_across(gathered).join(tried.select(*_in_order("a", "b")), ["a", "b"], "left_anti")
+        placed = checkpoint(_with_component(self._sets.drop("shared"), gathered))
+        untried = self._pairs_across(placed).join(tried.select(*_in_order("a", "b")), ["a", "b"], "left_anti")
         components = connected_components(self._verified(untried).select("a", "b").union(gathered))
         documents = self._documents.where("set_id IS NOT NULL").select("doc_id", "row_key", "size", "set_id")
         return checkpoint(_with_component(documents, components))
@@ -99,21 +103,22 @@ class JaccardJoin:
         picks = promising.groupBy(F.col("x.set_id").alias("a")).agg(best.alias("b"))
         return picks.withColumn("pair", F.sort_array(F.array("a", "b"))).dropDuplicates(["pair"]).drop("pair")
 
-    def _pairs_across(self, components: DataFrame) -> DataFrame:
-        """Of two sets in different components, one is outside that of the shingle's commonest. Only those probe."""
-        entries = _entries(checkpoint(_with_component(self._sets.drop("shared"), components)), "component")
+    def _pairs_across(self, sets: DataFrame) -> DataFrame:
+        """Of two sets in different components, one is outside that of the shingle's commonest. Only those probe.
+
+        An entry that comes too late in its set even for the shingle's smallest one meets nothing.
+        """
+        entries = _entries(sets, "component")
         shingles = entries.groupBy("shingle").agg(
             F.max_by("component", "commonness").alias("leading"),
             F.min("size").alias("least_size"),
             (F.min("component") < F.max("component")).alias("is_contested"),
         )
         can_reach = self._is_enough(F.col("size") - F.col("position"), F.col("size") + F.col("least_size"))
-        contested = entries.join(checkpoint(shingles.where("is_contested")), "shingle")
-        outsiders = checkpoint(contested.where((F.col("component") != F.col("leading")) & can_reach))
-        return self._candidates(outsiders, entries, F.col("x.component") != F.col("y.component"))
-
-    def _candidates(self, probes: DataFrame, entries: DataFrame, wanted: Column) -> DataFrame:
-        met = probes.alias("x").join(entries.alias("y"), "shingle").where(wanted & self._passes_filters())
+        contested = entries.join(checkpoint(shingles.where("is_contested")), "shingle").where(can_reach)
+        marked = checkpoint(contested.select(*entries.columns, F.expr("component != leading AS probes")))
+        is_wanted = F.expr("x.component != y.component AND (NOT y.probes OR x.set_id < y.set_id)")
+        met = meet_in_tiles(marked).where(self._passes_filters() & is_wanted)
         return met.select(*_in_order("x.set_id", "y.set_id")).distinct()
 
     def _passes_filters(self) -> Column:
@@ -144,6 +149,25 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return pick_rows(docs, JaccardJoin(docs, shingle_words, threshold).first_rows(), row_key())
 
 
+def meet_in_tiles(entries: DataFrame) -> DataFrame:
+    """Pair each entry ``x`` that ``probes`` with the entries ``y`` of its ``shingle``, in tiles of bounded size.
+
+    A tile is a range of the first bytes of ``set_id``. Of two that both probe, the smaller is ``x`` unless they share
+    a tile.
+    """
+    sizes = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.count_if("probes").alias("n_probes"))
+    tiles = [F.ceil(F.col(n) / TILE_ENTRIES).alias(name) for n, name in (("n", "tiles"), ("n_probes", "probe_tiles"))]
+    tiled = entries.join(checkpoint(sizes.where("n_probes > 0").select("shingle", *tiles)), "shingle")
+    place = F.conv(F.hex(F.substring("set_id", 1, 4)), 16, 10).cast("long")
+    own_probe_tile, own_tile = (F.shiftright(place * F.col(name), 32) for name in ("probe_tiles", "tiles"))
+    x = tiled.where("probes").withColumn("probe_tile", own_probe_tile)
+    x = x.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+    last_probe_tile = F.when(F.col("probes"), own_probe_tile).otherwise(F.col("probe_tiles") - 1)
+    y = tiled.withColumn("tile", own_tile).withColumn("probe_tile", F.explode(F.sequence(F.lit(0), last_probe_tile)))
+    # A broadcast would leave all the work in the few tasks that read the other side.
+    return x.alias("x").join(y.hint("merge").alias("y"), ["shingle", "probe_tile", "tile"])
+
+
 def _entries(sets: DataFrame, *further: str) -> DataFrame:
     return sets.select("commonness", "set_id", "size", *further, F.inline("prefix"))
 

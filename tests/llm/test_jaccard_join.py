@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from panelcast.llm import jaccard_join
 from panelcast.llm.components import connected_components
 from panelcast.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.helpers import assert_rows
@@ -80,6 +81,22 @@ def test_versions_of_one_text_cost_about_one_verification_each(spark, monkeypatc
     assert len(set(verified)) == len(verified) < 2 * 600
 
 
+def test_pages_of_one_template_meet_in_many_small_tiles(spark, monkeypatch):
+    """Each text changes three words of the same 170, which leaves most pairs just under the threshold."""
+    rng, sizes, meet = random.Random(6), [], jaccard_join.meet_in_tiles
+
+    def recording(entries):
+        sizes.extend(meet(entries).groupBy("shingle", "probe_tile", "tile").count().toPandas()["count"])
+        return meet(entries)
+
+    monkeypatch.setattr(jaccard_join, "TILE_ENTRIES", 20)
+    monkeypatch.setattr(jaccard_join, "meet_in_tiles", recording)
+    changes = [(i, rng.sample(range(170), 3)) for i in range(500)]
+    rows = [(i, " ".join(f"own{i}" if place in own else f"w{place}" for place in range(170))) for i, own in changes]
+    assert_rows(JaccardJoin(documents(spark, rows), 4, 0.85).components(), components_by_all_pairs(rows, 4, 0.85))
+    assert sum(sizes) > 20_000 and max(sizes) < 40 * 40
+
+
 def test_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []
 
