@@ -5,7 +5,7 @@ After Raff and Nicholas, "An Alternative to NCD for Large Sequences, Lempel-Ziv
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
@@ -55,6 +55,7 @@ def fingerprints(*texts: Column, size: int = SIGNATURE_SIZE) -> Column:
 
     A short text has fewer, and a null or empty one none. Equal texts have equal fingerprints. A batch is
     parsed in sorted order, so copies cost nothing, and versions of a text only what follows their first change.
+    Time is linear in a text's length, but grows with its power 1.5 if it only repeats one character.
     """
 
     @F.arrow_udf("array<array<int>>")
@@ -86,3 +87,16 @@ def fingerprint_documents(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFr
     Null or repeated ids and repeated rows each get their row. Other columns are ignored, and no rows give no rows.
     """
     return docs.select(doc_id(), fingerprints(F.col("text"), size=size)[0].alias("fingerprint"))
+
+
+def compare_texts(rows: DataFrame, others: Sequence[str], size: int = SIGNATURE_SIZE) -> DataFrame:
+    """Compare each row's ``text`` with its texts in the columns ``others``, without a shuffle.
+
+    Adds its ``fingerprint``, and for each other column ``<name>_fingerprint`` and the likeness ``near_<name>``.
+    Columns that have one of these names are replaced. Null texts are empty, and every row gives one row.
+    """
+    prints = fingerprints(*map(F.col, ["text", *others]), size=size)
+    added = {"fingerprint": prints[0]}
+    for number, name in enumerate(others, start=1):
+        added |= {f"{name}_fingerprint": prints[number], f"near_{name}": likeness(prints[0], prints[number], size)}
+    return rows.withColumns(added)

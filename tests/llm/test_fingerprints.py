@@ -1,12 +1,16 @@
 import random
 from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelcast.llm.fingerprints import fingerprint_documents, fingerprints, likeness, phrase_ends
+from panelcast.llm.arrays import bounds_of, hash_spans
+from panelcast.llm.fingerprints import compare_texts, fingerprint_documents, fingerprints, likeness, phrase_ends
+from tests.helpers import assert_rows, physical_plan
 from tests.llm.corpora import documents, edited, odd_rows, prose
 
 
@@ -45,3 +49,22 @@ def test_a_fingerprint_depends_on_its_text_alone(spark):
     assert [len(row.fingerprint) for row in found] == [min(len(phrases_of((t or "").encode())), 128) for _, t in rows]
     assert all(row.fingerprint == sorted(row.fingerprint) for row in found)
     assert fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def test_compared_documents_equal_a_plain_parse_of_each(spark, medium_dir):
+    def hashes_of(text):
+        phrases = phrases_of((text or "").encode())
+        sizes = np.array(list(map(len, phrases)), int)
+        hashes = hash_spans(np.frombuffer(b"".join(phrases), np.uint8), bounds_of(sizes)[:-1], sizes)
+        return set((hashes >> 33).tolist())
+
+    texts = [*pd.read_parquet(f"{medium_dir}/documents.parquet").text, *(t for _, t in odd_rows(random.Random(3)))]
+    expected = []
+    for own, other in pairwise(map(hashes_of, texts)):
+        sample = sorted(own | other)[:128]
+        share = len((own & other).intersection(sample)) / len(sample) if sample else 1.0
+        expected.append((sorted(own)[:128], sorted(other)[:128], share))
+    rows = documents(spark, pairwise(texts), "text string, next string").withColumn("near_next", F.lit("clash"))
+    compared = compare_texts(rows, ["next"]).select("fingerprint", "next_fingerprint", "near_next")
+    assert_rows(compared, expected)
+    assert physical_plan(compared).count("least_phrase_hashes") == 1
