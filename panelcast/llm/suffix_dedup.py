@@ -6,8 +6,8 @@ Equal strings are neighbours in suffix order. Only part of that order is needed,
    ``min_bytes`` from some position on, cannot repeat if it holds a phrase that occurs once.
 2. The other windows are dealt out by an anchor, so that equal ones meet: the least hash of a phrase inside
    them or, if none fits, of any eight bytes. Consecutive windows mostly agree on it and travel as one segment.
-3. What a task receives is highly repetitive. It orders the windows from the suffix arrays of their
-   dictionary and parse, and compares neighbours byte by byte.
+3. What a task receives is highly repetitive. It orders the windows of its distinct segments from the suffix
+   arrays of their dictionary and parse, and compares neighbours byte by byte.
 4. An anchor with too many segments for one task is spread over several. Each then names one window per
    distinct string, and those are matched between the tasks by digest.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,9 @@ from panelcast.llm.arrays import (
 )
 from panelcast.llm.blocks import BLOCK_BYTES, map_blocks, to_blocks
 from panelcast.llm.corpus_counts import corpus_counts, read_totals
-from panelcast.llm.frames import checkpoint, deal_into_buckets, doc_id, text_bytes
+from panelcast.llm.frames import checkpoint, deal_into_buckets, doc_id, map_chunks, text_bytes
 from panelcast.llm.suffix_order import TRIGGER_BYTES, find_triggers, sort_suffixes
+from panelcast.llm.words import KEEP_CASE, split_words
 from panelcast.tasks import batch_builder
 
 BUCKET_BYTES = 2 << 20
@@ -65,19 +67,35 @@ def remove_repeats(
         return [np.full(len(starts), block), starts, anchors.view(np.int64), _slices(data, starts, stops)]
 
     blocks = to_blocks(docs.select(doc_id(), text_bytes()), block_bytes)
-    replies = corpus_counts(blocks, lambda rows: count_distinct(_phrases(flat_bytes(rows["text"])[0])[2]))
+    replies = corpus_counts(blocks, lambda rows: count_distinct(_phrases(flat_bytes(rows["text"])[0], min_bytes)[2]))
     segments = checkpoint(map_blocks(blocks, replies, cut_segments, _SEGMENTS))
     return map_blocks(blocks, _repeated_spans(segments, min_bytes, bucket_bytes), _cut_out, _RESULT)
 
 
+def repeated_words(docs: DataFrame, min_words: int = 51, **sizes: int) -> DataFrame:
+    """:func:`remove_repeats` by words: per row, ``doc_id`` and the ``spans`` of words in passages that repeat.
+
+    A passage of short words can have fewer bytes than any sensible ``min_bytes``, and may be spaced differently.
+    Each word stands as a hash of two bytes, so about one in 30,000 repeats seems a word longer than it is.
+    """
+
+    def encode(chunk: pa.RecordBatch) -> list:
+        words = split_words(chunk["text"], KEEP_CASE)
+        return [chunk["doc_id"], to_binary((words.hashes() >> 48).astype(np.uint16), words.bounds)]
+
+    encoded = map_chunks(docs.select(doc_id(), text_bytes()), encode, "doc_id long, text binary")
+    in_words = "transform(spans, span -> struct((span.start + 1) DIV 2 AS start, span.stop DIV 2 AS stop)) AS spans"
+    return remove_repeats(encoded, 2 * min_words, **sizes).selectExpr("doc_id", in_words)
+
+
 def _slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
     whole = data.tobytes()
     return [whole[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
 
 
-def _phrases(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _phrases(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, stop and hash of each phrase between two triggers."""
-    triggers = find_triggers(data)
+    triggers = find_triggers(data, width)
     starts, stops = triggers[:-1], triggers[1:] + TRIGGER_BYTES
     return starts, stops, hash_spans(data, starts, stops - starts)
 
@@ -86,7 +104,7 @@ def _segments(
     data: np.ndarray, text_bounds: np.ndarray, phrase_totals: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, stop and anchor of each stretch of text whose windows may repeat and have one anchor."""
-    starts, stops, hashes = _phrases(data)
+    starts, stops, hashes = _phrases(data, width)
     singles_before = bounds_of(phrase_totals[HashIndex(count_distinct(hashes)[0]).find(hashes)] == 1)
 
     # Between two edges, all windows hold the same phrases and either all or none fit into their text.
@@ -128,8 +146,14 @@ def _repeated_spans(segments: DataFrame, width: int, bucket_bytes: int) -> DataF
     """Stretches of each block, from ``start`` to ``stop``, that together cover its repeated windows."""
     to_batch = batch_builder(_FINDINGS)
 
-    def search(rows: pa.Table) -> pa.Table:
+    def search(received: pa.Table) -> pa.Table:
         """Runs of repeated windows and, with their text, runs of those that represent a string in a split group."""
+        kinds = pc.dictionary_encode(received["text"].combine_chunks()).indices.to_numpy()
+        _, firsts, copies = np.unique(kinds, return_index=True, return_counts=True)
+        rows, copied = received.take(firsts), received.filter(copies[kinds] > 1)
+        places = [copied[name].to_numpy() for name in ("block", "start")]
+        whole = to_batch(*places, places[1] + pc.binary_length(copied["text"]).to_numpy(), pa.nulls(len(copied)))
+
         data, bounds = flat_bytes(rows["text"].combine_chunks())
         counts = np.diff(bounds) - width + 1
         windows = ranges(bounds[:-1], counts)
@@ -147,7 +171,7 @@ def _repeated_spans(segments: DataFrame, width: int, bucket_bytes: int) -> DataF
             return to_batch(rows["block"].to_numpy()[segment], starts + shift, stops + shift, texts)
 
         represents &= np.repeat(rows["is_split"].to_numpy(), counts)
-        return pa.Table.from_batches([runs_of(windows[repeats], False), runs_of(windows[represents], True)])
+        return pa.Table.from_batches([whole, runs_of(windows[repeats], False), runs_of(windows[represents], True)])
 
     salt = F.xxhash64("block", "start")
     dealt = deal_into_buckets(segments, "anchor", F.octet_length("text"), salt, bucket_bytes, bucket_bytes)

@@ -15,14 +15,19 @@ from panelcast.llm.arrays import GOLDEN, bounds_of, eight_bytes, first_bytes, ha
 
 TRIGGER_BYTES = 8
 _MEAN_PHRASE_BYTES = 32
+_PHRASES_PER_DEPTH = 8
 _SLICE_BYTES = 1 << 16
 
 
-def find_triggers(data: np.ndarray) -> np.ndarray:
-    """The triggers in ``data``. A window rolls over it as a 64-bit number, which is hashed by multiplication."""
+def find_triggers(data: np.ndarray, depth: int) -> np.ndarray:
+    """The triggers in ``data``, so close together that any ``depth`` bytes are likely to hold a whole phrase.
+
+    A window rolls over it as a 64-bit number, which is hashed by multiplication.
+    """
     windows = eight_bytes(data)[: max(len(data) - TRIGGER_BYTES + 1, 0)]
+    small = (1 << 64) // min(max(depth // _PHRASES_PER_DEPTH, TRIGGER_BYTES), _MEAN_PHRASE_BYTES)
     found = [
-        at + np.flatnonzero((windows[at : at + _SLICE_BYTES] + np.uint64(1)) * GOLDEN < (1 << 64) // _MEAN_PHRASE_BYTES)
+        at + np.flatnonzero((windows[at : at + _SLICE_BYTES] + np.uint64(1)) * GOLDEN < small)
         for at in range(0, len(windows), _SLICE_BYTES)
     ]
     return np.concatenate([np.empty(0, np.int64), *found])
@@ -33,7 +38,7 @@ def sort_suffixes(data: np.ndarray, positions: np.ndarray, depth: int) -> tuple[
 
     Returns their order, and for each in that order whether those bytes equal its predecessor's.
     """
-    starts = np.union1d(0, find_triggers(data))
+    starts = np.union1d(0, find_triggers(data, depth))
     sizes = np.append(starts[1:] + TRIGGER_BYTES, len(data)) - starts
     _, firsts, parse = np.unique(hash_spans(data, starts, sizes), return_index=True, return_inverse=True)
     entries = bounds_of(sizes[firsts])

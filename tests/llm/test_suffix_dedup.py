@@ -7,10 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelcast.llm.suffix_dedup import remove_repeats
+from panelcast.llm.suffix_dedup import remove_repeats, repeated_words
 from panelcast.llm.suffix_order import sort_suffixes
 from tests.helpers import assert_rows
-from tests.llm.corpora import documents, edited, odd_rows, prose
+from tests.llm.corpora import documents, edited, odd_rows, prose, words_of
 
 
 def remove_by_counting_windows(rows, width):
@@ -25,6 +25,17 @@ def remove_by_counting_windows(rows, width):
         yield doc_id, len(text), spans, bytes(byte for byte, gone in zip(text, removed) if not gone)
 
 
+def words_in_repeats(rows, width):
+    texts = [tuple(words_of(text, lower=False)) for _, text in rows]
+    counts = Counter(hash(words[i : i + width]) for words in texts for i in range(len(words) - width + 1))
+    for (doc_id, _), words in zip(rows, texts):
+        covered = bytearray(len(words))
+        for i in range(len(words) - width + 1):
+            if counts[hash(words[i : i + width])] > 1:
+                covered[i : i + width] = b"\1" * width
+        yield doc_id, [match.span() for match in re.finditer(b"\1+", covered)]
+
+
 def repetitive_rows(rng, width):
     passage, origin = prose(rng, 400, "ka lo mi ne su ta ri vo"), prose(rng, 300)
     texts = [edited(rng, origin, rng.randint(0, 9)) for _ in range(40)]
@@ -45,6 +56,16 @@ def test_removal_equals_counting_every_window(spark, width, bucket_bytes):
     assert_rows(result, remove_by_counting_windows(rows, width))
 
 
+def test_passages_of_enough_words_are_found_however_short_and_however_spaced(spark):
+    rng = random.Random(1)
+    passages = [prose(rng, n, "a b c d e f").split() for n in (50, 51)]
+    rows = [(-len(words), f"{edge} {gap.join(words)} {edge}") for words in passages for edge, gap in ("( ", "[\n")]
+    rows += repetitive_rows(rng, 300)
+    found = repeated_words(documents(spark, rows), block_bytes=10_000, bucket_bytes=5000).collect()
+    assert_rows(found, words_in_repeats(rows, 51))
+    assert_rows([row for row in found if (row.doc_id or 0) < 0], [(-50, []), (-51, [(1, 52)])] * 2)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short"), (2, "short")]])
 def test_nothing_to_remove(spark, rows):
     assert_rows(remove_repeats(documents(spark, rows)), remove_by_counting_windows(rows, 400))
