@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -110,10 +110,23 @@ def map_chunks(
     return df.mapInArrow(apply, schema)
 
 
+def running_totals(rows: DataFrame, order: Sequence[Column | str], weights: Mapping[str, Column]) -> DataFrame:
+    """Materialise ``rows`` with the sum of each of ``weights`` over all rows before them in a total ``order``.
+
+    Ranges of that order are summed side by side. Only their totals, a row per task, meet in one place.
+    """
+    parts = checkpoint(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    totals = parts.groupBy("part").agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
+    starts = totals.withColumns({name: F.sum(name).over(Window.orderBy("part")) - F.col(name) for name in weights})
+    so_far = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.col(name) + F.sum(weight).over(so_far) - weight for name, weight in weights.items()}
+    return checkpoint(parts.join(F.broadcast(starts), "part").withColumns(sums).drop("part"))
+
+
 def deal_into_buckets(
     rows: DataFrame, key: str, weight: Column, salt: Column, bucket_weight: int, max_group_weight: int
 ) -> DataFrame:
-    """Add a ``bucket`` to materialised rows, such that buckets weigh about ``bucket_weight``.
+    """Add a ``bucket`` to materialised rows, such that buckets weigh about ``bucket_weight`` and each has a task.
 
     Rows with the same ``key`` share a bucket, unless together they outweigh ``max_group_weight``. Such
     a group is spread over several by the hash ``salt``, and its rows are marked ``is_split``.
@@ -123,8 +136,8 @@ def deal_into_buckets(
     shares = F.ceil(F.col("weight") / min(bucket_weight, max_group_weight)).alias("shares")
     hot = broadcast_if_small(groups.where(F.col("weight") > max_group_weight).select(key, shares))
     bucket = (F.pmod(F.xxhash64(key), buckets) + F.coalesce(F.pmod(salt, "shares"), F.lit(0))) % buckets
-    marked = rows.join(hot, key, "left").withColumns({"bucket": bucket, "is_split": F.col("shares").isNotNull()})
-    return marked.drop("shares")
+    marks = {"bucket": bucket.cast("int"), "is_split": F.col("shares").isNotNull()}
+    return rows.join(hot, key, "left").withColumns(marks).drop("shares").repartitionById(buckets, "bucket")
 
 
 def sample_per_class(rows: DataFrame, label: str, max_rows: int) -> DataFrame:

@@ -8,9 +8,10 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.blocks import BLOCK_BYTES
 from panelcast.llm.exact_dedup import DigestIndex
 from panelcast.llm.fill_in_middle import fill_in_middle, restored_text
-from panelcast.llm.frames import read_table
+from panelcast.llm.frames import checkpoint, read_table
 from panelcast.llm.html_extraction import extract_main_text
 from panelcast.llm.jaccard_join import JaccardJoin
 from panelcast.llm.language_id import fit_dictionaries, identify_languages
@@ -18,7 +19,7 @@ from panelcast.llm.lm_scoring import score_documents
 from panelcast.llm.mixing import list_sources, mix_sources
 from panelcast.llm.nearest_neighbours import nearest_neighbours
 from panelcast.llm.packing import pack_documents
-from panelcast.llm.suffix_dedup import remove_repeats
+from panelcast.llm.suffix_dedup import remove_repeats, repeated_words
 from panelcast.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -68,7 +69,8 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     """Pieces of 2048-token sequences with a checksum of their ids. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = pack_documents(docs, tokenizer_file, END_OF_DOCUMENT, window=2048).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy", "ids")
+    place = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return pieces.select(*place, "copy", "role", "ids")
 
 
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,14 +125,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all repeats of 400 bytes or more, and report what each document loses and keeps."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).select(
+    """Remove all repeats of 400 bytes or more, and report what each document loses and keeps.
+
+    ``n_passage_words`` counts its words in repeated passages of over 50 words, many of which have fewer bytes.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    spans = repeated_words(docs, min_words=51, block_bytes=BLOCK_BYTES // 2).where("size(spans) > 0")
+    n_words = F.expr("max(aggregate(spans, 0L, (n, span) -> n + span.stop - span.start)) AS n_words")
+    passages = checkpoint(spans.groupBy(F.col("doc_id").alias("owner")).agg(n_words))
+    digested = remove_repeats(docs, min_bytes=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    both = digested.join(passages, F.expr("doc_id <=> owner"), "left")
+    return both.select(*digested.columns, F.expr("coalesce(n_words, 0) AS n_passage_words"))
 
 
 def infilling_samples(spark: SparkSession, data_dir: str) -> DataFrame:

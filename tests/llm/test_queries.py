@@ -12,13 +12,15 @@ import pytest
 from tokenizers import Tokenizer
 
 from panelcast.llm import queries
+from panelcast.llm.toxicity import fit_toxicity
 from tests.helpers import assert_rows
 from tests.llm.corpora import words_of
 from tests.llm.test_jaccard_join import components_by_all_pairs
 from tests.llm.test_lm_scoring import interpolated_scores
 from tests.llm.test_nearest_neighbours import by_all_distances, recall_of
 from tests.llm.test_packing import tokenizer_file
-from tests.llm.test_suffix_dedup import remove_by_counting_windows
+from tests.llm.test_suffix_dedup import remove_by_counting_windows, words_in_repeats
+from tests.llm.test_toxicity import scores_of
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +62,16 @@ def test_toxicity_scores(spark, data_root):
     assert flagged[1] > 0.8 and flagged[0] < 0.01
 
 
+def test_length_neither_makes_a_clean_text_toxic_nor_hides_one_insult(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_toxicity(docs, labels.where(~queries.held_out(5, 0)))
+    unseen = docs.join(labels, "doc_id").where("toxic = 0").where(queries.held_out(5, 0)).orderBy("doc_id").toPandas()
+    long = [" ".join(unseen.text.sample(200, random_state=seed)).split()[:20_000] for seed in range(60)]
+    clean, insulting = ([" ".join([*words[:9000], word, *words[9000:]]) for words in long] for word in ("", "idiot"))
+    assert np.mean(np.array(scores_of(spark, model, clean)) >= 0.5) < 0.05
+    assert min(scores_of(spark, model, insulting)) >= 0.5
+
+
 def test_exact_duplicates(spark, medium_dir, docs):
     expected = duckdb.connect().register("documents", docs).sql(queries.EXACT_DUPLICATES_SQL)
     result = queries.exact_duplicates(spark, medium_dir)
@@ -101,7 +113,8 @@ def test_packed_sequences(spark, medium_dir, rows):
 def test_repeated_passages(spark, medium_dir, rows):
     removed = remove_by_counting_windows(rows, 400)
     expected = [(doc_id, n, n - len(kept), len(spans), sha256(kept).hexdigest()) for doc_id, n, spans, kept in removed]
-    assert_rows(queries.repeated_passages(spark, medium_dir), expected)
+    in_passages = [sum(stop - start for start, stop in spans) for _, spans in words_in_repeats(rows, 51)]
+    assert_rows(queries.repeated_passages(spark, medium_dir), [(*row, n) for row, n in zip(expected, in_passages)])
 
 
 def test_infilling_samples(spark, medium_dir, docs):
