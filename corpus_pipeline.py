@@ -22,31 +22,42 @@ from panelcast.sources.tables import write_table
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the table ``labels``, and drop the documents that the model rejects.
 
-    A null or empty text gets the model's lowest score, and without toxic labels all documents stay.
+    A null or empty text scores the model's bias, and a very long one goes by its worst passage. Repeated rows share
+    their fate, a score that ties with the threshold goes, and without toxic labels all documents stay.
     """
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per text, that with the largest id. Null and empty texts are the same text."""
+    """Keep one row per whole text, however long: that with the largest id, and of repeated rows one.
+
+    Null and empty texts are the same text.
+    """
     return drop_exact_duplicates(docs, DigestIndex(spark), batch="documents")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that is linked by 80% of five-word shingles. Texts without words stay."""
+    """Keep the least id of each group that is linked by 80% of five-word shingles, and of repeated rows one.
+
+    Very long texts count in full, and texts without words stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat whole rows, up to three times, so that the sources weigh 1, 2 and 3 in turn.
 
-    Null is a source like any other, and texts without words are never drawn.
+    Null is a source like any other, and texts without words are never drawn. Repeated rows are drawn each on its own,
+    and a very long text is taken whole or not at all.
     """
     return mix_sources(docs, rotating_weights(docs)).whole_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, each repeat on its own, into pieces of 2048-token sequences. A null text is empty."""
+    """Pack every row, each repeat on its own, into pieces of 2048-token sequences.
+
+    A null text is empty, a very long one spans many sequences, and neighbours that tie go by length.
+    """
     return packed_pieces(docs)
 
 
