@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import broadcast_if_small
-from panelcast.session import shared_folder
+from panelcast.session import job_folder, shared_folder
 from panelcast.sources import files
+from panelcast.sources.tables import write_table
 from panelcast.tasks import batch_builder
 
 CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 64
 _MIN_TASK_BYTES = 2 << 20
 
-# In force while a checkpoint is computed. Spark's own batches of text are eight times as large, on both sides.
-_CHECKPOINT_SETTINGS = {
+# In force while a result is stored, and no result depends on them. Spark's own batches are eight times as large.
+_FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_settings_lock, _settings_in_use = threading.Lock(), {}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,6 +60,44 @@ def pick_rows(docs: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
     return distinct.join(wanted.select("row_key"), "row_key").select("doc.*")
 
 
+@contextmanager
+def _frugal(spark: SparkSession) -> Iterator[None]:
+    """Put ``_FRUGAL_SETTINGS`` in force, and restore the session's own when the last thread that needs them is done."""
+    with _settings_lock:
+        users, own = _settings_in_use.get(spark, (0, {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}))
+        _settings_in_use[spark] = users + 1, own
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            users, _ = _settings_in_use.pop(spark)
+            if users > 1:
+                _settings_in_use[spark] = users - 1, own
+            else:
+                for name, value in own.items():
+                    spark.conf.set(name, value)
+
+
+class Scratch:
+    """One table in the shared folder that each step replaces. Unlike a checkpoint, it tells Spark its true size."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._written = spark, files.OwnFiles(spark)
+
+    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store ``df``, which may be made of the table so far. Then remove that, and the shuffle files."""
+        folder = job_folder(self._spark, "scratch")
+        with _frugal(self._spark):
+            stored = write_table(df.select("*"), folder, partition_by)
+        self._written.supersede(folder)
+        return stored
+
+    def clear(self) -> None:
+        self._written.remove_all_but(set())
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, and free the shuffle files that led to it.
 
@@ -63,15 +105,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     shared_folder(spark)
-    before = {name: spark.conf.get(name) for name in _CHECKPOINT_SETTINGS}
-    try:
-        for name, value in _CHECKPOINT_SETTINGS.items():
-            spark.conf.set(name, value)
+    with _frugal(spark):
         # Spark decides about shuffle files when a DataFrame is made, so this needs a new one.
         stored = df.select("*").checkpoint()
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
     folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
     return stored.coalesce(max(files.size(spark, folder) // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism))
 
