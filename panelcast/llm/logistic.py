@@ -14,7 +14,9 @@ from panelcast.llm.arrays import reduce_pieces
 log = logging.getLogger(__name__)
 
 _MAX_SWEEPS = 2000
-_TOLERANCE = 1e-3
+# A fit has settled once a sweep lowers the loss by less than this per example. Alike features trade weight for long.
+_MIN_GAIN = 1e-7
+_DAMPING = 1e-3
 _MAX_STEP = 2.0
 
 
@@ -63,21 +65,23 @@ def fit_paired_logistic(
         slopes = examples.transposed_times(sigmoid(log_odds) - labels) + sparsity
         slopes += 2 * differences.transposed_times(pair_costs * gaps)
         movable = np.flatnonzero((weights > 0) | (slopes < 0))
-        before = weights.copy()
+        gain = 0.0
         for feature in movable[np.argsort(slopes[movable].round(6), kind="stable")]:
             (rows, _), (pairs, signs) = examples.column(feature), differences.column(feature)
             chances = sigmoid(log_odds[rows])
             slope = (chances - labels[rows]).sum() + sparsity + 2 * (pair_costs[pairs] * gaps[pairs]) @ signs
             curvature = chances @ (1 - chances) + 2 * pair_costs[pairs].sum()
             step = max(_newton_step(slope, curvature), -weights[feature])
+            gain -= slope * step
             weights[feature] += step
             log_odds[rows] += step
             gaps[pairs] += step * signs
         chances = sigmoid(log_odds)
-        step = _newton_step((chances - labels).sum(), chances @ (1 - chances))
+        slope = (chances - labels).sum()
+        step = _newton_step(slope, chances @ (1 - chances))
         bias += step
         log_odds += step
-        if np.abs(weights - before).max(initial=abs(step)) < _TOLERANCE:
+        if gain - slope * step <= _MIN_GAIN * len(labels):
             break
     else:
         log.warning("The weights were still changing after %d sweeps", _MAX_SWEEPS)
@@ -85,4 +89,4 @@ def fit_paired_logistic(
 
 
 def _newton_step(slope: float, curvature: float) -> float:
-    return min(max(-slope / (curvature + _TOLERANCE), -_MAX_STEP), _MAX_STEP)
+    return min(max(-slope / (curvature + _DAMPING), -_MAX_STEP), _MAX_STEP)
