@@ -1,12 +1,16 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import chain, count, groupby, islice
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from panelcast.llm import arrays
+from panelcast.llm.frames import row_key
 from panelcast.llm.mixing import draw_shard_counts, list_sources, mix_sources, permute, share_out
 from tests.helpers import assert_rows, physical_plan
 from tests.llm.corpora import documents, odd_rows, words_of
@@ -63,6 +67,40 @@ def test_blocks_hold_each_sources_target_and_no_word_too_often(spark):
     assert_rows(mix_sources(docs.repartition(3), weights, block_words=16, shard_blocks=25).usage(), usage)
 
 
+def deal_blocks(words, source_no, wanted, block_words):
+    """A source's blocks as a sequential loader deals them: epoch after epoch, until ``wanted`` words are out."""
+    blocks = [words[at : at + block_words] for at in range(0, len(words), block_words)]
+    n, n_full = len(blocks), len(words) // block_words
+    for epoch in count():
+        keys = np.zeros((3, n), np.uint64) + np.array([[source_no], [epoch], [0]], np.uint64)
+        for index in permute(np.arange(n), np.full(n, n_full), arrays.chain(arrays.chain(*keys[:2]), keys[2])):
+            if wanted <= 0:
+                return
+            yield blocks[index][:wanted]
+            wanted -= len(blocks[index])
+
+
+def test_the_mix_equals_that_of_a_sequential_loader(spark):
+    rng, weights = random.Random(6), {"hot": 1, "rare": 2, "warm": 3, None: 1}
+    sources = ["hot"] * 90 + ["rare"] * 3 + ["warm"] * 30 + [None] * 12
+    rows = [(i, "word " * rng.randint(0, 50), source) for i, source in enumerate(sources)]
+    docs, key, words = documents(spark, rows, SCHEMA), row_key("source"), defaultdict(list)
+    for row in docs.orderBy(F.pmod(F.xxhash64(key, F.lit(0)), 256), key).collect():
+        words[row.source] += [(row.doc_id, at) for at in range(len(row.text.split()))]
+    sizes = np.array([len(words[source]) for source in weights])
+    targets = share_out(sizes.sum(), np.array([*weights.values()], float), 3.0 * sizes)
+    decks = [list(deal_blocks(words[source], no, round(targets[no]), 16)) for no, source in enumerate(weights)]
+
+    quotas, dealing, expected = np.array([*map(len, decks)]), [*map(iter, decks)], []
+    for shard in range(-(-quotas.sum() // 25)):
+        blocks = list(chain.from_iterable(map(islice, dealing, draw_shard_counts(quotas, shard, 25, 0)[1].tolist())))
+        for slot, block in zip(np.random.default_rng([0, shard]).permutation(len(blocks)).tolist(), blocks):
+            for _, (first, *others) in groupby(block, key=lambda word: word[0]):
+                expected.append((shard, slot, block.index(first), *first, 1 + len(others)))
+    pieces = mix_sources(docs, weights, block_words=16, shard_blocks=25).pieces
+    assert_rows(pieces.select("shard", "slot", "offset", "doc_id", "start", "length"), expected)
+
+
 def test_a_single_source_gives_every_odd_row_once(spark):
     rows = [(*row, None) for row in odd_rows(random.Random(5))]
     docs = documents(spark, rows, SCHEMA)
