@@ -20,7 +20,7 @@ class DigestIndex:
     Joining new data with it shuffles the new digests only, however large the index has grown. It
     lives in ``folder``, or else in a new one inside the shared folder, and any later session can open
     it. ``buckets`` is fixed when it is made, by default to the session's number of shuffle partitions.
-    One writer may use it at a time.
+    One writer may use it at a time. As a context manager, it leaves the session's catalog at the end.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int | None = None):
@@ -34,6 +34,26 @@ class DigestIndex:
             folder=self.folder,
         )
 
+    def __enter__(self) -> DigestIndex:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Take the index out of the session's catalog. The table is external, so its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
+    def compacted(self, folder: str | None = None, buckets: int | None = None) -> DigestIndex:
+        """A copy in another ``folder`` with one sorted file per bucket, where this one has one per bucket and batch.
+
+        Give more ``buckets`` once the index has outgrown its own. This one stays as it is, for its owner to retire.
+        Only what the copy lacks is written, so an interrupted job can simply be rerun.
+        """
+        copy = DigestIndex(self.spark, folder, buckets or self.buckets)
+        copy._append(checkpoint(copy.unseen(self.entries())))
+        return copy
+
     def _stored_buckets(self, wanted: int | None) -> int:
         path = f"{self.folder}/_layout.json"
         if not files.exists(self.spark, path):
@@ -56,6 +76,9 @@ class DigestIndex:
     def _by_bucket(self, digests: DataFrame) -> DataFrame:
         return digests.repartition(self.buckets, "digest")
 
+    def _append(self, entries: DataFrame) -> None:
+        self._by_bucket(entries.select("digest", "keep_id", "batch")).write.insertInto(self.table)
+
     def add(self, docs: DataFrame, batch: str) -> DataFrame:
         """Deduplicate ``docs`` among themselves and against earlier batches, and append their new digests.
 
@@ -78,7 +101,7 @@ class DigestIndex:
         decided = checkpoint(
             fresh.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
         )
-        self._by_bucket(decided.where("is_new").select("digest", "keep_id", "batch")).write.insertInto(self.table)
+        self._append(decided.where("is_new"))
 
         members = attach_groups(rows, decided.withColumn("rows", F.col("group_size")), ["digest"], size="rows")
         kept = (F.col("batch") == batch) & F.expr("row = best.row AND doc_id <=> keep_id")

@@ -96,7 +96,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add all documents to a new digest index, and say for each which of its exact copies stays."""
-    decisions = DigestIndex(spark).add(read_table(spark, data_dir, "documents"), batch="documents")
+    with DigestIndex(spark) as index:
+        decisions = index.add(read_table(spark, data_dir, "documents"), batch="documents")
     return decisions.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

@@ -49,5 +49,28 @@ def test_the_index_is_sorted_and_joined_without_being_shuffled(spark, tmp_path):
     assert re.search("SortMergeJoin.*LeftAnti", plan) and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_copy_has_one_sorted_file_per_bucket_and_decides_the_same(spark, tmp_path, buckets):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for day in range(2):
+        index.add(documents(spark, [(i, str(i)) for i in range(40 * day, 40 * day + 60)]), f"day {day}")
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "compact"), buckets)
+    stored = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("compact/*.parquet")]
+    assert len(stored) == (buckets or 2) and all(digests == sorted(digests) for digests in stored)
+    assert len(list(tmp_path.glob("grown/*.parquet"))) == 4
+    assert_rows(copy.entries(), index.entries())
+    decisions = copy.add(documents(spark, [(500, "99"), (501, "100")]), "later")
+    assert_rows(decisions.select(*DECISION), [(500, 99, 1, False), (501, 501, 1, True)])
+
+
+def test_a_closed_index_leaves_the_catalog_and_keeps_its_files_and_decisions(spark, tmp_path):
+    with DigestIndex(spark, str(tmp_path)) as index:
+        decisions = index.add(documents(spark, [(1, "a"), (2, "a")]), "first")
+    assert not spark.catalog.tableExists(index.table)
+    assert_rows(decisions.select(*DECISION), [(1, 2, 2, False), (2, 2, 2, True)])
+    assert_rows(DigestIndex(spark, str(tmp_path)).entries().select("keep_id"), [(2,)])
+
+
 def test_no_rows(spark):
     assert DigestIndex(spark).add(documents(spark, []), "first").collect() == []
