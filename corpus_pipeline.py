@@ -33,7 +33,8 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Null and empty texts are the same text.
     """
-    return drop_exact_duplicates(docs, DigestIndex(spark), batch="documents")
+    with DigestIndex(spark) as index:
+        return drop_exact_duplicates(docs, index, batch="documents")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
