@@ -111,6 +111,8 @@ _BATCH = (
     trainers.site_ozone_forecaster,
     trainers.recurrent_forecaster,
     promotion.forecaster_promotion,
+    promotion.promoted_forecast,
+    promotion.candidate_what_if,
     correlations.pollutant_outcome_correlation,
     correlations.county_correlation_matrix,
     correlations.reading_correlation_by_state,
