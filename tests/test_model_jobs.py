@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -12,7 +13,7 @@ from panelcast.models.forecaster import load_forecaster
 from panelcast.plans import linear_models, trainers
 from panelcast.plans.forecasts import county_forecast
 from panelcast.plans.sql import expand, load_sql
-from tests.helpers import assert_rows, csv_folder, duck
+from tests.helpers import Interrupted, assert_rows, csv_folder, duck
 
 STEPS = range(1, 6)
 
@@ -218,6 +219,21 @@ def test_the_recurrent_forecaster_is_accurate_and_covers_every_county(spark, sam
         assert (ahead[f"pred_{target}"] / last[target] - 1).abs().median() < 0.1
 
 
+@pytest.mark.parametrize("n_rows, shards", [(3_000, 4), (2_450_000, 25)])
+def test_a_larger_panel_trains_the_network_in_more_tasks(spark, samples_dir, tmp_path, monkeypatch, n_rows, shards):
+    panel, stats, samples = trainers.open_county_samples(spark, "", samples_dir)
+    claimed = {target: replace(fitted, n_rows=n_rows) for target, fitted in stats.items()}
+
+    def report_tasks(dealt, *_):
+        raise Interrupted(dealt.rdd.getNumPartitions())
+
+    monkeypatch.setattr(trainers, "open_county_samples", lambda *_, **__: (panel, claimed, samples))
+    monkeypatch.setattr(trainers, "fit_early_stopping", report_tasks)
+    with pytest.raises(Interrupted) as stopped:
+        trainers.recurrent_forecaster(spark, "", str(tmp_path))
+    assert stopped.value.args == (shards * len(TARGETS),)
+
+
 def test_stored_samples_give_the_same_model_without_the_raw_tables(spark, run_job, medium_dir, samples_dir, tmp_path):
     result = linear_models.county_ridge_forecaster(spark, f"{tmp_path}/no_tables", str(tmp_path), samples_dir)
     expected, out = run_job("county_ridge_forecaster", medium_dir)
