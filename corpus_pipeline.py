@@ -57,6 +57,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, each repeat on its own, into pieces of 2048-token sequences.
 
+    Neighbours are the best by BM25 over all words, so the work grows with the square of the corpus.
     A null text is empty, a very long one spans many sequences, and neighbours that tie go by length.
     """
     return packed_pieces(docs)
