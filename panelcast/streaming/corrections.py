@@ -1,22 +1,22 @@
 """An audit trail of corrected readings, from a join of the stream of readings with itself.
 
-Joined on site and day alone, a site with many readings a day would pair each with all before it. So a batch is
-first chained: every reading learns which one it follows there, and that becomes part of the join key. Only the
-first of a chain is left to meet the last ones of earlier batches, which wait in the join's state until the
-watermark shows that no correction can come in time any more.
+Joined on site and day alone, a site with many readings a day would pair each with all before it, and every reading
+would pass through the join's state. So a batch is first chained, which pairs its own readings without any state.
+The join gets only the ends of chains that are near enough to the batch's start or end to have a partner in another
+one. They wait there until the watermark shows that no correction can come in time any more.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.domain import READING_MEASURES
-from panelcast.functions.expressions import finite_sql
-from panelcast.operators.aggregates import latest_per_key
+from panelcast.functions.expressions import per_column
 from panelcast.operators.ordering import block_count
 from panelcast.plans.cleaning import site_readings
 from panelcast.plans.incremental import SITE_DAY
@@ -26,27 +26,36 @@ from panelcast.streaming.feeds import Feed, LiveTable
 
 _ARRIVAL = ["received_at", "row_no"]
 _READING = ["row_no", *SITE_DAY, "received_at"]
+_PARTNER = "previous_row_no long, previous_received_at timestamp_ntz, changed array<string>"
 
 
-def candidate_pairs(readings: DataFrame, max_delay_days: int) -> DataFrame:
+def candidate_pairs(readings: DataFrame, max_delay_days: int, keep_unpaired: bool = False) -> DataFrame:
     """Pair dated readings with earlier ones of their site and day that came at most ``max_delay_days`` before.
 
     A reading gets the one just before it, if that is near enough, and at most one more per earlier batch.
-    ``changed`` lists the measures that differ. All values that aren't finite count as the same.
+    ``changed`` lists the measures that differ. All values that aren't finite count as the same. With
+    ``keep_unpaired``, a reading without a partner in its own batch also gets a row with nulls for one.
+    Batches must come in the order of ``received_at``.
     """
-    measures = F.expr(f"array({', '.join(map(finite_sql, READING_MEASURES))}) AS measures")
     bucket = F.pmod(F.xxhash64(*SITE_DAY), F.lit(block_count(readings.sparkSession))).alias("bucket")
-    rows = readings.select(*_READING, measures, bucket)
-    schema = StructType(list(rows.schema)).add("follows", "long").add("leads", "long")
-    chained = rows.groupBy("bucket").applyInArrow(_chain, schema)
+    rows = readings.select(*_READING, *per_column("{finite}", READING_MEASURES), bucket)
+    buckets, delay = rows.groupBy("bucket"), np.timedelta64(max_delay_days, "D")
+    paired = StructType([*rows.select(_READING).schema, *StructType.fromDDL(_PARTNER)])
+    within = buckets.applyInArrow(lambda own: _pair_within(own, delay), paired)
+    marked = StructType(list(rows.schema)).add("is_first", "boolean").add("is_last", "boolean")
+    # The watermark lets batches overlap by under two days.
+    ends = buckets.applyInArrow(lambda own: _open_ends(own, delay + 2), marked)
+    chained = ends.select(*_READING, F.array(*READING_MEASURES).alias("measures"), "is_first", "is_last")
     # The join's state is dated by the day of arrival. Its bounds are loose, and the receipt times decide.
     timed = chained.withColumn("arrival", day_as_instant(F.col("received_at").cast("date")))
     later = timed.withWatermark("arrival", "1 day")
     earlier = timed.toDF(*[f"previous_{name}" for name in timed.columns]).withWatermark("previous_arrival", "1 day")
+    # As a plain AND, the two marks would become filters that hide the newest rows from a watermark.
     pairs = later.join(
         earlier,
         F.expr(
-            f"""site_id = previous_site_id AND reading_date = previous_reading_date AND follows <=> previous_leads
+            f"""site_id = previous_site_id AND reading_date = previous_reading_date
+            AND least(is_first, previous_is_last)
             AND arrival >= previous_arrival AND arrival <= previous_arrival + INTERVAL {max_delay_days + 1} DAYS
             AND received_at <= previous_received_at + INTERVAL {max_delay_days} DAYS
             AND (received_at > previous_received_at OR received_at = previous_received_at AND row_no > previous_row_no)
@@ -56,7 +65,8 @@ def candidate_pairs(readings: DataFrame, max_delay_days: int) -> DataFrame:
     changed = F.filter(
         F.lit(list(READING_MEASURES)), lambda _, i: ~F.get("measures", i).eqNullSafe(F.get("previous_measures", i))
     )
-    return pairs.select(*_READING, "previous_row_no", "previous_received_at", changed.alias("changed"))
+    across = pairs.select(*_READING, "previous_row_no", "previous_received_at", changed.alias("changed"))
+    return across.unionByName(within if keep_unpaired else within.where("previous_row_no IS NOT NULL"))
 
 
 def follow_reading_corrections(spark: SparkSession, feed: Feed, out_dir: str, max_delay_days: int = 90) -> LiveTable:
@@ -66,11 +76,13 @@ def follow_reading_corrections(spark: SparkSession, feed: Feed, out_dir: str, ma
     readings without a partner, so those that came more than ``max_delay_days`` later can be told from first ones,
     and are reported as ``late_corrections``. Files must land in the order of ``received_at`` and then ``row_no``.
     """
-    readings = site_readings(feed.readings(spark))
-    found = candidate_pairs(readings, max_delay_days).unionByName(readings.select(_READING), allowMissingColumns=True)
+    found = candidate_pairs(site_readings(feed.readings(spark)), max_delay_days, keep_unpaired=True)
 
     def nearest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["row_no"], [f"previous_{name}" for name in _ARRIVAL])
+        """Dealt by site and day, so that telling late corrections from first readings needs no second shuffle."""
+        partners = Window.partitionBy(*SITE_DAY, *_ARRIVAL).orderBy(*[F.desc(f"previous_{name}") for name in _ARRIVAL])
+        ranked = rows.repartition(*SITE_DAY).withColumn("rank", F.row_number().over(partners))
+        return ranked.where("rank = 1").drop("rank")
 
     table = VersionedTable(spark, f"{out_dir}/corrections", ["row_no"], nearest).ensure(found.schema)
 
@@ -82,17 +94,44 @@ def follow_reading_corrections(spark: SparkSession, feed: Feed, out_dir: str, ma
     writer = found.writeStream.foreachBatch(lambda rows, _: table.merge(rows))
     return LiveTable(
         [feed.start(writer, f"{out_dir}/checkpoints/corrections")],
-        lambda: table.read().where("previous_row_no IS NOT NULL"),
+        lambda: table.read(among="previous_row_no IS NOT NULL"),
         {"late_corrections": late_corrections},
     )
 
 
-def _chain(rows: pa.Table) -> pa.Table:
-    """Each distinct reading, the ``row_no`` that it ``follows`` among these, and its own if it ``leads`` to another."""
-    ordered = rows.sort_by([(name, "ascending") for name in (*SITE_DAY, *_ARRIVAL)])
-    numbers = ordered["row_no"].to_numpy()
-    distinct = ordered.filter(np.append(True, numbers[1:] != numbers[:-1]))
-    numbers, sites, days = (distinct[name].to_numpy() for name in ("row_no", *SITE_DAY))
-    is_first = np.append(True, (sites[1:] != sites[:-1]) | (days[1:] != days[:-1]))
-    follows, leads = pa.array(np.roll(numbers, 1), mask=is_first), pa.array(numbers, mask=np.roll(is_first, -1))
-    return distinct.append_column("follows", follows).append_column("leads", leads)
+def _chain(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the distinct readings by site, day and arrival, and which are the first of their day."""
+    order = pc.sort_indices(rows, [(name, "ascending") for name in (*SITE_DAY, *_ARRIVAL)]).to_numpy()
+    numbers = rows["row_no"].to_numpy()[order]
+    distinct = order[np.append(True, numbers[1:] != numbers[:-1])]
+    sites, days = (rows[name].to_numpy()[distinct] for name in SITE_DAY)
+    return distinct, np.append(True, (sites[1:] != sites[:-1]) | (days[1:] != days[:-1]))
+
+
+def _pair_within(rows: pa.Table, max_delay: np.timedelta64) -> pa.Table:
+    """Each distinct reading, and the one just before it among these if that is near enough."""
+    keys = rows.select(_READING).combine_chunks()
+    order, is_first = _chain(keys)
+    before, times = np.roll(order, 1), keys["received_at"].to_numpy()
+    is_paired = ~is_first & (times[order] - times[before] <= max_delay)
+    later, earlier = order[is_paired], before[is_paired]
+    values = ((measure[later], measure[earlier]) for measure in (rows[name].to_numpy() for name in READING_MEASURES))
+    differs = np.column_stack([(new != old) & ~(np.isnan(new) & np.isnan(old)) for new, old in values])
+    offsets = np.append(0, np.cumsum(differs.sum(axis=1))).astype(np.int32)
+    changed = pa.ListArray.from_arrays(offsets, pa.array(READING_MEASURES).take(np.nonzero(differs)[1]))
+    paired, partners = keys.take(order), pa.array(before, mask=~is_paired)
+    for name in ("row_no", "received_at"):
+        paired = paired.append_column(f"previous_{name}", keys[name].take(partners))
+    return paired.append_column("changed", changed.take(pa.array(np.cumsum(is_paired) - 1, mask=~is_paired)))
+
+
+def _open_ends(rows: pa.Table, reach: np.timedelta64) -> pa.Table:
+    """The first readings of chains within ``reach`` of the earliest of all, and the last within that of the latest."""
+    times = rows["received_at"].to_numpy()
+    is_early, is_late = times <= np.fmin.reduce(times) + reach, times >= np.fmax.reduce(times) - reach
+    near = np.flatnonzero(is_early | is_late | np.isnat(times))
+    order, is_first = _chain(rows.select(_READING).take(near))
+    order = near[order]
+    is_first, is_last = is_first & is_early[order], np.roll(is_first, -1) & is_late[order]
+    ends = rows.take(order).append_column("is_first", pa.array(is_first)).append_column("is_last", pa.array(is_last))
+    return ends.filter(is_first | is_last)

@@ -169,3 +169,18 @@ def test_a_busy_day_gives_a_chain_and_not_all_pairs(spark):
         "id AS row_no", "1 AS site_id", "'' AS state", "'2020-01-01' AS date", "'2020-01-02' AS received_at"
     )
     assert candidate_pairs(site_readings(conform(rows, "pollution_readings")), 90).count() == 2_999
+
+
+def test_only_readings_near_the_ends_of_a_batch_enter_the_state_of_the_join(land, catch_up):
+    def twice(n):
+        return [reading(n, at(n), row_no=2 * n, co_aqi=1.0), reading(n, at(n) + TICK, row_no=2 * n + 1, co_aqi=2.0)]
+
+    land([row for n in range(2000) for row in twice(n)])
+    progress = catch_up(follow_reading_corrections).queries[0].recentProgress
+    # About 100 days at either end, on both sides of the join, and not all 4,000 readings twice.
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in progress) < 450
+    land([reading(1910, at(2000) + TICK, row_no=4000), reading(1909, at(2000) + TICK, row_no=4001), *twice(3000)])
+    live = catch_up(follow_reading_corrections)
+    expected = [(2 * n + 1, 2 * n, ["co_aqi"]) for n in (*range(2000), 3000)] + [(4000, 3821, ["co_aqi"])]
+    assert_rows(live.read().select("row_no", "previous_row_no", "changed"), expected)
+    assert_rows(live.set_aside["late_corrections"]().select("row_no"), [(4001,)])
