@@ -59,16 +59,21 @@ class ReweightedLearner:
         errors = np.abs(y - terms @ state["weights"]) if "weights" in state else np.ones_like(y)
         influence = 1 / np.maximum(errors, _ERROR_FLOOR)
         weighted = (terms * np.sqrt(per_step)[:, None] for per_step in influence.T)
+        # The cross products are symmetric, so only one triangle travels.
+        triangle = np.tri(terms.shape[1], dtype=bool)
         gathered = {
             "n": np.array(len(x)),
             "errors": errors.sum(axis=0),
-            "xx": np.stack([rows.T @ rows for rows in weighted]),
+            "xx": np.stack([(rows.T @ rows)[triangle] for rows in weighted]),
             "xy": (influence * y).T @ terms,
         }
         return add_arrays(sums, gathered)
 
     def update(self, state: Arrays, sums: Arrays, losses: Sequence[float]) -> Arrays:
-        system = sums["xx"] / sums["n"] + np.diag(2 * self._penalties(state, sums))
+        steps, n_terms = sums["xy"].shape
+        products, (rows, columns) = np.empty((steps, n_terms, n_terms)), np.tril_indices(n_terms)
+        products[:, rows, columns] = products[:, columns, rows] = sums["xx"]
+        system = products / sums["n"] + np.diag(2 * self._penalties(state, sums))
         weights = np.linalg.solve(system, sums["xy"][:, :, None] / sums["n"])[:, :, 0].T
         return state | {"weights": np.ascontiguousarray(weights)}
 

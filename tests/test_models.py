@@ -208,3 +208,22 @@ def test_stored_weights_need_statistics(table):
     weights = table("target string, step int, rows_back int, feature string, weight double", ("y", 1, 0, "z", 1.0))
     with pytest.raises(ValueError, match="no statistics for: z"):
         models_from_tables(features, weights)
+
+
+def test_dealt_samples_are_the_same_and_only_the_rows_of_the_panel_are_shuffled(panel, stats):
+    large = {target: replace(fitted, n_rows=40_000) for target, fitted in stats.items()}
+    dealt = training_samples(panel, SPEC, large, dealt=True)
+    plan = physical_plan(dealt)
+    assert plan.count("Exchange") == 1 and plan.rindex("Window") < plan.index("Exchange")
+    assert sorted(dealt.collect()) == sorted(training_samples(panel, SPEC, stats).collect())
+    tasks = dealt.select(F.spark_partition_id(), "target").distinct().collect()
+    assert sorted(task for task, _ in tasks) == list(range(6))
+
+
+def test_one_triangle_of_the_cross_products_gives_the_least_squares_fit(stats):
+    learner, rng = ReweightedLearner("linear", penalty=0.0), np.random.default_rng(2)
+    state, x, y = learner.start(stats["line"]), rng.normal(size=(50, 3, 3)), rng.normal(size=(50, 2))
+    sums = learner.gather(state, None, x, y)
+    assert sums["xx"].shape == (2, 55)
+    expected = np.linalg.lstsq(np.column_stack([x.reshape(50, -1), np.ones(50)]), y)[0]
+    np.testing.assert_allclose(learner.update(state, sums, ())["weights"], expected)
