@@ -227,3 +227,17 @@ def test_one_triangle_of_the_cross_products_gives_the_least_squares_fit(stats):
     assert sums["xx"].shape == (2, 55)
     expected = np.linalg.lstsq(np.column_stack([x.reshape(50, -1), np.ones(50)]), y)[0]
     np.testing.assert_allclose(learner.update(state, sums, ())["weights"], expected)
+
+
+def test_every_pass_reads_a_few_dense_blocks_that_hold_all_samples(samples, stats, tmp_path, monkeypatch):
+    rows_read = []
+
+    def counted(rows, *args):
+        rows_read.append(rows.count())
+        return sum_over_samples(rows, *args)
+
+    monkeypatch.setattr(training, "sum_over_samples", counted)
+    trained = fit_early_stopping(samples, stats, ReweightedLearner("linear"), str(tmp_path), max_rounds=1)
+    assert rows_read == [samples.rdd.getNumPartitions() * len(stats) * 2] * 2
+    seen = sum(history[0].n_train + history[0].n_validation for history in trained.histories.values())
+    assert seen == samples.where("split != 'test'").count()
