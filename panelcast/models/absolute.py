@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.models.basis import HIDDEN_UNITS, TERMS
 from panelcast.models.forecaster import Forecaster
-from panelcast.models.passes import Arrays, add_arrays, sum_over_samples
+from panelcast.models.passes import Arrays, add_arrays, error_totals, sum_over_samples
 from panelcast.models.ridge import PENALTY
 from panelcast.models.samples import TargetStats
 from panelcast.spec import SEED
@@ -64,6 +64,7 @@ class ReweightedLearner:
         gathered = {
             "n": np.array(len(x)),
             "errors": errors.sum(axis=0),
+            "totals": error_totals(errors),
             "xx": np.stack([(rows.T @ rows)[triangle] for rows in weighted]),
             "xy": (influence * y).T @ terms,
         }

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from panelcast import PanelSpec
-from panelcast.models import recurrent, training
+from panelcast.models import basis, recurrent, training
 from panelcast.models.absolute import ReweightedLearner
 from panelcast.models.forecaster import Forecaster, load_forecaster, load_models, models_from_tables, save_models
 from panelcast.models.passes import add_arrays, sum_over_samples
@@ -241,3 +241,23 @@ def test_every_pass_reads_a_few_dense_blocks_that_hold_all_samples(samples, stat
     assert rows_read == [samples.rdd.getNumPartitions() * len(stats) * 2] * 2
     seen = sum(history[0].n_train + history[0].n_validation for history in trained.histories.values())
     assert seen == samples.where("split != 'test'").count()
+
+
+def test_a_pass_computes_the_nonlinear_terms_of_a_sample_once(samples, stats, tmp_path, monkeypatch):
+    rng, calls = np.random.default_rng(3), []
+    x, y = rng.normal(size=(200, 3, 3)), rng.normal(size=(200, 2))
+
+    def counted(params, windows):
+        calls.append(len(windows))
+        return basis.nonlinear_terms(params, windows)
+
+    def one_block(rows, keys, add):
+        return {("line", "train"): add(("line", "train"), None, x, y)}
+
+    monkeypatch.setitem(basis.TERMS, "nonlinear", counted)
+    monkeypatch.setattr(training, "sum_over_samples", one_block)
+    trained = fit_early_stopping(samples, {"line": stats["line"]}, ReweightedLearner(), str(tmp_path), max_rounds=1)
+    assert calls == [200, 200]
+    params = trained.models["line"].params
+    errors = basis.nonlinear_terms(params, x) @ params["weights"] - y
+    assert trained.histories["line"][0][2:4] == pytest.approx((np.abs(errors).mean(), np.square(errors).mean()))
