@@ -184,3 +184,14 @@ def test_only_readings_near_the_ends_of_a_batch_enter_the_state_of_the_join(land
     expected = [(2 * n + 1, 2 * n, ["co_aqi"]) for n in (*range(2000), 3000)] + [(4000, 3821, ["co_aqi"])]
     assert_rows(live.read().select("row_no", "previous_row_no", "changed"), expected)
     assert_rows(live.set_aside["late_corrections"]().select("row_no"), [(4001,)])
+
+
+def test_sites_share_their_state_in_groups_and_each_gets_its_own_alert(land, catch_up):
+    sites = range(3000)
+    land([reading(0, at(site % 3 * 10), site) for site in sites])
+    assert catch_up(follow_site_silences).queries[0].lastProgress.stateOperators[0].numRowsTotal <= 512
+    land([reading(0, at(65), site) for site in sites[:30]])
+    land([reading(0, at(75), site_id=None)])
+    returned = [(site, at(0), at(60), at(65), "returned") for site in sites[:30:3]]
+    silent = [(site, at(site % 3 * 10), at(site % 3 * 10 + 60), None, "silent") for site in sites[30:] if site % 3 < 2]
+    assert_rows(catch_up(follow_site_silences).read(), returned + silent)
