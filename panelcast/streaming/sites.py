@@ -51,12 +51,16 @@ def follow_last_known_values(spark: SparkSession, feed: Feed, out_dir: str) -> L
 
 
 def _latest_days(windows: DataFrame) -> DataFrame:
-    """Merge each site's windows into one. A day that has dropped out can never return, so this is exact."""
+    """Merge each site's windows into one. A day that has dropped out can never return, so this is exact.
+
+    Days are ranked before their readings are compared, so each task shuffles only its own last days of a site.
+    """
     held = windows.selectExpr("site_id", "inline(arrays_zip(reading_dates, received_at, row_no, x))")
-    days = latest_per_key(held.toDF(*_SITE_DAYS.keys, "received_at", "row_no", "means"), _SITE_DAYS.keys, _RECENCY)
+    readings = held.toDF(*_SITE_DAYS.keys, "received_at", "row_no", "means")
+    recent = latest_rows(readings, _SITE_DAYS, LOOKBACK, whole_periods=True)
     ordered = F.sort_array(F.collect_list(F.struct("reading_date", "received_at", "row_no", "means")))
     return (
-        latest_rows(days, _SITE_DAYS, LOOKBACK)
+        latest_per_key(recent, _SITE_DAYS.keys, _RECENCY)
         .groupBy("site_id")
         .agg(F.max("reading_date").alias("anchor_date"), ordered.alias("days"))
         .selectExpr(
