@@ -41,17 +41,15 @@ def follow_pollution_means(spark: SparkSession, feed: Feed, out_dir: str, data_d
         return partial_totals(rows, keys, READING_MEASURES, F.max("received_at").alias("last_received_at"))
 
     def add_readings(arrived: DataFrame, batch: int) -> None:
-        rejected = arrived.persist().where("state_fips IS NULL OR year IS NULL").selectExpr(
+        # The batch's files are scanned twice, because caching would hold all of a task's readings in memory.
+        rejected = arrived.where("state_fips IS NULL OR year IS NULL").selectExpr(
             *readings.columns, "if(state_fips IS NULL, 'unknown_state', 'invalid_date') AS reason"
         )
-        try:
-            run_together(
-                spark,
-                lambda: table.merge(totals_of(arrived), batch),
-                lambda: quarantine(rejected, f"{out_dir}/quarantine/batch={batch}", "readings lack a state or a date"),
-            )
-        finally:
-            arrived.unpersist()
+        run_together(
+            spark,
+            lambda: table.merge(totals_of(arrived), batch),
+            lambda: quarantine(rejected, f"{out_dir}/quarantine/batch={batch}", "readings lack a state or a date"),
+        )
 
     def means() -> DataFrame:
         return totals_to_means(table.read(), READING_MEASURES).withColumnRenamed("n_rows", "n_readings")
